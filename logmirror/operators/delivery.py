@@ -1,0 +1,157 @@
+"""Sending one batch of events: check it against the job's policy, set aside what cannot go, pack and send the rest."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from logmirror.errors import JobRefused, UndeliverableRecord
+from logmirror.functions.aggregates import total
+from logmirror.operators.events import EventRules, to_events
+from logmirror.operators.packing import pack, pack_short_groups
+from logmirror.operators.records import spread
+from logmirror.schemas import GROUP_PARTITION, PARTITION, RECORD
+from logmirror.sinks.hubs import Hub
+from logmirror.sinks.tables import AppendTable, SnapshotTable
+
+ACTIONS = ("fail", "skip", "quarantine")
+TALLIES = ["n_read", "n_delivered", "delivered_bytes", "n_set_aside"]
+SOURCE_COLUMNS = ("record_key", "record_value", "headers", "created_at", "arrived_at")
+
+ROW_TAG = "row_tag"
+ORDER = ("src_offset", ROW_TAG)
+ROW_BYTES = 64
+TASK_BYTES = 32 << 20
+BLOCK_SHIFT = 10
+CROWDED_BLOCK_ROWS = 1 << 16
+LANE_SHIFT = 14
+
+
+@dataclass(frozen=True)
+class Policy:
+    """What to do with a record that cannot be sent, by reason: fail the batch, skip it, or quarantine it."""
+
+    oversize: str = "fail"
+    null_value: str = "skip"
+    bad_key: str = "fail"
+    bad_value: str = "fail"
+
+    def __post_init__(self):
+        if unknown := set(asdict(self).values()) - set(ACTIONS):
+            raise JobRefused("bad_arguments", f"unknown policy {unknown.pop()!r}; choose from {ACTIONS}")
+
+    def reasons_to(self, action: str) -> list[str]:
+        return [reason for reason, chosen in asdict(self).items() if chosen == action]
+
+
+SET_ASIDE = Policy("quarantine", "quarantine", "quarantine", "quarantine")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the several passes of a block. Lineage stays, so lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def tag_rows(records: DataFrame) -> DataFrame:
+    """Tell copies of a record apart, so that each is sent. Apply before any shuffle, where a rerun tags alike."""
+    return records.withColumn(ROW_TAG, F.monotonically_increasing_id())
+
+
+def outgoing(records: DataFrame, rules: EventRules, job_name: str, batch_id: int = 0) -> DataFrame:
+    """The events of one batch, ready for :func:`deliver`. Only those that cannot be sent keep their whole record.
+
+    ``records`` must be distinct within their ``group_id`` column, which is optional, or come from :func:`tag_rows`.
+    """
+    defaults = {ROW_TAG: F.lit(0).cast("bigint"), "group_id": F.lit(job_name)}
+    records = records.withColumns({name: value for name, value in defaults.items() if name not in records.columns})
+    events = to_events(spread(records, [*PARTITION, *ORDER]) if rules.uses_python else records, rules)
+    stamps = {"job_name": F.lit(job_name), "batch_id": F.lit(batch_id).cast("bigint")}
+    unsent = F.col("reason").isNotNull()
+    return events.withColumns(stamps | {name: F.when(unsent, F.col(name)) for name in SOURCE_COLUMNS})
+
+
+def deliver(
+    events: DataFrame, hub: Hub, quarantine: AppendTable | SnapshotTable, policy: Policy, max_bytes: int
+) -> None:
+    """Send :func:`outgoing` events, which should be cached. If the policy fails any of them, nothing is sent."""
+    load = _inspect(events, policy)
+    if load.fatal:
+        raise UndeliverableRecord(load.fatal.reason, *load.fatal.place, load.fatal.nbytes)
+    if load.n_set_aside:
+        quarantine.write(events.where(F.col("reason").isin(policy.reasons_to("quarantine"))))
+    if load.heaviest:
+        sendable = events.where(F.col("reason").isNull()).drop("reason", *SOURCE_COLUMNS)
+        if not hub.takes_packets:
+            hub.send(sendable)
+        elif load.heaviest <= TASK_BYTES:
+            hub.send(pack_short_groups(sendable, GROUP_PARTITION, max_bytes, ORDER))
+        else:
+            hub.send(pack_heavy_groups(sendable, GROUP_PARTITION, max_bytes))
+
+
+def _inspect(events: DataFrame, policy: Policy) -> Row:
+    """The first fatal event, the number to set aside, and the weight of the heaviest partition, in one pass."""
+    reason = F.col("reason")
+    culprit = F.struct(F.struct(*RECORD).alias("place"), "reason", "nbytes")
+    partitions = events.groupBy(GROUP_PARTITION).agg(
+        F.count_if(reason.isin(policy.reasons_to("fail"))).alias("n_fatal"),
+        F.count_if(reason.isin(policy.reasons_to("quarantine"))).alias("n_set_aside"),
+        F.sum(F.when(reason.isNull(), F.col("nbytes") + ROW_BYTES)).alias("weight"),
+    )
+    n_fatal, n_set_aside, heaviest = partitions.agg(total("n_fatal"), total("n_set_aside"), F.max("weight")).first()
+    fatal = events.where(reason.isin(policy.reasons_to("fail"))).agg(F.min(culprit)).first()[0] if n_fatal else None
+    return Row(fatal=fatal, n_set_aside=n_set_aside, heaviest=heaviest)
+
+
+def pack_heavy_groups(events: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
+    """Add ``packet_id`` to events with bodies when a partition is too heavy for one task.
+
+    Packets are worked out from sizes alone. Bodies then cross one shuffle, in blocks of 1,024 offsets, and meet the
+    few packets that overlap their block. Should copies of a record crowd a block, blocks are split further by row.
+    """
+    block = F.shiftright("src_offset", BLOCK_SHIFT)
+    crowded = not events.groupBy(*keys, block).count().where(F.col("count") > CROWDED_BLOCK_ROWS).isEmpty()
+    cell = {"block": block, "lane": F.shiftright(ROW_TAG, LANE_SHIFT) if crowded else F.lit(0)}
+    place = F.struct(*ORDER)
+    spans = (
+        pack(events.select(*keys, *ORDER, "nbytes"), keys, max_bytes, ORDER)
+        .withColumns(cell)
+        .groupBy(*keys, *cell, "packet_id")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    )
+    bodies, packets = events.withColumns(cell).alias("bodies"), spans.alias("packets").hint("shuffle_hash")
+    same_cell = [F.col(f"bodies.{name}") == F.col(f"packets.{name}") for name in (*keys, *cell)]
+    packet_id = F.coalesce("packet_id", F.raise_error("the batch changed while it was being packed"))
+    return (
+        bodies.join(packets, [*same_cell, place.between(F.col("first"), F.col("last"))], "left")
+        .select(*(f"bodies.{name}" for name in events.columns), packet_id.alias("packet_id"))
+        .sortWithinPartitions(*keys, *ORDER)
+    )
+
+
+def outcomes(sent: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """The rows of a hub table and a quarantine together. ``reason`` is null for those that were delivered."""
+    return sent.unionByName(set_aside, allowMissingColumns=True)
+
+
+def tally(sent: DataFrame, set_aside: DataFrame, keys: Sequence[str] = PARTITION) -> DataFrame:
+    """Distinct records per group of ``keys``: ``n_read``, ``n_delivered``, ``delivered_bytes`` and ``n_set_aside``."""
+    delivered = F.col("delivered")
+    records = outcomes(sent, set_aside).select(*keys, "src_offset", "nbytes", F.isnull("reason").alias("delivered"))
+    return (
+        records.distinct()
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_read"),
+            F.count_if(delivered).alias("n_delivered"),
+            total(F.when(delivered, F.col("nbytes"))).alias("delivered_bytes"),
+            F.count_if(~delivered).alias("n_set_aside"),
+        )
+    )

@@ -1,0 +1,43 @@
+"""Every job that has a SQL definition must give exactly its rows, names and types."""
+
+import pytest
+
+from logmirror.catalog import sql_definitions, table_jobs
+from logmirror.operators import delivery, joins, records, scans
+from logmirror.sinks import tables as stored_tables
+from logmirror.sources import tables as source_tables
+from tests.support import assert_same_table, run_sql
+
+JOBS = table_jobs()
+DEFINITIONS = sql_definitions()
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, configure, many_tasks):
+    """Lowers every size bound, so that small tables take the paths meant for large and skewed ones."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "4")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    monkeypatch.setattr(scans, "MAX_SLICE_ROWS", 1)
+    monkeypatch.setattr(records, "MAX_LISTED_TOPICS", 1)
+    monkeypatch.setattr(delivery, "TASK_BYTES", 0)
+    monkeypatch.setattr(stored_tables, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(source_tables, "BATCH_BYTES_PER_CORE", 1)
+
+
+@pytest.mark.parametrize("name", sorted(DEFINITIONS))
+def test_job_matches_its_definition_on_the_sample(spark, sample, name):
+    assert_same_table(JOBS[name](spark, sample).toArrow(), run_sql(DEFINITIONS[name], sample))
+
+
+@pytest.mark.parametrize("name", sorted(DEFINITIONS))
+def test_job_matches_its_definition_on_awkward_rows_spread_over_tasks_and_batches(spark, awkward, as_if_large, name):
+    expected = run_sql(DEFINITIONS[name], awkward)
+    assert len(expected) > 0
+    assert_same_table(JOBS[name](spark, awkward).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_gives_no_rows_for_empty_tables(spark, empty, name):
+    assert JOBS[name](spark, empty).collect() == []
