@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.aggregates import total
 from logmirror.functions.clock import SECOND_MS, period_index
 from logmirror.functions.compression import gzip_length
-from logmirror.operators.packing import pack_under_limits
+from logmirror.operators.packing import packet_spans
 from logmirror.operators.records import record_sizes, spread, with_values
-from logmirror.schemas import PACKET_LIMIT, PARTITION, RECORD
+from logmirror.operators.scans import groups_are_short
+from logmirror.schemas import PACKET_LIMIT, PARTITION
 from logmirror.sources.tables import read_table
 
 BATCH_SECONDS = (5, 60, 3_600)
@@ -23,38 +24,26 @@ def compare_packing(
 ) -> DataFrame:
     """For every batch duration, packet limit and topic: the sends, their mean fill, and the events left out."""
     keys = ["batch", "batch_seconds", *PARTITION]
-    limits = {f"packet_{limit}": limit for limit in packet_limits}
-    events = (
-        record_sizes(with_values(log), "arrived_at")
-        .withColumn("batch_seconds", F.explode(F.lit(list(batch_seconds))))
-        .withColumn("batch", period_index("arrived_at", F.col("batch_seconds").cast("bigint") * SECOND_MS))
-        .select("batch", "batch_seconds", *RECORD, "nbytes")
-    )
-    trials = (
-        F.struct(
-            F.lit(limit).alias("max_bytes"),
-            (F.max(packet_id) + 1).alias("n_sends"),
-            F.count_if(F.col("nbytes") > limit).alias("n_oversize"),
-            total(F.when(F.col("nbytes") <= limit, F.col("nbytes"))).alias("packed_bytes"),
-        )
-        for packet_id, limit in limits.items()
-    )
+
+    def in_batches(rows: DataFrame) -> DataFrame:
+        trials = rows.withColumn("batch_seconds", F.explode(F.lit(list(batch_seconds))))
+        return trials.withColumn("batch", period_index("arrived_at", F.col("batch_seconds").cast("bigint") * SECOND_MS))
+
+    events = in_batches(record_sizes(with_values(log), "arrived_at"))
+    spans = packet_spans(events, keys, packet_limits, short_groups=groups_are_short(in_batches(log), keys))
+    fits = F.col("n_bytes") <= F.col("max_bytes")
     return (
-        pack_under_limits(events, keys, limits)
-        .groupBy(keys)
-        .agg(F.array(*trials).alias("trials"))
-        .select("batch_seconds", "topic", F.inline("trials"))
-        .groupBy("batch_seconds", "max_bytes", "topic")
+        spans.groupBy("batch_seconds", F.col("max_bytes").cast("int").alias("max_bytes"), "topic")
         .agg(
-            F.sum(F.col("n_sends") - F.col("n_oversize")).alias("n_packets"),
-            F.sum("n_oversize").alias("n_oversize"),
-            F.sum("packed_bytes").alias("packed_bytes"),
+            F.count_if(fits & F.col("opens_packet")).alias("n_packets"),
+            F.count_if(~fits).alias("n_oversize"),
+            total(F.when(fits, F.col("n_bytes"))).alias("packed_bytes"),
         )
         .withColumn("mean_fill", F.try_divide("packed_bytes", F.col("n_packets") * F.col("max_bytes")))
     )
 
 
-def gzip_sizes(log: DataFrame, *columns) -> DataFrame:
+def gzip_sizes(log: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per record with a value: ``nbytes``, ``gzip_bytes`` when it is compressed alone, and ``columns``."""
     return record_sizes(spread(with_values(log)), gzip_length("record_value").alias("gzip_bytes"), *columns)
 

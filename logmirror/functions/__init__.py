@@ -1 +1 @@
-"""Column expressions: time buckets, byte codecs, gzip, strict JSON and offset bitmaps."""
+"""Work on columns and arrays: time buckets, byte codecs, gzip, strict JSON, offset bitmaps and greedy packing."""

@@ -2,11 +2,13 @@
 
 import gzip
 import zlib
+from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 GZIP_LEVEL = 6
 GZIP_MAGIC = b"\x1f\x8b"
@@ -30,22 +32,33 @@ def _inflate(body: bytes | None) -> bytes | None:
         return None
 
 
+def _each(convert: Callable[[bytes | None], bytes | None], bodies: pa.Array) -> pa.Array:
+    return pa.array([convert(body) for body in bodies.to_numpy(zero_copy_only=False)], pa.binary())
+
+
 @F.arrow_udf(BinaryType())
 def gzip_bytes(bodies: pa.Array) -> pa.Array:
     """Each body as a gzip file of its own. The header holds no time, so equal bodies give equal bytes."""
-    return pa.array(map(_deflate, bodies.to_pylist()), pa.binary())
+    return _each(_deflate, bodies)
 
 
 @F.arrow_udf(LongType())
 def gzip_length(bodies: pa.Array) -> pa.Array:
     """The length that :func:`gzip_bytes` would give, without carrying the bytes back."""
-    return pa.array((None if body is None else len(_deflate(body)) for body in bodies.to_pylist()), pa.int64())
+    return pc.binary_length(_each(_deflate, bodies)).cast(pa.int64())
 
 
 @F.arrow_udf(BinaryType())
 def gunzip_bytes(bodies: pa.Array) -> pa.Array:
     """Each body decompressed once; null if it is not complete gzip with the right checksum and length."""
-    return pa.array(map(_inflate, bodies.to_pylist()), pa.binary())
+    return _each(_inflate, bodies)
+
+
+@F.arrow_udf(StructType().add("body", BinaryType()).add("content", BinaryType()))
+def gzip_round_trip(bodies: pa.Array) -> pa.Array:
+    """Each compressed ``body`` with the ``content`` that it unpacks to. As two calls, Spark would compress twice."""
+    compressed = _each(_deflate, bodies)
+    return pa.StructArray.from_arrays([compressed, _each(_inflate, compressed)], ["body", "content"])
 
 
 def starts_as_gzip(body: Column | str) -> Column:

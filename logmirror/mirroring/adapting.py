@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.compression import gunzip_bytes
 from logmirror.operators.adapters import Adapter, Record, RecordAdapter, with_headers
-from logmirror.operators.events import EventRules, compress, to_events
+from logmirror.operators.events import EventRules, to_events
 from logmirror.operators.records import spread, with_values
 from logmirror.plans.plugins import resolve_adapter
 from logmirror.schemas import RECORD
@@ -28,13 +28,14 @@ def key_bar_value(record: Record) -> tuple[bytes, dict[str, str]]:
 
 def properties_after_compression(log: DataFrame) -> DataFrame:
     """One row per event and property, where headers became properties and the body went through gzip and back."""
-    events = to_events(spread(with_values(log)), EventRules(with_headers))
-    compressed = compress(events.where(F.size("headers") > 0), "gzip")
-    received = compressed.select(
+    records = with_values(log).where(F.size("headers") > 0)
+    events = to_events(spread(records), EventRules(with_headers, compression="gzip"))
+    received = events.select(
         *RECORD, F.map_entries("properties").alias("entries"), F.md5(gunzip_bytes("body")).alias("plain_md5")
     )
-    entries = F.inline("entries").alias("property_name", "property_value")
-    return received.distinct().select(*RECORD, entries, "plain_md5")
+    # With a plain inline, Spark would build every map a second time just to filter out the empty ones.
+    entries = F.inline_outer("entries").alias("property_name", "property_value")
+    return received.distinct().select(*RECORD, entries, "plain_md5").where(F.isnotnull("property_name"))
 
 
 def adapter_default(spark: SparkSession, data_dir: str) -> DataFrame:

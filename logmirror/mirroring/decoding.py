@@ -6,10 +6,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from logmirror.functions.codecs import big_endian_long, is_utf8, utf8_text
 from logmirror.functions.strict_json import decode_json
-from logmirror.operators.delivery import cached
 from logmirror.operators.events import decode
 from logmirror.operators.records import spread, subscribe, subscribe_to_table
 from logmirror.schemas import RECORD, RECORD_FIELDS
+from logmirror.session import cached
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import SnapshotTable
 from logmirror.sources.tables import read_table, read_tables

@@ -59,7 +59,7 @@ def mirror_oversize_halt(spark: SparkSession, data_dir: str, work_dir: str | Non
         covered_ranges(log)
         .join(committed, PARTITION, "left")
         .fillna(0, "n_committed")
-        .join(mirror.positions.read(), PARTITION, "left")
+        .join(mirror.positions(), PARTITION, "left")
         .select(
             *PARTITION,
             F.date_from_unix_date(F.lit(failed_day).cast("int")).alias("failed_day"),
@@ -104,7 +104,7 @@ def _crash_after_commit(job: Submission, log: DataFrame, folder: Folder) -> Data
         covered_ranges(records)
         .join(tally(sent, mirror.quarantine.read()), PARTITION, "left")
         .fillna(0, TALLIES)
-        .join(mirror.positions.read(), PARTITION, "left")
+        .join(mirror.positions(), PARTITION, "left")
         .withColumns({"job_id": F.lit(job.job_id).cast("bigint"), "n_lost": F.col("n_records") - F.col("n_read")})
         .select("job_id", *PARTITION, "n_records", "n_delivered", "n_set_aside", "n_lost", "next_offset")
     )

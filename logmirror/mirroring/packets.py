@@ -5,44 +5,47 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.clock import period_start
 from logmirror.functions.codecs import byte_length, lower_hex
-from logmirror.functions.compression import gunzip_bytes, gzip_bytes
-from logmirror.operators.packing import pack
+from logmirror.functions.compression import gzip_round_trip
+from logmirror.operators.packing import pack, packet_spans
 from logmirror.operators.records import record_sizes, spread, with_values
+from logmirror.operators.scans import groups_are_short
 from logmirror.schemas import BATCH_MS, PACKET_LIMIT, PARTITION, RECORD
 from logmirror.sources.tables import read_table
 
 
 def pack_backlog(log: DataFrame, max_bytes: int = PACKET_LIMIT) -> DataFrame:
     """The packet of each record when every partition is packed from end to end."""
-    packed = pack(record_sizes(with_values(log)), PARTITION, max_bytes)
+    packed = pack(record_sizes(with_values(log)), PARTITION, max_bytes, short_groups=groups_are_short(log, PARTITION))
     return packed.withColumn("oversize", F.col("nbytes") > max_bytes)
 
 
 def pack_compressed_backlog(log: DataFrame, max_bytes: int = PACKET_LIMIT) -> DataFrame:
     """Like :func:`pack_backlog` by gzipped size, with the length and MD5 of what each body unpacks to."""
-    bodies = spread(with_values(log)).select(*RECORD, gzip_bytes("record_value").alias("body"))
-    events = bodies.withColumn("plain", gunzip_bytes("body")).select(
+    bodies = spread(with_values(log)).select(*RECORD, gzip_round_trip("record_value").alias("gzip"))
+    events = bodies.select(
         *RECORD,
-        byte_length("plain").alias("plain_bytes"),
-        F.md5("plain").alias("plain_md5"),
-        lower_hex(F.substring("body", 1, 3)).alias("magic"),
-        byte_length("body").alias("nbytes"),
+        byte_length("gzip.content").alias("plain_bytes"),
+        F.md5("gzip.content").alias("plain_md5"),
+        lower_hex(F.substring("gzip.body", 1, 3)).alias("magic"),
+        byte_length("gzip.body").alias("nbytes"),
     )
-    return pack(events.distinct().withColumn("oversize", F.col("nbytes") > max_bytes), PARTITION, max_bytes)
+    sized = events.distinct().withColumn("oversize", F.col("nbytes") > max_bytes)
+    return pack(sized, PARTITION, max_bytes, short_groups=groups_are_short(log, PARTITION))
 
 
 def list_sends(log: DataFrame, batch_ms: int = BATCH_MS, max_bytes: int = PACKET_LIMIT) -> DataFrame:
     """One row per packet when each micro-batch of each partition is packed on its own."""
     keys = ["batch_start", *PARTITION]
-    events = record_sizes(with_values(log), period_start("arrived_at", batch_ms).alias("batch_start"))
+    batched = log.withColumn("batch_start", period_start("arrived_at", batch_ms))
+    events = record_sizes(with_values(batched), "batch_start")
     return (
-        pack(events, keys, max_bytes)
+        packet_spans(events, keys, [max_bytes], short_groups=groups_are_short(batched, keys))
         .groupBy(*keys, "packet_id")
         .agg(
-            F.count("*").alias("n_events"),
-            F.sum("nbytes").alias("n_bytes"),
-            F.min("src_offset").alias("first_offset"),
-            F.max("src_offset").alias("last_offset"),
+            F.sum("n_events").alias("n_events"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.min("first.src_offset").alias("first_offset"),
+            F.max("last.src_offset").alias("last_offset"),
         )
         .withColumn("oversize", F.col("n_bytes") > max_bytes)
     )

@@ -1,10 +1,9 @@
 """Running the jobs that users submit through the ``mirror_jobs`` and ``consumer_settings`` tables."""
 
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,8 @@ from logmirror.operators.adapters import tagged, verbatim
 from logmirror.operators.delivery import SET_ASIDE
 from logmirror.plans.jobs import MirrorJob, MirrorPlan, overlay_settings, plan_job
 from logmirror.schemas import RECORD
-from logmirror.sinks.folders import Folder, run_folder
+from logmirror.session import side_by_side
+from logmirror.sinks.folders import run_folder
 from logmirror.sinks.hubs import HUB_SCHEMA, QUARANTINE_SCHEMA
 from logmirror.sinks.tables import read_folders
 from logmirror.sources.tables import read_tables, stream_table
@@ -84,16 +84,6 @@ def _review(row: Row, maps: dict[str, dict]) -> Submission:
     return Submission(row.job_id, group, plan)
 
 
-def run_side_by_side(plans: list[MirrorPlan], stream: DataFrame, folder: Folder) -> list[Mirror]:
-    """Drain ``stream`` with one mirror per plan. If one fails, the others still finish before its error is raised."""
-    mirrors = [Mirror(plan, folder) for plan in plans]
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        runs = [pool.submit(inheritable_thread_target(folder.spark)(mirror.drain), stream) for mirror in mirrors]
-    for run in runs:
-        run.result()
-    return mirrors
-
-
 def _handled_events(spark: SparkSession, mirrors: list[Mirror]) -> DataFrame:
     """Per job, the distinct non-null values that reached its hub or its quarantine, and their plain bytes."""
     hubs = {mirror.hub.table.folder.path for mirror in mirrors if mirror.hub.table.folder.exists()}
@@ -113,8 +103,9 @@ def _handled_events(spark: SparkSession, mirrors: list[Mirror]) -> DataFrame:
 def mirror_configured_jobs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Refuse the faulty submitted jobs, run the others into their hubs, and report on each."""
     submissions = review_submissions(*read_tables(spark, data_dir, "mirror_jobs", "consumer_settings"))
-    plans = [job.plan for job in submissions if job.plan]
-    mirrors = run_side_by_side(plans, stream_table(spark, data_dir, "log_records"), run_folder(spark, work_dir))
+    folder, stream = run_folder(spark, work_dir), stream_table(spark, data_dir, "log_records")
+    mirrors = [Mirror(job.plan, folder) for job in submissions if job.plan]
+    side_by_side(spark, [partial(mirror.drain, stream) for mirror in mirrors])
     verdicts = spark.createDataFrame(
         [(_job_name(job.job_id), job.job_id, job.refusal or "ran", job.effective_group) for job in submissions],
         "job_name string, job_id bigint, status string, effective_group string",

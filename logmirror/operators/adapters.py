@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -73,20 +74,33 @@ class FunctionAdapter:
         function = self.function
 
         def adapt(decoded: pa.Array, headers: pa.Array, fields: pa.Array) -> pa.Array:
-            records = map(Record, *(field.to_pylist() for field in fields.flatten()), _header_lists(headers))
-            return _event_array([function(record) if ok else None for record, ok in zip(records, decoded.to_pylist())])
+            records = map(Record._make, zip(*map(_python_values, fields.flatten()), _header_lists(headers)))
+            usable = zip(records, _python_values(decoded))
+            return _event_array([function(record) if ok else None for record, ok in usable])
 
         fields = F.struct(*RECORD, key, value, F.unix_millis("created_at"), F.unix_millis("arrived_at"))
+        headers = F.coalesce("headers", F.array())
         # User code may give a new answer on every call, so the optimizer must not call it once per field.
-        return F.arrow_udf(adapt, EVENT_FIELDS).asNondeterministic()(decoded, "headers", fields)
+        return F.arrow_udf(adapt, EVENT_FIELDS).asNondeterministic()(decoded, headers, fields)
 
 
 Adapter = ColumnAdapter | FunctionAdapter
 
 
+def _python_values(column: pa.Array) -> list:
+    """``column.to_pylist()``, by way of NumPy where that is exact, which is over ten times faster."""
+    if pa.types.is_integer(column.type) or pa.types.is_boolean(column.type):
+        values = np.full(len(column), None)
+        values[column.is_valid().to_numpy(zero_copy_only=False)] = column.drop_null().to_numpy(zero_copy_only=False)
+        return values.tolist()
+    if pa.types.is_binary(column.type) or pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _header_lists(headers: pa.ListArray) -> Iterator[list]:
-    pairs = list(zip(*(field.to_pylist() for field in headers.values.flatten())))
-    bounds = headers.offsets.to_pylist()
+    pairs = list(zip(*map(_python_values, headers.values.flatten())))
+    bounds = _python_values(headers.offsets)
     return (pairs[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
@@ -94,7 +108,7 @@ def _event_array(results: list) -> pa.StructArray:
     bodies, properties = [], []
     for result in results:
         body, entries = result if isinstance(result, tuple) else (result, None)
-        if not isinstance(body, bytes | bytearray | None):
+        if body is not None and not isinstance(body, (bytes, bytearray)):
             raise TypeError(f"an adapter must return bytes or (bytes, properties), not {type(body).__name__}")
         bodies.append(body)
         properties.append(None if entries is None else list(entries.items()))

@@ -1,32 +1,40 @@
 """Sending one batch of events: check it against the job's policy, set aside what cannot go, pack and send the rest."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmirror.errors import JobRefused, UndeliverableRecord
 from logmirror.functions.aggregates import total
+from logmirror.functions.bitmaps import count_offsets
 from logmirror.operators.events import EventRules, to_events
-from logmirror.operators.packing import pack, pack_short_groups
-from logmirror.operators.records import spread
-from logmirror.schemas import GROUP_PARTITION, PARTITION, RECORD
+from logmirror.operators.joins import measured_bytes
+from logmirror.operators.packing import packet_spans
+from logmirror.operators.records import offset_words, spread
+from logmirror.schemas import GROUP_PARTITION, PARTITION, PARTITION_FIELDS, RECORD
+from logmirror.session import Bounds, cached, side_by_side
 from logmirror.sinks.hubs import Hub
 from logmirror.sinks.tables import AppendTable, SnapshotTable
 
 ACTIONS = ("fail", "skip", "quarantine")
 TALLIES = ["n_read", "n_delivered", "delivered_bytes", "n_set_aside"]
 SOURCE_COLUMNS = ("record_key", "record_value", "headers", "created_at", "arrived_at")
+LEDGER_FIELDS = (
+    f"group_id string, {PARTITION_FIELDS}, from_offset bigint, next_offset bigint, n_records bigint, n_events bigint, "
+    "n_bytes bigint, n_set_aside bigint, n_fatal bigint, densest_rows bigint"
+)
 
 ROW_TAG = "row_tag"
 ORDER = ("src_offset", ROW_TAG)
-ROW_BYTES = 64
-TASK_BYTES = 32 << 20
-BLOCK_SHIFT = 10
-CROWDED_BLOCK_ROWS = 1 << 16
+# A body looks for its packet within its block of 4,096 offsets and, among many copies, its lane of 16,384 input rows.
+BLOCK_SHIFT = 12
 LANE_SHIFT = 14
+CROWDED_WORD_ROWS = 1_024
+SPAN_BYTES = 160
 
 
 @dataclass(frozen=True)
@@ -42,21 +50,24 @@ class Policy:
         if unknown := set(asdict(self).values()) - set(ACTIONS):
             raise JobRefused("bad_arguments", f"unknown policy {unknown.pop()!r}; choose from {ACTIONS}")
 
-    def reasons_to(self, action: str) -> list[str]:
-        return [reason for reason, chosen in asdict(self).items() if chosen == action]
+    def says(self, action: str) -> Column:
+        """Whether an event's ``reason`` calls for ``action``."""
+        return F.col("reason").isin([reason for reason, chosen in asdict(self).items() if chosen == action])
 
 
 SET_ASIDE = Policy("quarantine", "quarantine", "quarantine", "quarantine")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several passes of a block. Lineage stays, so lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+class Load(NamedTuple):
+    """A whole batch in a few numbers, from which :func:`deliver` chooses its plan."""
+
+    n_events: int
+    n_set_aside: int
+    n_fatal: int
+    most_events: int
+    most_bytes: int
+    densest_rows: int
+    longest_name: int
 
 
 def tag_rows(records: DataFrame) -> DataFrame:
@@ -73,67 +84,116 @@ def outgoing(records: DataFrame, rules: EventRules, job_name: str, batch_id: int
     records = records.withColumns({name: value for name, value in defaults.items() if name not in records.columns})
     events = to_events(spread(records, [*PARTITION, *ORDER]) if rules.uses_python else records, rules)
     stamps = {"job_name": F.lit(job_name), "batch_id": F.lit(batch_id).cast("bigint")}
-    unsent = F.col("reason").isNotNull()
+    unsent = F.isnotnull("reason")
     return events.withColumns(stamps | {name: F.when(unsent, F.col(name)) for name in SOURCE_COLUMNS})
 
 
+def batch_ledger(events: DataFrame, policy: Policy) -> DataFrame:
+    """Per group and partition of a batch: the offsets that it covers, and what will become of its events.
+
+    ``n_events`` and ``n_bytes`` are what is to be sent. ``densest_rows`` is the most rows within 64 offsets.
+    """
+    sendable = F.isnull("reason")
+    counts = {
+        "n_events": F.count_if(sendable),
+        "n_bytes": total(F.when(sendable, F.col("nbytes"))),
+        "n_set_aside": F.count_if(policy.says("quarantine")),
+        "n_fatal": F.count_if(policy.says("fail")),
+    }
+    words = offset_words(
+        events,
+        GROUP_PARTITION,
+        F.min("src_offset").alias("lowest"),
+        F.max("src_offset").alias("highest"),
+        F.count("*").alias("n_rows"),
+        *(count.alias(name) for name, count in counts.items()),
+    )
+    return words.groupBy(GROUP_PARTITION).agg(
+        F.min("lowest").alias("from_offset"),
+        (F.max("highest") + 1).alias("next_offset"),
+        count_offsets("bits").alias("n_records"),
+        *(F.sum(name).alias(name) for name in counts),
+        F.max("n_rows").alias("densest_rows"),
+    )
+
+
 def deliver(
-    events: DataFrame, hub: Hub, quarantine: AppendTable | SnapshotTable, policy: Policy, max_bytes: int
+    events: DataFrame,
+    ledger: DataFrame,
+    hub: Hub,
+    quarantine: AppendTable | SnapshotTable,
+    policy: Policy,
+    max_bytes: int,
 ) -> None:
-    """Send :func:`outgoing` events, which should be cached. If the policy fails any of them, nothing is sent."""
-    load = _inspect(events, policy)
-    if load.fatal:
-        raise UndeliverableRecord(load.fatal.reason, *load.fatal.place, load.fatal.nbytes)
+    """Send cached :func:`outgoing` events, given their ledger. If the policy fails any of them, nothing is sent."""
+    load = _load(ledger)
+    if load.n_fatal:
+        culprit = events.where(policy.says("fail")).select("reason", *RECORD, "nbytes").orderBy(RECORD).first()
+        raise UndeliverableRecord(*culprit)
+    writes = []
+    if load.n_events:
+        sendable = events.where(F.isnull("reason")).drop("reason", *SOURCE_COLUMNS)
+        writes.append(partial(_send, sendable, load, hub, max_bytes))
     if load.n_set_aside:
-        quarantine.write(events.where(F.col("reason").isin(policy.reasons_to("quarantine"))))
-    if load.heaviest:
-        sendable = events.where(F.col("reason").isNull()).drop("reason", *SOURCE_COLUMNS)
-        if not hub.takes_packets:
-            hub.send(sendable)
-        elif load.heaviest <= TASK_BYTES:
-            hub.send(pack_short_groups(sendable, GROUP_PARTITION, max_bytes, ORDER))
-        else:
-            hub.send(pack_heavy_groups(sendable, GROUP_PARTITION, max_bytes))
-
-
-def _inspect(events: DataFrame, policy: Policy) -> Row:
-    """The first fatal event, the number to set aside, and the weight of the heaviest partition, in one pass."""
-    reason = F.col("reason")
-    culprit = F.struct(F.struct(*RECORD).alias("place"), "reason", "nbytes")
-    partitions = events.groupBy(GROUP_PARTITION).agg(
-        F.count_if(reason.isin(policy.reasons_to("fail"))).alias("n_fatal"),
-        F.count_if(reason.isin(policy.reasons_to("quarantine"))).alias("n_set_aside"),
-        F.sum(F.when(reason.isNull(), F.col("nbytes") + ROW_BYTES)).alias("weight"),
-    )
-    n_fatal, n_set_aside, heaviest = partitions.agg(total("n_fatal"), total("n_set_aside"), F.max("weight")).first()
-    fatal = events.where(reason.isin(policy.reasons_to("fail"))).agg(F.min(culprit)).first()[0] if n_fatal else None
-    return Row(fatal=fatal, n_set_aside=n_set_aside, heaviest=heaviest)
+        writes.append(partial(quarantine.write, events.where(policy.says("quarantine"))))
+    side_by_side(events.sparkSession, writes)
 
 
-def pack_heavy_groups(events: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
-    """Add ``packet_id`` to events with bodies when a partition is too heavy for one task.
+def send_records(
+    records: DataFrame,
+    rules: EventRules,
+    hub: Hub,
+    quarantine: AppendTable | SnapshotTable,
+    job_name: str,
+    batch_id: int = 0,
+) -> None:
+    """Send a table of log rows as one batch, outside any stream: each record once, or else to ``quarantine``."""
+    with cached(outgoing(records.distinct(), rules, job_name, batch_id)) as events:
+        deliver(events, batch_ledger(events, SET_ASIDE), hub, quarantine, SET_ASIDE, rules.max_bytes)
+
+
+def _load(ledger: DataFrame) -> Load:
+    sums = (F.sum(name) for name in ("n_events", "n_set_aside", "n_fatal"))
+    name_bytes = F.octet_length(F.concat("group_id", "topic"))
+    peaks = (F.max(value) for value in ("n_events", "n_bytes", "densest_rows", name_bytes))
+    return Load(*(value or 0 for value in ledger.agg(*sums, *peaks).first()))
+
 
-    Packets are worked out from sizes alone. Bodies then cross one shuffle, in blocks of 1,024 offsets, and meet the
-    few packets that overlap their block. Should copies of a record crowd a block, blocks are split further by row.
+def _send(events: DataFrame, load: Load, hub: Hub, max_bytes: int) -> None:
+    """Give each event its ``packet_id`` and send it.
+
+    Packets are worked out from sizes alone, and their spans are joined back to the bodies. If the spans are few
+    enough to broadcast, no body leaves the task that read it. Otherwise bodies cross one shuffle, by block.
     """
-    block = F.shiftright("src_offset", BLOCK_SHIFT)
-    crowded = not events.groupBy(*keys, block).count().where(F.col("count") > CROWDED_BLOCK_ROWS).isEmpty()
-    cell = {"block": block, "lane": F.shiftright(ROW_TAG, LANE_SHIFT) if crowded else F.lit(0)}
-    place = F.struct(*ORDER)
-    spans = (
-        pack(events.select(*keys, *ORDER, "nbytes"), keys, max_bytes, ORDER)
-        .withColumns(cell)
-        .groupBy(*keys, *cell, "packet_id")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    )
-    bodies, packets = events.withColumns(cell).alias("bodies"), spans.alias("packets").hint("shuffle_hash")
-    same_cell = [F.col(f"bodies.{name}") == F.col(f"packets.{name}") for name in (*keys, *cell)]
+    if not hub.takes_packets:
+        return hub.send(events)
+    if load.most_bytes <= max_bytes:
+        return hub.send(events.withColumn("packet_id", F.lit(0).cast("bigint")))
+
+    bounds = Bounds.of(events.sparkSession)
+    cell = {"block": F.shiftright("src_offset", BLOCK_SHIFT)}
+    if load.densest_rows > CROWDED_WORD_ROWS:
+        cell["lane"] = F.shiftright(ROW_TAG, LANE_SHIFT)
+    events = events.withColumns(cell)
+    short_groups = load.most_events <= bounds.task_rows
+    spans = packet_spans(events, GROUP_PARTITION, [max_bytes], ORDER, short_groups, within=list(cell))
+    keys = [*cell, *GROUP_PARTITION]
+    spans = spans.select(*keys, "packet_id", "first", "last")
+
+    # There are never more spans than events, so those of a small batch need no measuring.
+    if load.n_events * (SPAN_BYTES + load.longest_name) <= bounds.broadcast_bytes:
+        return hub.send(_with_packets(events, F.broadcast(spans), keys))
+    with cached(spans):
+        strategy = "broadcast" if measured_bytes(spans) <= bounds.broadcast_bytes else "shuffle_hash"
+        return hub.send(_with_packets(events, spans.hint(strategy), keys))
+
+
+def _with_packets(events: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    same_cell = [F.col(f"event.{name}") == F.col(f"span.{name}") for name in keys]
+    inside = F.struct(*ORDER).between(F.col("first"), F.col("last"))
     packet_id = F.coalesce("packet_id", F.raise_error("the batch changed while it was being packed"))
-    return (
-        bodies.join(packets, [*same_cell, place.between(F.col("first"), F.col("last"))], "left")
-        .select(*(f"bodies.{name}" for name in events.columns), packet_id.alias("packet_id"))
-        .sortWithinPartitions(*keys, *ORDER)
-    )
+    matched = events.alias("event").join(spans.alias("span"), [*same_cell, inside], "left")
+    return matched.select("event.*", packet_id.alias("packet_id"))
 
 
 def outcomes(sent: DataFrame, set_aside: DataFrame) -> DataFrame:

@@ -2,59 +2,77 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from logmirror.functions.aggregates import total
 from logmirror.functions.clock import ceil_div
-from logmirror.session import materialize
+from logmirror.session import Bounds, materialize
 
-BROADCAST_BYTES = 64 << 20
-TASK_ROWS = 2_000_000
 MAX_SALTED_KEYS = 100_000
 ROW_OVERHEAD = 32
+FIELD_BYTES = 8
+
+
+def _leaves(value: Column, kind: DataType) -> list[tuple[Column, DataType]]:
+    if isinstance(kind, StructType):
+        return [leaf for field in kind for leaf in _leaves(value[field.name], field.dataType)]
+    if not isinstance(kind, AtomicType):
+        raise TypeError("tables with arrays or maps cannot be measured")
+    return [(value, kind)]
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory flat ``rows`` take in a hash table, counted rather than estimated."""
-    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
-        raise TypeError("only tables without nested columns can be measured")
-    size = F.lit(ROW_OVERHEAD + 8 * len(rows.columns))
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return rows.agg(total(size)).first()[0]
+    """About how much memory ``rows`` take in a hash table, counted rather than estimated."""
+    leaves = [leaf for field in rows.schema for leaf in _leaves(rows[field.name], field.dataType)]
+    texts = (total(F.octet_length(value)) for value, kind in leaves if isinstance(kind, (StringType, BinaryType)))
+    n_rows, *text_bytes = rows.agg(F.count("*"), *texts).first()
+    return n_rows * (ROW_OVERHEAD + FIELD_BYTES * len(leaves)) + sum(text_bytes)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` with ``lookup`` (inner, left, left_semi or left_anti) without piling a hot key on one task.
+class Lookup:
+    """A stored or cached table, measured once, that can be joined to large ones without piling a hot key on one task.
 
-    ``lookup`` is computed once and measured. Up to :data:`BROADCAST_BYTES` it is broadcast, and ``rows`` are not
-    shuffled at all; beyond that, hot keys are salted.
+    Within the session's broadcast bound the large side is not shuffled at all; beyond it, hot keys are salted.
     """
-    lookup = materialize(lookup)
-    if measured_bytes(lookup) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table = table
+        self.keys = list(keys)
+        self.is_small = measured_bytes(table) <= Bounds.of(table.sparkSession).broadcast_bytes
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``rows`` joined with the table: inner, left, left_semi or left_anti."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return salted_join(rows, self.table, self.keys, how)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Compute ``lookup`` once, and join it to ``rows`` as a :class:`Lookup`."""
+    return Lookup(materialize(lookup), keys).join(rows, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which each hot key of ``rows`` is spread over as many tasks as its size calls for.
 
     A key is hot only if it holds more than one in :data:`MAX_SALTED_KEYS` of the rows, which bounds the broadcast
-    list of hot keys. Only their ``lookup`` rows are copied.
+    list of hot keys. Only their ``lookup`` rows are copied. The salt comes from a row's content and its input task,
+    so that a retried task salts alike and identical copies of a row are still spread.
     """
     keys = list(keys)
-    sizes = materialize(rows.groupBy(keys).count())
-    share = max(TASK_ROWS, sizes.agg(total("count")).first()[0] // MAX_SALTED_KEYS)
-    hot = F.broadcast(sizes.where(F.col("count") > share).select(*keys, ceil_div(F.col("count"), share).alias("salts")))
-    salts = F.coalesce("salts", F.lit(1))
+    sizes = materialize(rows.groupBy(keys).agg(F.count("*").alias("n_rows")))
+    n_rows = sizes.agg(total("n_rows")).first()[0]
+    share = max(Bounds.of(rows.sparkSession).task_rows, n_rows // MAX_SALTED_KEYS)
+    hot_keys = sizes.where(F.col("n_rows") > share).select(*keys, ceil_div(F.col("n_rows"), share).alias("salts"))
+    hot, salts = F.broadcast(hot_keys), F.coalesce("salts", F.lit(1))
     light_columns = [
         field.name
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, BinaryType)
     ]
-    spread = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*light_columns), salts))
-    copied = lookup.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("salts").join(copied.drop("salts").hint("merge"), [*keys, "salt"], how).drop("salt")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *light_columns), salts)
+    salted = rows.join(hot, keys, "left").withColumn("salt", salt).drop("salts")
+    copied = lookup.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
+    return salted.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -9,10 +9,11 @@ for one task, so the work is split in three:
 2. The step functions of a group's slices are applied one after another, which gives each slice its true entry state.
 3. Each slice numbers its own events from that state.
 
-The result equals that of one sequential pass. Every step streams over Arrow batches and holds no group in memory.
+The result equals that of one sequential pass. Groups that are known to be short need only the last step. Every step
+streams over Arrow batches and holds no group in memory. Pass sizes here, not bodies; keys must not be null.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,12 +21,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from logmirror.functions.greedy import PacketState, SliceOutcome, packet_ids
 from logmirror.operators.scans import SLICE, slice_evenly
 from logmirror.schemas import PACKET_LIMIT, PARTITION
 
-Limits = Mapping[str, int]
+Batches = Iterator[pa.RecordBatch]
+
+ENTRY = "entry_states"
+SPAN_FIELDS = "max_bytes bigint, packet_id bigint, opens_packet boolean, n_events bigint, n_bytes bigint"
 
 
 def pack(
@@ -33,120 +37,93 @@ def pack(
     keys: Sequence[str] = PARTITION,
     max_bytes: int = PACKET_LIMIT,
     order: Sequence[str] = ("src_offset",),
+    short_groups: bool = False,
 ) -> DataFrame:
-    """Add ``packet_id``, counted from 0 in each group of ``keys``, to events that have a non-null ``nbytes``."""
-    return pack_under_limits(events, keys, {"packet_id": max_bytes}, order)
-
+    """Add ``packet_id``, counted from 0 in each group of ``keys``, to events that have a non-null ``nbytes``.
 
-def pack_under_limits(
-    events: DataFrame, keys: Sequence[str], limits: Limits, order: Sequence[str] = ("src_offset",)
-) -> DataFrame:
-    """Like :func:`pack` for several limits over one sort. ``limits`` maps each new column's name to its limit."""
-    keys = list(keys)
-    sliced = slice_evenly(events, keys, order)
-    cell_fields = sliced.select(*keys, SLICE).schema.fields
-    outcomes = sliced.select(*keys, SLICE, "nbytes").mapInArrow(
-        partial(_summarise_slices, keys=keys, limits=limits),
-        StructType([*cell_fields, StructField("outcomes", ArrayType(BinaryType()))]),
-    )
-    entries = (
-        outcomes.repartition(*keys)
-        .sortWithinPartitions(*keys, SLICE)
-        .mapInArrow(partial(_chain_slices, keys=keys, limits=limits), f"{SLICE} int, entry binary")
-    )
-    # Only a slice's first group can have begun earlier, so this is at most one short row per Spark partition.
-    return _numbered(sliced.join(F.broadcast(entries), SLICE, "left"), events.schema, keys, limits)
+    Set ``short_groups`` only after checking that every group suits one task.
+    """
+    number = partial(_number_events, kept=events.columns, keys=list(keys), limit=max_bytes)
+    arranged = _arrange(events, list(keys), [max_bytes], order, short_groups)
+    return arranged.mapInArrow(number, f"{events.schema.toDDL()}, packet_id bigint")
 
 
-def pack_short_groups(
+def packet_spans(
     events: DataFrame,
     keys: Sequence[str] = PARTITION,
-    max_bytes: int = PACKET_LIMIT,
+    limits: Sequence[int] = (PACKET_LIMIT,),
     order: Sequence[str] = ("src_offset",),
+    short_groups: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Like :func:`pack` in a single pass, for callers that have checked that every group suits one task."""
-    ordered = events.repartition(*keys).sortWithinPartitions(*keys, *order)
-    unsliced = ordered.withColumns({SLICE: F.lit(0), "entry": F.lit(None).cast("binary")})
-    return _numbered(unsliced, events.schema, list(keys), {"packet_id": max_bytes})
-
+    """Pack under each of ``limits`` over one sort, and describe the packets in place of their far more numerous events.
 
-def _numbered(sliced: DataFrame, kept: StructType, keys: list[str], limits: Limits) -> DataFrame:
-    schema = StructType([*kept.fields, *(StructField(name, LongType()) for name in limits)])
-    return sliced.mapInArrow(partial(_number_events, kept=kept.names, keys=keys, limits=limits), schema)
+    A row is a span of consecutive events of one packet; ``first`` and ``last`` are structs of their ``order`` columns.
+    A packet has several spans if it crosses a task, an Arrow batch, or a change in the columns ``within``. Its first
+    span has ``opens_packet`` set.
+    """
+    sizes = events.select(*keys, *within, *order, "nbytes")
+    place = f"struct<{sizes.select(*order).schema.toNullable().toDDL()}>"
+    schema = f"{sizes.select(*keys, *within).schema.toDDL()}, {SPAN_FIELDS}, first {place}, last {place}"
+    describe = partial(_describe_spans, keys=list(keys), within=list(within), order=list(order), limits=limits)
+    return _arrange(sizes, list(keys), limits, order, short_groups).mapInArrow(describe, schema)
 
 
-def _fresh_state(limit: int) -> tuple[int, int]:
-    """(fill, packet id) before a group's first event: an overfull packet, so that any event opens packet 0."""
-    return limit + 1, -1
-
-
-def _running_bytes(batch: pa.RecordBatch) -> np.ndarray:
-    """Bytes before each event, followed by the batch's total."""
-    return np.concatenate([[0], np.cumsum(batch["nbytes"].to_numpy(), dtype=np.int64)])
+def _arrange(
+    events: DataFrame, keys: list[str], limits: Sequence[int], order: Sequence[str], short_groups: bool
+) -> DataFrame:
+    """Steps 1 and 2: sorted tasks, each with the packet states in which it takes over from the task before."""
+    if short_groups:
+        ordered = events.repartition(*keys).sortWithinPartitions(*keys, *order)
+        return ordered.withColumn(ENTRY, F.lit(b""))
+    sliced = slice_evenly(events, keys, order)
+    sizes = sliced.select(*keys, SLICE, "nbytes")
+    outcome_schema = f"{sizes.drop('nbytes').schema.toDDL()}, outcomes array<binary>"
+    entries = (
+        sizes.mapInArrow(partial(_summarise_slice, keys=keys, limits=limits), outcome_schema)
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, SLICE)
+        .mapInArrow(partial(_chain_slices, keys=keys, limits=limits), f"{SLICE} int, {ENTRY} binary")
+    )
+    # Only a slice's first group can have begun earlier, so this is at most one short row per Spark partition.
+    return sliced.join(F.broadcast(entries), SLICE, "left").withColumn(ENTRY, F.coalesce(ENTRY, F.lit(b"")))
 
 
-def _group_starts(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
-    """The rows of a sorted batch at which ``keys`` change, row 0 included."""
+def _changes(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
+    """Whether each row differs in ``columns`` from the row before. The first always does."""
     changed = np.zeros(len(batch), bool)
     changed[0] = True
-    for column in batch.select(keys).columns:
+    for column in batch.select(columns).columns:
         changed[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-    return np.flatnonzero(changed)
+    return changed
 
 
 def _row(batch: pa.RecordBatch, index: int, columns: list[str]) -> pa.RecordBatch:
     return batch.select(columns).take([index])
 
 
-def _successors(running: np.ndarray, limit: int) -> np.ndarray:
-    """For each event: if it opens a packet, the event that opens the next."""
-    first_unfit = np.searchsorted(running[1:], running[:-1] + limit, side="right")
-    return np.maximum(first_unfit, np.arange(1, len(running)))
-
-
-def _advance(steps: np.ndarray, running: np.ndarray, limit: int) -> np.ndarray:
-    """Pack one batch on top of a step function, whose rows are: lowest entry fill, fill now, packets opened."""
-    entry, fill, opened = steps
-    n_events, successors = len(running) - 1, _successors(running, limit)
-    openers, branch = np.unique(np.searchsorted(running[1:], limit - fill, side="right"), return_inverse=True)
-    last_opener, n_packets = openers.copy(), np.zeros_like(openers)
-    while (live := openers < n_events).any():
-        last_opener[live] = openers[live]
-        n_packets += live
-        openers[live] = successors[openers[live]]
-    fill = running[-1] + np.where(n_packets[branch] > 0, -running[last_opener[branch]], fill)
-    steps = np.stack([entry, fill, opened + n_packets[branch]])
-    return steps[:, np.concatenate([[True], (steps[1:, 1:] != steps[1:, :-1]).any(axis=0)])]
-
-
-def _idle_steps(lowest_fill: int, limit: int) -> np.ndarray:
-    """The step function of no events, for entry fills from ``lowest_fill`` up to overfull."""
-    fills = np.arange(lowest_fill, limit + 2, dtype=np.int64)
-    return np.stack([fills, fills, np.zeros_like(fills)])
-
-
-def _summarise_slices(batches: Iterator[pa.RecordBatch], keys: list[str], limits: Limits) -> Iterator[pa.RecordBatch]:
+def _summarise_slice(batches: Batches, keys: list[str], limits: Sequence[int]) -> Batches:
     """Step 1. Emit the outcomes of a slice's last group, and a row without outcomes for its first if that differs."""
     cell = [*keys, SLICE]
     first = last = None
     for batch in filter(len, batches):
         if first is None:
             first = last = _row(batch, 0, cell)
-            outcomes = [_idle_steps(0, limit) for limit in limits.values()]
-        tail = batch.slice(_group_starts(batch, keys)[-1])
+            outcomes = [SliceOutcome.from_any_fill(limit) for limit in limits]
+        tail = batch.slice(np.flatnonzero(_changes(batch, keys))[-1])
         if not last.equals(current := _row(tail, 0, cell)):
             last = current
-            outcomes = [_idle_steps(limit + 1, limit) for limit in limits.values()]
-        running = _running_bytes(tail)
-        outcomes = [_advance(steps, running, limit) for steps, limit in zip(outcomes, limits.values())]
+            outcomes = [SliceOutcome.from_group_start(limit) for limit in limits]
+        sizes = tail["nbytes"].to_numpy()
+        outcomes = [outcome.followed_by(sizes, limit) for outcome, limit in zip(outcomes, limits)]
     if first is not None:
         blobs = pa.list_(pa.binary())
-        yield last.append_column("outcomes", pa.array([[steps.tobytes() for steps in outcomes]], blobs))
+        yield last.append_column("outcomes", pa.array([[outcome.to_bytes() for outcome in outcomes]], blobs))
         if first is not last:
             yield first.append_column("outcomes", pa.array([[]], blobs))
 
 
-def _chain_slices(batches: Iterator[pa.RecordBatch], keys: list[str], limits: Limits) -> Iterator[pa.RecordBatch]:
+def _chain_slices(batches: Batches, keys: list[str], limits: Sequence[int]) -> Batches:
     """Step 2. Emit the entry states of each slice that continues a group."""
     group, states = None, []
     for batch in batches:
@@ -156,51 +133,47 @@ def _chain_slices(batches: Iterator[pa.RecordBatch], keys: list[str], limits: Li
                 slices.append(summary[SLICE])
                 entries.append(np.array(states, np.int64).tobytes())
             else:
-                group, states = current, [_fresh_state(limit) for limit in limits.values()]
-            states = [_apply(blob, *state) for blob, state in zip(summary["outcomes"], states)]
-        yield pa.record_batch({SLICE: pa.array(slices, pa.int32()), "entry": pa.array(entries, pa.binary())})
-
-
-def _apply(steps: bytes, fill: int, packet: int) -> tuple[int, int]:
-    lowest_entries, fills, opened = np.frombuffer(steps, np.int64).reshape(3, -1)
-    step = np.searchsorted(lowest_entries, fill, side="right") - 1
-    return fills[step], packet + opened[step]
+                group, states = current, [PacketState.fresh(limit) for limit in limits]
+            states = [SliceOutcome.from_bytes(blob).apply(state) for blob, state in zip(summary["outcomes"], states)]
+        yield pa.record_batch({SLICE: pa.array(slices, pa.int32()), ENTRY: pa.array(entries, pa.binary())})
 
 
-def _number_events(
-    batches: Iterator[pa.RecordBatch], kept: list[str], keys: list[str], limits: Limits
-) -> Iterator[pa.RecordBatch]:
-    """Step 3. Append packet ids, carrying the open packet from batch to batch."""
-    fresh = [_fresh_state(limit) for limit in limits.values()]
+def _packed_batches(
+    batches: Batches, keys: list[str], limits: Sequence[int]
+) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray]]:
+    """Step 3. For each batch and limit: the events' packet ids, and whether each event opens its packet."""
     last = None
     for batch in filter(len, batches):
-        if last is None and batch["entry"][0].is_valid:
-            states = list(np.frombuffer(batch["entry"][0].as_py(), np.int64).reshape(-1, 2))
+        if last is None and (entry := batch[ENTRY][0].as_py()):
+            states = [PacketState(*state) for state in np.frombuffer(entry, np.int64).reshape(-1, 2)]
         elif last is None or not last.equals(_row(batch, 0, keys)):
-            states = list(fresh)
+            states = [PacketState.fresh(limit) for limit in limits]
         last = _row(batch, len(batch) - 1, keys)
-        running, starts, numbered = _running_bytes(batch), _group_starts(batch, keys), batch.select(kept)
-        for slot, (name, limit) in enumerate(limits.items()):
-            packet_ids, states[slot] = _packet_ids(running, starts, limit, *states[slot])
-            numbered = numbered.append_column(name, pa.array(packet_ids))
-        yield numbered
-
-
-def _packet_ids(
-    running: np.ndarray, starts: np.ndarray, limit: int, fill: int, packet: int
-) -> tuple[np.ndarray, tuple[int, int]]:
-    """Number all groups of a batch at once; the first continues from (fill, packet). Also returns the final state."""
-    ends = np.append(starts[1:], len(running) - 1)
-    successors, opens = _successors(running, limit), np.zeros(ends[-1], np.int64)
-    openers, bounds = starts.copy(), ends
-    openers[0] = np.searchsorted(running[1:], limit - fill, side="right")
-    while (live := openers < bounds).any():
-        opens[openers[live]] = 1
-        openers, bounds = successors[openers[live]], bounds[live]
-
-    opened = np.cumsum(opens)
-    bases = opened[starts]
-    bases[0] = -packet
-    packet_ids = opened - np.repeat(bases, ends - starts)
-    fill = running[-1] + (-running[np.flatnonzero(opens)[-1]] if opened[-1] else fill)
-    return packet_ids, (fill, packet_ids[-1])
+        sizes, group_starts = batch["nbytes"].to_numpy(), np.flatnonzero(_changes(batch, keys))
+        for slot, limit in enumerate(limits):
+            ids, opens, states[slot] = packet_ids(sizes, group_starts, limit, states[slot])
+            yield batch, limit, ids, opens
+
+
+def _number_events(batches: Batches, kept: list[str], keys: list[str], limit: int) -> Batches:
+    for batch, _, ids, _ in _packed_batches(batches, keys, [limit]):
+        yield batch.select(kept).append_column("packet_id", pa.array(ids))
+
+
+def _describe_spans(
+    batches: Batches, keys: list[str], within: list[str], order: list[str], limits: Sequence[int]
+) -> Batches:
+    for batch, limit, ids, opens in _packed_batches(batches, keys, limits):
+        firsts = np.flatnonzero(opens | _changes(batch, within))
+        ends = np.append(firsts[1:], len(batch))
+        places = batch.select(order).to_struct_array()
+        spans = {
+            "max_bytes": np.full(len(firsts), limit, np.int64),
+            "packet_id": ids[firsts],
+            "opens_packet": opens[firsts],
+            "n_events": ends - firsts,
+            "n_bytes": np.add.reduceat(batch["nbytes"].to_numpy(), firsts, dtype=np.int64),
+            "first": places.take(firsts),
+            "last": places.take(ends - 1),
+        }
+        yield pa.record_batch({name: batch[name].take(firsts) for name in keys + within} | spans)

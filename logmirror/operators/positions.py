@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmirror.operators.joins import join_lookup
+from logmirror.operators.joins import Lookup
 from logmirror.schemas import GROUP_PARTITION, PARTITION
 
 
@@ -54,7 +54,6 @@ def is_unread() -> Column:
     return F.coalesce(F.col("src_offset") >= F.col("next_offset"), F.lit(True))
 
 
-def resume_from(log: DataFrame, positions: DataFrame) -> DataFrame:
+def resume_from(log: DataFrame, positions: Lookup) -> DataFrame:
     """The rows at or above their partition's ``next_offset``; all rows of a partition without a position."""
-    placed = join_lookup(log, positions.select(*PARTITION, "next_offset"), PARTITION, "left")
-    return placed.where(is_unread()).drop("next_offset")
+    return positions.join(log, "left").where(is_unread()).drop("next_offset")

@@ -10,11 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmirror.session import materialize
+from logmirror.session import Bounds, materialize
 
 SLICE = "scan_slice"
 SLICE_SHIFT = 16
-MAX_SLICE_ROWS = 1 << 18
 
 Fold = Callable[[Column | str], Column]
 
@@ -49,12 +48,19 @@ def overall(fold: Fold, value: Column | str) -> Scan:
     return Scan(fold, value, Window.unboundedFollowing)
 
 
+def groups_are_short(rows: DataFrame, keys: Sequence[Column | str]) -> bool:
+    """Whether every group of ``keys`` is small enough to be left to one task. Reads only the key columns."""
+    largest = rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).agg(F.max("n_rows")).first()[0]
+    return (largest or 0) <= Bounds.of(rows.sparkSession).task_rows
+
+
 def slice_by_value(rows: DataFrame, position: Column | str) -> DataFrame:
     """Cut slices of 65,536 consecutive values of an integer ``position``, such as an offset.
 
     This costs nothing, and bounds a slice's rows wherever positions are distinct within a group.
     """
-    return rows.withColumn(SLICE, F.shiftright(position, SLICE_SHIFT))
+    # A nullable slice would be given a null filter in only one of a scan's two passes, which then share no shuffle.
+    return rows.withColumn(SLICE, F.coalesce(F.shiftright(position, SLICE_SHIFT), F.lit(0)))
 
 
 def slice_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -69,8 +75,7 @@ def slice_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def slice_checked(rows: DataFrame, keys: Sequence[str], order: Sequence[str], position: Column | str) -> DataFrame:
     """Slice by a ``position`` that may repeat, unless a count shows a slice too large for a task; then evenly."""
     sliced = slice_by_value(rows, position)
-    crowded = sliced.groupBy(*keys, SLICE).count().where(F.col("count") > MAX_SLICE_ROWS)
-    return sliced if crowded.isEmpty() else slice_evenly(rows, keys, order)
+    return sliced if groups_are_short(sliced, [*keys, SLICE]) else slice_evenly(rows, keys, order)
 
 
 def running(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **scans: Scan) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.operators.delivery import SET_ASIDE, TALLIES, cached, deliver, outgoing, tally
+from logmirror.operators.delivery import TALLIES, send_records, tally
 from logmirror.operators.events import EventRules
-from logmirror.operators.joins import join_lookup
+from logmirror.operators.joins import Lookup
 from logmirror.schemas import PARTITION, PARTITION_FIELDS
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.hubs import QUARANTINE_SCHEMA, TableHub
@@ -48,10 +48,10 @@ def backfill(
     runs = Versions(folder)
     with runs.drafted() as draft:
         output = BackfillOutput(draft)
-        ranged = join_lookup(log, output.ranges.write(offsets_between(log, start, end)), PARTITION)
+        output.ranges.write(offsets_between(log, start, end))
+        ranged = Lookup(output.ranges.read(), PARTITION).join(log)
         inside = F.col("src_offset").between(F.col("from_offset"), F.col("until_offset") - 1)
-        with cached(outgoing(ranged.where(inside).select(log.columns).distinct(), rules, "backfill")) as events:
-            deliver(events, output.hub, output.quarantine, SET_ASIDE, rules.max_bytes)
+        send_records(ranged.where(inside).select(log.columns), rules, output.hub, output.quarantine, "backfill")
     return BackfillOutput(runs.latest())
 
 

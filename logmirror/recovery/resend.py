@@ -1,4 +1,4 @@
-"""Sending records that a mirror did not deliver. Both jobs check their own hub first, so a rerun sends nothing."""
+"""Sending records that a mirror did not deliver. Both jobs check their outputs first, so a rerun sends nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,25 +6,24 @@ from pyspark.sql import functions as F
 from logmirror.audit.completeness import committed_but_undelivered
 from logmirror.functions.codecs import byte_length
 from logmirror.functions.compression import gunzip_bytes
-from logmirror.operators.delivery import SET_ASIDE, Policy, cached, deliver, outcomes, outgoing, tally
+from logmirror.operators.delivery import outcomes, send_records, tally
 from logmirror.operators.events import EventRules
+from logmirror.operators.joins import join_lookup
 from logmirror.operators.records import with_values
 from logmirror.schemas import GROUP_PARTITION, GROUP_RECORD, PACKET_LIMIT, RECORD
 from logmirror.sinks.folders import run_folder
 from logmirror.sinks.hubs import QUARANTINE_SCHEMA, TableHub
-from logmirror.sinks.tables import AppendTable, SnapshotTable
+from logmirror.sinks.tables import AppendTable
 from logmirror.sources.tables import read_table, read_tables
 
 
 def redrive_compressed(
-    records: DataFrame, hub: TableHub, quarantine: SnapshotTable, max_bytes: int = PACKET_LIMIT
+    records: DataFrame, hub: TableHub, quarantine: AppendTable, max_bytes: int = PACKET_LIMIT
 ) -> None:
-    """Gzip the ``records`` that ``hub`` lacks and send those that then fit. The others replace the ``quarantine``."""
-    pending = records.distinct().join(hub.read().select(RECORD), RECORD, "left_anti")
+    """Gzip the ``records`` that are in neither output yet. Those that then fit go to ``hub``, the others stay aside."""
+    pending = join_lookup(records, outcomes(hub.read(), quarantine.read()).select(RECORD), RECORD, "left_anti")
     rules = EventRules(compression="gzip", max_bytes=max_bytes)
-    with cached(outgoing(pending, rules, "redrive", hub.table.n_writes())) as events:
-        deliver(events, hub, quarantine, Policy(oversize="skip"), max_bytes)
-        quarantine.write(events.where(F.col("reason").isNotNull()))
+    send_records(pending, rules, hub, quarantine, "redrive", hub.table.n_writes())
 
 
 def resend_missing(
@@ -32,16 +31,14 @@ def resend_missing(
 ) -> None:
     """Send to ``hub``, once per group, each value that the group committed but never delivered."""
     settled = deliveries.select(GROUP_RECORD).union(outcomes(hub.read(), quarantine.read()).select(GROUP_RECORD))
-    missing = with_values(committed_but_undelivered(log, settled, commits)).distinct()
-    rules = EventRules()
-    with cached(outgoing(missing, rules, "repair", hub.table.n_writes())) as events:
-        deliver(events, hub, quarantine, SET_ASIDE, rules.max_bytes)
+    missing = with_values(committed_but_undelivered(log, settled, commits))
+    send_records(missing, EventRules(), hub, quarantine, "repair", hub.table.n_writes())
 
 
 def oversize_redrive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rescue the records that are too big to send plain by sending them gzipped to ``hub-gzip``, where they fit."""
     folder = run_folder(spark, work_dir)
-    hub, quarantine = TableHub(folder / "hubs", "hub-gzip"), SnapshotTable(folder / "too-big", QUARANTINE_SCHEMA)
+    hub, quarantine = TableHub(folder / "hubs", "hub-gzip"), AppendTable(folder / "too-big", QUARANTINE_SCHEMA)
     oversize = read_table(spark, data_dir, "log_records").where(F.octet_length("record_value") > PACKET_LIMIT)
     redrive_compressed(oversize, hub, quarantine)
     unpacked = outcomes(hub.read(), quarantine.read()).withColumn("plain", gunzip_bytes("body"))

@@ -1,15 +1,47 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, the size bounds that it sets, and the ways in which jobs keep intermediate results."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple, Self, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
+CONCURRENT_ACTIONS = 16
+
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A stream may run for months, so Spark is to delete the checkpoint files that it no longer refers to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column slows down the planning of every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+class Bounds(NamedTuple):
+    """The sizes beyond which jobs switch to their plans for large data. Results never depend on them.
+
+    Attributes:
+        broadcast_bytes: the most that is ever broadcast (``spark.logmirror.broadcastBytes``).
+        task_rows: the most rows of one group that are left to one task (``spark.logmirror.taskRows``).
+    """
+
+    broadcast_bytes: int = 64 << 20
+    task_rows: int = 1 << 18
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Self:
+        settings = ("spark.logmirror.broadcastBytes", "spark.logmirror.taskRows")
+        return cls(*(int(spark.conf.get(name, str(default))) for name, default in zip(settings, cls())))
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Whatever is not given here is left to ``spark-submit`` and the cluster."""
-    builder = SparkSession.builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.config(map=SESSION_DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -36,13 +68,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the session's owner has not set."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the several passes of a block. Lineage stays, so lost parts are computed again."""
+    rows.persist()
     try:
-        yield
+        yield rows
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark actions together. If one fails, the others finish before its error is raised."""
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [run.result() for run in runs]

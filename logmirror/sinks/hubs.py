@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmirror.errors import JobRefused
-from logmirror.schemas import EVENT_FIELDS, GROUP_PARTITION, HEADERS_TYPE, PACKET_LIMIT, RECORD_FIELDS
+from logmirror.schemas import EVENT_FIELDS, GROUP_PARTITION, HEADERS_TYPE, PACKET_LIMIT, PARTITION, RECORD_FIELDS
 from logmirror.sinks.folders import Folder, path_segment
 from logmirror.sinks.retry import RetryPolicy
 from logmirror.sinks.tables import AppendTable
@@ -66,7 +66,8 @@ class TableHub:
         self.table = AppendTable(hubs / f"name-{path_segment(name)}", HUB_SCHEMA, folder_per)
 
     def send(self, events: DataFrame) -> None:
-        accepted = events.withColumns({"hub_name": F.lit(self.name), "enqueued_at": F.current_timestamp()})
+        ordered = events.sortWithinPartitions(*PARTITION, "group_id", "src_offset", "packet_id")
+        accepted = ordered.withColumns({"hub_name": F.lit(self.name), "enqueued_at": F.current_timestamp()})
         self.retry.run(self.table.write, accepted)
 
     def read(self) -> DataFrame:

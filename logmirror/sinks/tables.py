@@ -19,7 +19,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).where(F.lit(False))
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_folders(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
@@ -30,35 +30,54 @@ def read_folders(spark: SparkSession, schema: StructType | str, paths: Sequence[
 
 
 class AppendTable:
-    """A table that grows by one folder per write. Any number of jobs may append at once."""
+    """A table that grows by one folder per write. Any number of jobs may append at once.
+
+    A write may carry a label, ``once_for``. Of several writes with one label only the first holds.
+    """
 
     def __init__(self, folder: Folder, schema: str, folder_per: str | None = None):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.folder_per = folder_per
 
-    def write(self, rows: DataFrame, once_for: str | None = None) -> DataFrame:
-        """Append ``rows`` and return them as stored. Of several writes with one ``once_for`` the first holds."""
-        rows = rows.select(self.schema.names)
-        part = self.folder / f"part-{once_for or uuid.uuid4().hex}"
-        with part.drafted() as draft:
-            if self.folder_per:
-                # The column also stays in the files: folder names cannot tell an empty string from null.
-                label = f"by_{self.folder_per}"
-                rows.withColumn(label, F.col(self.folder_per)).write.partitionBy(label).parquet(draft.path)
-            else:
-                rows.write.parquet(draft.path)
-        return read_folders(self.folder.spark, self.schema, [part.path])
+    def write(self, rows: DataFrame, once_for: str | None = None) -> None:
+        part = self._part(once_for)
+        if not part.exists():
+            with part.drafted() as draft:
+                self._save(rows, draft)
 
-    def read(self) -> DataFrame:
-        return read_folders(self.folder.spark, self.schema, [self.folder.path] if self.folder.exists() else [])
+    @contextmanager
+    def staged(self, rows: DataFrame, once_for: str | None = None) -> Iterator[DataFrame]:
+        """Write ``rows`` out of sight and yield them as stored. They join the table only if the block succeeds."""
+        with self._part(once_for).drafted() as draft:
+            self._save(rows, draft / "rows")
+            yield self._read(draft / "rows")
+
+    def read(self, written_for: str | None = None) -> DataFrame:
+        """All rows, or those of the write with the label ``written_for``."""
+        return self._read(self.folder if written_for is None else self._part(written_for))
 
     def was_written(self, once_for: str) -> bool:
-        return (self.folder / f"part-{once_for}").exists()
+        return self._part(once_for).exists()
 
     def n_writes(self) -> int:
         return len(self.folder.glob("part-*"))
 
+    def _part(self, label: str | None) -> Folder:
+        return self.folder / f"part-{label or uuid.uuid4().hex}"
+
+    def _read(self, folder: Folder) -> DataFrame:
+        return read_folders(folder.spark, self.schema, [folder.path] if folder.exists() else [])
+
+    def _save(self, rows: DataFrame, folder: Folder) -> None:
+        rows = rows.select(self.schema.names)
+        if self.folder_per:
+            # The column also stays in the files: folder names cannot tell an empty string from null.
+            label = f"by_{self.folder_per}"
+            rows.withColumn(label, F.col(self.folder_per)).write.partitionBy(label).parquet(folder.path)
+        else:
+            rows.write.parquet(folder.path)
+
 
 class Versions:
     """Numbered folders with one writer at a time."""
@@ -115,7 +134,7 @@ class UpsertTable:
 
     A small table is merged and rewritten at every upsert. A large one collects changes beside its base, and merges
     them in once they amount to half of it, so the cost per batch follows the batch and not the table. ``merge`` must
-    give the same answer whatever the order of the rows and however often they repeat.
+    give the same answer whatever the order of the rows.
     """
 
     def __init__(self, folder: Folder, schema: str, merge: Transform):
@@ -123,10 +142,8 @@ class UpsertTable:
         self.schema = StructType.fromDDL(schema)
         self.merge = merge
 
-    def _layers(self) -> list[str]:
-        """The paths of the latest base and of the changes since."""
-        paths = self.versions.folder.glob("version-*/{base,changes}")
-        return paths[max((at for at, path in enumerate(paths) if path.endswith("/base")), default=0) :]
+    def exists(self) -> bool:
+        return self.versions.latest() is not None
 
     def read(self, keep: Transform = lambda rows: rows) -> DataFrame:
         """The current rows. ``keep`` may select some keys, which spares merging the others."""
@@ -134,7 +151,14 @@ class UpsertTable:
         rows = keep(read_folders(self.versions.folder.spark, self.schema, layers))
         return self.merge(rows).select(self.schema.names) if len(layers) > 1 else rows
 
-    def upsert(self, changes: DataFrame) -> None:
+    def upsert(self, changes: DataFrame, once_for: str | None = None) -> None:
+        """Merge ``changes`` in, unless the latest upsert carried the same label ``once_for``.
+
+        The label makes a replay harmless where ``merge`` would not, as when it adds up counts.
+        """
+        latest, receipt = self.versions.latest(), f"_for-{once_for}"
+        if once_for and latest and (latest / receipt).exists():
+            return
         spark, layers = self.versions.folder.spark, self._layers()
         base_bytes, *change_bytes = [Folder(spark, path).size() for path in layers] or [0]
         rows, layer = changes.select(self.schema.names), "changes"
@@ -142,6 +166,8 @@ class UpsertTable:
             rows, layer = self.merge(rows.union(read_folders(spark, self.schema, layers))), "base"
         with self.versions.drafted() as draft:
             rows.write.parquet((draft / layer).path)
+            if once_for:
+                (draft / receipt).create()
         self.versions.prune(needed=[path.split("/")[-2] for path in layers])
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.codecs import byte_length
 from logmirror.functions.compression import gunzip_bytes, starts_as_gzip
-from logmirror.operators.delivery import cached
-from logmirror.schemas import GROUP_RECORD, TABLES
+from logmirror.schemas import GROUP_RECORD, PARTITION_FIELDS, TABLES
+from logmirror.session import cached
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import AppendTable
 from logmirror.sources.replay import stream_in_batches
@@ -45,20 +45,17 @@ class GzipConsumer(StreamJob):
 class ExactlyOnceFeed(StreamJob):
     """Appends each group's record to ``feed`` once, however late or often it is delivered.
 
-    No watermark is set, since one would let a late duplicate through. The state holds only the records' places.
+    No watermark is set, since one would let a late duplicate through.
     """
 
-    keeps_state = True
-
     def __init__(self, folder: Folder, midway: BatchHook | None = None):
         super().__init__(folder, midway)
         self.feed = AppendTable(folder / "feed", TABLES["hub_deliveries"])
-
-    def select(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(GROUP_RECORD)
+        self.seen = SeenOffsets(folder / "seen", f"group_id string, {PARTITION_FIELDS}")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.feed.write(batch, once_for=self.label(batch_id))
+        with self.seen.admit(batch) as first_deliveries:
+            self.feed.write(first_deliveries, once_for=self.label(batch_id))
 
 
 def consume_gzip_hub(

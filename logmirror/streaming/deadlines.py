@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.clock import MINUTE_MS, period_index, plus_millis
 from logmirror.functions.codecs import byte_length
-from logmirror.operators.delivery import cached
 from logmirror.operators.records import subscribe, with_values
 from logmirror.schemas import RECORD, RECORD_FIELDS
+from logmirror.session import cached
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import AppendTable, UpsertTable, unless_withdrawn
 from logmirror.sources.tables import stream_table
@@ -52,12 +52,13 @@ class DeadlineWatch(StreamJob):
             if earliest is None:
                 return
             nearby = F.col("period").between(earliest - 1, latest + 1)
-            new_deliveries = self.delivered.write(
+            self.delivered.write(
                 batch.where(F.isnotnull("enqueued_at"))
                 .groupBy(*RECORD, "period")
                 .agg(F.min("enqueued_at").alias("first_at"), F.max("enqueued_at").alias("last_at")),
                 once_for=self.label(batch_id),
             )
+            new_deliveries = self.delivered.read(self.label(batch_id))
             new_records = (
                 batch.where(F.isnotnull("arrived_at"))
                 .drop("enqueued_at")

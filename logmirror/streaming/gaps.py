@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.operators.delivery import cached
 from logmirror.operators.joins import join_lookup
 from logmirror.operators.scans import before, running, slice_by_value
 from logmirror.schemas import PARTITION, PARTITION_FIELDS, RECORD
+from logmirror.session import cached
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import UpsertTable, unless_withdrawn
 from logmirror.sources.tables import stream_table

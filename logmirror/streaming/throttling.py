@@ -37,7 +37,8 @@ class ThrottleWatch(StreamJob):
         return busy.withColumn("period", period_index("started_at", self.pause_ms)).select(self.throttled.schema.names)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = self.throttled.write(batch, once_for=self.label(batch_id)).agg(F.min("period")).first()[0]
+        self.throttled.write(batch, once_for=self.label(batch_id))
+        earliest = self.throttled.read(self.label(batch_id)).agg(F.min("period")).first()[0]
         if earliest is None:
             return
         stored = self.episodes.read()

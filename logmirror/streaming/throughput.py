@@ -6,54 +6,49 @@ from pyspark.sql import functions as F
 from logmirror.functions.aggregates import total
 from logmirror.functions.clock import HOUR_MS, MINUTE_MS, period_start, plus_millis
 from logmirror.functions.codecs import byte_length
-from logmirror.schemas import RECORD
+from logmirror.schemas import PARTITION_FIELDS, RECORD
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import UpsertTable
 from logmirror.sources.tables import stream_table
 from logmirror.streaming.runner import BatchHook, StreamJob
+from logmirror.streaming.seen import SeenOffsets
 
 GRACE_MS = 10 * MINUTE_MS
 COUNTERS = ("n_records", "n_bytes", "n_tombstones", "n_late")
 
 
-def _newest_counts(hours: DataFrame) -> DataFrame:
-    """Counters only grow, so an hour's highest values are its newest."""
-    return hours.groupBy("topic", "hour_start").agg(*(F.max(name).alias(name) for name in COUNTERS))
+def _add_counts(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("topic", "hour_start").agg(*(F.sum(name).alias(name) for name in COUNTERS))
 
 
 class HourlyThroughput(StreamJob):
     """Counts distinct records into ``hours``. Producer clocks can be days off, so there is no watermark to drop any."""
 
-    output_mode = "update"
-    keeps_state = True
-
     def __init__(self, folder: Folder, midway: BatchHook | None = None, grace_ms: int = GRACE_MS):
         super().__init__(folder, midway)
         self.grace_ms = grace_ms
         schema = ", ".join(["topic string, hour_start timestamp", *(f"{name} bigint" for name in COUNTERS)])
-        self.hours = UpsertTable(folder / "hours", schema, _newest_counts)
+        self.hours = UpsertTable(folder / "hours", schema, _add_counts)
+        self.seen = SeenOffsets(folder / "seen", PARTITION_FIELDS)
 
     def select(self, stream: DataFrame) -> DataFrame:
         hour_start = period_start(F.coalesce("created_at", "arrived_at"), HOUR_MS)
-        records = stream.select(
+        return stream.select(
             *RECORD,
             hour_start.alias("hour_start"),
             byte_length("record_value").alias("nbytes"),
             (F.col("arrived_at") > plus_millis(hour_start, HOUR_MS + self.grace_ms)).alias("late"),
         )
-        return (
-            records.dropDuplicates(RECORD)
-            .groupBy("topic", "hour_start")
-            .agg(
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        with self.seen.admit(batch) as records:
+            added = records.groupBy("topic", "hour_start").agg(
                 F.count("*").alias("n_records"),
                 total("nbytes").alias("n_bytes"),
                 F.count_if(F.isnull("nbytes")).alias("n_tombstones"),
                 F.count_if("late").alias("n_late"),
             )
-        )
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(batch)
+            self.hours.upsert(added, once_for=self.label(batch_id))
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.clock import HOUR_MS, period_index
 from logmirror.functions.codecs import byte_length, lower_hex
-from logmirror.operators.delivery import cached
 from logmirror.operators.positions import latest_commits
 from logmirror.operators.records import subscribe_to_table, with_values
 from logmirror.schemas import PARTITION, POSITION_FIELDS, RECORD, RECORD_FIELDS
+from logmirror.session import cached
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import AppendTable, UpsertTable
 from logmirror.sources.replay import stream_in_batches

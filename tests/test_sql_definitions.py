@@ -3,7 +3,7 @@
 import pytest
 
 from logmirror.catalog import sql_definitions, table_jobs
-from logmirror.operators import delivery, joins, records, scans
+from logmirror.operators import records
 from logmirror.sinks import tables as stored_tables
 from logmirror.sources import tables as source_tables
 from tests.support import assert_same_table, run_sql
@@ -17,11 +17,9 @@ def as_if_large(monkeypatch, configure, many_tasks):
     """Lowers every size bound, so that small tables take the paths meant for large and skewed ones."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "4")
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "TASK_ROWS", 10)
-    monkeypatch.setattr(scans, "MAX_SLICE_ROWS", 1)
+    configure("spark.logmirror.broadcastBytes", "0")
+    configure("spark.logmirror.taskRows", "3")
     monkeypatch.setattr(records, "MAX_LISTED_TOPICS", 1)
-    monkeypatch.setattr(delivery, "TASK_BYTES", 0)
     monkeypatch.setattr(stored_tables, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(source_tables, "BATCH_BYTES_PER_CORE", 1)
 
