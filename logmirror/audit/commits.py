@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.clock import millis_between
+from logmirror.operators.joins import join_lookup
 from logmirror.operators.records import first_arrivals, record_sizes
 from logmirror.operators.scans import fold_below, slice_checked, with_previous
 from logmirror.schemas import GROUP_PARTITION, PARTITION, RECORD
@@ -18,21 +19,22 @@ def _offset_commits(commits: DataFrame) -> DataFrame:
 
 def find_early_commits(commits: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The commits made before ``written_at``, when the last of the delivered offsets below them reached the hub."""
-    made = _offset_commits(commits)
+    made = _offset_commits(commits).distinct()
     arrivals = first_arrivals(deliveries).withColumnRenamed("enqueued_at", "written_at")
-    written = fold_below(arrivals, made.withColumnRenamed("next_offset", "src_offset"), GROUP_PARTITION, written_at=F.max)
+    bounds = made.withColumnRenamed("next_offset", "src_offset")
+    written = fold_below(arrivals, bounds, GROUP_PARTITION, written_at=F.max)
     return (
-        made.join(written.withColumnRenamed("src_offset", "next_offset"), [*GROUP_PARTITION, "next_offset"])
+        made.join(written.withColumnRenamed("src_offset", "next_offset"), ["next_offset", *GROUP_PARTITION])
         .where(F.col("written_at") > F.col("committed_at"))
         .select(*made.columns, "written_at", millis_between("committed_at", "written_at").alias("early_ms"))
-        .distinct()
     )
 
 
 def find_rewinds(commits: DataFrame, log: DataFrame) -> DataFrame:
     """The commits that moved a position backwards, with the records and bytes that each sends again.
 
-    A rewind's size is the difference of two running totals, so overlapping rewinds do not multiply the work.
+    A rewind's size is the difference of two running totals, so overlapping rewinds do not multiply the work. Only the
+    stretch of a partition that its rewinds span is totalled.
     """
     order = ["committed_at", "commit_id"]
     # A repeated row follows its twin and so never counts as a rewind.
@@ -45,7 +47,9 @@ def find_rewinds(commits: DataFrame, log: DataFrame) -> DataFrame:
     )
     signed = F.stack(F.lit(2), "previous_offset", F.lit(1), "next_offset", F.lit(-1)).alias("src_offset", "sign")
     ends = rewinds.select("*", signed)
-    records = record_sizes(log).select(*RECORD, F.lit(1).alias("n_records"), F.col("nbytes").alias("n_bytes"))
+    spans = rewinds.groupBy(PARTITION).agg(F.min("next_offset").alias("low"), F.max("previous_offset").alias("high"))
+    rewound = join_lookup(log, spans, PARTITION).where(F.col("src_offset").between(F.col("low"), F.col("high")))
+    records = record_sizes(rewound).select(*RECORD, F.lit(1).alias("n_records"), F.col("nbytes").alias("n_bytes"))
     totals = fold_below(records, ends, PARTITION, n_records=F.sum, n_bytes=F.sum)
     return (
         ends.join(totals, RECORD)

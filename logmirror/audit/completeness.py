@@ -52,10 +52,11 @@ def reconcile(log: DataFrame, deliveries: DataFrame, commits: DataFrame) -> Data
         F.sum("count").alias("n_deliveries"),
         name="delivered",
     )
+    facts = ("next_offset", "logged", "due", "delivered", "repeated", "n_deliveries")
     words = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [due, received, positions])
         .groupBy(*GROUP_PARTITION, "word")
-        .agg(*(F.max(name).alias(name) for name in ("next_offset", "logged", "due", "delivered", "repeated", "n_deliveries")))
+        .agg(*(F.max(name).alias(name) for name in facts))
     )
     in_log, delivered, repeated = F.col("logged"), F.col("delivered"), F.col("repeated")
     return words.groupBy(GROUP_PARTITION).agg(

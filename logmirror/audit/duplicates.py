@@ -7,14 +7,14 @@ from logmirror.functions.aggregates import earliest_delivery, total
 from logmirror.functions.clock import millis_between
 from logmirror.functions.codecs import byte_length, fingerprint
 from logmirror.operators.scans import slice_checked, with_previous
-from logmirror.schemas import GROUP_PARTITION, GROUP_RECORD
+from logmirror.schemas import GROUP_PARTITION, GROUP_RECORD, OFFSET_FIRST
 from logmirror.sources.tables import read_table
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each group's first delivery of each record, whatever the state of its body, and how many there were."""
     return (
-        deliveries.groupBy(GROUP_RECORD)
+        deliveries.groupBy(*OFFSET_FIRST, "group_id")
         .agg(earliest_delivery(F.md5("body").alias("body_md5")).alias("first"), F.count("*").alias("n_deliveries"))
         .select(*GROUP_RECORD, "first.delivery_id", "first.enqueued_at", "first.body_md5", "n_deliveries")
     )
@@ -53,7 +53,7 @@ def losses_by_body(deliveries: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n_deliveries"), F.count("*").alias("n_records"))
     )
     kept = (
-        with_bodies.groupBy("hub_name", fingerprint("body"))
+        with_bodies.groupBy(fingerprint("body"), "hub_name")
         .agg(earliest_delivery(*GROUP_RECORD).alias("first"))
         .groupBy("hub_name", *(f"first.{name}" for name in GROUP_RECORD))
         .count()

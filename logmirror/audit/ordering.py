@@ -8,7 +8,7 @@ from logmirror.functions.clock import millis_between
 from logmirror.functions.codecs import lower_hex
 from logmirror.operators.records import first_arrivals
 from logmirror.operators.scans import SLICE, before, running, slice_by_value
-from logmirror.schemas import GROUP_PARTITION, GROUP_RECORD, RECORD
+from logmirror.schemas import GROUP_PARTITION, OFFSET_FIRST, RECORD
 from logmirror.sources.tables import read_table, read_tables
 
 
@@ -34,14 +34,14 @@ def scatter_of_keys(deliveries: DataFrame, log: DataFrame) -> DataFrame:
 
     Changes are counted within slices of offsets and then across their borders, so a hot key is shared among tasks.
     """
-    keys, place = [*GROUP_PARTITION, "record_key"], F.col("place")
-    landed = deliveries.groupBy(GROUP_RECORD).agg(
+    keys, place = ["record_key", *GROUP_PARTITION], F.col("place")
+    landed = deliveries.groupBy(*OFFSET_FIRST, "group_id").agg(
         earliest_delivery(F.struct("hub_name", "hub_partition").alias("place"))["place"].alias("place")
     )
-    keyed = log.where(F.col("record_key").isNotNull()).select(*RECORD, "record_key").distinct()
+    keyed = log.where(F.col("record_key").isNotNull()).select(*RECORD, "record_key").dropDuplicates(OFFSET_FIRST)
     inside = Window.partitionBy(*keys, SLICE).orderBy("src_offset")
     visits = (
-        slice_by_value(landed.join(keyed, RECORD), "src_offset")
+        slice_by_value(landed.join(keyed, OFFSET_FIRST), "src_offset")
         .withColumns({"came_from": F.lag(place).over(inside), "goes_to": F.lead(place).over(inside)})
         .groupBy(*keys, SLICE, place)
         .agg(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.clock import floor_div, period_index
-from logmirror.operators.scans import before, running, slice_by_value, through
-from logmirror.schemas import BATCH_MS, PARTITION, PARTITION_FIELDS, RECORD
+from logmirror.operators.scans import SLICE, before, running, slice_by_value, through
+from logmirror.schemas import BATCH_MS, PARTITION, RECORD
 from logmirror.sources.tables import read_table
 
 RECORDS_PER_BATCH = 10
@@ -40,32 +40,55 @@ def schedule_records(log: DataFrame, limit: int = RECORDS_PER_BATCH, batch_ms: i
 def smallest_limits(log: DataFrame, longest_wait: int = LONGEST_WAIT, batch_ms: int = BATCH_MS) -> DataFrame:
     """Per partition, the smallest limit under which no record waits more than ``longest_wait`` batches.
 
-    The search sees one count per batch and never the records. Its input is bounded by the log's retention (17,280
-    five-second batches a day), however many records the partition holds.
+    A limit suffices if the records of every stretch of batches fit into that stretch plus the wait. That is a bound on
+    a slope between two points of the running count, and the steepest lies between corners of convex hulls. So each
+    slice of a partition's timeline is solved on its own and passes on only its corners, for the stretches that cross.
     """
-    counts = _queued(log, batch_ms).groupBy(*PARTITION, "ready").count()
+    batches = (
+        _queued(log, batch_ms)
+        .groupBy(*PARTITION, "ready")
+        .agg(F.min("rank").alias("n_before"), (F.max("rank") + 1).alias("n_records"), F.count("*").alias("peak_ready"))
+        .withColumn("min_limit", F.lit(1).cast("bigint"))
+    )
 
-    def search(partition: pa.Table) -> pa.Table:
-        return _search_limit(partition, longest_wait)
+    def solve(points: pa.Table) -> pa.Table:
+        return _solve(points, longest_wait)
 
-    schema = f"{PARTITION_FIELDS}, n_records bigint, peak_ready bigint, min_limit bigint"
-    return counts.groupBy(PARTITION).applyInArrow(search, schema)
+    sliced = slice_by_value(batches, "ready")
+    schema = sliced.schema.toNullable()
+    corners = sliced.groupBy(*PARTITION, SLICE).applyInArrow(solve, schema)
+    solved = corners.groupBy(PARTITION).applyInArrow(solve, schema)
+    findings = (F.max(name).alias(name) for name in ("n_records", "peak_ready", "min_limit"))
+    return solved.groupBy(PARTITION).agg(*findings)
 
 
-def _search_limit(counts: pa.Table, longest_wait: int) -> pa.Table:
-    """Bisect on the limit. It suffices if no batch starts with more records than it and the next few can take."""
-    ordered = counts.sort_by("ready")
-    batches, arrivals = ordered["ready"].to_numpy(), ordered["count"].to_numpy()
-    elapsed, arrived = batches - batches[0], np.cumsum(arrivals)
-    low, high = 1, arrivals.max()
+def _solve(points: pa.Table, longest_wait: int) -> pa.Table:
+    """Bisect for the limit that the stretches between ``points`` need, and return their corners marked with it."""
+    points = points.sort_by("ready")
+    ready, n_before, n_records = (points[name].to_numpy() for name in ("ready", "n_before", "n_records"))
+    elapsed, peak = ready - ready[0], points["peak_ready"].to_numpy().max()
+    low, high = points["min_limit"].to_numpy().max(), peak
     while low < high:
         limit = (low + high) // 2
-        surplus = arrived - limit * elapsed
-        backlog = surplus - np.minimum.accumulate(surplus - arrivals)
+        backlog = n_records - limit * elapsed - np.minimum.accumulate(n_before - limit * elapsed)
         low, high = (low, limit) if backlog.max() <= limit * (longest_wait + 1) else (limit + 1, high)
-    found = {"n_records": arrived[-1], "peak_ready": arrivals.max(), "min_limit": low}
-    place = {name: counts[name].slice(0, 1) for name in PARTITION}
-    return pa.table(place | {name: pa.array([value], pa.int64()) for name, value in found.items()})
+    corners = points.take(sorted({*_upper_hull(elapsed, n_records), *_upper_hull(elapsed, -n_before)}))
+    found = {"peak_ready": np.full(len(corners), peak), "min_limit": np.full(len(corners), low)}
+    return pa.table(dict(zip(corners.column_names, corners.columns)) | found)
+
+
+def _upper_hull(xs: np.ndarray, ys: np.ndarray) -> list[int]:
+    """The indexes of the corners of the upper convex hull of points in ascending order of ``xs``."""
+    x, y, hull = xs.tolist(), ys.tolist(), []
+
+    def bulges(left: int, middle: int, right: int) -> bool:
+        return (y[middle] - y[left]) * (x[right] - x[left]) > (y[right] - y[left]) * (x[middle] - x[left])
+
+    for point in range(len(x)):
+        while len(hull) > 1 and not bulges(hull[-2], hull[-1], point):
+            hull.pop()
+        hull.append(point)
+    return hull
 
 
 def rate_limited_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

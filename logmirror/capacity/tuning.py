@@ -1,4 +1,4 @@
-"""Trying a mirror's settings on the log before choosing them: batch duration, packet limit and compression."""
+"""Choosing a mirror's settings from data: batch duration, packet limit, compression and framing overhead."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.aggregates import total
-from logmirror.functions.clock import SECOND_MS, period_index
+from logmirror.functions.clock import SECOND_MS, ceil_div, period_index
+from logmirror.functions.codecs import byte_length
 from logmirror.functions.compression import gzip_length
 from logmirror.operators.packing import packet_spans
 from logmirror.operators.records import record_sizes, spread, with_values
 from logmirror.operators.scans import groups_are_short
 from logmirror.schemas import PACKET_LIMIT, PARTITION
-from logmirror.sources.tables import read_table
+from logmirror.sources.tables import read_table, read_tables
 
 BATCH_SECONDS = (5, 60, 3_600)
 PACKET_LIMITS = (16_384, PACKET_LIMIT, 1_048_576)
@@ -63,6 +64,31 @@ def savings_by_size(log: DataFrame, size_classes: Sequence[int] = SIZE_CLASSES)
     )
 
 
+def measure_framing(attempts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per group, the bytes that its packets took beyond their bodies, over the sends that arrived whole and once.
+
+    ``event_overhead`` is the most common such weight per event, which damaged bodies do not sway. It is the value to
+    give a job so that its packets stay within the hub's limit, and ``n_agreeing`` sends bear it out.
+    """
+    send = ["send_id", "group_id"]
+    packets = attempts.groupBy(send).agg(F.max("n_events").alias("n_events"), F.max("n_bytes").alias("n_bytes"))
+    held = deliveries.groupBy(send).agg(F.count("*").alias("n_held"), total(byte_length("body")).alias("body_bytes"))
+    framing = F.col("n_bytes") - F.col("body_bytes")
+    weights = (
+        packets.join(held, send)
+        .where(F.col("n_events") == F.col("n_held"))
+        .groupBy("group_id", ceil_div(framing, F.col("n_held")).alias("overhead"))
+        .agg(F.count("*").alias("sends"), F.sum("n_events").alias("events"), F.sum(framing).alias("framing"))
+    )
+    return weights.groupBy("group_id").agg(
+        F.sum("sends").alias("n_sends"),
+        F.sum("events").alias("n_events"),
+        F.sum("framing").alias("framing_bytes"),
+        F.max(F.struct("sends", "overhead"))["overhead"].alias("event_overhead"),
+        F.max("sends").alias("n_agreeing"),
+    )
+
+
 def packing_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare three batch durations and three packet limits on the stored log."""
     return compare_packing(read_table(spark, data_dir, "log_records"))
@@ -71,3 +97,8 @@ def packing_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def compression_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for which topics and event sizes gzip pays."""
     return savings_by_size(read_table(spark, data_dir, "log_records"))
+
+
+def framing_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the protocol bytes that each event adds to a packet."""
+    return measure_framing(*read_tables(spark, data_dir, "send_attempts", "hub_deliveries"))

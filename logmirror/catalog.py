@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 JOB_PACKAGES = ("mirroring", "recovery", "audit", "monitoring", "capacity", "streaming", "models")
 
 
-def _is_table_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
+def _is_table_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
 
 
@@ -22,8 +24,7 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"logmirror.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-            jobs |= {job: function for job, function in functions if not job.startswith("_") and _is_table_job(function)}
+            jobs.update(inspect.getmembers(importlib.import_module(found.name), _is_table_job))
     return jobs
 
 

@@ -50,6 +50,12 @@ def lowest_offset(bits: Column, word: Column) -> Column:
     return F.when(bits != 0, word * WORD_BITS + trailing_zeros)
 
 
+def offsets_in(bits: Column, word: Column) -> Column:
+    """The offsets in ``bits``, word number ``word``, as an ascending array."""
+    first = word * WORD_BITS
+    return F.filter(F.sequence(first, first + (WORD_BITS - 1)), lambda offset: holds(bits, offset))
+
+
 def count_offsets(bits: Column | str) -> Column:
     """Aggregate: how many offsets the words hold; 0 without words."""
     return F.coalesce(F.sum(F.bit_count(bits)), F.lit(0))

@@ -41,7 +41,7 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_index(instant, DAY_MS).cast("int"))
 
 
-def plus_millis(instant: Column | str, millis: int) -> Column:
+def plus_millis(instant: Column | str, millis: Column | int) -> Column:
     """``instant`` moved by an exact number of milliseconds."""
     return F.timestamp_micros(F.unix_micros(instant) + millis * 1_000)
 

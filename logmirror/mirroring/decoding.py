@@ -54,7 +54,7 @@ def store_json_records(log: DataFrame, expected: StructType, folder: Folder) ->
     table = SnapshotTable(folder / "decoded", f"{RECORD_FIELDS}, status string, value struct<{expected.toDDL()}>")
     quarantine = SnapshotTable(folder / "quarantine", f"{RECORD_FIELDS}, record_key binary, record_value binary")
     status = F.when(F.isnull("record_value"), "null_value").when(F.isnull("value"), "malformed").otherwise("ok")
-    parsed = spread(_distinct_contents(log)).withColumn("value", decode_json(F.col("record_value"), expected))
+    parsed = _distinct_contents(spread(log)).withColumn("value", decode_json(F.col("record_value"), expected))
     with cached(parsed.withColumn("status", status)) as decoded:
         quarantine.write(decoded.where(F.col("status") == "malformed"))
         table.write(decoded)

@@ -1,25 +1,26 @@
 """Failure drills: what a mirror's guarantees amount to on a given log when a batch does not finish."""
 
 from contextlib import suppress
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.errors import UndeliverableRecord
 from logmirror.functions.clock import DAY_MS, period_index
-from logmirror.mirroring.runs import split_backlog
-from logmirror.mirroring.submitted import Submission, review_submissions
-from logmirror.operators.delivery import SET_ASIDE, TALLIES, tally
+from logmirror.operators.backlog import split_backlog
+from logmirror.operators.events import SET_ASIDE
+from logmirror.operators.outcomes import TALLIES, tally
 from logmirror.operators.records import covered_ranges, subscribe
 from logmirror.plans.jobs import ALL_TOPICS, MirrorJob, plan_job
-from logmirror.schemas import PARTITION, PARTITION_FIELDS, RECORD
+from logmirror.plans.submissions import Submission, review_submissions
+from logmirror.schemas import OFFSET_FIRST, PARTITION, PARTITION_FIELDS, RECORD
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import no_rows
 from logmirror.sources.replay import Replay, stream_in_batches
 from logmirror.sources.tables import read_table, read_tables
 from logmirror.streaming.mirror import Mirror
-from logmirror.streaming.runner import DRILL_BATCHES, drain_with_restart
+from logmirror.streaming.runner import DRILL_BATCHES, stop_and_restart
 
 LOSS_SCHEMA = (
     f"job_id bigint, {PARTITION_FIELDS}, n_records bigint, n_delivered bigint, n_set_aside bigint, "
@@ -33,14 +34,13 @@ def mirror_restart(spark: SparkSession, data_dir: str, work_dir: str | None = No
     Nothing is lost. The records of the interrupted batch arrive twice, and those of committed batches once.
     """
     folder = run_folder(spark, work_dir)
-    plan = plan_job(MirrorJob(ALL_TOPICS, "hub-main", "mirror-restart", policy=SET_ASIDE))
-    stream = stream_in_batches(spark, data_dir, "log_records", DRILL_BATCHES, folder / "source")
-    drain_with_restart(partial(Mirror, plan, folder, None), stream)
+    mirror = Mirror(plan_job(MirrorJob(ALL_TOPICS, "hub-main", "mirror-restart", policy=SET_ASIDE)), folder)
+    stop_and_restart(mirror.drain, stream_in_batches(spark, data_dir, "log_records", DRILL_BATCHES, folder / "source"))
 
-    sent = Mirror(plan, folder).hub.read()
-    received = sent.groupBy(*RECORD, F.md5("body").alias("body_md5")).agg(F.count("*").alias("deliveries"))
-    offered = read_table(spark, data_dir, "log_records").groupBy(RECORD).agg(F.count("*").alias("source_rows"))
-    return received.join(offered, RECORD).select(*RECORD, "body_md5", "source_rows", "deliveries")
+    sent = mirror.hub.read().select(*RECORD, F.md5("body").alias("md5")).groupBy(OFFSET_FIRST)
+    received = sent.agg(F.min("md5").alias("body_md5"), F.count("*").alias("deliveries"))
+    offered = read_table(spark, data_dir, "log_records").groupBy(OFFSET_FIRST).agg(F.count("*").alias("source_rows"))
+    return received.join(offered, OFFSET_FIRST).select(*RECORD, "body_md5", "source_rows", "deliveries")
 
 
 def mirror_oversize_halt(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def mirror_oversize_halt(spark: SparkSession, data_dir: str, work_dir: str | Non
     log = read_table(spark, data_dir, "log_records")
     mirror = Mirror(plan_job(MirrorJob(ALL_TOPICS, "hub-main", "mirror-strict")), folder)
     days = Replay(log.withColumn("batch_no", period_index("arrived_at", DAY_MS)), folder / "source")
-    failed_day = next((day for day in days if _halts(mirror, days.stream)), None)
+    failed_day = days.numbers[mirror.commits.n_writes()] if _halts(mirror, days) else None
 
     committed = mirror.commits.read().groupBy(PARTITION).agg(F.sum("n_records").alias("n_committed"))
     return (
@@ -70,11 +70,11 @@ def mirror_oversize_halt(spark: SparkSession, data_dir: str, work_dir: str | Non
     )
 
 
-def _halts(mirror: Mirror, stream: DataFrame) -> bool:
-    """Drain the stream, restarting once as a supervisor would. True if a record stops the mirror both times."""
+def _halts(mirror: Mirror, replay: Replay) -> bool:
+    """Play all batches, restarting once as a supervisor would. True if a record stops the mirror both times."""
     for _ in range(2):
         with suppress(UndeliverableRecord):
-            mirror.drain(stream)
+            mirror.play(replay)
             return False
     return True
 
@@ -94,11 +94,9 @@ def mirror_forced_auto_commit(spark: SparkSession, data_dir: str, work_dir: str
 
 def _crash_after_commit(job: Submission, log: DataFrame, folder: Folder) -> DataFrame:
     records = subscribe(log, job.plan.job.topics)
-    replay = Replay(split_backlog(records, DRILL_BATCHES), folder / f"backlog-{job.job_id}")
-    for _ in replay:
-        drain_with_restart(partial(Mirror, job.plan, folder, None), replay.stream)
-
     mirror = Mirror(job.plan, folder)
+    stop_and_restart(mirror.play, Replay(split_backlog(records, DRILL_BATCHES), folder / f"backlog-{job.job_id}"))
+
     sent = mirror.hub.read().where(F.col("job_name") == job.plan.name)
     return (
         covered_ranges(records)

@@ -1,18 +1,14 @@
-"""Running the jobs that users submit through the ``mirror_jobs`` and ``consumer_settings`` tables."""
+"""Running all submitted jobs over a stored log, side by side."""
 
-from collections import defaultdict
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.errors import JobRefused
 from logmirror.functions.codecs import byte_length
 from logmirror.functions.compression import gunzip_bytes
-from logmirror.operators.adapters import tagged, verbatim
-from logmirror.operators.delivery import SET_ASIDE
-from logmirror.plans.jobs import MirrorJob, MirrorPlan, overlay_settings, plan_job
+from logmirror.plans.submissions import Submission, job_name, review_submissions
 from logmirror.schemas import RECORD
 from logmirror.session import side_by_side
 from logmirror.sinks.folders import run_folder
@@ -21,67 +17,16 @@ from logmirror.sinks.tables import read_folders
 from logmirror.sources.tables import read_tables, stream_table
 from logmirror.streaming.mirror import Mirror
 
-# A table row may choose among these, but can never name code to import.
-OFFERED_ADAPTERS = {"default": verbatim, "tagged": tagged}
 
-# Submitted jobs copy a stored log verbatim and from its beginning, so these settings keep their defaults.
-FIXED_SETTINGS = ("key.deserializer", "value.deserializer", "auto.offset.reset")
-
-MAX_CONFIG_ROWS = 100_000
-CONCURRENT_JOBS = 16
-
-
-@dataclass(frozen=True)
-class Submission:
-    """A submitted job: either its ``plan``, or the ``refusal`` that says why it may not run."""
-
-    job_id: int
-    effective_group: str | None
-    plan: MirrorPlan | None = None
-    refusal: str | None = None
-
-
-def _config_rows(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_CONFIG_ROWS + 1)
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"one application cannot take more than {MAX_CONFIG_ROWS} rows of job configuration")
-    return rows
-
-
-def _job_name(job_id: int) -> str:
-    return f"job-{job_id}"
-
-
-def review_submissions(jobs: DataFrame, settings: DataFrame) -> list[Submission]:
-    """Overlay and check every job's settings. Nothing of the log is read."""
-    maps = defaultdict(dict)
-    for row in _config_rows(settings):
-        maps[row.settings_name][row.setting] = None if row.setting in FIXED_SETTINGS else row.setting_value
-    return [_review(row, dict(maps)) for row in _config_rows(jobs)]
-
-
-def _review(row: Row, maps: dict[str, dict]) -> Submission:
-    job = MirrorJob(
-        topics=row.topics.split(",") if row.topics else [],
-        hub_name=row.hub_name,
-        group_id=row.group_id,
-        batch_duration=row.batch_duration,
-        adapter=row.adapter_name,
-        compression=row.compression,
-        settings=row.settings_name,
-        hub_conn=row.hub_conn,
-        broker_list=row.broker_list,
-        zookeeper=row.zookeeper,
-        force=bool(row.forced),
-        policy=SET_ASIDE,
-        name=_job_name(row.job_id),
+def _verdicts(submissions: list[Submission]) -> pa.Table:
+    return pa.table(
+        {
+            "job_name": pa.array([job_name(job.job_id) for job in submissions], pa.string()),
+            "job_id": pa.array([job.job_id for job in submissions], pa.int64()),
+            "status": pa.array([job.refusal or "ran" for job in submissions], pa.string()),
+            "effective_group": pa.array([job.effective_group for job in submissions], pa.string()),
+        }
     )
-    group = overlay_settings(job, maps.get(row.settings_name, {})).get("group.id")
-    try:
-        plan = plan_job(job, live=True, allowed_settings=maps, allowed_adapters=OFFERED_ADAPTERS)
-    except JobRefused as refusal:
-        return Submission(row.job_id, group, refusal=refusal.status)
-    return Submission(row.job_id, group, plan)
 
 
 def _handled_events(spark: SparkSession, mirrors: list[Mirror]) -> DataFrame:
@@ -89,11 +34,13 @@ def _handled_events(spark: SparkSession, mirrors: list[Mirror]) -> DataFrame:
     hubs = {mirror.hub.table.folder.path for mirror in mirrors if mirror.hub.table.folder.exists()}
     quarantines = [mirror.quarantine.folder.path for mirror in mirrors if mirror.quarantine.folder.exists()]
     zipped = F.col("job_name").isin([mirror.plan.name for mirror in mirrors if mirror.plan.rules.compression])
-    plain_bytes = F.coalesce(byte_length(gunzip_bytes(F.when(zipped, F.col("body")))), "nbytes")
-    sent = read_folders(spark, HUB_SCHEMA, sorted(hubs)).select("job_name", *RECORD, plain_bytes.alias("nbytes"))
+    sent = read_folders(spark, HUB_SCHEMA, sorted(hubs))
+    plain = sent.where(~zipped).select("job_name", *RECORD, "nbytes")
+    unpacked = sent.where(zipped).select("job_name", *RECORD, byte_length(gunzip_bytes("body")))
     set_aside = read_folders(spark, QUARANTINE_SCHEMA, quarantines)
     return (
-        sent.union(set_aside.select("job_name", *RECORD, byte_length("record_value")))
+        plain.union(unpacked)
+        .union(set_aside.select("job_name", *RECORD, byte_length("record_value")))
         .distinct()
         .groupBy("job_name")
         .agg(F.count("nbytes").alias("n_events"), F.sum("nbytes").alias("plain_bytes"))
@@ -106,8 +53,5 @@ def mirror_configured_jobs(spark: SparkSession, data_dir: str, work_dir: str | N
     folder, stream = run_folder(spark, work_dir), stream_table(spark, data_dir, "log_records")
     mirrors = [Mirror(job.plan, folder) for job in submissions if job.plan]
     side_by_side(spark, [partial(mirror.drain, stream) for mirror in mirrors])
-    verdicts = spark.createDataFrame(
-        [(_job_name(job.job_id), job.job_id, job.refusal or "ran", job.effective_group) for job in submissions],
-        "job_name string, job_id bigint, status string, effective_group string",
-    )
+    verdicts = spark.createDataFrame(_verdicts(submissions))
     return verdicts.join(_handled_events(spark, mirrors), "job_name", "left").drop("job_name").fillna(0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.aggregates import total
 from logmirror.functions.clock import duration_millis, period_index
-from logmirror.operators.joins import join_lookup
+from logmirror.operators.joins import Lookup
 from logmirror.operators.records import record_sizes, subscribe_to_table, with_values
 from logmirror.schemas import PARTITION, RECORD
 from logmirror.sinks.hubs import hub_address
@@ -45,7 +45,7 @@ def heaviest_batches(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """The most records, bytes and partitions in any micro-batch of each job; nulls if its duration is unreadable."""
     timed = jobs.withColumn("interval_ms", duration_millis("batch_duration"))
     listed = listed_topics(timed.where(F.col("interval_ms").isNotNull()), "interval_ms")
-    records = join_lookup(record_sizes(subscribe_to_table(log, listed), "arrived_at"), listed, ["topic"])
+    records = Lookup(listed, ["topic"]).join(record_sizes(subscribe_to_table(log, listed), "arrived_at"))
     peaks = (
         records.groupBy("job_id", period_index("arrived_at", F.col("interval_ms")).alias("batch"), *PARTITION)
         .agg(F.count("*").alias("records"), total("nbytes").alias("bytes"))
@@ -66,9 +66,8 @@ def address_records(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """Each job's records with the one hub address that they go to. The record's key is not passed on."""
     targets = listed_topics(jobs, hub_address("hub_conn", "hub_name").alias("target")).dropna()
     bodies = with_values(subscribe_to_table(log, targets)).select(*RECORD, F.md5("record_value").alias("body_md5"))
-    return join_lookup(bodies.distinct(), targets, ["topic"]).select(
-        "job_id", *RECORD, "target", F.lit(None).cast("string").alias("partition_key"), "body_md5"
-    )
+    addressed = Lookup(targets, ["topic"]).join(bodies.distinct())
+    return addressed.select("job_id", *RECORD, "target", F.lit(None).cast("string").alias("partition_key"), "body_md5")
 
 
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,10 @@ def fit_send_times(attempts: DataFrame) -> DataFrame:
 
 def first_attempts(attempts: DataFrame) -> DataFrame:
     """Each send whose first attempt has an outcome: whether it was ``throttled``, and what was known at its start."""
+    throttled = (F.col("outcome") == "busy").alias("throttled")
     sends = (
         attempts.where((F.col("attempt_no") == 0) & F.col("outcome").isNotNull())
-        .select("send_id", "group_id", "worker", "n_bytes", "started_at", (F.col("outcome") == "busy").alias("throttled"))
+        .select("send_id", "group_id", "worker", "n_bytes", "started_at", throttled)
         .distinct()
     )
     angle = F.pmod(period_index("started_at", SLOT_MS), F.lit(DAY_MS // SLOT_MS)) * (2 * math.pi * SLOT_MS / DAY_MS)

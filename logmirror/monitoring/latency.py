@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logmirror.functions.clock import MINUTE_MS, millis_between, plus_millis, utc_day
 from logmirror.operators.records import first_arrivals
 from logmirror.operators.scans import before, overall, running, slice_by_value, slice_evenly, through
-from logmirror.schemas import PARTITION, RECORD
+from logmirror.schemas import OFFSET_FIRST, PARTITION, RECORD
 from logmirror.sources.tables import read_tables
 
 PERCENTILES = (50, 95, 99)
@@ -15,7 +15,8 @@ OVERDUE_MS = 2 * MINUTE_MS
 
 def journeys(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     """For each group and record that it delivered: when the record arrived in the log, and first in the hub."""
-    return first_arrivals(deliveries).join(log.select(*RECORD, "arrived_at").dropDuplicates(RECORD), RECORD)
+    records = log.select(*RECORD, "arrived_at").dropDuplicates(OFFSET_FIRST)
+    return first_arrivals(deliveries).join(records, OFFSET_FIRST)
 
 
 def latency_percentiles(log: DataFrame, deliveries: DataFrame) -> DataFrame:

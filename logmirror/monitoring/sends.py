@@ -1,13 +1,13 @@
-"""What happened to the mirrors' sends: retries, and competition for a worker's network."""
+"""What happened to the mirrors' sends: retries, late batches, and competition for a worker's network."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.aggregates import total
-from logmirror.functions.clock import millis_between, utc_day
+from logmirror.functions.clock import duration_millis, millis_between, plus_millis, utc_day
 from logmirror.operators.scans import before, running, slice_by_value
 from logmirror.sinks.retry import RetryPolicy
-from logmirror.sources.tables import read_table
+from logmirror.sources.tables import read_table, read_tables
 
 
 def summarise_retries(attempts: DataFrame, max_retries: int = RetryPolicy.retries) -> DataFrame:
@@ -68,6 +68,32 @@ def measure_overlap(attempts: DataFrame) -> DataFrame:
     )
 
 
+def find_overruns(attempts: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The micro-batches whose sends took longer than the group's batch duration, and so held up the next batch.
+
+    A batch commits only when its slowest partition is done, so the one that finished last is named. Of several jobs
+    with one group id, the shortest duration counts.
+    """
+    intervals = jobs.groupBy("group_id").agg(F.min(duration_millis("batch_duration")).alias("interval_ms"))
+    ended_at = plus_millis("started_at", F.greatest("duration_ms", F.lit(0))).alias("ended_at")
+    batches = attempts.groupBy("batch_id", "group_id").agg(
+        F.min("started_at").alias("first_sent_at"),
+        F.max("attempt_no").alias("max_attempt_no"),
+        F.max(F.struct(ended_at, "topic", "src_partition")).alias("last"),
+    )
+    timed = batches.join(intervals, "group_id").select(
+        "group_id",
+        "batch_id",
+        "first_sent_at",
+        "interval_ms",
+        millis_between("first_sent_at", "last.ended_at").alias("elapsed_ms"),
+        "max_attempt_no",
+        F.col("last.topic").alias("last_topic"),
+        F.col("last.src_partition").alias("last_partition"),
+    )
+    return timed.where(F.col("elapsed_ms") > F.col("interval_ms"))
+
+
 def send_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how sends ended under the limit of 30 retries."""
     return summarise_retries(read_table(spark, data_dir, "send_attempts"))
@@ -76,3 +102,8 @@ def send_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def worker_send_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the parallel sends of one worker overlap."""
     return measure_overlap(read_table(spark, data_dir, "send_attempts"))
+
+
+def batch_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the micro-batches that took longer to send than their batch duration."""
+    return find_overruns(*read_tables(spark, data_dir, "send_attempts", "mirror_jobs"))

@@ -9,8 +9,7 @@ from logmirror.functions.bitmaps import bit_of, count_offsets, holds, word_of
 from logmirror.functions.codecs import byte_length
 from logmirror.operators.joins import join_lookup
 from logmirror.schemas import GROUP_RECORD, PACKET_LIMIT, PARTITION, RECORD
-
-MAX_LISTED_TOPICS = 10_000
+from logmirror.session import Bounds
 
 
 def subscribe(log: DataFrame, topics: Sequence[str] | None) -> DataFrame:
@@ -21,8 +20,9 @@ def subscribe(log: DataFrame, topics: Sequence[str] | None) -> DataFrame:
 def subscribe_to_table(log: DataFrame, topics: DataFrame) -> DataFrame:
     """The rows whose topic occurs in ``topics``. A short list becomes a filter that reaches the scan."""
     names = topics.select("topic").where(F.col("topic").isNotNull())
-    listed = names.take(MAX_LISTED_TOPICS + 1)
-    if len(listed) > MAX_LISTED_TOPICS:
+    most = Bounds.of(log.sparkSession).listed_topics
+    listed = names.take(most + 1)
+    if len(listed) > most:
         return log.join(names, "topic", "left_semi")
     return subscribe(log, sorted({row.topic for row in listed}))
 
@@ -48,7 +48,10 @@ def first_arrivals(deliveries: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, keys: Sequence[str] = RECORD) -> DataFrame:
-    """Share costly per-row work among all cores when the input has too few splits. Large inputs are left alone."""
+    """Share costly per-row work among all cores when a scan has too few splits. Large inputs are left alone.
+
+    Apply it before any shuffle: counting the splits of a shuffled table would run the shuffle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 

@@ -5,10 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.operators.delivery import TALLIES, send_records, tally
 from logmirror.operators.events import EventRules
 from logmirror.operators.joins import Lookup
+from logmirror.operators.outcomes import TALLIES, tally
 from logmirror.schemas import PARTITION, PARTITION_FIELDS
+from logmirror.sinks.delivery import send_records
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.hubs import QUARANTINE_SCHEMA, TableHub
 from logmirror.sinks.tables import AppendTable, Versions

@@ -38,9 +38,8 @@ def undelivered_runs(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     words = _coverage(log, deliveries).withColumn("done", without(F.col("deliverable"), F.col("undelivered")))
     n_done = F.bit_count("done")
-    counted = running(
-        slice_by_value(words, "word"), GROUP_PARTITION, ["word"], n_earlier=before(F.sum, n_done), n_all=overall(F.sum, n_done)
-    )
+    scans = {"n_earlier": before(F.sum, n_done), "n_all": overall(F.sum, n_done)}
+    counted = running(slice_by_value(words, "word"), GROUP_PARTITION, ["word"], **scans)
     open_words = counted.where(F.col("undelivered") != 0).select(
         *GROUP_PARTITION, "word", F.col("undelivered").alias("bits"), "done", "n_earlier", "n_all"
     )

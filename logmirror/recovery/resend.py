@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from logmirror.audit.completeness import committed_but_undelivered
 from logmirror.functions.codecs import byte_length
 from logmirror.functions.compression import gunzip_bytes
-from logmirror.operators.delivery import outcomes, send_records, tally
 from logmirror.operators.events import EventRules
 from logmirror.operators.joins import join_lookup
+from logmirror.operators.outcomes import outcomes, tally
 from logmirror.operators.records import with_values
 from logmirror.schemas import GROUP_PARTITION, GROUP_RECORD, PACKET_LIMIT, RECORD
+from logmirror.sinks.delivery import send_records
 from logmirror.sinks.folders import run_folder
 from logmirror.sinks.hubs import QUARANTINE_SCHEMA, TableHub
 from logmirror.sinks.tables import AppendTable

@@ -11,6 +11,9 @@ RECORD = [*PARTITION, "src_offset"]
 GROUP_PARTITION = ["group_id", *PARTITION]
 GROUP_RECORD = ["group_id", *RECORD]
 
+OFFSET_FIRST = ["src_offset", *PARTITION]
+"""A record's columns for joins and aggregates that sort, which are fastest if the first key tells most rows apart."""
+
 PARTITION_FIELDS = "topic string, src_partition int"
 RECORD_FIELDS = f"{PARTITION_FIELDS}, src_offset bigint"
 EVENT_FIELDS = "body binary, properties map<string,string>"

@@ -23,20 +23,26 @@ SESSION_DEFAULTS = {
 
 
 class Bounds(NamedTuple):
-    """The sizes beyond which jobs switch to their plans for large data. Results never depend on them.
+    """The sizes beyond which jobs switch to their plans for large data. Each is set as ``spark.logmirror.NAME``.
 
     Attributes:
-        broadcast_bytes: the most that is ever broadcast (``spark.logmirror.broadcastBytes``).
-        task_rows: the most rows of one group that are left to one task (``spark.logmirror.taskRows``).
+        broadcast_bytes: the most that is ever broadcast.
+        task_rows: the most rows of one group that are left to one task.
+        batch_bytes_per_core: how much of a stored table a micro-batch reads, for each core of the cluster.
+        rewrite_bytes: the size up to which a keyed table is rewritten at every change.
+        listed_topics: the most topic names that are turned into a filter.
     """
 
     broadcast_bytes: int = 64 << 20
-    task_rows: int = 1 << 18
+    task_rows: int = 1 << 20
+    batch_bytes_per_core: int = 256 << 20
+    rewrite_bytes: int = 32 << 20
+    listed_topics: int = 10_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Self:
-        settings = ("spark.logmirror.broadcastBytes", "spark.logmirror.taskRows")
-        return cls(*(int(spark.conf.get(name, str(default))) for name, default in zip(settings, cls())))
+        defaults = cls._field_defaults.items()
+        return cls(*(int(spark.conf.get(f"spark.logmirror.{name}", str(default))) for name, default in defaults))
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

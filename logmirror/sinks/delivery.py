@@ -1,27 +1,25 @@
 """Sending one batch of events: check it against the job's policy, set aside what cannot go, pack and send the rest."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmirror.errors import JobRefused, UndeliverableRecord
+from logmirror.errors import UndeliverableRecord
 from logmirror.functions.aggregates import total
 from logmirror.functions.bitmaps import count_offsets
-from logmirror.operators.events import EventRules, to_events
+from logmirror.operators.events import SET_ASIDE, EventRules, Policy, to_events
 from logmirror.operators.joins import measured_bytes
 from logmirror.operators.packing import packet_spans
-from logmirror.operators.records import offset_words, spread
-from logmirror.schemas import GROUP_PARTITION, PARTITION, PARTITION_FIELDS, RECORD
+from logmirror.operators.records import offset_words
+from logmirror.schemas import GROUP_PARTITION, PARTITION_FIELDS, RECORD
 from logmirror.session import Bounds, cached, side_by_side
 from logmirror.sinks.hubs import Hub
-from logmirror.sinks.tables import AppendTable, SnapshotTable
+from logmirror.sinks.tables import AppendTable
 
-ACTIONS = ("fail", "skip", "quarantine")
-TALLIES = ["n_read", "n_delivered", "delivered_bytes", "n_set_aside"]
 SOURCE_COLUMNS = ("record_key", "record_value", "headers", "created_at", "arrived_at")
 LEDGER_FIELDS = (
     f"group_id string, {PARTITION_FIELDS}, from_offset bigint, next_offset bigint, n_records bigint, n_events bigint, "
@@ -37,29 +35,11 @@ CROWDED_WORD_ROWS = 1_024
 SPAN_BYTES = 160
 
 
-@dataclass(frozen=True)
-class Policy:
-    """What to do with a record that cannot be sent, by reason: fail the batch, skip it, or quarantine it."""
-
-    oversize: str = "fail"
-    null_value: str = "skip"
-    bad_key: str = "fail"
-    bad_value: str = "fail"
-
-    def __post_init__(self):
-        if unknown := set(asdict(self).values()) - set(ACTIONS):
-            raise JobRefused("bad_arguments", f"unknown policy {unknown.pop()!r}; choose from {ACTIONS}")
-
-    def says(self, action: str) -> Column:
-        """Whether an event's ``reason`` calls for ``action``."""
-        return F.col("reason").isin([reason for reason, chosen in asdict(self).items() if chosen == action])
-
-
-SET_ASIDE = Policy("quarantine", "quarantine", "quarantine", "quarantine")
-
-
 class Load(NamedTuple):
-    """A whole batch in a few numbers, from which :func:`deliver` chooses its plan."""
+    """A whole batch in a few numbers, from which :func:`deliver` chooses its plan.
+
+    The first three are totals. The others are the highest of any partition.
+    """
 
     n_events: int
     n_set_aside: int
@@ -75,17 +55,26 @@ def tag_rows(records: DataFrame) -> DataFrame:
     return records.withColumn(ROW_TAG, F.monotonically_increasing_id())
 
 
-def outgoing(records: DataFrame, rules: EventRules, job_name: str, batch_id: int = 0) -> DataFrame:
-    """The events of one batch, ready for :func:`deliver`. Only those that cannot be sent keep their whole record.
+@contextmanager
+def outgoing(records: DataFrame, rules: EventRules, job_name: str, group_id: str, batch_id: int) -> Iterator[DataFrame]:
+    """Yield the events of one batch, cached for :func:`deliver`, so that the source is read and adapted once.
 
-    ``records`` must be distinct within their ``group_id`` column, which is optional, or come from :func:`tag_rows`.
+    ``records`` must be distinct or come from :func:`tag_rows`. A ``group_id`` column of theirs overrides the argument.
+    Only an event that cannot be sent keeps its ``source`` record, and then its body only if that is not the value.
     """
-    defaults = {ROW_TAG: F.lit(0).cast("bigint"), "group_id": F.lit(job_name)}
-    records = records.withColumns({name: value for name, value in defaults.items() if name not in records.columns})
-    events = to_events(spread(records, [*PARTITION, *ORDER]) if rules.uses_python else records, rules)
-    stamps = {"job_name": F.lit(job_name), "batch_id": F.lit(batch_id).cast("bigint")}
     unsent = F.isnotnull("reason")
-    return events.withColumns(stamps | {name: F.when(unsent, F.col(name)) for name in SOURCE_COLUMNS})
+    payloads = {
+        "source": F.when(unsent, F.struct(*SOURCE_COLUMNS)),
+        "body": F.when(~(unsent & F.col("body").eqNullSafe(F.col("record_value"))), F.col("body")),
+    }
+    constants = {
+        "job_name": F.lit(job_name),
+        "group_id": F.lit(group_id),
+        "batch_id": F.lit(batch_id).cast("bigint"),
+        ROW_TAG: F.lit(0).cast("bigint"),
+    }
+    with cached(to_events(records, rules).withColumns(payloads).drop(*SOURCE_COLUMNS)) as events:
+        yield events.withColumns({name: value for name, value in constants.items() if name not in records.columns})
 
 
 def batch_ledger(events: DataFrame, policy: Policy) -> DataFrame:
@@ -118,37 +107,27 @@ def batch_ledger(events: DataFrame, policy: Policy) -> DataFrame:
 
 
 def deliver(
-    events: DataFrame,
-    ledger: DataFrame,
-    hub: Hub,
-    quarantine: AppendTable | SnapshotTable,
-    policy: Policy,
-    max_bytes: int,
+    events: DataFrame, ledger: DataFrame, hub: Hub, quarantine: AppendTable, policy: Policy, max_bytes: int
 ) -> None:
-    """Send cached :func:`outgoing` events, given their ledger. If the policy fails any of them, nothing is sent."""
+    """Send :func:`outgoing` events, given their ledger. If the policy fails any of them, nothing is sent."""
     load = _load(ledger)
     if load.n_fatal:
         culprit = events.where(policy.says("fail")).select("reason", *RECORD, "nbytes").orderBy(RECORD).first()
         raise UndeliverableRecord(*culprit)
     writes = []
     if load.n_events:
-        sendable = events.where(F.isnull("reason")).drop("reason", *SOURCE_COLUMNS)
+        sendable = events.where(F.isnull("reason")).drop("reason", "source")
         writes.append(partial(_send, sendable, load, hub, max_bytes))
     if load.n_set_aside:
-        writes.append(partial(quarantine.write, events.where(policy.says("quarantine"))))
+        writes.append(partial(quarantine.write, events.where(policy.says("quarantine")).select("*", "source.*")))
     side_by_side(events.sparkSession, writes)
 
 
 def send_records(
-    records: DataFrame,
-    rules: EventRules,
-    hub: Hub,
-    quarantine: AppendTable | SnapshotTable,
-    job_name: str,
-    batch_id: int = 0,
+    records: DataFrame, rules: EventRules, hub: Hub, quarantine: AppendTable, job_name: str, batch_id: int = 0
 ) -> None:
     """Send a table of log rows as one batch, outside any stream: each record once, or else to ``quarantine``."""
-    with cached(outgoing(records.distinct(), rules, job_name, batch_id)) as events:
+    with outgoing(records.distinct(), rules, job_name, job_name, batch_id) as events:
         deliver(events, batch_ledger(events, SET_ASIDE), hub, quarantine, SET_ASIDE, rules.max_bytes)
 
 
@@ -167,6 +146,7 @@ def _send(events: DataFrame, load: Load, hub: Hub, max_bytes: int) -> None:
     """
     if not hub.takes_packets:
         return hub.send(events)
+    # In a mirror that keeps up, a partition's batch is usually a single packet.
     if load.most_bytes <= max_bytes:
         return hub.send(events.withColumn("packet_id", F.lit(0).cast("bigint")))
 
@@ -194,24 +174,3 @@ def _with_packets(events: DataFrame, spans: DataFrame, keys: Sequence[str]) -> D
     packet_id = F.coalesce("packet_id", F.raise_error("the batch changed while it was being packed"))
     matched = events.alias("event").join(spans.alias("span"), [*same_cell, inside], "left")
     return matched.select("event.*", packet_id.alias("packet_id"))
-
-
-def outcomes(sent: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """The rows of a hub table and a quarantine together. ``reason`` is null for those that were delivered."""
-    return sent.unionByName(set_aside, allowMissingColumns=True)
-
-
-def tally(sent: DataFrame, set_aside: DataFrame, keys: Sequence[str] = PARTITION) -> DataFrame:
-    """Distinct records per group of ``keys``: ``n_read``, ``n_delivered``, ``delivered_bytes`` and ``n_set_aside``."""
-    delivered = F.col("delivered")
-    records = outcomes(sent, set_aside).select(*keys, "src_offset", "nbytes", F.isnull("reason").alias("delivered"))
-    return (
-        records.distinct()
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_read"),
-            F.count_if(delivered).alias("n_delivered"),
-            total(F.when(delivered, F.col("nbytes"))).alias("delivered_bytes"),
-            F.count_if(~delivered).alias("n_set_aside"),
-        )
-    )

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logmirror.session import Bounds
 from logmirror.sinks.folders import Folder
 
 KEPT_VERSIONS = 5
-SMALL_TABLE_BYTES = 32 << 20
 MAX_CHANGE_SETS = 100
 
+# A reader holds up to 4,096 rows of a row group at once. Small groups of plain payloads keep that within memory.
+PAYLOAD_OPTIONS = {
+    "parquet.block.size": 32 << 20,
+    "parquet.enable.dictionary#body": False,
+    "parquet.enable.dictionary#record_value": False,
+}
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -74,9 +81,10 @@ class AppendTable:
         if self.folder_per:
             # The column also stays in the files: folder names cannot tell an empty string from null.
             label = f"by_{self.folder_per}"
-            rows.withColumn(label, F.col(self.folder_per)).write.partitionBy(label).parquet(folder.path)
+            writer = rows.withColumn(label, F.col(self.folder_per)).write.partitionBy(label)
         else:
-            rows.write.parquet(folder.path)
+            writer = rows.write
+        writer.options(**PAYLOAD_OPTIONS).parquet(folder.path)
 
 
 class Versions:
@@ -162,7 +170,8 @@ class UpsertTable:
         spark, layers = self.versions.folder.spark, self._layers()
         base_bytes, *change_bytes = [Folder(spark, path).size() for path in layers] or [0]
         rows, layer = changes.select(self.schema.names), "changes"
-        if base_bytes <= max(SMALL_TABLE_BYTES, 2 * sum(change_bytes)) or len(change_bytes) >= MAX_CHANGE_SETS:
+        cheap_to_rewrite = base_bytes <= max(Bounds.of(spark).rewrite_bytes, 2 * sum(change_bytes))
+        if cheap_to_rewrite or len(change_bytes) >= MAX_CHANGE_SETS:
             rows, layer = self.merge(rows.union(read_folders(spark, self.schema, layers))), "base"
         with self.versions.drafted() as draft:
             rows.write.parquet((draft / layer).path)

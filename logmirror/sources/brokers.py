@@ -26,7 +26,7 @@ def source_options(plan: MirrorPlan) -> dict[str, str]:
     job = plan.job
     options = {f"kafka.{name}": str(value) for name, value in plan.settings.items() if name not in OWN_SETTINGS}
     options |= {"subscribePattern": ".*"} if job.topics is None else {"subscribe": ",".join(dict.fromkeys(job.topics))}
-    options |= {"startingOffsets": "latest" if plan.starts_at_end else "earliest", "includeHeaders": "true"}
+    options |= {"startingOffsets": job.starting_offsets or plan.settings["auto.offset.reset"], "includeHeaders": "true"}
     if job.max_batch_records:
         options["maxOffsetsPerTrigger"] = str(job.max_batch_records)
     if job.max_task_records:

@@ -1,7 +1,5 @@
 """Streaming a stored table in chosen batches. A file stream cuts only between files, so those are laid out first."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +32,11 @@ def stream_in_batches(spark: SparkSession, data_dir: str, name: str, n_batches:
 class Replay:
     """Feeds ``rows`` to a stream in exact batches: one per value of their integer column ``batch_no``, lowest first.
 
-    Iterating releases the next batch into :attr:`stream` and yields its number; drain the stream before going on.
-    A new replay on the same folder takes up at the batch that was released last.
+    The rows are laid out in a folder per batch, and each folder is shown to the stream only once the batch before it
+    is written. A new replay on the same ``folder`` takes up where the last one ended.
+
+    Attributes:
+        numbers: the ``batch_no`` of each batch, by batch id.
     """
 
     def __init__(self, rows: DataFrame, folder: Folder):
@@ -44,15 +45,14 @@ class Replay:
             with folder.drafted() as draft:
                 rows.write.partitionBy("batch_no").parquet((draft / "waiting").path)
                 (draft / "released").create()
+        self.numbers = sorted(int(path.rpartition("=")[2]) for path in folder.glob("*/batch_no=*"))
+        self.release_after(-1)
         reader = folder.spark.readStream.schema(rows.drop("batch_no").schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._released.path)
 
-    def __iter__(self) -> Iterator[int]:
-        yield from _batch_numbers(self._released)[-1:]
-        for number in _batch_numbers(self._waiting):
-            (self._waiting / f"batch_no={number}").move_to(self._released / f"batch_no={number}")
-            yield number
-
-
-def _batch_numbers(folder: Folder) -> list[int]:
-    return sorted(int(path.rpartition("=")[2]) for path in folder.glob("batch_no=*"))
+    def release_after(self, batch_id: int) -> None:
+        """Show the stream the batch that follows ``batch_id``, if there is one and it is still waiting."""
+        for number in self.numbers[batch_id + 1 : batch_id + 2]:
+            files = self._waiting / f"batch_no={number}"
+            if files.exists():
+                files.move_to(self._released / files.name)

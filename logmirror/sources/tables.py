@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logmirror.schemas import TABLES
-
-BATCH_BYTES_PER_CORE = 256 << 20
+from logmirror.session import Bounds
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +22,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        reader.option("maxBytesPerTrigger", Bounds.of(spark).batch_bytes_per_core * cores)
     # A file stream takes a single file only through a glob, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

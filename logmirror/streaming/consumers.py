@@ -1,7 +1,5 @@
 """Consumers of a hub: the two things that a mirror leaves to them are decompressing and dropping duplicates."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import AppendTable
 from logmirror.sources.replay import stream_in_batches
 from logmirror.sources.tables import stream_table
-from logmirror.streaming.runner import DRILL_BATCHES, BatchHook, StreamJob, drain_with_restart
+from logmirror.streaming.runner import DRILL_BATCHES, StreamJob, stop_and_restart
 from logmirror.streaming.seen import SeenOffsets
 
 
@@ -49,8 +47,8 @@ class ExactlyOnceFeed(StreamJob):
     No watermark is set, since one would let a late duplicate through.
     """
 
-    def __init__(self, folder: Folder, midway: BatchHook | None = None):
-        super().__init__(folder, midway)
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
         self.feed = AppendTable(folder / "feed", TABLES["hub_deliveries"])
         self.seen = SeenOffsets(folder / "seen", f"group_id string, {PARTITION_FIELDS}")
 
@@ -78,7 +76,7 @@ def consume_gzip_hub(
 
 def stream_dedupe_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build an exactly-once feed from the deliveries, with a stop and a restart on the way, and show the feed."""
-    folder = run_folder(spark, work_dir)
-    stream = stream_in_batches(spark, data_dir, "hub_deliveries", DRILL_BATCHES, folder / "source")
-    drain_with_restart(partial(ExactlyOnceFeed, folder), stream)
-    return ExactlyOnceFeed(folder).feed.read().select(*GROUP_RECORD, "delivery_id", F.md5("body").alias("body_md5"))
+    job = ExactlyOnceFeed(run_folder(spark, work_dir))
+    stream = stream_in_batches(spark, data_dir, "hub_deliveries", DRILL_BATCHES, job.folder / "source")
+    stop_and_restart(job.drain, stream)
+    return job.feed.read().select(*GROUP_RECORD, "delivery_id", F.md5("body").alias("body_md5"))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from logmirror.functions.clock import MINUTE_MS, period_index, plus_millis
 from logmirror.functions.codecs import byte_length
 from logmirror.operators.records import subscribe, with_values
-from logmirror.schemas import RECORD, RECORD_FIELDS
+from logmirror.schemas import OFFSET_FIRST, RECORD, RECORD_FIELDS
 from logmirror.session import cached
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import AppendTable, UpsertTable, unless_withdrawn
 from logmirror.sources.tables import stream_table
-from logmirror.streaming.runner import BatchHook, StreamJob
+from logmirror.streaming.runner import StreamJob
 
 WATCHED_TOPICS = ("device.telemetry", "account.profiles")
 
@@ -35,8 +35,8 @@ class DeadlineWatch(StreamJob):
     of the next, so only its first and last delivery in each matter, and a batch reads only the periods it touches.
     """
 
-    def __init__(self, folder: Folder, midway: BatchHook | None = None, allowance_ms: int = MINUTE_MS):
-        super().__init__(folder, midway)
+    def __init__(self, folder: Folder, allowance_ms: int = MINUTE_MS):
+        super().__init__(folder)
         self.allowance_ms = allowance_ms
         place = f"{RECORD_FIELDS}, period bigint"
         self.delivered = AppendTable(folder / "delivered", f"{place}, first_at timestamp, last_at timestamp")
@@ -62,7 +62,7 @@ class DeadlineWatch(StreamJob):
             new_records = (
                 batch.where(F.isnotnull("arrived_at"))
                 .drop("enqueued_at")
-                .dropDuplicates(RECORD)
+                .dropDuplicates(OFFSET_FIRST)
                 .withColumns({"deadline": plus_millis("arrived_at", self.allowance_ms), "withdrawn": F.lit(False)})
             )
             raised = _match_timely(new_records, self.delivered.read().where(nearby), "left_anti")
@@ -76,7 +76,7 @@ class DeadlineWatch(StreamJob):
 
 
 def _match_timely(records: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
-    same_record = [F.col(f"record.{name}") == F.col(f"delivery.{name}") for name in RECORD]
+    same_record = [F.col(f"record.{name}") == F.col(f"delivery.{name}") for name in OFFSET_FIRST]
     first, last = (F.col(at).between(F.col("arrived_at"), F.col("deadline")) for at in ("first_at", "last_at"))
     return records.alias("record").join(deliveries.alias("delivery"), [*same_record, first | last], how)
 

@@ -10,7 +10,7 @@ from logmirror.session import cached
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import UpsertTable, unless_withdrawn
 from logmirror.sources.tables import stream_table
-from logmirror.streaming.runner import BatchHook, StreamJob
+from logmirror.streaming.runner import StreamJob
 
 # The ends of the two open stretches of unseen offsets: below a partition's lowest, and above its highest.
 BOTTOM = -(2**63) + 1
@@ -43,10 +43,10 @@ def fill_gaps(gaps: DataFrame, records: DataFrame) -> DataFrame:
 
 
 class GapWatch(StreamJob):
-    """Keeps a table of the offsets not seen so far. A batch replaces only the gaps that it shrinks, splits or closes."""
+    """Keeps a table of the offsets not seen so far. A batch replaces only the gaps that it changes."""
 
-    def __init__(self, folder: Folder, midway: BatchHook | None = None):
-        super().__init__(folder, midway)
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
         schema = f"{PARTITION_FIELDS}, gap_from bigint, gap_until bigint, resumed_at timestamp, withdrawn boolean"
         self.table = UpsertTable(folder / "gaps", schema, unless_withdrawn)
 

@@ -1,33 +1,39 @@
-"""What all streaming jobs share: a folder with a checkpoint, a step per micro-batch, and two ways to run."""
+"""What all streaming jobs share: a folder with a checkpoint, a step per micro-batch, and the ways to run them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logmirror.sinks.folders import Folder
+from logmirror.sources.replay import Replay
 
 BatchHook = Callable[[int], None]
+Source = TypeVar("Source", DataFrame, Replay)
 
 DRILL_BATCHES = 3
 """The fewest batches that give a planned stop a committed batch before it and an unread one after it."""
 
 
+def carry_on(batch_id: int) -> None:
+    """The hook that does nothing."""
+
+
 class StreamJob(ABC):
     """A job that writes each micro-batch of a stream. Spark commits a batch only after the write has returned.
 
-    ``midway`` is called with the batch id between a batch's write and its commit. If it raises, the job stops there.
+    A ``midway`` hook is called with the batch id between a batch's write and its commit. If it raises, the job stops
+    there. Errors from a batch are raised as themselves, not wrapped in Spark's.
     """
 
-    output_mode = "append"
+    interval_ms = 0
 
-    def __init__(self, folder: Folder, midway: BatchHook | None = None):
+    def __init__(self, folder: Folder):
         self.folder = folder
         self.checkpoint = folder / "checkpoint"
-        self.midway = midway or (lambda batch_id: None)
-        self.interval_ms = 0
         self._failure: Exception | None = None
 
     def select(self, stream: DataFrame) -> DataFrame:
@@ -38,56 +44,76 @@ class StreamJob(ABC):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of :meth:`select`. After a crash it is called again with the same batch."""
 
-    def run_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def run_batch(self, batch: DataFrame, batch_id: int, midway: BatchHook) -> None:
         self.write(batch, batch_id)
-        self.midway(batch_id)
+        midway(batch_id)
 
     def label(self, batch_id: int) -> str:
         """A name that a batch keeps when it is replayed, and shares with no batch of another checkpoint."""
         return f"{self.folder.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
-    def start(self, stream: DataFrame, until_drained: bool = False) -> StreamingQuery:
-        """Run in the background: until stopped, or only until all that is available now has been read."""
-        trigger = {"availableNow": True} if until_drained else {"processingTime": f"{self.interval_ms} milliseconds"}
-        writer = self.select(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        self._failure = None
-        return writer.option("checkpointLocation", self.checkpoint.path).foreachBatch(self._guarded).start()
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        """Run in the background, a batch every ``interval_ms``, until stopped."""
+        return self._start(stream, processingTime=f"{self.interval_ms} milliseconds")
 
     def wait_for(self, query: StreamingQuery) -> None:
-        """Block until ``query`` ends. An error from a batch is raised as itself, not as Spark's wrapper."""
-        try:
+        """Block until a query of this job ends."""
+        with self._watching(query):
             query.awaitTermination()
-        except StreamingQueryException:
-            if self._failure is None:
-                raise
-            raise self._failure from None
-        finally:
-            query.stop()
 
-    def drain(self, stream: DataFrame) -> None:
+    def drain(self, stream: DataFrame, midway: BatchHook = carry_on) -> None:
         """Read all that is available now, from wherever the checkpoint stands, and return."""
-        self.wait_for(self.start(stream, until_drained=True))
+        self.wait_for(self._start(stream, midway, availableNow=True))
+
+    def play(self, replay: Replay, midway: BatchHook = carry_on) -> None:
+        """Read the batches of ``replay`` one by one, from wherever the checkpoint stands, and return."""
+        query = self._start(replay.stream, midway, replay.release_after, processingTime="0 seconds")
+        with self._watching(query):
+            query.processAllAvailable()
+
+    def _start(
+        self, stream: DataFrame, midway: BatchHook = carry_on, afterwards: BatchHook = carry_on, **trigger
+    ) -> StreamingQuery:
+        def step(batch: DataFrame, batch_id: int) -> None:
+            try:
+                self.run_batch(batch, batch_id, midway)
+                afterwards(batch_id)
+            except Exception as error:
+                self._failure = error
+                raise
+
+        self._failure = None
+        writer = self.select(stream).writeStream.option("checkpointLocation", self.checkpoint.path)
+        return writer.trigger(**trigger).foreachBatch(step).start()
 
-    def _guarded(self, batch: DataFrame, batch_id: int) -> None:
+    @contextmanager
+    def _watching(self, query: StreamingQuery) -> Iterator[None]:
         try:
-            self.run_batch(batch, batch_id)
-        except Exception as error:
-            self._failure = error
-            raise
+            yield
+        finally:
+            failure = self._failure
+            query.stop()
+            if failure is not None:
+                raise failure from None
 
 
 class PlannedStop(Exception):
     """Ends a job between the write and the commit of a batch, to rehearse a crash at the worst moment."""
 
 
-def drain_with_restart(new_job: Callable[[BatchHook | None], StreamJob], stream: DataFrame, stop_in: int = 1) -> None:
-    """Drain ``stream``, stopping midway through batch ``stop_in`` and going on with a newly built job."""
+def stop_in(chosen_batch: int) -> BatchHook:
+    """A ``midway`` hook that raises :class:`PlannedStop` in one batch."""
 
     def stop(batch_id: int) -> None:
-        if batch_id == stop_in:
+        if batch_id == chosen_batch:
             raise PlannedStop(f"stopped midway through batch {batch_id}, as planned")
 
+    return stop
+
+
+def stop_and_restart(run: Callable[[Source, BatchHook], None], source: Source) -> None:
+    """Call a job's ``drain`` or ``play``, stop it midway through its second batch, and restart it to finish."""
     try:
-        new_job(stop).drain(stream)
+        run(source, stop_in(1))
     except PlannedStop:
-        new_job(None).drain(stream)
+        run(source, carry_on)

@@ -8,7 +8,7 @@ from logmirror.operators.joins import join_lookup
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import AppendTable, SnapshotTable
 from logmirror.sources.tables import stream_table
-from logmirror.streaming.runner import BatchHook, StreamJob
+from logmirror.streaming.runner import StreamJob
 
 PAUSE_MS = 5 * MINUTE_MS
 ATTEMPT_SCHEMA = "group_id string, period bigint, send_id bigint, attempt_no int, started_at timestamp, n_bytes bigint"
@@ -26,8 +26,8 @@ class ThrottleWatch(StreamJob):
     reworks those from its earliest period on; the earlier ones stand.
     """
 
-    def __init__(self, folder: Folder, midway: BatchHook | None = None, pause_ms: int = PAUSE_MS):
-        super().__init__(folder, midway)
+    def __init__(self, folder: Folder, pause_ms: int = PAUSE_MS):
+        super().__init__(folder)
         self.pause_ms = pause_ms
         self.throttled = AppendTable(folder / "throttled", ATTEMPT_SCHEMA)
         self.episodes = SnapshotTable(folder / "episodes", EPISODE_SCHEMA)

@@ -10,7 +10,7 @@ from logmirror.schemas import PARTITION_FIELDS, RECORD
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import UpsertTable
 from logmirror.sources.tables import stream_table
-from logmirror.streaming.runner import BatchHook, StreamJob
+from logmirror.streaming.runner import StreamJob
 from logmirror.streaming.seen import SeenOffsets
 
 GRACE_MS = 10 * MINUTE_MS
@@ -24,8 +24,8 @@ def _add_counts(hours: DataFrame) -> DataFrame:
 class HourlyThroughput(StreamJob):
     """Counts distinct records into ``hours``. Producer clocks can be days off, so there is no watermark to drop any."""
 
-    def __init__(self, folder: Folder, midway: BatchHook | None = None, grace_ms: int = GRACE_MS):
-        super().__init__(folder, midway)
+    def __init__(self, folder: Folder, grace_ms: int = GRACE_MS):
+        super().__init__(folder)
         self.grace_ms = grace_ms
         schema = ", ".join(["topic string, hour_start timestamp", *(f"{name} bigint" for name in COUNTERS)])
         self.hours = UpsertTable(folder / "hours", schema, _add_counts)

@@ -1,7 +1,5 @@
 """Streams merged into keyed tables. Row order, repeated rows and replayed batches leave no trace in any of them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,23 +7,23 @@ from logmirror.functions.clock import HOUR_MS, period_index
 from logmirror.functions.codecs import byte_length, lower_hex
 from logmirror.operators.positions import latest_commits
 from logmirror.operators.records import subscribe_to_table, with_values
-from logmirror.schemas import PARTITION, POSITION_FIELDS, RECORD, RECORD_FIELDS
+from logmirror.schemas import OFFSET_FIRST, PARTITION, POSITION_FIELDS, RECORD, RECORD_FIELDS
 from logmirror.session import cached
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import AppendTable, UpsertTable
 from logmirror.sources.replay import stream_in_batches
 from logmirror.sources.tables import read_table, stream_table
-from logmirror.streaming.runner import DRILL_BATCHES, BatchHook, StreamJob, drain_with_restart
+from logmirror.streaming.runner import DRILL_BATCHES, StreamJob, stop_and_restart
 
 
 class RecordTable(StreamJob):
     """Keeps each record's value in ``table`` exactly once, by inserting only those that it does not hold yet.
 
-    Copies of a record share their arrival time, so a batch is compared only with the stored hours that it touches.
+    Copies of a record share their arrival time, so a batch is compared only with the stored hours that it spans.
     """
 
-    def __init__(self, folder: Folder, midway: BatchHook | None = None):
-        super().__init__(folder, midway)
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
         self.table = AppendTable(folder / "records", f"{RECORD_FIELDS}, arrived_at timestamp, hour bigint, body binary")
 
     def select(self, stream: DataFrame) -> DataFrame:
@@ -34,14 +32,14 @@ class RecordTable(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            hours = batch.agg(F.collect_set("hour")).first()[0]
-            stored = self.table.read().where(F.col("hour").isin(hours)).select(RECORD)
-            self.table.write(batch.dropDuplicates(RECORD).join(stored, RECORD, "left_anti"))
+            earliest, latest = batch.agg(F.min("hour"), F.max("hour")).first()
+            stored = self.table.read().where(F.col("hour").between(earliest, latest)).select(RECORD)
+            self.table.write(batch.dropDuplicates(OFFSET_FIRST).join(stored, OFFSET_FIRST, "left_anti"))
 
 
 def newest_per_key(records: DataFrame) -> DataFrame:
     """The record with the highest offset for each key of each partition."""
-    return records.groupBy(*PARTITION, "record_key").agg(
+    return records.groupBy("record_key", *PARTITION).agg(
         F.max("src_offset").alias("src_offset"), F.max_by("record_value", "src_offset").alias("record_value")
     )
 
@@ -49,8 +47,8 @@ def newest_per_key(records: DataFrame) -> DataFrame:
 class LatestValues(StreamJob):
     """Keeps each key's current value. A deleted key stays behind as a marker, lest an older record revive it."""
 
-    def __init__(self, folder: Folder, midway: BatchHook | None = None):
-        super().__init__(folder, midway)
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
         schema = f"{RECORD_FIELDS}, record_key binary, record_value binary"
         self.table = UpsertTable(folder / "values", schema, newest_per_key)
 
@@ -67,8 +65,8 @@ class LatestValues(StreamJob):
 class CurrentPositions(StreamJob):
     """Keeps every group's positions. A deleted one stays behind as a marker, lest an older commit revive it."""
 
-    def __init__(self, folder: Folder, midway: BatchHook | None = None):
-        super().__init__(folder, midway)
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
         schema = f"group_id string, {POSITION_FIELDS}, commit_id bigint, committed_at timestamp"
         self.table = UpsertTable(folder / "positions", schema, latest_commits)
 
@@ -81,10 +79,9 @@ class CurrentPositions(StreamJob):
 
 def mirror_idempotent_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Mirror the log into a table without duplicates, replaying one batch on the way, and show the table."""
-    folder = run_folder(spark, work_dir)
-    stream = stream_in_batches(spark, data_dir, "log_records", DRILL_BATCHES, folder / "source")
-    drain_with_restart(partial(RecordTable, folder), stream)
-    stored = RecordTable(folder).table.read()
+    job = RecordTable(run_folder(spark, work_dir))
+    stop_and_restart(job.drain, stream_in_batches(spark, data_dir, "log_records", DRILL_BATCHES, job.folder / "source"))
+    stored = job.table.read()
     return stored.select(*RECORD, "arrived_at", byte_length("body").alias("nbytes"), F.md5("body").alias("body_md5"))
 
 

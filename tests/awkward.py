@@ -72,6 +72,9 @@ def awkward_tables(seed):
     }
     for rows in tables.values():
         dice.shuffle(rows)
+    attempts, deliveries = _logged_sends(dice, records)
+    tables["send_attempts"] += _with_repeats(dice, attempts)
+    tables["hub_deliveries"] += deliveries
     return tables
 
 
@@ -100,8 +103,9 @@ def _value(dice, topic, share):
 
 
 def _headers(dice):
-    entries = dice.choices(HEADERS, k=dice.randrange(5))
-    return dice.choice([None, *3 * [[entry and {"header_key": entry[0], "header_value": entry[1]} for entry in entries]]])
+    pairs = dice.choices(HEADERS, k=dice.randrange(5))
+    entries = [pair and {"header_key": pair[0], "header_value": pair[1]} for pair in pairs]
+    return dice.choice([None, entries, entries, entries])
 
 
 def _records(dice, topic, partition, size):
@@ -203,6 +207,21 @@ def _attempts(dice):
     return rows
 
 
+def _logged_sends(dice, records):
+    """Sends that are known on both sides, where the hub holds less, as much, or more than was acknowledged."""
+    attempts, deliveries = [], []
+    for send_id, source in enumerate(dice.sample(records, 60), start=1_000):
+        n_events, started_at = dice.choice([1, 2, 3]), _near(dice, at(), [0, 0, 4, 5])
+        send = source | {"send_id": send_id, "group_id": "twice", "batch_id": send_id // 2, "started_at": started_at}
+        packet = send | {"n_events": n_events, "n_bytes": dice.choice([0, 29 * n_events, 29 * n_events, 100])}
+        for attempt_no, outcome in enumerate(dice.choices(["ok", "busy", "timeout", None], k=dice.choice([1, 2]))):
+            timing = {"attempt_no": attempt_no, "outcome": outcome, "duration_ms": dice.choice([None, -9, 1, 1_000])}
+            attempts.append(packet | timing)
+        event = send | {"hub_name": "hub", "hub_partition": 0, "enqueued_at": started_at, "body": b"12345"}
+        deliveries += dice.choice([0, 1, n_events, n_events, 2 * n_events]) * [event]
+    return attempts, [row | {"delivery_id": number} for number, row in enumerate(deliveries, start=10**6)]
+
+
 def _marks(dice, records):
     polls = {}
     for source in dice.sample(records[40:], 200) + [records[0] | {"src_partition": 7}, records[0] | {"topic": "idle"}]:

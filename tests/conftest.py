@@ -1,12 +1,27 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from logmirror.catalog import table_jobs
 from logmirror.session import build_session
 from logmirror.sinks.folders import Folder
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import session_with, write_tables
+
+# Every size bound lowered, so that small tables take the paths meant for large and skewed ones.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.logmirror.broadcast_bytes": "0",
+    "spark.logmirror.task_rows": "3",
+    "spark.logmirror.batch_bytes_per_core": "1",
+    "spark.logmirror.rewrite_bytes": "0",
+    "spark.logmirror.listed_topics": "1",
+}
+CONCURRENT_JOBS = 3
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +32,9 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # Test data is too small to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
@@ -27,27 +45,14 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def configure(spark):
-    """Sets session options until the test ends."""
-    earlier = {}
-
-    def apply(name, value):
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield apply
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    return session_with(spark, AS_IF_LARGE)
 
 
-@pytest.fixture
-def many_tasks(configure):
-    """Keeps small shuffles spread over several tasks, as large ones are."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@pytest.fixture(params=["spark", "as_if_large"])
+def either_scale(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
@@ -56,14 +61,13 @@ def folder(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def samples():
-    """The folder that holds the sample data at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample(samples):
-    return str(samples / "sf0.01")
+def larger_sample():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -76,6 +80,32 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session", autouse=True)
+def job_runs(request):
+    """Starts in the background each run whose ``result`` a selected test needs, since one alone leaves cores idle.
+
+    The awkward tables are always run as if they were large.
+    """
+    jobs, runs = table_jobs(), {}
+
+    def run(job, session, data_dir):
+        return jobs[job](session, data_dir).toArrow()
+
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        cases = (test.callspec.params for test in request.session.items if "result" in test.fixturenames)
+        for job, dataset in dict.fromkeys((case["job"], case["dataset"]) for case in cases):
+            session = request.getfixturevalue("as_if_large" if dataset == "awkward" else "spark")
+            runs[job, dataset] = pool.submit(run, job, session, request.getfixturevalue(dataset))
+        yield runs
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(job_runs, job, dataset):
+    """What ``job`` returned for ``dataset``, as an Arrow table."""
+    return job_runs[job, dataset].result()
+
+
+@pytest.fixture
+def data_dir(request, dataset):
+    return request.getfixturevalue(dataset)

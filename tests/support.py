@@ -50,13 +50,22 @@ def at(seconds=0, **more):
 
 def record(offset, value=b"v", **columns):
     """A row of ``log_records``."""
-    return {"topic": "t", "src_partition": 0, "src_offset": offset, "record_value": value, "arrived_at": START} | columns
+    usual = {"topic": "t", "src_partition": 0, "arrived_at": START}
+    return usual | {"src_offset": offset, "record_value": value} | columns
 
 
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), pa.schema(COLUMNS[name]))
 
 
+def session_with(spark, settings):
+    """A session of its own on the same cluster, so that its settings reach no other test."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows))
 
@@ -101,6 +110,18 @@ def tuples_of(result):
     return Counter(tuple(row.values()) for row in rows_of(result))
 
 
+def assert_same_rows(result, expected):
+    """An Arrow table holds just the ``expected`` tuples, in any order, and there are some."""
+    expected = Counter(expected)
+    assert expected
+    assert Counter(tuple(row.values()) for row in result.to_pylist()) == expected
+
+
+def checks(job, datasets=("sample", "awkward")):
+    """Run a test on the ``result`` of a job for each dataset, which it finds in ``data_dir``."""
+    return pytest.mark.parametrize(("job", "dataset"), [(job, dataset) for dataset in datasets])
+
+
 def grouped(rows, *keys):
     groups = defaultdict(list)
     for row in rows:
