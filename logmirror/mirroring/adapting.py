@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.compression import gunzip_bytes
-from logmirror.operators.adapters import Adapter, Record, RecordAdapter, with_headers
+from logmirror.operators.adapters import Adapter, Record, RecordAdapter, json_envelope, verbatim, with_headers
 from logmirror.operators.events import EventRules, to_events
 from logmirror.operators.records import spread, with_values
 from logmirror.plans.plugins import resolve_adapter
@@ -12,9 +12,9 @@ from logmirror.schemas import RECORD
 from logmirror.sources.tables import read_table
 
 
-def preview_events(log: DataFrame, adapter: str | Adapter | RecordAdapter, *properties: str) -> DataFrame:
+def preview_events(log: DataFrame, adapter: Adapter, *properties: str) -> DataFrame:
     """One row per input row: the size and MD5 of the body that ``adapter`` makes, and the named properties."""
-    rules = EventRules(resolve_adapter(adapter))
+    rules = EventRules(adapter)
     events = to_events(spread(log) if rules.uses_python else log, rules)
     named = (F.col("properties")[name].alias(name) for name in properties)
     return events.select(*RECORD, "nbytes", F.md5("body").alias("body_md5"), *named)
@@ -40,22 +40,24 @@ def properties_after_compression(log: DataFrame) -> DataFrame:
 
 def adapter_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the default adapter, which forwards values verbatim."""
-    return preview_events(read_table(spark, data_dir, "log_records"), "default")
+    return preview_events(read_table(spark, data_dir, "log_records"), verbatim)
 
 
 def adapter_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the column adapter that wraps key and value in JSON."""
-    return preview_events(read_table(spark, data_dir, "log_records"), "json", "source")
+    return preview_events(read_table(spark, data_dir, "log_records"), json_envelope, "source")
 
 
 def adapter_by_name(spark: SparkSession, data_dir: str, name: str = "logmirror.operators.adapters:tagged") -> DataFrame:
     """Preview an adapter that is imported by its ``module:attribute`` name."""
-    return preview_events(read_table(spark, data_dir, "log_records"), name, "origin", "key")
+    adapter = resolve_adapter(name)
+    return preview_events(read_table(spark, data_dir, "log_records"), adapter, "origin", "key")
 
 
 def adapter_function(spark: SparkSession, data_dir: str, function: RecordAdapter = key_bar_value) -> DataFrame:
     """Preview a Python function that is given one whole record at a time."""
-    return preview_events(read_table(spark, data_dir, "log_records"), function, "created_ms")
+    adapter = resolve_adapter(function)
+    return preview_events(read_table(spark, data_dir, "log_records"), adapter, "created_ms")
 
 
 def event_properties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.aggregates import total
 from logmirror.functions.bitmaps import count_offsets
-from logmirror.functions.clock import HOUR_MS, period_index
+from logmirror.functions.clock import HOUR_MS, MINUTE_MS, floor_div, period_index
 from logmirror.operators.records import offset_words, record_sizes
 from logmirror.schemas import PACKET_LIMIT, PARTITION
 from logmirror.session import materialize
@@ -20,6 +20,7 @@ from logmirror.sources.tables import read_table
 FORECAST_DAY = datetime(2025, 3, 9, tzinfo=UTC)
 TRAINING_DAYS = 6
 DAY_HOURS = 24
+HOUR_MINUTES = 60
 
 # How much the hours before and after an hour of the day count when the daily rhythm is smoothed.
 SMOOTHING = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
@@ -27,8 +28,8 @@ SMOOTHING = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
 ALARM_SCORE = 4.0
 SILENCE_SCORE = 3.0
 MAD_TO_SIGMA = 1.4826
-# The least spread that is believed: that of the root of a Poisson count, and of sizes that vary by a tenth.
-LEAST_VOLUME_SPREAD = 0.5
+# The least spreads that are believed: that of the root of a Poisson count, and of sizes that vary by a tenth.
+POISSON_SPREAD = 0.5
 LEAST_SIZE_SPREAD = 0.1
 
 
@@ -37,7 +38,7 @@ def _hour_start() -> Column:
 
 
 def _hour_of_day(hour: Column) -> Column:
-    return F.pmod(hour, F.lit(DAY_HOURS)).alias("hour_of_day")
+    return F.pmod(hour, F.lit(DAY_HOURS)).cast("int").alias("hour_of_day")
 
 
 def _with_quiet_hours(hours: DataFrame, first_hours: DataFrame, last_hour: int) -> DataFrame:
@@ -49,8 +50,8 @@ def _with_quiet_hours(hours: DataFrame, first_hours: DataFrame, last_hour: int)
 def forecast_day(log: DataFrame, day: datetime, training_days: int = TRAINING_DAYS) -> DataFrame:
     """Forecast each topic's records in the 24 hours from ``day``, knowing only the ``training_days`` before it.
 
-    A topic is expected to follow the smoothed daily rhythm of all topics, at its own level. Its own hourly means are
-    trusted only so far as they differ from that by more than their day-to-day noise explains.
+    A topic is expected to follow its daily rhythm, smoothed over neighbouring hours. The mean of a single hour of the
+    day is trusted only so far as those means differ from the rhythm by more than their day-to-day noise explains.
     """
     start = int(day.timestamp() * 1_000) // HOUR_MS
     first_hour, last_hour, past = start - training_days * DAY_HOURS, start + DAY_HOURS - 1, F.col("hour") < start
@@ -71,45 +72,60 @@ def forecast_day(log: DataFrame, day: datetime, training_days: int = TRAINING_DA
             (F.var_samp(history) / training_days).alias("noise"),
         )
     )
-    kernel = F.create_map(*(F.lit(number) for pair in SMOOTHING.items() for number in pair))
-    rhythm = (
-        hours.where(past)
-        .select("hour", "n_records", F.explode(kernel).alias("shift", "weight"))
-        .groupBy(_hour_of_day(F.col("hour") + F.col("shift")))
-        .agg(F.sum(F.col("weight") * F.col("n_records")).alias("rhythm"))
-    )
     topic = Window.partitionBy("topic")
-    shared = F.avg("own").over(topic) * F.col("rhythm") / F.avg("rhythm").over(topic)
-    departure = F.col("own") - F.col("shared")
+    whole_day = topic.orderBy("hour_of_day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nearby = (weight * F.get("day", _hour_of_day(F.col("hour") + shift)) for shift, weight in SMOOTHING.items())
+    departure = F.col("own") - F.col("rhythm")
     trust = F.greatest(1 - F.try_divide(F.avg("noise").over(topic), F.avg(departure**2).over(topic)), F.lit(0.0))
     return (
-        profiles.join(rhythm, "hour_of_day", "left")
-        .fillna(0, "rhythm")
-        .withColumn("shared", shared)
-        .withColumn("forecast_records", F.greatest(F.col("shared") + trust * departure, F.lit(0.0)))
+        profiles.withColumn("day", F.collect_list("own").over(whole_day))
+        .withColumn("rhythm", sum(nearby) / sum(SMOOTHING.values()))
+        .withColumn("forecast_records", F.greatest(F.col("rhythm") + trust * departure, F.lit(0.0)))
         .select("topic", _hour_start(), "actual_records", "forecast_records")
     )
 
 
+def hourly_traffic(log: DataFrame, max_bytes: int = PACKET_LIMIT) -> DataFrame:
+    """Per topic and hour with records: counts, the mean and variance of log ``size``, and ``burstiness``.
+
+    Burstiness is the variance of the minutes' counts over their mean: about 1 if records come one by one, and about n
+    if they come in bursts of n.
+    """
+    size = F.log1p("nbytes")
+    sums = {
+        "n_records": F.count("*"),
+        "n_values": F.count("nbytes"),
+        "n_bytes": total("nbytes"),
+        "n_oversize": F.count_if(F.col("nbytes") > max_bytes),
+        "sizes": F.sum(size),
+        "squared_sizes": F.sum(size * size),
+    }
+    mean_size = F.try_divide("sizes", "n_values")
+    moments = {
+        "size": mean_size,
+        "size_variance": F.try_divide("squared_sizes", "n_values") - mean_size**2,
+        "burstiness": F.col("squared_counts") / F.col("n_records") - F.col("n_records") / HOUR_MINUTES,
+    }
+    return (
+        record_sizes(log, period_index("arrived_at", MINUTE_MS).alias("minute"))
+        .groupBy("topic", "minute")
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .groupBy("topic", floor_div(F.col("minute"), HOUR_MINUTES).alias("hour"))
+        .agg(*(F.sum(name).alias(name) for name in sums), F.sum(F.col("n_records") ** 2).alias("squared_counts"))
+        .withColumns(moments)
+        .drop("sizes", "squared_sizes", "squared_counts")
+    )
+
+
 def score_hours(log: DataFrame, alarm_score: float = ALARM_SCORE, max_bytes: int = PACKET_LIMIT) -> DataFrame:
     """Compare every hour of every topic, from its first to the log's last, with what is usual for it.
 
     Usual volume is the median of the same and the two adjacent hours of the day; usual size is the topic's median
     hourly geometric mean. Scores are departures in robust standard deviations, so that the anomalies themselves do
-    not widen the limits. A silence is an empty hour that should clearly have had traffic.
+    not widen the limits. A topic's usual bursts do widen them. A silence is an empty hour that should clearly have
+    had traffic.
     """
-    hours = materialize(
-        record_sizes(log, period_index("arrived_at", HOUR_MS).alias("hour"))
-        .groupBy("topic", "hour")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count("nbytes").alias("n_values"),
-            total("nbytes").alias("n_bytes"),
-            F.count_if(F.col("nbytes") > max_bytes).alias("n_oversize"),
-            F.avg(F.log1p("nbytes")).alias("size"),
-            F.var_pop(F.log1p("nbytes")).alias("size_variance"),
-        )
-    )
+    hours = materialize(hourly_traffic(log, max_bytes))
     first_hours = hours.groupBy("topic").agg(F.min("hour").alias("first_hour"))
     grid = _with_quiet_hours(hours, first_hours, hours.agg(F.max("hour")).first()[0] or 0)
     usual_volume = (
@@ -124,17 +140,18 @@ def score_hours(log: DataFrame, alarm_score: float = ALARM_SCORE, max_bytes: int
         F.sum(F.col("size_variance") * F.col("n_values")).over(topic), F.sum("n_values").over(topic)
     )
 
-    def spread(change: Column, least: float) -> Column:
+    def spread(change: Column, least: Column | float) -> Column:
         return F.greatest(MAD_TO_SIGMA * F.median(F.abs(change)).over(topic), F.lit(least))
 
+    usual_burst = F.greatest(F.median("burstiness").over(topic), F.lit(1.0))
+    volume_spread = spread(volume_change, POISSON_SPREAD * F.sqrt(usual_burst))
     # The mean size of an hour with few values is uncertain in itself.
     size_spread = F.sqrt(spread(size_change, LEAST_SIZE_SPREAD) ** 2 + F.try_divide(pooled_variance, "n_values"))
     return (
         grid.select("*", _hour_of_day(F.col("hour")))
         .join(usual_volume, ["topic", "hour_of_day"])
         .withColumn("usual_size", F.median("size").over(topic))
-        .withColumn("volume_score", volume_change / spread(volume_change, LEAST_VOLUME_SPREAD))
-        .withColumn("size_score", size_change / size_spread)
+        .withColumns({"volume_score": volume_change / volume_spread, "size_score": size_change / size_spread})
         .fillna(0, ["n_bytes", "n_oversize", "size_score"])
         .select(
             "topic",
