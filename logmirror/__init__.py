@@ -4,7 +4,31 @@ import sys
 
 from pyspark import cloudpickle
 
+from logmirror.errors import JobRefused, UndeliverableRecord
+from logmirror.mirroring.runs import mirror_stored_log
+from logmirror.operators.adapters import ColumnAdapter, Record
+from logmirror.operators.events import SET_ASIDE, Policy
+from logmirror.plans.jobs import ALL_TOPICS, MirrorJob, plan_job
+from logmirror.session import build_session
+from logmirror.streaming.live import start_live_mirror
+from logmirror.streaming.mirror import Mirror
+
 __version__ = "0.1.0"
+__all__ = [
+    "ALL_TOPICS",
+    "SET_ASIDE",
+    "ColumnAdapter",
+    "JobRefused",
+    "Mirror",
+    "MirrorJob",
+    "Policy",
+    "Record",
+    "UndeliverableRecord",
+    "build_session",
+    "mirror_stored_log",
+    "plan_job",
+    "start_live_mirror",
+]
 
 # The few helpers that run in Python workers travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,6 +11,7 @@ from logmirror.operators.joins import join_lookup
 from logmirror.operators.positions import group_positions, latest_commits, partition_bounds
 from logmirror.operators.records import offset_words, record_sizes, rows_in_words, with_values
 from logmirror.schemas import GROUP_PARTITION, GROUP_RECORD, PACKET_LIMIT, PARTITION, PARTITION_FIELDS
+from logmirror.session import materialize
 from logmirror.sinks.folders import run_folder
 from logmirror.sinks.tables import SnapshotTable
 from logmirror.sources.tables import read_tables
@@ -105,7 +106,7 @@ def summarise_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def screen_log(log: DataFrame, summary: DataFrame) -> DataFrame:
     """Count each group's undelivered values per topic, knowing nothing of the hub but its ``summary``."""
-    words = offset_words(with_values(log), PARTITION)
+    words = materialize(offset_words(with_values(log), PARTITION))
     topics = words.groupBy("topic").agg(count_offsets("bits").alias("n_records"))
     return (
         summary.join(words, [*PARTITION, "word"], "left")

@@ -9,7 +9,7 @@ from logmirror.operators.events import EventRules
 from logmirror.operators.joins import Lookup
 from logmirror.operators.outcomes import TALLIES, tally
 from logmirror.schemas import PARTITION, PARTITION_FIELDS
-from logmirror.sinks.delivery import send_records
+from logmirror.sinks.delivery import Sender
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.hubs import QUARANTINE_SCHEMA, TableHub
 from logmirror.sinks.tables import AppendTable, Versions
@@ -45,14 +45,18 @@ def offsets_between(log: DataFrame, start: datetime, end: datetime) -> DataFrame
 def backfill(
     log: DataFrame, start: datetime, end: datetime, folder: Folder, rules: EventRules = EventRules()
 ) -> BackfillOutput:
-    """Send each record between two instants once. The output appears as a whole, in place of any earlier run's."""
+    """Send each record between two instants once.
+
+    The output appears as a whole, as the newest version in ``folder``, which supersedes those of earlier runs.
+    """
     runs = Versions(folder)
     with runs.drafted() as draft:
         output = BackfillOutput(draft)
         output.ranges.write(offsets_between(log, start, end))
         ranged = Lookup(output.ranges.read(), PARTITION).join(log)
         inside = F.col("src_offset").between(F.col("from_offset"), F.col("until_offset") - 1)
-        send_records(ranged.where(inside).select(log.columns), rules, output.hub, output.quarantine, "backfill")
+        sender = Sender(output.hub, output.quarantine, "backfill", rules=rules)
+        sender.send_records(ranged.where(inside).select(log.columns))
     return BackfillOutput(runs.latest())
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.functions.bitmaps import below, count_offsets, lowest_offset, without
+from logmirror.functions.bitmaps import below, count_offsets, lowest_offset, offsets_in, without
 from logmirror.operators.joins import join_lookup
 from logmirror.operators.records import deliverable, offset_words, record_sizes, rows_in_words
 from logmirror.operators.scans import before, overall, running, slice_by_value
 from logmirror.schemas import GROUP_PARTITION, PARTITION, POSITION_FIELDS
+from logmirror.session import materialize
 from logmirror.sinks.folders import run_folder
 from logmirror.sinks.tables import SnapshotTable
 from logmirror.sources.tables import read_tables
@@ -15,16 +16,16 @@ from logmirror.sources.tables import read_tables
 RECOVERED_SCHEMA = f"group_id string, {POSITION_FIELDS}, high_offset bigint, n_redelivered bigint"
 
 
-def _high_offsets(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy(GROUP_PARTITION).agg((F.max("src_offset") + 1).alias("high_offset"))
+def _delivered_words(deliveries: DataFrame) -> DataFrame:
+    """Each group's ``delivered`` offsets as words, kept so that the far larger deliveries are read once."""
+    return materialize(offset_words(deliveries, GROUP_PARTITION, name="delivered"))
 
 
-def _coverage(log: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _coverage(log: DataFrame, delivered: DataFrame) -> DataFrame:
     """Words of ``deliverable`` offsets, and the ``undelivered`` among them, in each partition that a group reads."""
     words = offset_words(deliverable(log), PARTITION, name="deliverable")
-    delivered = offset_words(deliveries, GROUP_PARTITION, name="delivered")
     return (
-        join_lookup(words, deliveries.select(GROUP_PARTITION).distinct(), PARTITION)
+        join_lookup(words, delivered.select(GROUP_PARTITION).distinct(), PARTITION)
         .join(delivered, [*GROUP_PARTITION, "word"], "left")
         .withColumn("undelivered", without(F.col("deliverable"), F.col("delivered")))
         .drop("delivered")
@@ -36,7 +37,8 @@ def undelivered_runs(log: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     Records are in the same run exactly when the same number of delivered records lies below them.
     """
-    words = _coverage(log, deliveries).withColumn("done", without(F.col("deliverable"), F.col("undelivered")))
+    coverage = _coverage(log, _delivered_words(deliveries))
+    words = coverage.withColumn("done", without(F.col("deliverable"), F.col("undelivered")))
     n_done = F.bit_count("done")
     scans = {"n_earlier": before(F.sum, n_done), "n_all": overall(F.sum, n_done)}
     counted = running(slice_by_value(words, "word"), GROUP_PARTITION, ["word"], **scans)
@@ -63,19 +65,27 @@ def safe_positions(log: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     ``high_offset`` follows the highest delivered offset, and ``n_redelivered`` counts those that would come again.
     """
+    delivered = _delivered_words(deliveries)
     first_gaps = (
-        _coverage(log, deliveries)
+        _coverage(log, delivered)
         .groupBy(GROUP_PARTITION)
         .agg(F.min(lowest_offset(F.col("undelivered"), F.col("word"))).alias("first_gap"))
     )
-    positions = (
-        _high_offsets(deliveries)
-        .join(first_gaps, GROUP_PARTITION, "left")
-        .select(*GROUP_PARTITION, F.least("first_gap", "high_offset").alias("next_offset"), "high_offset")
+    bits, first_gap = F.col("delivered"), F.col("first_gap")
+    again = F.when(first_gap.isNotNull(), without(bits, below(bits, F.col("word"), first_gap)))
+    high_offset = F.array_max(offsets_in(F.col("last_bits"), F.col("last_word"))) + 1
+    return (
+        join_lookup(delivered, first_gaps, GROUP_PARTITION, "left")
+        .groupBy(*GROUP_PARTITION, "first_gap")
+        .agg(
+            F.max("word").alias("last_word"),
+            F.max_by(bits, "word").alias("last_bits"),
+            count_offsets(again).alias("n_redelivered"),
+        )
+        .withColumn("high_offset", high_offset)
+        .withColumn("next_offset", F.least("first_gap", "high_offset"))
+        .select(*GROUP_PARTITION, "next_offset", "high_offset", "n_redelivered")
     )
-    again = without(F.col("bits"), below(F.col("bits"), F.col("word"), F.col("next_offset")))
-    delivered = join_lookup(offset_words(deliveries, GROUP_PARTITION), positions, GROUP_PARTITION)
-    return delivered.groupBy(positions.columns).agg(count_offsets(again).alias("n_redelivered"))
 
 
 def replay_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Where results go: hubs, and Parquet tables whose changes appear all at once."""
+"""Where results go: the sending of batches, hubs, and Parquet tables whose changes appear all at once."""

@@ -1,9 +1,9 @@
 """Sending one batch of events: check it against the job's policy, set aside what cannot go, pack and send the rest."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from logmirror.errors import UndeliverableRecord
 from logmirror.functions.aggregates import total
 from logmirror.functions.bitmaps import count_offsets
+from logmirror.operators.batch_packing import ROW_TAG, BatchShape, in_packets
 from logmirror.operators.events import SET_ASIDE, EventRules, Policy, to_events
-from logmirror.operators.joins import measured_bytes
-from logmirror.operators.packing import packet_spans
 from logmirror.operators.records import offset_words
 from logmirror.schemas import GROUP_PARTITION, PARTITION_FIELDS, RECORD
-from logmirror.session import Bounds, cached, side_by_side
+from logmirror.session import cached, side_by_side
 from logmirror.sinks.hubs import Hub
 from logmirror.sinks.tables import AppendTable
 
@@ -26,151 +25,98 @@ LEDGER_FIELDS = (
     "n_bytes bigint, n_set_aside bigint, n_fatal bigint, densest_rows bigint"
 )
 
-ROW_TAG = "row_tag"
-ORDER = ("src_offset", ROW_TAG)
-# A body looks for its packet within its block of 4,096 offsets and, among many copies, its lane of 16,384 input rows.
-BLOCK_SHIFT = 12
-LANE_SHIFT = 14
-CROWDED_WORD_ROWS = 1_024
-SPAN_BYTES = 160
-
-
-class Load(NamedTuple):
-    """A whole batch in a few numbers, from which :func:`deliver` chooses its plan.
-
-    The first three are totals. The others are the highest of any partition.
-    """
-
-    n_events: int
-    n_set_aside: int
-    n_fatal: int
-    most_events: int
-    most_bytes: int
-    densest_rows: int
-    longest_name: int
-
-
-def tag_rows(records: DataFrame) -> DataFrame:
-    """Tell copies of a record apart, so that each is sent. Apply before any shuffle, where a rerun tags alike."""
-    return records.withColumn(ROW_TAG, F.monotonically_increasing_id())
-
-
-@contextmanager
-def outgoing(records: DataFrame, rules: EventRules, job_name: str, group_id: str, batch_id: int) -> Iterator[DataFrame]:
-    """Yield the events of one batch, cached for :func:`deliver`, so that the source is read and adapted once.
-
-    ``records`` must be distinct or come from :func:`tag_rows`. A ``group_id`` column of theirs overrides the argument.
-    Only an event that cannot be sent keeps its ``source`` record, and then its body only if that is not the value.
-    """
-    unsent = F.isnotnull("reason")
-    payloads = {
-        "source": F.when(unsent, F.struct(*SOURCE_COLUMNS)),
-        "body": F.when(~(unsent & F.col("body").eqNullSafe(F.col("record_value"))), F.col("body")),
-    }
-    constants = {
-        "job_name": F.lit(job_name),
-        "group_id": F.lit(group_id),
-        "batch_id": F.lit(batch_id).cast("bigint"),
-        ROW_TAG: F.lit(0).cast("bigint"),
-    }
-    with cached(to_events(records, rules).withColumns(payloads).drop(*SOURCE_COLUMNS)) as events:
-        yield events.withColumns({name: value for name, value in constants.items() if name not in records.columns})
-
-
-def batch_ledger(events: DataFrame, policy: Policy) -> DataFrame:
-    """Per group and partition of a batch: the offsets that it covers, and what will become of its events.
-
-    ``n_events`` and ``n_bytes`` are what is to be sent. ``densest_rows`` is the most rows within 64 offsets.
-    """
-    sendable = F.isnull("reason")
-    counts = {
-        "n_events": F.count_if(sendable),
-        "n_bytes": total(F.when(sendable, F.col("nbytes"))),
-        "n_set_aside": F.count_if(policy.says("quarantine")),
-        "n_fatal": F.count_if(policy.says("fail")),
-    }
-    words = offset_words(
-        events,
-        GROUP_PARTITION,
-        F.min("src_offset").alias("lowest"),
-        F.max("src_offset").alias("highest"),
-        F.count("*").alias("n_rows"),
-        *(count.alias(name) for name, count in counts.items()),
-    )
-    return words.groupBy(GROUP_PARTITION).agg(
-        F.min("lowest").alias("from_offset"),
-        (F.max("highest") + 1).alias("next_offset"),
-        count_offsets("bits").alias("n_records"),
-        *(F.sum(name).alias(name) for name in counts),
-        F.max("n_rows").alias("densest_rows"),
-    )
-
-
-def deliver(
-    events: DataFrame, ledger: DataFrame, hub: Hub, quarantine: AppendTable, policy: Policy, max_bytes: int
-) -> None:
-    """Send :func:`outgoing` events, given their ledger. If the policy fails any of them, nothing is sent."""
-    load = _load(ledger)
-    if load.n_fatal:
-        culprit = events.where(policy.says("fail")).select("reason", *RECORD, "nbytes").orderBy(RECORD).first()
-        raise UndeliverableRecord(*culprit)
-    writes = []
-    if load.n_events:
-        sendable = events.where(F.isnull("reason")).drop("reason", "source")
-        writes.append(partial(_send, sendable, load, hub, max_bytes))
-    if load.n_set_aside:
-        writes.append(partial(quarantine.write, events.where(policy.says("quarantine")).select("*", "source.*")))
-    side_by_side(events.sparkSession, writes)
-
-
-def send_records(
-    records: DataFrame, rules: EventRules, hub: Hub, quarantine: AppendTable, job_name: str, batch_id: int = 0
-) -> None:
-    """Send a table of log rows as one batch, outside any stream: each record once, or else to ``quarantine``."""
-    with outgoing(records.distinct(), rules, job_name, job_name, batch_id) as events:
-        deliver(events, batch_ledger(events, SET_ASIDE), hub, quarantine, SET_ASIDE, rules.max_bytes)
-
-
-def _load(ledger: DataFrame) -> Load:
-    sums = (F.sum(name) for name in ("n_events", "n_set_aside", "n_fatal"))
+
+@dataclass(frozen=True)
+class Sender:
+    """Makes events of a job's records and sends them, a batch at a time, stamped with its name and group id."""
+
+    hub: Hub
+    quarantine: AppendTable
+    job_name: str
+    group_id: str = ""
+    rules: EventRules = EventRules()
+    policy: Policy = SET_ASIDE
+
+    def send_records(self, records: DataFrame, batch_id: int = 0) -> None:
+        """Send a table of log rows as one batch, outside any stream. A record with copies goes once."""
+        with self.outgoing(records.distinct(), batch_id) as events:
+            self.deliver(events, self.ledger(events))
+
+    @contextmanager
+    def outgoing(self, records: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Yield the events of one batch, cached, so that the source is read and adapted once.
+
+        ``records`` must be distinct or come from ``tag_rows``. A ``group_id`` column of theirs overrides the sender's.
+        Only an event that cannot be sent keeps its ``source`` record, and then its body only if that is not the value.
+        """
+        unsent = F.isnotnull("reason")
+        payloads = {
+            "source": F.when(unsent, F.struct(*SOURCE_COLUMNS)),
+            "body": F.when(~(unsent & F.equal_null("body", "record_value")), F.col("body")),
+        }
+        constants = {
+            "job_name": F.lit(self.job_name),
+            "group_id": F.lit(self.group_id),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+            ROW_TAG: F.lit(0).cast("bigint"),
+        }
+        with cached(to_events(records, self.rules).withColumns(payloads).drop(*SOURCE_COLUMNS)) as events:
+            yield events.withColumns({name: value for name, value in constants.items() if name not in records.columns})
+
+    def ledger(self, events: DataFrame) -> DataFrame:
+        """Per group and partition of a batch: the offsets that it covers, and what will become of its events.
+
+        ``n_events`` and ``n_bytes`` are what is to be sent. ``densest_rows`` is the most rows within 64 offsets.
+        """
+        sendable = F.isnull("reason")
+        counts = {
+            "n_events": F.count_if(sendable),
+            "n_bytes": total(F.when(sendable, F.col("nbytes"))),
+            "n_set_aside": F.count_if(self.policy.says("quarantine")),
+            "n_fatal": F.count_if(self.policy.says("fail")),
+        }
+        words = offset_words(
+            events,
+            GROUP_PARTITION,
+            F.min("src_offset").alias("lowest"),
+            F.max("src_offset").alias("highest"),
+            F.count("*").alias("n_rows"),
+            *(count.alias(name) for name, count in counts.items()),
+        )
+        return words.groupBy(GROUP_PARTITION).agg(
+            F.min("lowest").alias("from_offset"),
+            (F.max("highest") + 1).alias("next_offset"),
+            count_offsets("bits").alias("n_records"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.max("n_rows").alias("densest_rows"),
+        )
+
+    def deliver(self, events: DataFrame, ledger: DataFrame) -> None:
+        """Send :meth:`outgoing` events, given their ledger. If the policy fails any of them, nothing is sent."""
+        n_fatal, n_set_aside, shape = _sum_up(ledger)
+        if n_fatal:
+            fatal = events.where(self.policy.says("fail")).select("reason", *RECORD, "nbytes")
+            raise UndeliverableRecord(*fatal.orderBy(RECORD).first())
+        writes = []
+        if shape.n_events:
+            writes.append(partial(self._send, events.where(F.isnull("reason")).drop("reason", "source"), shape))
+        if n_set_aside:
+            set_aside = events.where(self.policy.says("quarantine")).select("*", "source.*")
+            writes.append(partial(self.quarantine.write, set_aside))
+        side_by_side(events.sparkSession, writes)
+
+    def _send(self, events: DataFrame, shape: BatchShape) -> None:
+        if self.hub.takes_packets:
+            with in_packets(events, shape, self.rules.max_bytes) as packed:
+                self.hub.send(packed)
+        else:
+            self.hub.send(events)
+
+
+def _sum_up(ledger: DataFrame) -> tuple[int, int, BatchShape]:
+    """A batch's fatal events, its events to set aside, and the shape of the rest."""
+    sums = (F.sum(name) for name in ("n_fatal", "n_set_aside", "n_events"))
     name_bytes = F.octet_length(F.concat("group_id", "topic"))
     peaks = (F.max(value) for value in ("n_events", "n_bytes", "densest_rows", name_bytes))
-    return Load(*(value or 0 for value in ledger.agg(*sums, *peaks).first()))
-
-
-def _send(events: DataFrame, load: Load, hub: Hub, max_bytes: int) -> None:
-    """Give each event its ``packet_id`` and send it.
-
-    Packets are worked out from sizes alone, and their spans are joined back to the bodies. If the spans are few
-    enough to broadcast, no body leaves the task that read it. Otherwise bodies cross one shuffle, by block.
-    """
-    if not hub.takes_packets:
-        return hub.send(events)
-    # In a mirror that keeps up, a partition's batch is usually a single packet.
-    if load.most_bytes <= max_bytes:
-        return hub.send(events.withColumn("packet_id", F.lit(0).cast("bigint")))
-
-    bounds = Bounds.of(events.sparkSession)
-    cell = {"block": F.shiftright("src_offset", BLOCK_SHIFT)}
-    if load.densest_rows > CROWDED_WORD_ROWS:
-        cell["lane"] = F.shiftright(ROW_TAG, LANE_SHIFT)
-    events = events.withColumns(cell)
-    short_groups = load.most_events <= bounds.task_rows
-    spans = packet_spans(events, GROUP_PARTITION, [max_bytes], ORDER, short_groups, within=list(cell))
-    keys = [*cell, *GROUP_PARTITION]
-    spans = spans.select(*keys, "packet_id", "first", "last")
-
-    # There are never more spans than events, so those of a small batch need no measuring.
-    if load.n_events * (SPAN_BYTES + load.longest_name) <= bounds.broadcast_bytes:
-        return hub.send(_with_packets(events, F.broadcast(spans), keys))
-    with cached(spans):
-        strategy = "broadcast" if measured_bytes(spans) <= bounds.broadcast_bytes else "shuffle_hash"
-        return hub.send(_with_packets(events, spans.hint(strategy), keys))
-
-
-def _with_packets(events: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    same_cell = [F.col(f"event.{name}") == F.col(f"span.{name}") for name in keys]
-    inside = F.struct(*ORDER).between(F.col("first"), F.col("last"))
-    packet_id = F.coalesce("packet_id", F.raise_error("the batch changed while it was being packed"))
-    matched = events.alias("event").join(spans.alias("span"), [*same_cell, inside], "left")
-    return matched.select("event.*", packet_id.alias("packet_id"))
+    n_fatal, n_set_aside, *shape = (value or 0 for value in ledger.agg(*sums, *peaks).first())
+    return n_fatal, n_set_aside, BatchShape(*shape)

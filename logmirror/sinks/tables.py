@@ -1,4 +1,8 @@
-"""Parquet tables that change by adding folders, so that a crash never leaves one half-written."""
+"""Parquet tables that change by adding folders, so that a crash never leaves one half-written.
+
+Plain Parquet has no atomic append and no MERGE. These classes give ``foreachBatch`` jobs just those two, by writing
+to a hidden folder and renaming it, so that the package needs no table format beyond Spark itself.
+"""
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.operators.joins import join_lookup
+from logmirror.functions.bitmaps import offsets_in, without
+from logmirror.operators.joins import Lookup, join_lookup
+from logmirror.operators.records import offset_words
 from logmirror.operators.scans import before, running, slice_by_value
 from logmirror.schemas import PARTITION, PARTITION_FIELDS, RECORD
 from logmirror.session import cached
@@ -18,30 +20,47 @@ TOP = 2**63 - 1
 GAP = [*PARTITION, "gap_from", "gap_until", "resumed_at"]
 
 
-def fill_gaps(gaps: DataFrame, records: DataFrame) -> DataFrame:
-    """What is left of ``gaps`` once the offsets of ``records`` are taken out.
+def offset_runs(records: DataFrame) -> DataFrame:
+    """The offsets of ``records`` as runs from ``first`` to ``last``. A run also ends where its bitmap word does."""
+    bits, word = F.col("bits"), F.col("word")
+    firsts = offsets_in(without(bits, F.shiftleft(bits, 1)), word)
+    lasts = offsets_in(without(bits, F.shiftrightunsigned(bits, 1)), word)
+    runs = F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last")
+    return offset_words(records, PARTITION).select(*PARTITION, runs)
 
-    The records and each gap's two neighbours are points on the line of offsets. One scan gives each point the point
-    before it, and how far the gaps opened so far reach.
+
+def fill_gaps(gaps: DataFrame, runs: DataFrame) -> DataFrame:
+    """What is left of ``gaps`` once ``runs`` are taken out. A gap that now ends at a run has no ``resumed_at`` yet.
+
+    The runs and each gap's two neighbours are stretches of seen offsets. One scan tells each stretch where those
+    before it end, and how far the gaps opened so far reach.
     """
-    lower_neighbours = gaps.select(*PARTITION, (F.col("gap_from") - 1).alias("src_offset"), "gap_until")
-    upper_neighbours = gaps.select(*PARTITION, "gap_until", "resumed_at")
-    points = (
-        records.select(*RECORD, "arrived_at")
-        .union(upper_neighbours)
-        .unionByName(lower_neighbours, allowMissingColumns=True)
-        .groupBy(RECORD)
-        .agg(F.max("arrived_at").alias("resumed_at"), F.max("gap_until").alias("opens_until"))
+    below, above = F.col("gap_from") - 1, F.col("gap_until")
+    lower_neighbours = gaps.select(*PARTITION, below.alias("first"), below.alias("last"), above.alias("opens_until"))
+    upper_neighbours = gaps.select(*PARTITION, above.alias("first"), above.alias("last"), "resumed_at")
+    stretches = (
+        runs.unionByName(lower_neighbours, allowMissingColumns=True)
+        .unionByName(upper_neighbours, allowMissingColumns=True)
+        .groupBy(*PARTITION, "first")
+        .agg(*(F.max(name).alias(name) for name in ("last", "opens_until", "resumed_at")))
     )
-    scans = {"previous": before(F.max, "src_offset"), "reach": before(F.max, "opens_until")}
+    scans = {"previous": before(F.max, "last"), "reach": before(F.max, "opens_until")}
     return (
-        running(slice_by_value(points, "src_offset"), PARTITION, ["src_offset"], **scans)
-        .withColumns({"gap_from": F.col("previous") + 1, "gap_until": F.col("src_offset")})
+        running(slice_by_value(stretches, "first"), PARTITION, ["first"], **scans)
+        .withColumns({"gap_from": F.col("previous") + 1, "gap_until": F.col("first")})
         .where((F.col("gap_from") < F.col("gap_until")) & (F.col("gap_until") <= F.col("reach")))
         .select(GAP)
     )
 
 
+def with_resumed_at(gaps: DataFrame, records: DataFrame) -> DataFrame:
+    """Give the cached ``gaps`` that lack a ``resumed_at`` the arrival time of the record at which they end."""
+    undated = F.isnull("resumed_at") & (F.col("gap_until") < TOP)
+    ends = Lookup(gaps.where(undated).drop("resumed_at"), [*PARTITION, "gap_until"])
+    dated = ends.join(records.withColumnsRenamed({"src_offset": "gap_until", "arrived_at": "resumed_at"}))
+    return gaps.where(~undated).union(dated.select(GAP).distinct())
+
+
 class GapWatch(StreamJob):
     """Keeps a table of the offsets not seen so far. A batch replaces only the gaps that it changes."""
 
@@ -54,14 +73,18 @@ class GapWatch(StreamJob):
         return stream.select(*RECORD, "arrived_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._within_reach(batch)) as old:
-            versions = fill_gaps(old, batch).withColumn("vote", F.lit(1)).union(old.withColumn("vote", F.lit(-1)))
+        with (
+            cached(offset_runs(batch)) as runs,
+            cached(self._within_reach(runs)) as old,
+            cached(fill_gaps(old, runs)) as new,
+        ):
+            versions = with_resumed_at(new, batch).withColumn("vote", F.lit(1)).union(old.withColumn("vote", F.lit(-1)))
             changed = versions.groupBy(GAP).agg(F.sum("vote").alias("vote")).where(F.col("vote") != 0)
             self.table.upsert(changed.withColumn("withdrawn", F.col("vote") < 0))
 
-    def _within_reach(self, batch: DataFrame) -> DataFrame:
-        """The stored gaps that overlap the batch's offsets. A partition seen for the first time is one whole gap."""
-        spans = batch.groupBy(PARTITION).agg(F.min("src_offset").alias("lowest"), F.max("src_offset").alias("highest"))
+    def _within_reach(self, runs: DataFrame) -> DataFrame:
+        """The stored gaps that overlap the span of ``runs``. A partition seen for the first time is one whole gap."""
+        spans = runs.groupBy(PARTITION).agg(F.min("first").alias("lowest"), F.max("last").alias("highest"))
         overlaps = (F.col("gap_from") <= F.col("highest")) & (F.col("gap_until") > F.col("lowest"))
         stored = self.table.read(lambda gaps: join_lookup(gaps, spans, PARTITION).where(overlaps).select(gaps.columns))
         unseen = spans.join(self.table.read().where(F.col("gap_until") == TOP), PARTITION, "left_anti")

@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from logmirror.errors import JobRefused
 from logmirror.operators.adapters import tagged
 from logmirror.operators.events import EventRules
-from logmirror.sinks.delivery import send_records
+from logmirror.sinks.delivery import Sender
 from logmirror.sinks.hubs import QUARANTINE_SCHEMA, ClientHub, EndpointHub, TableHub
 from logmirror.sinks.retry import RetryPolicy
 from logmirror.sinks.tables import AppendTable
@@ -33,7 +33,8 @@ def failing_first(n_failures, error, action=lambda: "done"):
 
 def send(folder, hub, records):
     quarantine = AppendTable(folder / "quarantine", QUARANTINE_SCHEMA)
-    send_records(frame(folder.spark, "log_records", records), EventRules(tagged, max_bytes=10), hub, quarantine, "job")
+    sender = Sender(hub, quarantine, "job", rules=EventRules(tagged, max_bytes=10))
+    sender.send_records(frame(folder.spark, "log_records", records))
 
 
 def test_waits_double_up_to_the_longest():

@@ -31,7 +31,7 @@ JOB = {
 
 @pytest.fixture
 def connected(spark, monkeypatch, tmp_path):
-    """A session whose brokers hold one message per topic, its value the security protocol, and whose hub is a folder."""
+    """A session whose hub is a folder, and whose brokers hold one message per topic: their security protocol."""
 
     class Brokers(SimpleDataSourceStreamReader):
         def __init__(self, options):
@@ -91,7 +91,6 @@ def test_sound_jobs_mirror_from_their_brokers_to_their_hub_and_resume_after_a_st
 
     assert "job 1 is refused: no_group" in caplog.text and "job 2 is refused" in caplog.text
     received = sorted((json.loads(file.read_text()) for file in tmp_path.glob("*.json")), key=str)
-    assert received == [
-        ["hubs.invalid:9093/hub", ["value", "headers"], "SSL", {"origin": f"{topic}/2/40", "key": "k"}] for topic in "ab"
-    ]
+    tags = [{"origin": f"{topic}/2/40", "key": "k"} for topic in "ab"]
+    assert received == [["hubs.invalid:9093/hub", ["value", "headers"], "SSL", headers] for headers in tags]
     assert set(tuples_of(mirror.positions())) == {("a", 2, 41), ("b", 2, 41)}

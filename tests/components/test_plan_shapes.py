@@ -24,7 +24,8 @@ def named(name, result):
 
 @pytest.mark.parametrize("name", ["adapter_default", "adapter_json", "adapter_by_name"])
 def test_column_adapters_need_neither_a_shuffle_nor_python(spark, sample, name):
-    assert {operator.split()[0] for operator in operators(JOBS[name](spark, sample))} <= {"Scan", "ColumnarToRow", "Project"}
+    kinds = {operator.split()[0] for operator in operators(JOBS[name](spark, sample))}
+    assert kinds <= {"Scan", "ColumnarToRow", "Project"}
 
 
 @pytest.mark.parametrize("name", ["offset_ranges", "delivery_latency", "early_commits", "rate_limited_schedule"])

@@ -97,4 +97,5 @@ def test_the_connector_gets_security_settings_and_none_that_it_refuses():
 def test_given_offsets_override_the_reset_setting():
     job = replace(SOUND, settings={"auto.offset.reset": "latest"})
     assert source_options(plan_job(job))["startingOffsets"] == "latest"
-    assert source_options(plan_job(replace(job, starting_offsets='{"a":{"0":7}}')))["startingOffsets"] == '{"a":{"0":7}}'
+    offsets = '{"a":{"0":7}}'
+    assert source_options(plan_job(replace(job, starting_offsets=offsets)))["startingOffsets"] == offsets

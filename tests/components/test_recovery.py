@@ -41,11 +41,12 @@ def test_a_second_redrive_sends_nothing(spark, folder, tmp_path):
 
 
 def test_repairs_go_out_once_per_group_and_a_second_run_sends_nothing(spark, folder, tmp_path):
+    commit = record(0, next_offset=4, committed_at=at())
     data_dir = write_tables(
         tmp_path,
         log_records=[record(0), record(1), record(1), record(2, None), record(3, bytes(PACKET_LIMIT + 1)), record(4)],
         hub_deliveries=[record(0, group_id="g")],
-        offset_commits=[record(0, commit_id=n, group_id=g, next_offset=4, committed_at=at()) for n, g in enumerate("gh")],
+        offset_commits=[commit | {"commit_id": number, "group_id": group} for number, group in enumerate("gh")],
     )
     for _ in range(2):
         report = tuples_of(repair_missing_deliveries(spark, data_dir, folder.path))

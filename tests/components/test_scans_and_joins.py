@@ -24,7 +24,10 @@ def readings(as_if_large):
 
 @pytest.mark.parametrize("evenly", [False, True])
 def test_sliced_scans_equal_a_window_over_the_whole_group(readings, evenly):
-    sliced = slice_checked(readings, ["key"], ["position"], F.lit(0)) if evenly else slice_by_value(readings, "position")
+    if evenly:
+        sliced = slice_checked(readings, ["key"], ["position"], position=F.lit(0))
+    else:
+        sliced = slice_by_value(readings, "position")
     assert sliced.where("key = 'a'").select(SLICE).distinct().count() > 2
     scans = {"earlier": before(F.sum, "value"), "highest": through(F.max, "value"), "lowest": overall(F.min, "value")}
     in_order = Window.partitionBy("key").orderBy("position")

@@ -59,6 +59,7 @@ def test_just_the_planted_surge_silence_and_size_shift_are_flagged(spark):
 def test_the_forecast_follows_the_daily_rhythm_and_knows_nothing_of_its_day(spark):
     past = [row for row in week() if row["arrived_at"] < at(days=6)]
     flood = [record(10**6 + number, arrived_at=at(days=6, hours=3)) for number in range(500)]
-    calm, flooded = (rows_of(forecast_day(frame(spark, "log_records", log), at(days=6))) for log in (past, past + flood))
+    logs = (frame(spark, "log_records", rows) for rows in (past, past + flood))
+    calm, flooded = (rows_of(forecast_day(log, at(days=6))) for log in logs)
     assert Counter(row["forecast_records"] for row in calm) == Counter(row["forecast_records"] for row in flooded)
     assert all(abs(row["forecast_records"] - (50 if 8 <= row["hour_start"].hour < 20 else 20)) < 5 for row in calm)

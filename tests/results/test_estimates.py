@@ -26,8 +26,8 @@ def hourly_counts(data_dir):
 
 
 def later_values(data_dir):
-    later = {at: row["record_value"] for at, row in stored_records(data_dir).items() if row["arrived_at"] >= TRAIN_UNTIL}
-    return {at: value for at, value in later.items() if value is not None}
+    later = [row for row in stored_rows(data_dir, "log_records") if row["arrived_at"] >= TRAIN_UNTIL]
+    return {place(row): row["record_value"] for row in later if row["record_value"] is not None}
 
 
 @checks("approx_distinct_keys", ALL)
