@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logmirror.functions.clock import millis_between
 from logmirror.operators.joins import join_lookup
 from logmirror.operators.records import first_arrivals, record_sizes
-from logmirror.operators.scans import fold_below, slice_checked, with_previous
+from logmirror.operators.scans import fold_below, slice_evenly, with_previous
 from logmirror.schemas import GROUP_PARTITION, PARTITION, RECORD
 from logmirror.session import materialize
 from logmirror.sources.tables import read_tables
@@ -14,12 +14,12 @@ from logmirror.sources.tables import read_tables
 
 def _offset_commits(commits: DataFrame) -> DataFrame:
     kept = commits.where(F.col("next_offset").isNotNull())
-    return kept.select("commit_id", *GROUP_PARTITION, "next_offset", "committed_at")
+    return kept.select("commit_id", *GROUP_PARTITION, "next_offset", "committed_at").distinct()
 
 
 def find_early_commits(commits: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The commits made before ``written_at``, when the last of the delivered offsets below them reached the hub."""
-    made = _offset_commits(commits).distinct()
+    made = _offset_commits(commits)
     arrivals = first_arrivals(deliveries).withColumnRenamed("enqueued_at", "written_at")
     bounds = made.withColumnRenamed("next_offset", "src_offset")
     written = fold_below(arrivals, bounds, GROUP_PARTITION, written_at=F.max)
@@ -37,8 +37,7 @@ def find_rewinds(commits: DataFrame, log: DataFrame) -> DataFrame:
     stretch of a partition that its rewinds span is totalled.
     """
     order = ["committed_at", "commit_id"]
-    # A repeated row follows its twin and so never counts as a rewind.
-    sliced = slice_checked(_offset_commits(commits), GROUP_PARTITION, order, F.unix_seconds("committed_at"))
+    sliced = slice_evenly(_offset_commits(commits), GROUP_PARTITION, order)
     rewinds = materialize(
         with_previous(sliced, GROUP_PARTITION, order, "next_offset")
         .withColumn("previous_offset", F.col("previous.next_offset"))

@@ -6,6 +6,8 @@ import sys
 from collections.abc import Sequence
 from dataclasses import fields
 
+import pandas as pd
+
 from logmirror.catalog import table_jobs
 from logmirror.errors import JobRefused, UndeliverableRecord
 from logmirror.operators.adapters import BUILT_IN_ADAPTERS
@@ -73,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
     """One option for each field of :class:`MirrorJob`, stored under the field's name."""
     add = parser.add_argument
-    add("--duration", dest="batch_duration", required=True, help="the time between micro-batches, such as 5s")
+    add("--duration", dest="batch_duration", required=True, type=duration, help="the time between batches, such as 5s")
     add("--topics", required=True, type=_items, help="the topics to read, separated by commas")
     add("--hub-name", "--eh-name", required=True, help="the hub that receives all topics")
     add("--hub-conn", "--eh-conn", help="the hub's connection string; without it a stored log goes to a hub table")
@@ -94,6 +96,11 @@ def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
         add(flag, dest=reason.name, choices=ACTIONS, help=f"what to do with such a record (default {reason.default})")
 
 
+def duration(text: str) -> str:
+    """Any usual spelling of a duration, such as ``1.5s`` or ``2 minutes``, in the form that a job takes."""
+    return f"{pd.Timedelta(text) // pd.Timedelta(milliseconds=1)}ms"
+
+
 def _items(text: str) -> list[str]:
     return [item for item in text.split(",") if item]
 

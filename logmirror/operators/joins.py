@@ -72,7 +72,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, BinaryType)
     ]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *light_columns), salts)
+    salt = F.pmod(F.hash(*light_columns).cast("bigint") + F.spark_partition_id(), salts)
     salted = rows.join(hot, keys, "left").withColumn("salt", salt).drop("salts")
     copied = lookup.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
     return salted.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")

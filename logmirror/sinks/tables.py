@@ -5,6 +5,7 @@ to a hidden folder and renaming it, so that the package needs no table format be
 """
 
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -44,25 +45,33 @@ class AppendTable:
     """A table that grows by one folder per write. Any number of jobs may append at once.
 
     A write may carry a label, ``once_for``. Of several writes with one label only the first holds.
+
+    Attributes:
+        kept_writes: if set, this object discards its own oldest writes beyond that number.
     """
 
     def __init__(self, folder: Folder, schema: str, folder_per: str | None = None):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.folder_per = folder_per
+        self.kept_writes: int | None = None
+        self._written: deque[Folder] = deque()
 
     def write(self, rows: DataFrame, once_for: str | None = None) -> None:
         part = self._part(once_for)
         if not part.exists():
             with part.drafted() as draft:
                 self._save(rows, draft)
+            self._expire_before(part)
 
     @contextmanager
     def staged(self, rows: DataFrame, once_for: str | None = None) -> Iterator[DataFrame]:
         """Write ``rows`` out of sight and yield them as stored. They join the table only if the block succeeds."""
-        with self._part(once_for).drafted() as draft:
+        part = self._part(once_for)
+        with part.drafted() as draft:
             self._save(rows, draft / "rows")
             yield self._read(draft / "rows")
+        self._expire_before(part)
 
     def read(self, written_for: str | None = None) -> DataFrame:
         """All rows, or those of the write with the label ``written_for``."""
@@ -77,6 +86,12 @@ class AppendTable:
     def _part(self, label: str | None) -> Folder:
         return self.folder / f"part-{label or uuid.uuid4().hex}"
 
+    def _expire_before(self, newest: Folder) -> None:
+        if self.kept_writes is not None:
+            self._written.append(newest)
+            while len(self._written) > self.kept_writes:
+                self._written.popleft().discard()
+
     def _read(self, folder: Folder) -> DataFrame:
         return read_folders(folder.spark, self.schema, [folder.path] if folder.exists() else [])
 

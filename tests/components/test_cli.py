@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logmirror.catalog import table_jobs
-from logmirror.cli import EXIT_HALTED, EXIT_REFUSED, build_parser, job_from, main
+from logmirror.cli import EXIT_HALTED, EXIT_REFUSED, build_parser, duration, job_from, main
 from logmirror.operators.events import Policy
 from logmirror.plans.jobs import MirrorJob
 from logmirror.sinks.hubs import TableHub
@@ -20,7 +20,12 @@ def test_options_become_the_job_also_from_a_file(tmp_path):
     (tmp_path / "secrets").write_text("--hub-conn\nEndpoint=sb://hubs.invalid/\n")
     options = build_parser().parse_args([*MIRROR, f"@{tmp_path}/secrets", "--force", "--on-oversize", "skip"])
     extras = {"hub_conn": "Endpoint=sb://hubs.invalid/", "force": True, "policy": Policy(oversize="skip")}
-    assert job_from(options) == MirrorJob(["t", "u"], "hub", "g", **extras)
+    assert job_from(options) == MirrorJob(["t", "u"], "hub", "g", "5000ms", **extras)
+
+
+def test_durations_may_be_spelled_out():
+    assert [duration(text) for text in ("1.5s", "2 minutes", "500 millis")] == ["1500ms", "120000ms", "500ms"]
+    assert main([*MIRROR, "--duration", "5", "--data-dir", "unread"]) == EXIT_REFUSED
 
 
 @pytest.mark.parametrize(("more", "message"), [([], "connection string"), (["--hub-conn", "x"], "no_zookeeper")])

@@ -23,6 +23,14 @@ def test_of_several_writes_with_one_label_only_the_first_holds(spark, folder):
     assert (ids(table.read()), ids(table.read("b"))) == ([0, 2, 3, 3], [2])
 
 
+def test_a_table_with_a_retention_discards_only_its_own_writes(spark, folder):
+    earlier_run, this_run = AppendTable(folder, "id bigint"), AppendTable(folder, "id bigint")
+    this_run.kept_writes = 1
+    for number, table in enumerate([earlier_run, this_run, this_run]):
+        table.write(spark.range(number, number + 1))
+    assert ids(this_run.read()) == [0, 2]
+
+
 def test_staged_rows_stay_out_of_sight_and_vanish_if_the_block_fails(spark, folder):
     table = AppendTable(folder, "id bigint")
     with pytest.raises(KeyError), table.staged(spark.range(2)) as staged:
