@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.clock import millis_between
-from logmirror.operators.joins import join_lookup
-from logmirror.operators.records import first_arrivals, record_sizes
+from logmirror.operators.joins import join_lookup, large
+from logmirror.operators.records import first_arrivals, row_sizes
 from logmirror.operators.scans import fold_below, slice_evenly, with_previous
 from logmirror.schemas import GROUP_PARTITION, PARTITION, RECORD
 from logmirror.session import materialize
@@ -24,7 +24,8 @@ def find_early_commits(commits: DataFrame, deliveries: DataFrame) -> DataFrame:
     bounds = made.withColumnRenamed("next_offset", "src_offset")
     written = fold_below(arrivals, bounds, GROUP_PARTITION, written_at=F.max)
     return (
-        made.join(written.withColumnRenamed("src_offset", "next_offset"), ["next_offset", *GROUP_PARTITION])
+        large(made)
+        .join(written.withColumnRenamed("src_offset", "next_offset"), ["next_offset", *GROUP_PARTITION])
         .where(F.col("written_at") > F.col("committed_at"))
         .select(*made.columns, "written_at", millis_between("committed_at", "written_at").alias("early_ms"))
     )
@@ -47,8 +48,9 @@ def find_rewinds(commits: DataFrame, log: DataFrame) -> DataFrame:
     signed = F.stack(F.lit(2), "previous_offset", F.lit(1), "next_offset", F.lit(-1)).alias("src_offset", "sign")
     ends = rewinds.select("*", signed)
     spans = rewinds.groupBy(PARTITION).agg(F.min("next_offset").alias("low"), F.max("previous_offset").alias("high"))
-    rewound = join_lookup(log, spans, PARTITION).where(F.col("src_offset").between(F.col("low"), F.col("high")))
-    records = record_sizes(rewound).select(*RECORD, F.lit(1).alias("n_records"), F.col("nbytes").alias("n_bytes"))
+    inside = F.col("src_offset").between(F.col("low"), F.col("high"))
+    rewound = join_lookup(row_sizes(log), spans, PARTITION).where(inside)
+    records = rewound.select(*RECORD, F.col("nbytes").alias("n_bytes")).distinct().withColumn("n_records", F.lit(1))
     totals = fold_below(records, ends, PARTITION, n_records=F.sum, n_bytes=F.sum)
     return (
         ends.join(totals, RECORD)

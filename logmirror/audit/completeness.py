@@ -9,7 +9,7 @@ from logmirror.functions.aggregates import total
 from logmirror.functions.bitmaps import below, bit_of, count_offsets, without
 from logmirror.operators.joins import join_lookup
 from logmirror.operators.positions import group_positions, latest_commits, partition_bounds
-from logmirror.operators.records import offset_words, record_sizes, rows_in_words, with_values
+from logmirror.operators.records import offset_words, row_sizes, rows_in_words, with_values
 from logmirror.schemas import GROUP_PARTITION, GROUP_RECORD, PACKET_LIMIT, PARTITION, PARTITION_FIELDS
 from logmirror.session import materialize
 from logmirror.sinks.folders import run_folder
@@ -35,7 +35,7 @@ def committed_but_undelivered(log: DataFrame, deliveries: DataFrame, commits: Da
 
 def find_missing(log: DataFrame, deliveries: DataFrame, commits: DataFrame, max_bytes: int = PACKET_LIMIT) -> DataFrame:
     """Breaches of at-least-once delivery. ``reason`` tells records that were lost from those that could not be sent."""
-    missing = record_sizes(committed_but_undelivered(log, deliveries, commits), "group_id", "arrived_at")
+    missing = committed_but_undelivered(row_sizes(log, "arrived_at"), deliveries, commits).distinct()
     reason = F.when(F.isnull("nbytes"), "null_value").when(F.col("nbytes") > max_bytes, "oversize").otherwise("lost")
     return missing.select(*GROUP_RECORD, "arrived_at", "nbytes", reason.alias("reason"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logmirror.functions.aggregates import earliest_delivery
 from logmirror.functions.clock import millis_between
 from logmirror.functions.codecs import lower_hex
+from logmirror.operators.joins import large
 from logmirror.operators.records import first_arrivals
 from logmirror.operators.scans import SLICE, before, running, slice_by_value
 from logmirror.schemas import GROUP_PARTITION, OFFSET_FIRST, RECORD
@@ -41,7 +42,7 @@ def scatter_of_keys(deliveries: DataFrame, log: DataFrame) -> DataFrame:
     keyed = log.where(F.col("record_key").isNotNull()).select(*RECORD, "record_key").dropDuplicates(OFFSET_FIRST)
     inside = Window.partitionBy(*keys, SLICE).orderBy("src_offset")
     visits = (
-        slice_by_value(landed.join(keyed, OFFSET_FIRST), "src_offset")
+        slice_by_value(landed.join(large(keyed), OFFSET_FIRST), "src_offset")
         .withColumns({"came_from": F.lag(place).over(inside), "goes_to": F.lead(place).over(inside)})
         .groupBy(*keys, SLICE, place)
         .agg(

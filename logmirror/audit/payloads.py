@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logmirror.functions.bitmaps import bit_of, count_offsets
 from logmirror.functions.codecs import byte_length, fingerprint, violates_format
 from logmirror.functions.compression import gunzip_bytes
-from logmirror.operators.joins import Lookup, join_lookup
+from logmirror.operators.joins import Lookup, join_lookup, large
 from logmirror.operators.records import offset_words
 from logmirror.schemas import GROUP_RECORD, OFFSET_FIRST, PARTITION, RECORD
 from logmirror.session import materialize
@@ -40,14 +40,14 @@ def compare_payloads(deliveries: DataFrame, log: DataFrame, gzip_hubs: tuple[str
         *RECORD, byte_length("record_value").alias("expected_bytes"), fingerprint("record_value").alias("expected")
     )
     intact = F.when(F.col("has_body"), F.col("actual") == F.col("expected")).otherwise(F.isnull("expected"))
-    compared = _received(deliveries, gzip_hubs).join(values.distinct(), OFFSET_FIRST)
+    compared = _received(deliveries, gzip_hubs).join(large(values.distinct()), OFFSET_FIRST)
     wrong = materialize(compared.where(~intact.eqNullSafe(True)).drop("expected"))
 
     content = [*RECORD, "actual_bytes", "actual"]
     short = wrong.where(F.col("actual_bytes") < F.col("expected_bytes")).select(content).distinct()
     same_start = fingerprint(F.substring("record_value", 1, F.col("actual_bytes").cast("int"))) == F.col("actual")
     originals = join_lookup(log.select(*RECORD, "record_value"), short.select(RECORD).distinct(), RECORD, "left_semi")
-    cut = short.join(originals.distinct().hint("shuffle_merge"), OFFSET_FIRST).where(same_start)
+    cut = short.join(large(originals.distinct()), OFFSET_FIRST).where(same_start)
     problem = (
         F.when(~F.col("has_body"), "null_body")
         .when(F.isnull("actual"), "unreadable")

@@ -9,6 +9,7 @@ from logmirror.functions.aggregates import total
 from logmirror.functions.clock import SECOND_MS, ceil_div, period_index
 from logmirror.functions.codecs import byte_length
 from logmirror.functions.compression import gzip_length
+from logmirror.operators.joins import large
 from logmirror.operators.packing import packet_spans
 from logmirror.operators.records import record_sizes, spread, with_values
 from logmirror.operators.scans import groups_are_short
@@ -75,7 +76,7 @@ def measure_framing(attempts: DataFrame, deliveries: DataFrame) -> DataFrame:
     held = deliveries.groupBy(send).agg(F.count("*").alias("n_held"), total(byte_length("body")).alias("body_bytes"))
     framing = F.col("n_bytes") - F.col("body_bytes")
     weights = (
-        packets.join(held, send)
+        packets.join(large(held), send)
         .where(F.col("n_events") == F.col("n_held"))
         .groupBy("group_id", ceil_div(framing, F.col("n_held")).alias("overhead"))
         .agg(F.count("*").alias("sends"), F.sum("n_events").alias("events"), F.sum(framing).alias("framing"))

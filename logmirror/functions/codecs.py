@@ -41,9 +41,10 @@ def utf8_or_null(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def big_endian_long(data: Column) -> Column:
-    """``data`` as a two's-complement 64-bit integer, or null unless it is exactly eight bytes."""
-    return F.when(F.octet_length(data) == LONG_BYTES, F.conv(F.hex(data), 16, -10).cast("bigint"))
+def big_endian_long(data: Column, n_bytes: int = LONG_BYTES) -> Column:
+    """``data`` as a two's-complement integer, or null unless it is exactly ``n_bytes`` long, which is at most eight."""
+    widened = F.conv(F.hex(F.rpad(data, LONG_BYTES, F.lit(b"\0"))), 16, -10).cast("bigint")
+    return F.when(F.octet_length(data) == n_bytes, F.shiftright(widened, 8 * (LONG_BYTES - n_bytes)))
 
 
 def violates_format(data: Column, data_format: Column) -> Column:

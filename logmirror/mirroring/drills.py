@@ -10,6 +10,7 @@ from logmirror.errors import UndeliverableRecord
 from logmirror.functions.clock import DAY_MS, period_index
 from logmirror.operators.backlog import split_backlog
 from logmirror.operators.events import SET_ASIDE
+from logmirror.operators.joins import large
 from logmirror.operators.outcomes import TALLIES, tally
 from logmirror.operators.records import covered_ranges, subscribe
 from logmirror.plans.jobs import ALL_TOPICS, MirrorJob, plan_job
@@ -40,7 +41,7 @@ def mirror_restart(spark: SparkSession, data_dir: str, work_dir: str | None = No
     sent = mirror.hub.read().select(*RECORD, F.md5("body").alias("md5")).groupBy(OFFSET_FIRST)
     received = sent.agg(F.min("md5").alias("body_md5"), F.count("*").alias("deliveries"))
     offered = read_table(spark, data_dir, "log_records").groupBy(OFFSET_FIRST).agg(F.count("*").alias("source_rows"))
-    return received.join(offered, OFFSET_FIRST).select(*RECORD, "body_md5", "source_rows", "deliveries")
+    return received.join(large(offered), OFFSET_FIRST).select(*RECORD, "body_md5", "source_rows", "deliveries")
 
 
 def mirror_oversize_halt(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

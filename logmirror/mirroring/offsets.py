@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.clock import period_start
-from logmirror.functions.codecs import byte_length
 from logmirror.operators.joins import join_lookup
 from logmirror.operators.positions import is_unread, latest_commits
-from logmirror.operators.records import covered_ranges
+from logmirror.operators.records import covered_ranges, row_sizes
 from logmirror.operators.scans import running, slice_by_value, through
 from logmirror.schemas import BATCH_MS, GROUP_PARTITION, GROUP_RECORD, PARTITION
 from logmirror.sources.tables import read_table, read_tables
@@ -21,8 +20,8 @@ def batch_ranges(log: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
 
 def unread_records(log: DataFrame, positions: DataFrame) -> DataFrame:
     """The distinct records that each group has yet to read in the partitions for which ``positions`` lists it."""
-    placed = join_lookup(log, positions.select(*GROUP_PARTITION, "next_offset"), PARTITION).where(is_unread())
-    return placed.select(*GROUP_RECORD, "arrived_at", byte_length("record_value").alias("nbytes")).distinct()
+    placed = join_lookup(row_sizes(log, "arrived_at"), positions.select(*GROUP_PARTITION, "next_offset"), PARTITION)
+    return placed.where(is_unread()).select(*GROUP_RECORD, "arrived_at", "nbytes").distinct()
 
 
 def positions_after_batches(deliveries: DataFrame) -> DataFrame:

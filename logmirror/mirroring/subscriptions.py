@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logmirror.functions.aggregates import total
 from logmirror.functions.clock import duration_millis, period_index
 from logmirror.operators.joins import Lookup
-from logmirror.operators.records import record_sizes, subscribe_to_table, with_values
+from logmirror.operators.records import row_sizes, subscribe_to_table, with_values
 from logmirror.schemas import PARTITION, RECORD
 from logmirror.sinks.hubs import hub_address
 from logmirror.sources.tables import read_tables
@@ -18,11 +18,15 @@ def listed_topics(jobs: DataFrame, *columns: Column | str) -> DataFrame:
     return jobs.select("job_id", F.explode(items).alias("topic"), *columns)
 
 
+def _subscribed_sizes(log: DataFrame, listed: DataFrame) -> DataFrame:
+    return subscribe_to_table(row_sizes(log, "arrived_at"), listed).distinct()
+
+
 def size_subscriptions(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """Partitions, records, bytes and time span of each topic that a job lists; zeros for a topic without records."""
     listed = listed_topics(jobs)
     partitions = (
-        record_sizes(subscribe_to_table(log, listed), "arrived_at")
+        _subscribed_sizes(log, listed)
         .groupBy(PARTITION)
         .agg(
             F.count("*").alias("n_records"),
@@ -45,7 +49,7 @@ def heaviest_batches(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """The most records, bytes and partitions in any micro-batch of each job; nulls if its duration is unreadable."""
     timed = jobs.withColumn("interval_ms", duration_millis("batch_duration"))
     listed = listed_topics(timed.where(F.col("interval_ms").isNotNull()), "interval_ms")
-    records = Lookup(listed, ["topic"]).join(record_sizes(subscribe_to_table(log, listed), "arrived_at"))
+    records = Lookup(listed, ["topic"]).join(_subscribed_sizes(log, listed))
     peaks = (
         records.groupBy("job_id", period_index("arrived_at", F.col("interval_ms")).alias("batch"), *PARTITION)
         .agg(F.count("*").alias("records"), total("nbytes").alias("bytes"))
@@ -65,8 +69,8 @@ def heaviest_batches(jobs: DataFrame, log: DataFrame) -> DataFrame:
 def address_records(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """Each job's records with the one hub address that they go to. The record's key is not passed on."""
     targets = listed_topics(jobs, hub_address("hub_conn", "hub_name").alias("target")).dropna()
-    bodies = with_values(subscribe_to_table(log, targets)).select(*RECORD, F.md5("record_value").alias("body_md5"))
-    addressed = Lookup(targets, ["topic"]).join(bodies.distinct())
+    bodies = with_values(log).select(*RECORD, F.md5("record_value").alias("body_md5"))
+    addressed = Lookup(targets, ["topic"]).join(subscribe_to_table(bodies, targets).distinct())
     return addressed.select("job_id", *RECORD, "target", F.lit(None).cast("string").alias("partition_key"), "body_md5")
 
 

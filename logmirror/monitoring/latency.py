@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.clock import MINUTE_MS, millis_between, plus_millis, utc_day
+from logmirror.operators.joins import large
 from logmirror.operators.records import first_arrivals
 from logmirror.operators.scans import before, overall, running, slice_by_value, slice_evenly, through
 from logmirror.schemas import OFFSET_FIRST, PARTITION, RECORD
@@ -16,7 +17,7 @@ OVERDUE_MS = 2 * MINUTE_MS
 def journeys(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     """For each group and record that it delivered: when the record arrived in the log, and first in the hub."""
     records = log.select(*RECORD, "arrived_at").dropDuplicates(OFFSET_FIRST)
-    return first_arrivals(deliveries).join(records, OFFSET_FIRST)
+    return first_arrivals(deliveries).join(large(records), OFFSET_FIRST)
 
 
 def latency_percentiles(log: DataFrame, deliveries: DataFrame) -> DataFrame:

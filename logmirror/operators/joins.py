@@ -1,4 +1,4 @@
-"""Joins of a large, skewed table with a table that is usually small, such as positions per partition."""
+"""Joins that broadcast only what has been measured, and that spread a hot key when they shuffle."""
 
 from collections.abc import Sequence
 
@@ -31,10 +31,19 @@ def measured_bytes(rows: DataFrame) -> int:
     return n_rows * (ROW_OVERHEAD + FIELD_BYTES * len(leaves)) + sum(text_bytes)
 
 
+def large(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join between two tables that grow with the log, so that Spark broadcasts neither.
+
+    Left to itself it goes by file sizes, and millions of offsets and times compress to what looks like a small table.
+    """
+    return rows.hint("merge")
+
+
 class Lookup:
-    """A stored or cached table, measured once, that can be joined to large ones without piling a hot key on one task.
+    """A stored or cached table that is usually small, such as positions per partition, for joining to large ones.
 
-    Within the session's broadcast bound the large side is not shuffled at all; beyond it, hot keys are salted.
+    It is measured once. Within the session's broadcast bound the large side is not shuffled at all; beyond it, hot
+    keys are salted.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -46,6 +55,9 @@ class Lookup:
         """``rows`` joined with the table: inner, left, left_semi or left_anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if rows.isStreaming:
+            # A stream's keys cannot be counted in advance, so none are salted.
+            return rows.join(large(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how)
 
 
@@ -75,4 +87,4 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salt = F.pmod(F.hash(*light_columns).cast("bigint") + F.spark_partition_id(), salts)
     salted = rows.join(hot, keys, "left").withColumn("salt", salt).drop("salts")
     copied = lookup.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
-    return salted.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return salted.join(large(copied), [*keys, "salt"], how).drop("salt")

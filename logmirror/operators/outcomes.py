@@ -16,17 +16,17 @@ def outcomes(sent: DataFrame, set_aside: DataFrame) -> DataFrame:
     return sent.unionByName(set_aside, allowMissingColumns=True)
 
 
-def tally(sent: DataFrame, set_aside: DataFrame, keys: Sequence[str] = PARTITION) -> DataFrame:
-    """Distinct records per group of ``keys``: ``n_read``, ``n_delivered``, ``delivered_bytes`` and ``n_set_aside``."""
+def tally(sent: DataFrame, set_aside: DataFrame, keys: Sequence[str] = PARTITION, repeats: bool = True) -> DataFrame:
+    """Distinct records per group of ``keys``: ``n_read``, ``n_delivered``, ``delivered_bytes`` and ``n_set_aside``.
+
+    For a job that handles each record once, ``repeats=False`` spares the shuffle that would merge copies.
+    """
     delivered = F.col("delivered")
-    records = outcomes(sent, set_aside).select(*keys, "src_offset", "nbytes", F.isnull("reason").alias("delivered"))
-    return (
-        records.distinct()
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_read"),
-            F.count_if(delivered).alias("n_delivered"),
-            total(F.when(delivered, F.col("nbytes"))).alias("delivered_bytes"),
-            F.count_if(~delivered).alias("n_set_aside"),
-        )
+    rows = outcomes(sent, set_aside).select(*keys, "src_offset", "nbytes", F.isnull("reason").alias("delivered"))
+    records = rows.distinct() if repeats else rows
+    return records.groupBy(*keys).agg(
+        F.count("*").alias("n_read"),
+        F.count_if(delivered).alias("n_delivered"),
+        total(F.when(delivered, F.col("nbytes"))).alias("delivered_bytes"),
+        F.count_if(~delivered).alias("n_set_aside"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.bitmaps import bit_of, count_offsets, holds, word_of
 from logmirror.functions.codecs import byte_length
-from logmirror.operators.joins import join_lookup
+from logmirror.operators.joins import Lookup, join_lookup
 from logmirror.schemas import GROUP_RECORD, PACKET_LIMIT, PARTITION, RECORD
 from logmirror.session import Bounds
 
@@ -23,7 +23,7 @@ def subscribe_to_table(log: DataFrame, topics: DataFrame) -> DataFrame:
     most = Bounds.of(log.sparkSession).listed_topics
     listed = names.take(most + 1)
     if len(listed) > most:
-        return log.join(names, "topic", "left_semi")
+        return Lookup(names.distinct(), ["topic"]).join(log, "left_semi")
     return subscribe(log, sorted({row.topic for row in listed}))
 
 
@@ -37,9 +37,14 @@ def deliverable(log: DataFrame, max_bytes: int = PACKET_LIMIT) -> DataFrame:
     return log.where(F.octet_length("record_value") <= max_bytes)
 
 
+def row_sizes(log: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each row's place, ``nbytes`` (null for a tombstone) and ``columns``. Take it before a join, lest values move."""
+    return log.select(*RECORD, byte_length("record_value").alias("nbytes"), *columns)
+
+
 def record_sizes(log: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per record: its place, ``nbytes`` (null for a tombstone) and ``columns``. Values are not shuffled."""
-    return log.select(*RECORD, byte_length("record_value").alias("nbytes"), *columns).distinct()
+    """:func:`row_sizes` with one row per record."""
+    return row_sizes(log, *columns).distinct()
 
 
 def first_arrivals(deliveries: DataFrame) -> DataFrame:

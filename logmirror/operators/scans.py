@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logmirror.operators.joins import large
 from logmirror.session import Bounds, materialize
 
 SLICE = "scan_slice"
@@ -95,7 +96,7 @@ def running(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
     summaries = sliced.groupBy(cell).agg(*(scan.fold(scan.value).alias(name) for name, scan in scans.items()))
     carries = summaries.select(*cell, *(value.alias(name) for name, value in carried.items()))
-    return sliced.withColumns(local).join(carries, cell).withColumns(combined).select(*sliced.columns, *scans)
+    return sliced.withColumns(local).join(large(carries), cell).withColumns(combined).select(*sliced.columns, *scans)
 
 
 def with_previous(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:

@@ -28,7 +28,7 @@ class BackfillOutput:
         self.quarantine = AppendTable(folder / "quarantine", QUARANTINE_SCHEMA)
 
     def report(self) -> DataFrame:
-        counts = tally(self.hub.read(), self.quarantine.read())
+        counts = tally(self.hub.read(), self.quarantine.read(), repeats=False)
         return self.ranges.read().join(counts, PARTITION, "left").fillna(0, TALLIES).drop("n_read")
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.bitmaps import below, count_offsets, lowest_offset, offsets_in, without
 from logmirror.operators.joins import join_lookup
-from logmirror.operators.records import deliverable, offset_words, record_sizes, rows_in_words
+from logmirror.operators.records import deliverable, offset_words, row_sizes, rows_in_words
 from logmirror.operators.scans import before, overall, running, slice_by_value
-from logmirror.schemas import GROUP_PARTITION, PARTITION, POSITION_FIELDS
+from logmirror.schemas import GROUP_PARTITION, GROUP_RECORD, PARTITION, POSITION_FIELDS
 from logmirror.session import materialize
 from logmirror.sinks.folders import run_folder
 from logmirror.sinks.tables import SnapshotTable
@@ -46,9 +46,10 @@ def undelivered_runs(log: DataFrame, deliveries: DataFrame) -> DataFrame:
         *GROUP_PARTITION, "word", F.col("undelivered").alias("bits"), "done", "n_earlier", "n_all"
     )
     run = F.col("n_earlier") + F.bit_count(below(F.col("done"), F.col("word"), F.col("src_offset")))
-    records = record_sizes(rows_in_words(log, open_words), "group_id", run.alias("run"), "n_all")
+    rows = rows_in_words(row_sizes(log), open_words).select(*GROUP_RECORD, "nbytes", run.alias("run"), "n_all")
     return (
-        records.groupBy(*GROUP_PARTITION, "run")
+        rows.distinct()
+        .groupBy(*GROUP_PARTITION, "run")
         .agg(
             F.min("src_offset").alias("from_offset"),
             (F.max("src_offset") + 1).alias("until_offset"),

@@ -57,6 +57,6 @@ def repair_missing_deliveries(spark: SparkSession, data_dir: str, work_dir: str
     folder = run_folder(spark, work_dir)
     hub, quarantine = TableHub(folder / "hubs", "hub-repair"), AppendTable(folder / "unrepaired", QUARANTINE_SCHEMA)
     resend_missing(*read_tables(spark, data_dir, "log_records", "hub_deliveries", "offset_commits"), hub, quarantine)
-    return tally(hub.read(), quarantine.read(), GROUP_PARTITION).withColumnsRenamed(
+    return tally(hub.read(), quarantine.read(), GROUP_PARTITION, repeats=False).withColumnsRenamed(
         {"n_read": "n_missing", "n_delivered": "n_resent", "delivered_bytes": "resent_bytes"}
     )

@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system."""
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -9,10 +10,13 @@ from pyspark.sql import SparkSession
 
 from logmirror.session import shared_folder
 
+LONGEST_SEGMENT = 200
+
 
 def path_segment(name: str) -> str:
-    """``name`` with every character that is special in a path or a glob escaped. Distinct names stay distinct."""
-    return re.sub(r"[^A-Za-z0-9._-]", lambda match: "".join(f"+{byte:02X}" for byte in match[0].encode()), name)
+    """``name`` escaped for use in a path or a glob, or its hash if it is too long. Distinct names stay distinct."""
+    escaped = re.sub(r"[^A-Za-z0-9._-]", lambda match: "".join(f"+{byte:02X}" for byte in match[0].encode()), name)
+    return escaped if len(escaped) <= LONGEST_SEGMENT else f"++{hashlib.sha256(name.encode()).hexdigest()}"
 
 
 class Folder:

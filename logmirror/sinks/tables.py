@@ -9,7 +9,7 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,9 +19,11 @@ from logmirror.sinks.folders import Folder
 KEPT_VERSIONS = 5
 MAX_CHANGE_SETS = 100
 
-# A reader holds up to 4,096 rows of a row group at once. Small groups of plain payloads keep that within memory.
+# Small row groups of plain payloads, whose size is checked often.
 PAYLOAD_OPTIONS = {
     "parquet.block.size": 32 << 20,
+    "parquet.page.size.row.check.min": 10,
+    "parquet.page.size.row.check.max": 100,
     "parquet.enable.dictionary#body": False,
     "parquet.enable.dictionary#record_value": False,
 }
@@ -29,6 +31,11 @@ PAYLOAD_OPTIONS = {
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def writer_of(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write`` for payloads of any size. By default, writers and readers hold thousands of rows in memory."""
+    return rows.write.options(**PAYLOAD_OPTIONS)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -100,10 +107,9 @@ class AppendTable:
         if self.folder_per:
             # The column also stays in the files: folder names cannot tell an empty string from null.
             label = f"by_{self.folder_per}"
-            writer = rows.withColumn(label, F.col(self.folder_per)).write.partitionBy(label)
+            writer_of(rows.withColumn(label, F.col(self.folder_per))).partitionBy(label).parquet(folder.path)
         else:
-            writer = rows.write
-        writer.options(**PAYLOAD_OPTIONS).parquet(folder.path)
+            writer_of(rows).parquet(folder.path)
 
 
 class Versions:
@@ -148,7 +154,7 @@ class SnapshotTable:
 
     def write(self, rows: DataFrame) -> None:
         with self.versions.drafted() as draft:
-            rows.select(self.schema.names).write.parquet(draft.path)
+            writer_of(rows.select(self.schema.names)).parquet(draft.path)
         self.versions.prune()
 
     def read(self) -> DataFrame:
@@ -193,7 +199,7 @@ class UpsertTable:
         if cheap_to_rewrite or len(change_bytes) >= MAX_CHANGE_SETS:
             rows, layer = self.merge(rows.union(read_folders(spark, self.schema, layers))), "base"
         with self.versions.drafted() as draft:
-            rows.write.parquet((draft / layer).path)
+            writer_of(rows).parquet((draft / layer).path)
             if once_for:
                 (draft / receipt).create()
         self.versions.prune(needed=[path.split("/")[-2] for path in layers])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.sinks.folders import Folder
+from logmirror.sinks.tables import writer_of
 from logmirror.sources.tables import read_table, stream_table
 
 
@@ -23,7 +24,7 @@ def stream_in_batches(spark: SparkSession, data_dir: str, name: str, n_batches:
         copy = scratch / f"{name}.parquet"
         if not copy.exists():
             with copy.drafted() as draft:
-                table.write.option("maxRecordsPerFile", _part_size(n_rows, n_batches)).parquet(draft.path)
+                writer_of(table).option("maxRecordsPerFile", _part_size(n_rows, n_batches)).parquet(draft.path)
         data_dir = scratch.path
         n_files = read_table(spark, data_dir, name).select("_metadata.file_path").distinct().count()
     return stream_table(spark, data_dir, name, files_per_batch=_part_size(n_files, n_batches))
@@ -43,7 +44,7 @@ class Replay:
         self._waiting, self._released = folder / "waiting", folder / "released"
         if not folder.exists():
             with folder.drafted() as draft:
-                rows.write.partitionBy("batch_no").parquet((draft / "waiting").path)
+                writer_of(rows).partitionBy("batch_no").parquet((draft / "waiting").path)
                 (draft / "released").create()
         self.numbers = sorted(int(path.rpartition("=")[2]) for path in folder.glob("*/batch_no=*"))
         self.release_after(-1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.clock import MINUTE_MS, period_index, plus_millis
 from logmirror.functions.codecs import byte_length
+from logmirror.operators.joins import large
 from logmirror.operators.records import subscribe, with_values
 from logmirror.schemas import OFFSET_FIRST, RECORD, RECORD_FIELDS
 from logmirror.session import cached
@@ -78,7 +79,7 @@ class DeadlineWatch(StreamJob):
 def _match_timely(records: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
     same_record = [F.col(f"record.{name}") == F.col(f"delivery.{name}") for name in OFFSET_FIRST]
     first, last = (F.col(at).between(F.col("arrived_at"), F.col("deadline")) for at in ("first_at", "last_at"))
-    return records.alias("record").join(deliveries.alias("delivery"), [*same_record, first | last], how)
+    return records.alias("record").join(large(deliveries).alias("delivery"), [*same_record, first | last], how)
 
 
 def stream_delivery_deadline(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.clock import HOUR_MS, period_index
 from logmirror.functions.codecs import byte_length, lower_hex
+from logmirror.operators.joins import large
 from logmirror.operators.positions import latest_commits
 from logmirror.operators.records import subscribe_to_table, with_values
 from logmirror.schemas import OFFSET_FIRST, PARTITION, POSITION_FIELDS, RECORD, RECORD_FIELDS
@@ -34,7 +35,7 @@ class RecordTable(StreamJob):
         with cached(batch):
             earliest, latest = batch.agg(F.min("hour"), F.max("hour")).first()
             stored = self.table.read().where(F.col("hour").between(earliest, latest)).select(RECORD)
-            self.table.write(batch.dropDuplicates(OFFSET_FIRST).join(stored, OFFSET_FIRST, "left_anti"))
+            self.table.write(batch.dropDuplicates(OFFSET_FIRST).join(large(stored), OFFSET_FIRST, "left_anti"))
 
 
 def newest_per_key(records: DataFrame) -> DataFrame:

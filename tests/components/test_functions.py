@@ -6,11 +6,13 @@ import itertools
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmirror.functions import bitmaps, clock, codecs, compression
 from logmirror.functions.strict_json import decode_json
+from logmirror.plans.plugins import resolve_decoder
 from tests.support import COLUMNS
 
 
@@ -25,6 +27,15 @@ def test_longs_decode_over_the_whole_range_and_only_from_eight_bytes(spark):
     assert evaluate(spark, codecs.big_endian_long, values) == numbers + 4 * [None]
 
 
+@pytest.mark.parametrize(
+    ("name", "n_bytes"), [("short", 2), ("org.apache.kafka.common.serialization.IntegerDeserializer", 4)]
+)
+def test_narrower_integers_keep_their_sign(spark, name, n_bytes):
+    numbers = [0, 258, -1, 2 ** (8 * n_bytes - 1) - 1, -(2 ** (8 * n_bytes - 1))]
+    values = [number.to_bytes(n_bytes, signed=True) for number in numbers] + [bytes(8)]
+    assert evaluate(spark, resolve_decoder(name), values) == [*numbers, None]
+
+
 def test_ill_formed_text_is_repaired_as_unicode_prescribes(spark):
     telling_bytes = bytes.fromhex("41 80 8f 90 9f a0 bf c0 c2 e0 e1 ed f0 f4 f5")
     values = [bytes(run) for length in (0, 1, 2, 4) for run in itertools.product(telling_bytes, repeat=length)]

@@ -34,9 +34,25 @@ def test_jobs_about_offsets_and_times_read_no_payloads(spark, sample, name):
     assert scans and not any(re.search("record_value|body", scan) for scan in scans)
 
 
-@pytest.mark.parametrize("name", ["pack_events", "packet_manifest", "dedupe_deliveries", "target_records"])
-def test_payloads_are_reduced_before_any_shuffle(spark, sample, name):
-    shuffles = named("Exchange", JOBS[name](spark, sample))
+@pytest.mark.parametrize("name", ["delivery_latency", "key_scatter", "early_commits", "rate_limited_schedule"])
+def test_tables_that_grow_with_the_log_are_not_broadcast_even_while_small(spark, sample, name):
+    assert not named("Broadcast", JOBS[name](spark, sample))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "pack_events",
+        "packet_manifest",
+        "dedupe_deliveries",
+        "target_records",
+        "missing_deliveries",
+        "replay_ranges",
+        "consumer_lag",
+    ],
+)
+def test_payloads_are_reduced_before_any_shuffle(either_scale, sample, name):
+    shuffles = named("Exchange", JOBS[name](either_scale, sample))
     assert shuffles and not any(re.search(r"\b(record_value|body)#", shuffle) for shuffle in shuffles)
 
 

@@ -78,9 +78,9 @@ def test_upserts_add_up_once_whether_they_are_merged_at_once_or_later(either_sca
 
 
 def test_any_name_makes_one_distinct_path_segment():
-    names = ["a/b", "a+2Fb", "a b", "{a,b}*", "ü", "a:b=c"]
+    names = ["a/b", "a+2Fb", "a b", "{a,b}*", "ü", "a:b=c", 99 * "ü", 100 * "ü"]
     segments = {path_segment(name) for name in names}
-    assert len(segments) == len(names)
+    assert len(segments) == len(names) and max(map(len, segments)) < 250
     assert not set("".join(segments)) & set("/ {},*:=")
 
 
