@@ -60,10 +60,18 @@ def find_rewinds(commits: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def early_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the commits that ran ahead of their writes, and so would have lost records in a crash."""
+    """List the commits that ran ahead of their writes, and so would have lost records in a crash.
+
+    ``written_at`` is when the last delivered offset below the commit first reached the hub, ``early_ms`` after the
+    commit.
+    """
     return find_early_commits(*read_tables(spark, data_dir, "offset_commits", "hub_deliveries"))
 
 
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List where positions moved backwards, and size each replay."""
+    """List where positions moved backwards, and size each replay.
+
+    There is a row for each commit that lies below the one before it, ``previous_offset``. ``n_records`` and ``n_bytes``
+    are what the log holds between the two. Deletions of a position are passed over.
+    """
     return find_rewinds(*read_tables(spark, data_dir, "offset_commits", "log_records"))

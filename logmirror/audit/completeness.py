@@ -120,23 +120,39 @@ def screen_log(log: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records that a group has committed but never delivered."""
+    """List the records that a group has committed but never delivered.
+
+    Each row breaks the promise of at-least-once delivery. ``reason`` is 'null_value' or 'oversize' if the record could
+    not have been sent, and otherwise 'lost'.
+    """
     return find_missing(*read_tables(spark, data_dir, "log_records", "hub_deliveries", "offset_commits"))
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance the log, the hubs and the commit log for each group and partition."""
+    """Balance the log, the hubs and the commit log for each group and partition.
+
+    Every record is counted in one of ``n_once``, ``n_repeated``, ``n_missing`` (undelivered though committed) and
+    ``n_pending``. ``n_orphans`` are delivered offsets that the log does not hold.
+    """
     return reconcile(*read_tables(spark, data_dir, "log_records", "hub_deliveries", "offset_commits"))
 
 
 def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the delivered events whose source record is gone."""
+    """Explain the delivered events whose source record is gone.
+
+    There is a row for each group, partition and ``reason``. 'expired' and 'compacted' are the log's normal
+    housekeeping. 'beyond_end', 'unknown_partition' and 'unexplained' suggest that the log has lost data.
+    """
     tables = read_tables(spark, data_dir, "hub_deliveries", "log_records", "partition_marks", "topic_formats")
     return explain_orphans(*tables)
 
 
 def approx_missing_screen(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write a compact summary of the deliveries, and count undelivered records against that alone."""
+    """Write a compact summary of the deliveries, and count undelivered records against that alone.
+
+    This suits a log and a hub at different sites, since only the summary has to travel. There is a row for each group
+    and topic. The summary is a bitmap, so ``approx_undelivered`` is in fact exact.
+    """
     log, deliveries = read_tables(spark, data_dir, "log_records", "hub_deliveries")
     summary = SnapshotTable(run_folder(spark, work_dir) / "delivery-summary", SUMMARY_SCHEMA)
     summary.write(summarise_deliveries(deliveries))

@@ -69,15 +69,27 @@ def losses_by_body(deliveries: DataFrame) -> DataFrame:
 
 
 def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the deliveries to one event per group and source record."""
+    """Reduce the deliveries to one event per group and source record.
+
+    The earliest delivery is kept, with the MD5 of its body. ``n_deliveries`` says how often the record came in all.
+    """
     return first_deliveries(read_table(spark, data_dir, "hub_deliveries"))
 
 
 def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and cost duplicates by cause: send retry, task retry or batch replay."""
+    """Count and cost duplicates by cause: send retry, task retry or batch replay.
+
+    A duplicate that shares its send with the delivery before is a 'send_retry', one that shares only the batch a
+    'task_retry', and any other a 'batch_replay'. Each group, topic and cause gives its wasted bytes and longest delay,
+    which is how long a consumer must remember records.
+    """
     return trace_duplicates(read_table(spark, data_dir, "hub_deliveries"))
 
 
 def body_dedupe_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show why events need a source identity: deduplicating on the body alone goes wrong both ways."""
+    """Show why events need a source identity: deduplicating on the body alone goes wrong both ways.
+
+    For each hub, ``n_lost`` records would vanish because another had the same body, and ``n_kept_again`` would still
+    come twice because their copies differ.
+    """
     return losses_by_body(read_table(spark, data_dir, "hub_deliveries"))

@@ -67,10 +67,18 @@ def scatter_of_keys(deliveries: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def delivery_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each partition's records first reached the hub in offset order."""
+    """Check that each partition's records first reached the hub in offset order.
+
+    Each group and partition gives the offsets that a higher one overtook, the lowest of them, and the longest such
+    delay. That delay is how long a consumer must wait to restore the order.
+    """
     return find_overtaken(read_table(spark, data_dir, "hub_deliveries"))
 
 
 def key_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each source key is scattered over hub partitions."""
+    """Measure how far each source key is scattered over hub partitions.
+
+    Events carry no partition key, so consumers cannot count on a key's order. Each group, partition and key gives the
+    ``n_places`` where its records landed, and the ``n_switches`` of place from one record to the next.
+    """
     return scatter_of_keys(*read_tables(spark, data_dir, "hub_deliveries", "log_records"))

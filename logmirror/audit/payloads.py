@@ -89,10 +89,18 @@ def check_formats(log: DataFrame, formats: DataFrame) -> DataFrame:
 
 
 def payload_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the deliveries whose body is not their source value."""
+    """List the deliveries whose body is not their source value.
+
+    Bodies of compressed hubs are unpacked first. ``problem`` is 'null_body', 'unreadable' (broken gzip), 'truncated' or
+    'different'. Deliveries whose record has left the log cannot be checked and are left out.
+    """
     return compare_payloads(*read_tables(spark, data_dir, "hub_deliveries", "log_records"))
 
 
 def deserializer_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every topic against its declared formats, before a typed mirror trips over it."""
+    """Check every topic against its declared formats, before a typed mirror trips over it.
+
+    Each topic gives a row for its keys and one for its values. ``n_bad`` records are not of the ``declared_format``,
+    the first of them at ``first_bad_at``. Without a known declaration, a side is plain bytes.
+    """
     return check_formats(*read_tables(spark, data_dir, "log_records", "topic_formats"))

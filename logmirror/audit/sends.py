@@ -50,5 +50,8 @@ def reconcile_sends(attempts: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def send_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the events that hubs acknowledged with those that they hold, send by send."""
+    """Compare the events that hubs acknowledged with those that they hold, send by send.
+
+    There is a row for each group and verdict of :func:`reconcile_sends`. Any 'short' send is a loss on the hub's side.
+    """
     return reconcile_sends(*read_tables(spark, data_dir, "send_attempts", "hub_deliveries"))

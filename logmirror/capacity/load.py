@@ -70,10 +70,18 @@ def ingress_peaks(deliveries: DataFrame) -> DataFrame:
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how unevenly each topic loads its partitions, and which key is to blame."""
+    """Show how unevenly each topic loads its partitions, and which key is to blame.
+
+    A mirror is no faster than its heaviest partition. ``load_ratio`` is a partition's bytes over its topic's mean, and
+    ``top_key_hex`` is its most frequent key.
+    """
     return partition_loads(*read_tables(spark, data_dir, "log_records", "partition_marks"))
 
 
 def hub_ingress_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the capacity that each hub needed, hour by hour."""
+    """Show the capacity that each hub needed, hour by hour.
+
+    Each hub and hour gives its events and bytes, duplicates included, those of its busiest second, and the bytes of the
+    busiest 60 seconds that end in it.
+    """
     return ingress_peaks(read_table(spark, data_dir, "hub_deliveries"))

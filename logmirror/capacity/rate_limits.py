@@ -92,10 +92,18 @@ def _upper_hull(xs: np.ndarray, ys: np.ndarray) -> list[int]:
 
 
 def rate_limited_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every record to a five-second batch under a limit of ten records per partition."""
+    """Assign every record to a five-second batch under a limit of ten records per partition.
+
+    What a batch cannot take carries over to the next. Each record gives the ``batch_start`` of the batch that takes it,
+    and the ``waited_batches`` since it could first have been read.
+    """
     return schedule_records(read_table(spark, data_dir, "log_records"))
 
 
 def smallest_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each partition's smallest limit that clears every burst within a minute."""
+    """Find each partition's smallest limit that clears every burst within a minute.
+
+    ``min_limit`` is that limit in records per five-second batch. ``peak_ready`` is the most that a batch would take
+    without one.
+    """
     return smallest_limits(read_table(spark, data_dir, "log_records"))

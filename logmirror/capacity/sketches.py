@@ -74,15 +74,27 @@ def estimate_hot_keys(log: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate whether each topic has enough keys to spread its load."""
+    """Estimate whether each topic has enough keys to spread its load.
+
+    There is a row for each topic and UTC day, and one with the ``period`` 'all'. ``n_rows`` is exact, and
+    ``approx_keys`` is typically within 1%.
+    """
     return estimate_distinct_keys(read_table(spark, data_dir, "log_records"))
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how close each topic runs to the packet limit."""
+    """Estimate how close each topic runs to the packet limit.
+
+    Each topic gives the estimated median, 90th and 99th percentile of its value sizes, and the exact largest size and
+    number of oversize values.
+    """
     return estimate_size_quantiles(read_table(spark, data_dir, "log_records"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that dominate each topic: all with 2% of its keyed rows, and none with less than 1%."""
+    """Find the keys that dominate each topic: all with 2% of its keyed rows, and none with less than 1%.
+
+    All records of a key share a partition, so a hot key overloads one task of the mirror. ``approx_rows`` estimates its
+    part of ``topic_rows``.
+    """
     return estimate_hot_keys(read_table(spark, data_dir, "log_records"))

@@ -91,15 +91,26 @@ def measure_framing(attempts: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def packing_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare three batch durations and three packet limits on the stored log."""
+    """Compare three batch durations and three packet limits on the stored log.
+
+    Each combination and topic gives its sends, their ``mean_fill``, and the events that would not fit. Longer batches
+    fill packets better at the price of latency.
+    """
     return compare_packing(read_table(spark, data_dir, "log_records"))
 
 
 def compression_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for which topics and event sizes gzip pays."""
+    """Show for which topics and event sizes gzip pays.
+
+    ``size_class`` is the lower end of a range of value sizes. Each event is compressed alone, so small ones grow, and
+    their ``ratio`` exceeds 1.
+    """
     return savings_by_size(read_table(spark, data_dir, "log_records"))
 
 
 def framing_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the protocol bytes that each event adds to a packet."""
+    """Measure the protocol bytes that each event adds to a packet.
+
+    Each group gives the ``event_overhead`` to set on its job, and how many of its whole sends bear that value out.
+    """
     return measure_framing(*read_tables(spark, data_dir, "send_attempts", "hub_deliveries"))

@@ -15,7 +15,6 @@ from logmirror.operators.events import ACTIONS, Policy
 from logmirror.plans.jobs import MirrorJob, plan_job
 from logmirror.session import build_session
 from logmirror.sinks.folders import run_folder
-from logmirror.sinks.hubs import EndpointHub
 from logmirror.sources.tables import read_tables, stream_table
 from logmirror.streaming.live import mirror_live_endpoints, start_live_mirror
 from logmirror.streaming.mirror import Mirror
@@ -79,6 +78,7 @@ def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
     add("--topics", required=True, type=_items, help="the topics to read, separated by commas")
     add("--hub-name", "--eh-name", required=True, help="the hub that receives all topics")
     add("--hub-conn", "--eh-conn", help="the hub's connection string; without it a stored log goes to a hub table")
+    add("--hub-client", help="module:attribute of your own client, which is opened with the hub's address")
     add("--broker-list", help="the brokers, separated by commas")
     add("--zookeeper", help="the coordinator's address")
     add("--group-id", help="the name under which offsets are committed")
@@ -122,7 +122,7 @@ def _mirror(options: argparse.Namespace) -> None:
         mirror, query = start_live_mirror(spark, plan, options.work_dir)
         mirror.wait_for(query)
     else:
-        hub = EndpointHub(job.hub_conn, job.hub_name, job.max_bytes) if job.hub_conn else None
+        hub = plan.remote_hub(from_brokers=False) if job.hub_conn else None
         mirror = Mirror(plan, run_folder(spark, options.work_dir), hub)
         mirror.drain(stream_table(spark, options.data_dir, "log_records"))
     print(f"batches committed in {mirror.folder.path}: {mirror.commits.n_writes()}")

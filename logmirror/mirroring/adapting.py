@@ -39,27 +39,45 @@ def properties_after_compression(log: DataFrame) -> DataFrame:
 
 
 def adapter_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the default adapter, which forwards values verbatim."""
+    """Preview the default adapter, which forwards values verbatim.
+
+    Each row of the log, repeated or not, gives the size and MD5 of its body. Both are null for a tombstone.
+    """
     return preview_events(read_table(spark, data_dir, "log_records"), verbatim)
 
 
 def adapter_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the column adapter that wraps key and value in JSON."""
+    """Preview the column adapter that wraps key and value in JSON.
+
+    Each row of the log gives the size and MD5 of its envelope, which shows what Base64 adds before a mirror pays for
+    it.
+    """
     return preview_events(read_table(spark, data_dir, "log_records"), json_envelope, "source")
 
 
 def adapter_by_name(spark: SparkSession, data_dir: str, name: str = "logmirror.operators.adapters:tagged") -> DataFrame:
-    """Preview an adapter that is imported by its ``module:attribute`` name."""
+    """Preview an adapter that is imported by its ``module:attribute`` name.
+
+    Each row of the log gives the size and MD5 of its body, and the properties ``origin`` and ``key`` if they are set.
+    """
     adapter = resolve_adapter(name)
     return preview_events(read_table(spark, data_dir, "log_records"), adapter, "origin", "key")
 
 
 def adapter_function(spark: SparkSession, data_dir: str, function: RecordAdapter = key_bar_value) -> DataFrame:
-    """Preview a Python function that is given one whole record at a time."""
+    """Preview a Python function that is given one whole record at a time.
+
+    Each row of the log gives exactly one event. A function that is missing or cannot be shipped to workers is refused
+    before the log is opened, and one that raises fails the job.
+    """
     adapter = resolve_adapter(function)
     return preview_events(read_table(spark, data_dir, "log_records"), adapter, "created_ms")
 
 
 def event_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show that record headers reach the consumer as properties, also when bodies are compressed."""
+    """Show that record headers reach the consumer as properties, also when bodies are compressed.
+
+    There is a row for each record and property; ``plain_md5`` identifies the unpacked body. A header whose value is not
+    UTF-8 gives a null property, and a record without properties gives no row.
+    """
     return properties_after_compression(read_table(spark, data_dir, "log_records"))

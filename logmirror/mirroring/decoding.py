@@ -69,19 +69,30 @@ def _total_cents(lines: Column) -> Column:
 
 
 def decode_string(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the topics that are declared as text."""
+    """Decode the topics that are declared as text.
+
+    Each record gives its key and value as an adapter would see them, with nothing trimmed or normalised. ``key_valid``
+    and ``value_valid`` are false where bytes had to be replaced, and ``value_chars`` counts code points.
+    """
     return text_records(*read_tables(spark, data_dir, "log_records", "topic_formats"))
 
 
 def decode_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the topics that are declared as 64-bit integers."""
+    """Decode the topics that are declared as 64-bit integers.
+
+    Each record gives its key and value as numbers. ``problem`` is the reason for which a typed mirror would reject it.
+    """
     return long_records(*read_tables(spark, data_dir, "log_records", "topic_formats"))
 
 
 def decode_json_records(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, topic: str = "shop.checkouts"
 ) -> DataFrame:
-    """Decode a topic of checkouts into a nested type, total each cart, and set aside what does not conform."""
+    """Decode a topic of checkouts into a nested type, total each cart, and set aside what does not conform.
+
+    Each record has the ``status`` 'ok', 'null_value' or 'malformed', and only the first kind has the other columns.
+    Malformed values are kept in a quarantine with their original bytes.
+    """
     log = subscribe(read_table(spark, data_dir, "log_records"), [topic])
     return store_json_records(log, CHECKOUT, run_folder(spark, work_dir)).select(
         *RECORD,

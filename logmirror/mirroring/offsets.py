@@ -36,16 +36,27 @@ def positions_after_batches(deliveries: DataFrame) -> DataFrame:
 
 
 def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offset range of every five-second batch in every partition."""
+    """List the offset range of every five-second batch in every partition.
+
+    A batch is cut by arrival time. ``until_offset`` is what the batch would commit, and ``n_records`` falls short of
+    the range's width where offsets have gaps.
+    """
     return batch_ranges(read_table(spark, data_dir, "log_records"))
 
 
 def resume_from_committed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records that each group would read if it resumed now. A deleted position means all of them."""
+    """List the records that each group would read if it resumed now. A deleted position means all of them.
+
+    There is a row for each group and record at or above the group's latest commit, with its arrival time and size.
+    """
     log, commits = read_tables(spark, data_dir, "log_records", "offset_commits")
     return unread_records(log, latest_commits(commits))
 
 
 def committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what each written batch allows its group to commit, and from when."""
+    """List what each written batch allows its group to commit, and from when.
+
+    There is a row for each group, partition and batch among the deliveries. A commit of ``next_offset`` is safe from
+    ``written_at`` on, when the batch's last event reached the hub.
+    """
     return positions_after_batches(read_table(spark, data_dir, "hub_deliveries"))

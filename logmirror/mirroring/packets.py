@@ -52,21 +52,36 @@ def list_sends(log: DataFrame, batch_ms: int = BATCH_MS, max_bytes: int = PACKET
 
 
 def pack_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack each partition's whole backlog."""
+    """Pack each partition's whole backlog.
+
+    Each record with a value gives its size and ``packet_id``, counted from 0 per partition. An ``oversize`` event has a
+    packet to itself.
+    """
     return pack_backlog(read_table(spark, data_dir, "log_records"))
 
 
 def pack_gzip_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gzip every value and pack each partition's whole backlog by compressed size."""
+    """Gzip every value and pack each partition's whole backlog by compressed size.
+
+    ``nbytes`` is the compressed size, which decides ``oversize`` and ``packet_id``. ``magic``, ``plain_bytes`` and
+    ``plain_md5`` show that each body is gzip and unpacks to its value.
+    """
     return pack_compressed_backlog(read_table(spark, data_dir, "log_records"))
 
 
 def packet_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every send of a mirror with five-second batches."""
+    """List every send of a mirror with five-second batches.
+
+    There is a row for each packet, with its events, bytes, and first and last offset. Packets count from 0 in each
+    batch and partition, and an ``oversize`` one would be rejected by the hub.
+    """
     return list_sends(read_table(spark, data_dir, "log_records"))
 
 
 def oversize_events(spark: SparkSession, data_dir: str, max_bytes: int = PACKET_LIMIT) -> DataFrame:
-    """List the records that fit no packet, and by how much. Each would halt a mirror under the default policy."""
+    """List the records that fit no packet, and by how much. Each would halt a mirror under the default policy.
+
+    There is a row for each such record. ``excess_bytes`` is how much it must shrink to be sent.
+    """
     sizes = record_sizes(read_table(spark, data_dir, "log_records"), "arrived_at")
     return sizes.where(F.col("nbytes") > max_bytes).withColumn("excess_bytes", F.col("nbytes") - max_bytes)

@@ -48,7 +48,12 @@ def _handled_events(spark: SparkSession, mirrors: list[Mirror]) -> DataFrame:
 
 
 def mirror_configured_jobs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Refuse the faulty submitted jobs, run the others into their hubs, and report on each."""
+    """Refuse the faulty submitted jobs, run the others into their hubs, and report on each.
+
+    ``status`` is 'ran' or the job's first fault, and ``effective_group`` is its group id after settings are overlaid.
+    ``n_events`` and ``plain_bytes`` count the distinct values that it delivered or quarantined. Jobs keep their offsets
+    apart even if they share a group id.
+    """
     submissions = review_submissions(*read_tables(spark, data_dir, "mirror_jobs", "consumer_settings"))
     folder, stream = run_folder(spark, work_dir), stream_table(spark, data_dir, "log_records")
     mirrors = [Mirror(job.plan, folder) for job in submissions if job.plan]

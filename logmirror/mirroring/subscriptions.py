@@ -75,15 +75,27 @@ def address_records(jobs: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size what each submitted job's subscription would read."""
+    """Size what each submitted job's subscription would read.
+
+    There is a row for each job and listed topic. Names are taken exactly, so a misspelt or padded one shows as a topic
+    without records.
+    """
     return size_subscriptions(*read_tables(spark, data_dir, "mirror_jobs", "log_records"))
 
 
 def batch_duration_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the heaviest micro-batch that each submitted job would carry."""
+    """Find the heaviest micro-batch that each submitted job would carry.
+
+    Each job gives its ``interval_ms``, its non-empty batches, and the most records, bytes and partitions in any of
+    them. These size the cluster. All are null if the duration cannot be read.
+    """
     return heaviest_batches(*read_tables(spark, data_dir, "mirror_jobs", "log_records"))
 
 
 def target_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Address each submitted job's events to its hub."""
+    """Address each submitted job's events to its hub.
+
+    There is a row for each job and record with a value. All of a job's topics share one ``target``, and
+    ``partition_key`` is always null. A target holds the connection string, so guard the result like the jobs table.
+    """
     return address_records(*read_tables(spark, data_dir, "mirror_jobs", "log_records"))

@@ -68,7 +68,11 @@ def predict_gzip_size(model: PipelineModel | None, log: DataFrame) -> DataFrame:
 
 
 def gzip_size_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Learn from the records that arrived before ``train_until``, and predict the gzipped size of all later ones."""
+    """Learn from the records that arrived before ``train_until``, and predict the gzipped size of all later ones.
+
+    Each later record with a value gives ``plain_bytes`` and ``predicted_bytes``. The prediction uses only its size, its
+    topic and whether it is text, binary or gzip already.
+    """
     log = read_table(spark, data_dir, "log_records")
     earlier = F.col("arrived_at") < F.lit(train_until)
     return predict_gzip_size(fit_gzip_size(log.where(earlier)), log.where(~earlier))

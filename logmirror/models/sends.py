@@ -99,12 +99,20 @@ def predict_throttling(model: PipelineModel | None, sends: DataFrame) -> DataFra
 
 
 def send_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each worker's fixed cost and cost per KiB, to find slow network links."""
+    """Fit each worker's fixed cost and cost per KiB, to find slow network links.
+
+    ``base_ms`` and ``ms_per_kib`` describe the line through the worker's successful attempts, and ``rmse_ms`` their
+    scatter about it. All three are null unless its packets differ in size.
+    """
     return fit_send_times(read_table(spark, data_dir, "send_attempts"))
 
 
 def send_throttle_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Learn from the sends before ``train_until``, and give each later one its probability of being throttled."""
+    """Learn from the sends before ``train_until``, and give each later one its probability of being throttled.
+
+    The ``probability`` draws only on what is known when a send starts, so a mirror could slow down beforehand.
+    ``throttled`` is what really happened.
+    """
     sends = first_attempts(read_table(spark, data_dir, "send_attempts"))
     earlier = F.col("started_at") < F.lit(train_until)
     scored = predict_throttling(fit_throttling(sends.where(earlier)), sends.where(~earlier))

@@ -172,10 +172,18 @@ def score_hours(log: DataFrame, alarm_score: float = ALARM_SCORE, max_bytes: int
 
 
 def throughput_forecast(spark: SparkSession, data_dir: str, day: datetime = FORECAST_DAY) -> DataFrame:
-    """Forecast each topic's hourly records on ``day`` from the six days before, beside what really came."""
+    """Forecast each topic's hourly records on ``day`` from the six days before, beside what really came.
+
+    There is a row for each of the 24 hours of every topic that had records in those days, for provisioning mirror and
+    hub.
+    """
     return forecast_day(read_table(spark, data_dir, "log_records"), day)
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag each topic's hours of surge, silence or changed event size."""
+    """Flag each topic's hours of surge, silence or changed event size.
+
+    There is a row for every topic and hour, with its volume and typical event size beside the usual ones.
+    ``volume_score`` and ``size_score`` are the departures in standard deviations, from which the three flags follow.
+    """
     return score_hours(read_table(spark, data_dir, "log_records"))

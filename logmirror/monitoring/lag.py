@@ -64,10 +64,18 @@ def hourly_lag(marks: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each group's present backlog per partition."""
+    """Report each group's present backlog per partition.
+
+    ``offset_lag`` is the distance to the partition's last polled end, and ``expired_offsets`` left the log before the
+    group read them. Offsets have gaps, so ``n_pending`` and ``pending_bytes`` count what is really left to read.
+    """
     return current_lag(*read_tables(spark, data_dir, "offset_commits", "partition_marks", "log_records"))
 
 
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each group's lag per partition hour by hour."""
+    """Trace each group's lag per partition hour by hour.
+
+    At every poll of a partition, the lag is its end less the position then in force. Each hour gives the highest and
+    the last such lag. Polls at which the group had no position are left out.
+    """
     return hourly_lag(*read_tables(spark, data_dir, "partition_marks", "offset_commits"))

@@ -63,10 +63,18 @@ def find_stalls(log: DataFrame, deliveries: DataFrame, overdue_ms: int = OVERDUE
 
 
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure end-to-end latency per group, topic and day."""
+    """Measure end-to-end latency per group, topic and day.
+
+    Latency runs from a record's arrival in the log to its first delivery, and can be negative if clocks differ. The
+    percentiles are exact. Undelivered records do not count.
+    """
     return latency_percentiles(*read_tables(spark, data_dir, "log_records", "hub_deliveries"))
 
 
 def mirror_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which a mirror was more than two minutes behind."""
+    """Find the periods in which a mirror was more than two minutes behind.
+
+    A stall lasts while any record that the group later delivered is overdue. ``n_partitions`` tells an outage of the
+    whole mirror from one stuck partition.
+    """
     return find_stalls(*read_tables(spark, data_dir, "log_records", "hub_deliveries"))

@@ -95,15 +95,27 @@ def find_overruns(attempts: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def send_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise how sends ended under the limit of 30 retries."""
+    """Summarise how sends ended under the limit of 30 retries.
+
+    There is a row for each group and ``result``: 'ok', 'too_large', 'exhausted', 'abandoned' (given up with retries
+    left) or 'unknown' (no outcome). ``retry_ms`` adds up the time from each send's first attempt to its last.
+    """
     return summarise_retries(read_table(spark, data_dir, "send_attempts"))
 
 
 def worker_send_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much the parallel sends of one worker overlap."""
+    """Measure how much the parallel sends of one worker overlap.
+
+    Each worker and day gives the most attempts active at once, ``busy_ms`` with any active, and ``shared_ms`` with
+    several. A high share means that tasks compete for the worker's network.
+    """
     return measure_overlap(read_table(spark, data_dir, "send_attempts"))
 
 
 def batch_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the micro-batches that took longer to send than their batch duration."""
+    """List the micro-batches that took longer to send than their batch duration.
+
+    ``elapsed_ms`` runs from a batch's first attempt to the end of its last, which was for ``last_topic`` and
+    ``last_partition``. A high ``max_attempt_no`` points to retries and not to volume.
+    """
     return find_overruns(*read_tables(spark, data_dir, "send_attempts", "mirror_jobs"))

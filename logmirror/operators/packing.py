@@ -43,7 +43,7 @@ def pack(
 
     Set ``short_groups`` only after checking that every group suits one task.
     """
-    number = partial(_number_events, kept=events.columns, keys=list(keys), limit=max_bytes)
+    number = partial(pack_sorted, kept=events.columns, keys=list(keys), limit=max_bytes)
     arranged = _arrange(events, list(keys), [max_bytes], order, short_groups)
     return arranged.mapInArrow(number, f"{events.schema.toDDL()}, packet_id bigint")
 
@@ -74,8 +74,7 @@ def _arrange(
 ) -> DataFrame:
     """Steps 1 and 2: sorted tasks, each with the packet states in which it takes over from the task before."""
     if short_groups:
-        ordered = events.repartition(*keys).sortWithinPartitions(*keys, *order)
-        return ordered.withColumn(ENTRY, F.lit(b""))
+        return events.repartition(*keys).sortWithinPartitions(*keys, *order)
     sliced = slice_evenly(events, keys, order)
     sizes = sliced.select(*keys, SLICE, "nbytes")
     outcome_schema = f"{sizes.drop('nbytes').schema.toDDL()}, outcomes array<binary>"
@@ -86,7 +85,7 @@ def _arrange(
         .mapInArrow(partial(_chain_slices, keys=keys, limits=limits), f"{SLICE} int, {ENTRY} binary")
     )
     # Only a slice's first group can have begun earlier, so this is at most one short row per Spark partition.
-    return sliced.join(F.broadcast(entries), SLICE, "left").withColumn(ENTRY, F.coalesce(ENTRY, F.lit(b"")))
+    return sliced.join(F.broadcast(entries), SLICE, "left")
 
 
 def _changes(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
@@ -144,7 +143,7 @@ def _packed_batches(
     """Step 3. For each batch and limit: the events' packet ids, and whether each event opens its packet."""
     last = None
     for batch in filter(len, batches):
-        if last is None and (entry := batch[ENTRY][0].as_py()):
+        if last is None and ENTRY in batch.column_names and (entry := batch[ENTRY][0].as_py()):
             states = [PacketState(*state) for state in np.frombuffer(entry, np.int64).reshape(-1, 2)]
         elif last is None or not last.equals(_row(batch, 0, keys)):
             states = [PacketState.fresh(limit) for limit in limits]
@@ -155,7 +154,8 @@ def _packed_batches(
             yield batch, limit, ids, opens
 
 
-def _number_events(batches: Batches, kept: list[str], keys: list[str], limit: int) -> Batches:
+def pack_sorted(batches: Batches, kept: list[str], keys: list[str], limit: int) -> Batches:
+    """Inside a task: the columns ``kept`` and ``packet_id``, for Arrow batches that come group by group, in order."""
     for batch, _, ids, _ in _packed_batches(batches, keys, [limit]):
         yield batch.select(kept).append_column("packet_id", pa.array(ids))
 

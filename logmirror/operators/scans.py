@@ -58,7 +58,8 @@ def groups_are_short(rows: DataFrame, keys: Sequence[Column | str]) -> bool:
 def slice_by_value(rows: DataFrame, position: Column | str) -> DataFrame:
     """Cut slices of 65,536 consecutive values of an integer ``position``, such as an offset.
 
-    This costs nothing, and bounds a slice's rows wherever positions are distinct within a group.
+    This costs nothing, and bounds a slice's rows wherever positions are distinct within a group. The summaries of a
+    group are bounded too: some 15,000 for every billion positions that it spans.
     """
     # A nullable slice would be given a null filter in only one of a scan's two passes, which then share no shuffle.
     return rows.withColumn(SLICE, F.coalesce(F.shiftright(position, SLICE_SHIFT), F.lit(0)))

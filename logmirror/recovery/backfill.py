@@ -67,5 +67,9 @@ def mirror_backfill(
     start: datetime = DEFAULT_START,
     end: datetime = DEFAULT_END,
 ) -> DataFrame:
-    """Backfill the stored log from ``start`` to ``end``, and report the offsets and outcome of each partition."""
+    """Backfill the stored log from ``start`` to ``end``, and report the offsets and outcome of each partition.
+
+    The instants are producer times. They are turned into offsets, and every record between those is sent once, whatever
+    its own time. Events go to a folder per topic, and those that cannot be sent to a quarantine.
+    """
     return backfill(read_table(spark, data_dir, "log_records"), start, end, run_folder(spark, work_dir)).report()

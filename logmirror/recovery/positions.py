@@ -90,12 +90,20 @@ def safe_positions(log: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def replay_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fewest offset ranges that a replay must read to deliver all that is outstanding."""
+    """List the fewest offset ranges that a replay must read to deliver all that is outstanding.
+
+    There is a row for each group, partition and run of undelivered records; ``until_offset`` is exclusive. A run that
+    ``is_tail`` is ordinary backlog, and any other is a hole behind delivered records.
+    """
     return undelivered_runs(*read_tables(spark, data_dir, "log_records", "hub_deliveries"))
 
 
 def recover_positions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild every group's positions into a table, whose rows for a group can be given to ``Mirror.begin_at``."""
+    """Rebuild every group's positions into a table, whose rows for a group can be given to ``Mirror.begin_at``.
+
+    This is for when a checkpoint or commit log is lost. ``high_offset`` follows the last delivery, but resuming there
+    would skip any holes below it. Resuming at ``safe_offset`` loses nothing, and repeats ``n_redelivered`` records.
+    """
     table = SnapshotTable(run_folder(spark, work_dir) / "recovered-positions", RECOVERED_SCHEMA)
     table.write(safe_positions(*read_tables(spark, data_dir, "log_records", "hub_deliveries")))
     safe_offset = F.col("next_offset").alias("safe_offset")

@@ -37,7 +37,11 @@ def resend_missing(
 
 
 def oversize_redrive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rescue the records that are too big to send plain by sending them gzipped to ``hub-gzip``, where they fit."""
+    """Rescue the records that are too big to send plain by sending them gzipped to ``hub-gzip``, where they fit.
+
+    There is a row for each oversize record, read back from the hub if it was ``resent`` and else from the quarantine.
+    ``plain_bytes`` and ``plain_md5`` are those of the unpacked body.
+    """
     folder = run_folder(spark, work_dir)
     hub, quarantine = TableHub(folder / "hubs", "hub-gzip"), AppendTable(folder / "too-big", QUARANTINE_SCHEMA)
     oversize = read_table(spark, data_dir, "log_records").where(F.octet_length("record_value") > PACKET_LIMIT)
@@ -53,7 +57,10 @@ def oversize_redrive(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def repair_missing_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Send the records that groups have lost to ``hub-repair``, and report the repairs of each group and partition."""
+    """Send the records that groups have lost to ``hub-repair``, and report the repairs of each group and partition.
+
+    Of the ``n_missing`` values, ``n_resent`` went out verbatim and ``n_set_aside`` were too big. No position changes.
+    """
     folder = run_folder(spark, work_dir)
     hub, quarantine = TableHub(folder / "hubs", "hub-repair"), AppendTable(folder / "unrepaired", QUARANTINE_SCHEMA)
     resend_missing(*read_tables(spark, data_dir, "log_records", "hub_deliveries", "offset_commits"), hub, quarantine)

@@ -1,22 +1,16 @@
-"""The hubs that a mirror can send to: a table, a Kafka-protocol endpoint, or a client that the user supplies.
+"""The hubs that Spark writes to by itself: a table, or a Kafka-protocol endpoint. ``clients`` has a third kind.
 
 No hub is given a partition key. It places events as it likes, so a source key's events do not stay together.
 """
 
-import itertools
 import re
-from collections.abc import Callable, Iterator
-from contextlib import closing
-from functools import partial
-from operator import itemgetter
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmirror.errors import JobRefused
-from logmirror.schemas import EVENT_FIELDS, GROUP_PARTITION, HEADERS_TYPE, PACKET_LIMIT, PARTITION, RECORD_FIELDS
+from logmirror.schemas import EVENT_FIELDS, HEADERS_TYPE, PACKET_LIMIT, PARTITION, RECORD_FIELDS
 from logmirror.sinks.folders import Folder, path_segment
 from logmirror.sinks.retry import RetryPolicy
 from logmirror.sinks.tables import AppendTable
@@ -38,7 +32,6 @@ ENDPOINT_USER = "$ConnectionString"
 LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 REQUEST_TIMEOUT_MS = 60_000
-STRIPE_SHIFT = 12
 
 
 class Hub(Protocol):
@@ -110,52 +103,3 @@ class EndpointHub:
         )
         messages = events.select(F.col("body").alias("value"), headers.alias("headers"))
         messages.write.format(self.sink_format).options(**self.options).mode("append").save()
-
-
-class Event(NamedTuple):
-    body: bytes
-    properties: dict[str, str | None]
-
-
-class HubClient(Protocol):
-    def send(self, packet: list[Event]) -> None:
-        """Block until the packet is accepted. Raise ``ConnectionError`` or ``TimeoutError`` to have it sent again."""
-
-    def close(self) -> None: ...
-
-
-class ClientHub:
-    """A hub reached through the user's own client, which ``connect`` opens once per task that has packets.
-
-    A partition's packets are sent one at a time and in order. Beyond 4,096 packets (1 GiB) in one batch, further
-    stripes of that length are sent in parallel by other tasks.
-    """
-
-    takes_packets = True
-
-    def __init__(self, connect: Callable[[], HubClient], retry: RetryPolicy = RetryPolicy()):
-        self.connect = connect
-        self.retry = retry
-
-    def send(self, events: DataFrame) -> None:
-        ordered = (
-            events.select(*GROUP_PARTITION, "packet_id", "src_offset", "body", "properties")
-            .repartition(*GROUP_PARTITION, F.shiftright("packet_id", STRIPE_SHIFT))
-            .sortWithinPartitions(*GROUP_PARTITION, "packet_id", "src_offset")
-        )
-        sent = ordered.mapInArrow(partial(_send_packets, connect=self.connect, retry=self.retry), "n_packets bigint")
-        sent.write.format("noop").mode("append").save()
-
-
-def _send_packets(
-    batches: Iterator[pa.RecordBatch], connect: Callable[[], HubClient], retry: RetryPolicy
-) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    first = next(rows, None)
-    if first is None:
-        return
-    with closing(retry.run(connect)) as client:
-        packets = itertools.groupby(itertools.chain([first], rows), itemgetter(*GROUP_PARTITION, "packet_id"))
-        for n_packets, (_, packet) in enumerate(packets, start=1):
-            retry.run(client.send, [Event(row["body"], dict(row["properties"] or ())) for row in packet])
-    yield pa.record_batch({"n_packets": [n_packets]})

@@ -60,7 +60,11 @@ class ExactlyOnceFeed(StreamJob):
 def consume_gzip_hub(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, hub_name: str = "hub-gzip"
 ) -> DataFrame:
-    """Consume a compressed hub, and show what became of each delivery."""
+    """Consume a compressed hub, and show what became of each delivery.
+
+    ``status`` is 'ok', with the size and MD5 of the content, or else 'no_body', 'not_gzip' or 'corrupt'. A bad body
+    goes to the quarantine and never stops the job.
+    """
     consumer = GzipConsumer(run_folder(spark, work_dir), hub_name)
     consumer.drain(stream_table(spark, data_dir, "hub_deliveries"))
     plain = F.when(F.col("status") == "ok", F.col("body"))
@@ -75,7 +79,11 @@ def consume_gzip_hub(
 
 
 def stream_dedupe_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build an exactly-once feed from the deliveries, with a stop and a restart on the way, and show the feed."""
+    """Build an exactly-once feed from the deliveries, with a stop and a restart on the way, and show the feed.
+
+    The feed has one row for each group and record. It is passed on by the first batch that holds it, and
+    ``delivery_id`` names the delivery that was chosen.
+    """
     job = ExactlyOnceFeed(run_folder(spark, work_dir))
     stream = stream_in_batches(spark, data_dir, "hub_deliveries", DRILL_BATCHES, job.folder / "source")
     stop_and_restart(job.drain, stream)

@@ -89,7 +89,11 @@ def stream_delivery_deadline(
     group_id: str = "mirror-core",
     topics: Sequence[str] = WATCHED_TOPICS,
 ) -> DataFrame:
-    """Watch one group, and list the records that it did not mirror within a minute."""
+    """Watch one group, and list the records that it did not mirror within a minute.
+
+    A record with a value is listed unless a delivery lies between its ``arrived_at`` and its ``deadline``. The order in
+    which the two streams are read does not change the final list.
+    """
     streams = (stream_table(spark, data_dir, name) for name in ("log_records", "hub_deliveries"))
     watch = DeadlineWatch(run_folder(spark, work_dir))
     watch.drain(sightings(*streams, group_id, topics))

@@ -98,7 +98,11 @@ class GapWatch(StreamJob):
 
 
 def stream_offset_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Read the log as a stream, and list the holes in its offsets that no later row has filled."""
+    """Read the log as a stream, and list the holes in its offsets that no later row has filled.
+
+    A hole runs from ``gap_from`` to just below ``gap_until``, whose record arrived at ``resumed_at``. In a topic that
+    is not compacted, it may mean lost data.
+    """
     watch = GapWatch(run_folder(spark, work_dir))
     watch.drain(stream_table(spark, data_dir, "log_records"))
     return watch.gaps()

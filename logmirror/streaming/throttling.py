@@ -71,7 +71,11 @@ class ThrottleWatch(StreamJob):
 
 
 def stream_throttle_episodes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Follow the send attempts, and list each group's episodes of throttling."""
+    """Follow the send attempts, and list each group's episodes of throttling.
+
+    An episode ends after five minutes without a throttled attempt. Its length, ``refused_bytes`` and ``max_attempt_no``
+    show how short of capacity the hub was.
+    """
     watch = ThrottleWatch(run_folder(spark, work_dir))
     watch.drain(stream_table(spark, data_dir, "send_attempts"))
     return watch.episodes.read()

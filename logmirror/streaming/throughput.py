@@ -52,7 +52,11 @@ class HourlyThroughput(StreamJob):
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Track records, bytes, tombstones and late arrivals per topic and hour, and show the table."""
+    """Track records, bytes, tombstones and late arrivals per topic and hour, and show the table.
+
+    A record counts once, in the hour of its producer time or else of its arrival. It is late if it arrived more than
+    ten minutes after that hour's end.
+    """
     job = HourlyThroughput(run_folder(spark, work_dir))
     job.drain(stream_table(spark, data_dir, "log_records"))
     return job.hours.read()

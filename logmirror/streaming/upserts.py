@@ -79,7 +79,11 @@ class CurrentPositions(StreamJob):
 
 
 def mirror_idempotent_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Mirror the log into a table without duplicates, replaying one batch on the way, and show the table."""
+    """Mirror the log into a table without duplicates, replaying one batch on the way, and show the table.
+
+    Unlike a hub, the table can be checked before it is written to, so it holds each record with a value exactly once,
+    at any size.
+    """
     job = RecordTable(run_folder(spark, work_dir))
     stop_and_restart(job.drain, stream_in_batches(spark, data_dir, "log_records", DRILL_BATCHES, job.folder / "source"))
     stored = job.table.read()
@@ -87,7 +91,11 @@ def mirror_idempotent_table(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def latest_value_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Mirror the compacted topics into a table of current values, and show the keys that are left."""
+    """Mirror the compacted topics into a table of current values, and show the keys that are left.
+
+    Within a partition the highest offset of a key wins, and a tombstone deletes the key. Each row gives the winner's
+    offset, size and MD5.
+    """
     compacted = read_table(spark, data_dir, "topic_formats").where("compacted")
     job = LatestValues(run_folder(spark, work_dir))
     job.drain(subscribe_to_table(stream_table(spark, data_dir, "log_records"), compacted))
@@ -101,7 +109,11 @@ def latest_value_upsert(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def stream_committed_offsets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Follow the commit log into a table of positions, and show the table."""
+    """Follow the commit log into a table of positions, and show the table.
+
+    The latest commit of a group and partition wins, even if its offset is lower, and a null offset deletes the
+    position.
+    """
     job = CurrentPositions(run_folder(spark, work_dir))
     job.drain(stream_table(spark, data_dir, "offset_commits"))
     return job.current()

@@ -9,8 +9,10 @@ from pyspark.errors import PythonException
 from logmirror.errors import JobRefused
 from logmirror.operators.adapters import tagged
 from logmirror.operators.events import EventRules
+from logmirror.plans.jobs import ALL_TOPICS, MirrorJob, plan_job
+from logmirror.sinks.clients import ClientHub
 from logmirror.sinks.delivery import Sender
-from logmirror.sinks.hubs import QUARANTINE_SCHEMA, ClientHub, EndpointHub, TableHub
+from logmirror.sinks.hubs import QUARANTINE_SCHEMA, EndpointHub, TableHub
 from logmirror.sinks.retry import RetryPolicy
 from logmirror.sinks.tables import AppendTable
 from tests.support import frame, record
@@ -89,6 +91,27 @@ def test_a_client_gets_each_partitions_packets_in_order_despite_throttling(folde
         assert packets == [[f"{topic}/0/0", f"{topic}/0/1"], [f"{topic}/0/2"], [f"{topic}/0/4"]]
 
 
+def test_rows_from_brokers_are_packed_by_the_task_that_read_them(spark, folder, tmp_path):
+    class RecordingClient:
+        def __init__(self, address):
+            self.address, self.packets = address, []
+
+        def send(self, packet):
+            self.packets.append([len(event.body) for event in packet])
+
+        def close(self):
+            (tmp_path / self.address).write_text(json.dumps(self.packets))
+
+    plan = plan_job(MirrorJob(ALL_TOPICS, "hub", "group", hub_conn="here", hub_client=RecordingClient, max_bytes=10))
+    records = [record(offset, bytes(3)) for offset in range(200)] + [record(0, bytes(1), src_partition=1)]
+    hub = plan.remote_hub(from_brokers=True)
+    assert not hub.takes_packets
+    sender = Sender(hub, AppendTable(folder, QUARANTINE_SCHEMA), "job", rules=plan.rules)
+    with sender.outgoing(frame(spark, "log_records", records).coalesce(1), batch_id=0) as events:
+        sender.deliver(events, sender.ledger(events))
+    assert json.loads((tmp_path / "here;EntityPath=hub").read_text()) == 66 * [[3, 3, 3]] + [[3, 3], [1]]
+
+
 def test_a_client_that_stays_away_fails_the_send(folder):
     def connect():
         raise ConnectionError("no route to the hub")

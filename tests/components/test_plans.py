@@ -42,6 +42,7 @@ def test_settings_and_adapters_are_found_by_name():
     [
         ({"hub_conn": None, "settings": "unknown"}, "bad_arguments"),
         ({"hub_name": None}, "bad_arguments"),
+        ({"hub_client": "no.such:client"}, "bad_arguments"),
         ({"topics": []}, "bad_arguments"),
         ({"topics": "a,b"}, "bad_arguments"),
         ({"batch_duration": "5"}, "bad_arguments"),
