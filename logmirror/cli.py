@@ -131,9 +131,16 @@ def _mirror(options: argparse.Namespace) -> None:
 def _submitted(options: argparse.Namespace) -> None:
     spark = build_session()
     tables = read_tables(spark, options.data_dir, "mirror_jobs", "consumer_settings")
-    if not mirror_live_endpoints(*tables, options.work_dir):
+    running = mirror_live_endpoints(*tables, options.work_dir)
+    if not running:
         raise JobRefused("bad_arguments", "no submitted job can run")
-    spark.streams.awaitAnyTermination()
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        # The application ends with its first failed mirror, and with that mirror's own error.
+        for mirror, query in running.values():
+            if not query.isActive:
+                mirror.wait_for(query)
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import TypeVar
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -90,11 +91,12 @@ class StreamJob(ABC):
     def _watching(self, query: StreamingQuery) -> Iterator[None]:
         try:
             yield
+        except StreamingQueryException:
+            if self._failure is None:
+                raise
+            raise self._failure from None
         finally:
-            failure = self._failure
             query.stop()
-            if failure is not None:
-                raise failure from None
 
 
 class PlannedStop(Exception):

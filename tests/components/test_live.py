@@ -7,10 +7,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
+from logmirror import cli
 from logmirror.sinks.hubs import EndpointHub
 from logmirror.sources import brokers
 from logmirror.streaming.live import mirror_live_endpoints
-from tests.support import frame, session_with, tuples_of
+from tests.support import frame, session_with, tuples_of, write_tables
 
 MESSAGE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int, "
@@ -27,6 +28,7 @@ JOB = {
     "adapter_name": "tagged",
     "settings_name": "secure",
 }
+SECURE = [{"settings_name": "secure", "setting": "security.protocol", "setting_value": "SSL"}]
 
 
 @pytest.fixture
@@ -77,8 +79,7 @@ def connected(spark, monkeypatch, tmp_path):
 
 def test_sound_jobs_mirror_from_their_brokers_to_their_hub_and_resume_after_a_stop(connected, tmp_path, caplog):
     rows = [JOB | {"job_id": 1, "group_id": None}, JOB | {"job_id": 2, "hub_conn": "nowhere"}, JOB | {"job_id": 3}]
-    secure = [{"settings_name": "secure", "setting": "security.protocol", "setting_value": "SSL"}]
-    tables = frame(connected, "mirror_jobs", rows), frame(connected, "consumer_settings", secure)
+    tables = frame(connected, "mirror_jobs", rows), frame(connected, "consumer_settings", SECURE)
     for _ in range(2):
         running = mirror_live_endpoints(*tables, str(tmp_path / "work"))
         assert list(running) == [3]
@@ -94,3 +95,14 @@ def test_sound_jobs_mirror_from_their_brokers_to_their_hub_and_resume_after_a_st
     tags = [{"origin": f"{topic}/2/40", "key": "k"} for topic in "ab"]
     assert received == [["hubs.invalid:9093/hub", ["value", "headers"], "SSL", headers] for headers in tags]
     assert set(tuples_of(mirror.positions())) == {("a", 2, 41), ("b", 2, 41)}
+
+
+def test_the_application_ends_with_the_error_of_a_failed_mirror(connected, tmp_path, monkeypatch):
+    def refuse(hub, events):
+        raise PermissionError("the hub refuses this sender")
+
+    monkeypatch.setattr(EndpointHub, "send", refuse)
+    monkeypatch.setattr(cli, "build_session", lambda: connected)
+    data_dir = write_tables(tmp_path, mirror_jobs=[JOB | {"job_id": 1}], consumer_settings=SECURE)
+    with pytest.raises(PermissionError):
+        cli.main(["submitted", "--data-dir", data_dir, "--work-dir", str(tmp_path / "work")])

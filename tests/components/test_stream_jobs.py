@@ -1,14 +1,17 @@
 """Watchers and consumers under late rows, repeated rows, and a crash in every batch."""
 
 import gzip
+import threading
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 
 from logmirror.sources.tables import stream_table
 from logmirror.streaming.consumers import ExactlyOnceFeed, GzipConsumer
 from logmirror.streaming.deadlines import DeadlineWatch, sightings
 from logmirror.streaming.gaps import GapWatch
-from logmirror.streaming.runner import PlannedStop, stop_in
+from logmirror.streaming.runner import PlannedStop, StreamJob, stop_in
 from logmirror.streaming.throttling import ThrottleWatch
 from logmirror.streaming.throughput import HourlyThroughput
 from logmirror.streaming.upserts import CurrentPositions, LatestValues, RecordTable
@@ -33,6 +36,36 @@ def states(new_job, stream, n_batches, view):
     return seen
 
 
+def test_a_storage_failure_reaches_both_spark_and_the_caller(folder, tmp_path):
+    class Failing(StreamJob):
+        def write(self, batch, batch_id):
+            batch.write.parquet(str(tmp_path / "not-a-folder" / "table"))
+
+    (tmp_path / "not-a-folder").touch()
+    job = Failing(folder)
+    query = job.start(stream_of(folder, "log_records", [record(0)]))
+    with pytest.raises(StreamingQueryException, match="not-a-folder"):
+        query.awaitTermination()
+    with pytest.raises(Py4JJavaError, match="not-a-folder"):
+        job.wait_for(query)
+
+
+def test_stopping_a_job_in_the_middle_of_a_batch_is_no_failure(folder):
+    busy = threading.Event()
+
+    class Slow(StreamJob):
+        def write(self, batch, batch_id):
+            busy.set()
+            folder.spark._jvm.Thread.sleep(60_000)
+
+    job = Slow(folder)
+    query = job.start(stream_of(folder, "log_records", [record(0)]))
+    assert busy.wait(120)
+    query.stop()
+    job.wait_for(query)
+    assert not job.checkpoint.glob("commits/0")
+
+
 def test_later_rows_split_and_close_gaps(folder):
     stream = stream_of(folder, "log_records", *(map(record, offsets) for offsets in ([10, 15], [12, 7, 15], [11, 17])))
     found = states(lambda: GapWatch(folder), stream, 3, lambda job: job.gaps().select("gap_from", "gap_until"))
