@@ -34,7 +34,8 @@ def compare_payloads(deliveries: DataFrame, log: DataFrame, gzip_hubs: tuple[str
     """The deliveries whose content differs from their record's value, and how.
 
     SHA-256 fingerprints are joined in place of the payloads. Only a content that is too short needs its value again,
-    to tell a cut from a change; that is a second pass over the log, which keeps just those records.
+    to tell a cut from a change; that is a second pass over the log, which keeps just those records. The log's
+    side has one row per record, so adaptive execution can split a record with very many deliveries among tasks.
     """
     values = log.select(
         *RECORD, byte_length("record_value").alias("expected_bytes"), fingerprint("record_value").alias("expected")

@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.aggregates import total
-from logmirror.functions.clock import HOUR_MS, period_start
+from logmirror.functions.clock import DAY_MS, HOUR_MS, period_start, plus_millis
 from logmirror.mirroring.offsets import unread_records
 from logmirror.operators.joins import join_lookup
 from logmirror.operators.positions import latest_commits, partition_bounds
-from logmirror.operators.scans import running, slice_checked, through
+from logmirror.operators.scans import running, slice_by_value, slice_checked, through
 from logmirror.schemas import GROUP_PARTITION, PARTITION
 from logmirror.sources.tables import read_tables
 
+RETENTION_MS = 7 * DAY_MS
+
 
 def _excess(higher: Column, lower: Column) -> Column:
     """``higher`` minus ``lower`` but at least 0; null if either is null."""
@@ -63,6 +65,28 @@ def hourly_lag(marks: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def rates_to_beat_expiry(commits: DataFrame, log: DataFrame, retention_ms: int = RETENTION_MS) -> DataFrame:
+    """Per group and partition with a backlog, the lowest steady rate that reaches every record before it expires.
+
+    Records are read in offset order, so the n-th needs a rate of n over its time left. The present is taken to be the
+    log's latest arrival.
+    """
+    now_us = log.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0
+    unread = slice_by_value(unread_records(log, latest_commits(commits)), "src_offset")
+    expires_at = plus_millis("arrived_at", retention_ms)
+    seconds_left = (F.unix_micros(expires_at) - now_us) / 1e6
+    return (
+        running(unread, GROUP_PARTITION, ["src_offset"], place=through(F.sum, F.lit(1)))
+        .groupBy(GROUP_PARTITION)
+        .agg(
+            F.count("*").alias("n_pending"),
+            F.count_if(seconds_left <= 0).alias("n_overdue"),
+            F.min(expires_at).alias("first_expiry"),
+            F.max(F.when(seconds_left > 0, F.col("place") / seconds_left)).alias("needed_per_second"),
+        )
+    )
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each group's present backlog per partition.
 
@@ -79,3 +103,12 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     the last such lag. Polls at which the group had no position are left out.
     """
     return hourly_lag(*read_tables(spark, data_dir, "partition_marks", "offset_commits"))
+
+
+def retention_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how fast each group must read so that the log's seven-day retention costs it no record.
+
+    ``needed_per_second`` is that rate for one partition, and so a floor for any rate limit. ``n_overdue`` records are
+    past their time already, and the log may drop them at any moment.
+    """
+    return rates_to_beat_expiry(*read_tables(spark, data_dir, "offset_commits", "log_records"))

@@ -69,14 +69,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which each hot key of ``rows`` is spread over as many tasks as its size calls for.
 
-    A key is hot only if it holds more than one in :data:`MAX_SALTED_KEYS` of the rows, which bounds the broadcast
-    list of hot keys. Only their ``lookup`` rows are copied. The salt comes from a row's content and its input task,
-    so that a retried task salts alike and identical copies of a row are still spread.
+    A key is hot if it holds more than a task's share of rows. That share is raised until no more than
+    :data:`MAX_SALTED_KEYS` keys can, which bounds their broadcast list. Only their ``lookup`` rows are copied. The salt
+    comes from a row's content and its input task, so a retried task salts alike and identical rows are still spread.
     """
     keys = list(keys)
-    sizes = materialize(rows.groupBy(keys).agg(F.count("*").alias("n_rows")))
-    n_rows = sizes.agg(total("n_rows")).first()[0]
-    share = max(Bounds.of(rows.sparkSession).task_rows, n_rows // MAX_SALTED_KEYS)
+    task_rows = Bounds.of(rows.sparkSession).task_rows
+    sizes = materialize(rows.groupBy(keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > task_rows))
+    share = max(task_rows, sizes.agg(total("n_rows")).first()[0] // MAX_SALTED_KEYS)
     hot_keys = sizes.where(F.col("n_rows") > share).select(*keys, ceil_div(F.col("n_rows"), share).alias("salts"))
     hot, salts = F.broadcast(hot_keys), F.coalesce("salts", F.lit(1))
     light_columns = [

@@ -18,7 +18,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, oldest first. By default a batch is as large as the cluster can hold."""
-    reader = spark.readStream.schema(TABLES[name])
+    # By default Spark passes over a new file whose date is a week older than the others', as a restored one can be.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -31,6 +31,7 @@ class StreamJob(ABC):
     """
 
     interval_ms = 0
+    output_mode = "append"
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -85,7 +86,7 @@ class StreamJob(ABC):
 
         self._failure = None
         writer = self.select(stream).writeStream.option("checkpointLocation", self.checkpoint.path)
-        return writer.trigger(**trigger).foreachBatch(step).start()
+        return writer.outputMode(self.output_mode).trigger(**trigger).foreachBatch(step).start()
 
     @contextmanager
     def _watching(self, query: StreamingQuery) -> Iterator[None]:

@@ -11,6 +11,7 @@ from logmirror.sources.tables import stream_table
 from logmirror.streaming.consumers import ExactlyOnceFeed, GzipConsumer
 from logmirror.streaming.deadlines import DeadlineWatch, sightings
 from logmirror.streaming.gaps import GapWatch
+from logmirror.streaming.ingress import IngressWatch
 from logmirror.streaming.runner import PlannedStop, StreamJob, stop_in
 from logmirror.streaming.throttling import ThrottleWatch
 from logmirror.streaming.throughput import HourlyThroughput
@@ -106,6 +107,17 @@ def test_throughput_counts_a_record_once_however_late_or_often_it_comes(folder):
     assert found == [[("t", at(0), 1, 1, 0, 0)], [("t", at(0), 3, 4, 1, 1)]]
 
 
+@pytest.mark.parametrize(("lateness", "n_events"), [(None, 2), ("1 hour", 1)])
+def test_a_very_late_delivery_counts_towards_ingress_unless_lateness_is_bounded(folder, lateness, n_events):
+    batches = ([record(0, hub_name="hub", enqueued_at=at(hours=hour))] for hour in (0, 5, 5, 0))
+    stream = stream_of(folder, "hub_deliveries", *batches)
+
+    def view(job):
+        return job.usage().select("minute_start", "n_events")
+
+    assert states(lambda: IngressWatch(folder, lateness), stream, 4, view)[-1] == [(at(0), n_events), (at(hours=5), 2)]
+
+
 def test_the_feed_passes_a_record_in_the_first_batch_that_holds_it(folder):
     first = [record(5, group_id="g", delivery_id=9)]
     second = [record(5, group_id="g", delivery_id=1), record(5, group_id="h", delivery_id=2)]
