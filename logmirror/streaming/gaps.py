@@ -8,7 +8,7 @@ from logmirror.operators.joins import Lookup, join_lookup
 from logmirror.operators.records import offset_words
 from logmirror.operators.scans import before, running, slice_by_value
 from logmirror.schemas import PARTITION, PARTITION_FIELDS, RECORD
-from logmirror.session import cached
+from logmirror.session import materialize
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import UpsertTable, unless_withdrawn
 from logmirror.sources.tables import stream_table
@@ -54,7 +54,7 @@ def fill_gaps(gaps: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def with_resumed_at(gaps: DataFrame, records: DataFrame) -> DataFrame:
-    """Give the cached ``gaps`` that lack a ``resumed_at`` the arrival time of the record at which they end."""
+    """Give the materialized ``gaps`` that lack a ``resumed_at`` the arrival time of the record at which they end."""
     undated = F.isnull("resumed_at") & (F.col("gap_until") < TOP)
     ends = Lookup(gaps.where(undated).drop("resumed_at"), [*PARTITION, "gap_until"])
     dated = ends.join(records.withColumnsRenamed({"src_offset": "gap_until", "arrived_at": "resumed_at"}))
@@ -73,22 +73,23 @@ class GapWatch(StreamJob):
         return stream.select(*RECORD, "arrived_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(offset_runs(batch)) as runs,
-            cached(self._within_reach(runs)) as old,
-            cached(fill_gaps(old, runs)) as new,
-        ):
-            versions = with_resumed_at(new, batch).withColumn("vote", F.lit(1)).union(old.withColumn("vote", F.lit(-1)))
-            changed = versions.groupBy(GAP).agg(F.sum("vote").alias("vote")).where(F.col("vote") != 0)
-            self.table.upsert(changed.withColumn("withdrawn", F.col("vote") < 0))
+        runs = materialize(offset_runs(batch))
+        old = materialize(self._within_reach(runs))
+        new = with_resumed_at(materialize(fill_gaps(old, runs)), batch)
+        votes = new.withColumn("vote", F.lit(1)).union(old.withColumn("vote", F.lit(-1)))
+        changed = votes.groupBy(GAP).agg(F.sum("vote").alias("vote")).where(F.col("vote") != 0)
+        self.table.upsert(changed.withColumn("withdrawn", F.col("vote") < 0))
 
     def _within_reach(self, runs: DataFrame) -> DataFrame:
         """The stored gaps that overlap the span of ``runs``. A partition seen for the first time is one whole gap."""
         spans = runs.groupBy(PARTITION).agg(F.min("first").alias("lowest"), F.max("last").alias("highest"))
+        whole = spans.select(*PARTITION, F.lit(BOTTOM), F.lit(TOP), F.lit(None).cast("timestamp")).toDF(*GAP)
+        if not self.table.exists():
+            return whole
         overlaps = (F.col("gap_from") <= F.col("highest")) & (F.col("gap_until") > F.col("lowest"))
         stored = self.table.read(lambda gaps: join_lookup(gaps, spans, PARTITION).where(overlaps).select(gaps.columns))
-        unseen = spans.join(self.table.read().where(F.col("gap_until") == TOP), PARTITION, "left_anti")
-        return stored.select(GAP).union(unseen.select(*PARTITION, F.lit(BOTTOM), F.lit(TOP), F.lit(None)))
+        unseen = whole.join(self.table.read().where(F.col("gap_until") == TOP), PARTITION, "left_anti")
+        return stored.select(GAP).union(unseen)
 
     def gaps(self) -> DataFrame:
         """The holes between seen offsets; ``resumed_at`` is when the record after the hole arrived."""
