@@ -61,6 +61,10 @@ def connected(spark, monkeypatch, tmp_path):
             return WriterCommitMessage()
 
     class StandIn(DataSource):
+        @classmethod
+        def name(cls):
+            return f"stand_in_{tmp_path.name}"
+
         def schema(self):
             return MESSAGE_SCHEMA
 
