@@ -16,15 +16,15 @@ def _part_size(n_items: int, n_parts: int) -> int:
 def stream_in_batches(spark: SparkSession, data_dir: str, name: str, n_batches: int, scratch: Folder) -> DataFrame:
     """A table as a stream of at least ``n_batches`` non-empty batches, if it has that many rows.
 
-    A table of enough files is read in place. Otherwise it is first copied, in smaller files, to ``scratch``.
+    A table of enough files is read in place. Otherwise it is first copied, in smaller files, to ``scratch``. Later
+    calls keep to that copy, since a checkpoint may refer to its files.
     """
-    table = read_table(spark, data_dir, name)
+    table, copy = read_table(spark, data_dir, name), scratch / f"{name}.parquet"
     n_rows, n_files = table.agg(F.count("*"), F.count_distinct("_metadata.file_path")).first()
-    if n_files < min(n_batches, n_rows):
-        copy = scratch / f"{name}.parquet"
-        if not copy.exists():
-            with copy.drafted() as draft:
-                writer_of(table).option("maxRecordsPerFile", _part_size(n_rows, n_batches)).parquet(draft.path)
+    if n_files < min(n_batches, n_rows) and not copy.exists():
+        with copy.drafted() as draft:
+            writer_of(table).option("maxRecordsPerFile", _part_size(n_rows, n_batches)).parquet(draft.path)
+    if copy.exists():
         data_dir = scratch.path
         n_files = read_table(spark, data_dir, name).select("_metadata.file_path").distinct().count()
     return stream_table(spark, data_dir, name, files_per_batch=_part_size(n_files, n_batches))

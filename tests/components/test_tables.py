@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from logmirror.session import materialize, shared_folder
 from logmirror.sinks.folders import Folder, path_segment, run_folder
 from logmirror.sinks.tables import KEPT_VERSIONS, AppendTable, SnapshotTable, UpsertTable, Versions
-from tests.support import tuples_of
+from logmirror.sources.replay import stream_in_batches
+from logmirror.streaming.runner import StreamJob
+from tests.support import add_file, record, tuples_of
 
 
 def ids(rows):
@@ -77,6 +79,20 @@ def test_upserts_add_up_once_whether_they_are_merged_at_once_or_later(either_sca
     assert tuples_of(table.read().select("n")) == {(1,): 4_999, (n_batches + 1,): 1}
 
 
+def test_one_file_streams_in_several_batches_and_a_rerun_reads_no_row_again(spark, folder, tmp_path):
+    sizes = []
+
+    class Counting(StreamJob):
+        def write(self, batch, batch_id):
+            sizes.append(batch.count())
+
+    for files in ([range(7)], [[7], [8]]):
+        for offsets in files:
+            add_file(tmp_path, "log_records", map(record, offsets))
+        Counting(folder).drain(stream_in_batches(spark, str(tmp_path), "log_records", 3, folder / "source"))
+        assert sorted(sizes) == [1, 3, 3]
+
+
 def test_any_name_makes_one_distinct_path_segment():
     names = ["a/b", "a+2Fb", "a b", "{a,b}*", "ü", "a:b=c", 99 * "ü", 100 * "ü"]
     segments = {path_segment(name) for name in names}
