@@ -4,31 +4,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from logmirror.functions.aggregates import total
+from logmirror.functions.bitmaps import bit_of
 from logmirror.functions.clock import ceil_div
 from logmirror.session import Bounds, materialize
 
 MAX_SALTED_KEYS = 100_000
 ROW_OVERHEAD = 32
 FIELD_BYTES = 8
+SCREEN_WORD_BYTES = 64
+FEWEST_SCREEN_WORDS = 1024
 
 
 def _leaves(value: Column, kind: DataType) -> list[tuple[Column, DataType]]:
     if isinstance(kind, StructType):
         return [leaf for field in kind for leaf in _leaves(value[field.name], field.dataType)]
-    if not isinstance(kind, AtomicType):
-        raise TypeError("tables with arrays or maps cannot be measured")
-    return [(value, kind)]
+    if isinstance(kind, AtomicType) or isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return [(value, kind)]
+    raise TypeError("tables with maps, or with arrays of anything but numbers, cannot be measured")
 
 
 def measured_bytes(rows: DataFrame) -> int:
     """About how much memory ``rows`` take in a hash table, counted rather than estimated."""
     leaves = [leaf for field in rows.schema for leaf in _leaves(rows[field.name], field.dataType)]
     texts = (total(F.octet_length(value)) for value, kind in leaves if isinstance(kind, (StringType, BinaryType)))
-    n_rows, *text_bytes = rows.agg(F.count("*"), *texts).first()
-    return n_rows * (ROW_OVERHEAD + FIELD_BYTES * len(leaves)) + sum(text_bytes)
+    arrays = (total(F.array_size(value)) * FIELD_BYTES for value, kind in leaves if isinstance(kind, ArrayType))
+    n_rows, *more_bytes = rows.agg(F.count("*"), *texts, *arrays).first()
+    return n_rows * (ROW_OVERHEAD + FIELD_BYTES * len(leaves)) + sum(more_bytes)
 
 
 def large(rows: DataFrame) -> DataFrame:
@@ -39,6 +43,21 @@ def large(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys are in ``wanted``, and few others, found without a shuffle of ``rows``.
+
+    The keys are hashed into a Bloom filter, a table of 64-bit words that fits the broadcast bound however many keys
+    there are. They must have the same types on both sides.
+    """
+    n_words = max(FEWEST_SCREEN_WORDS, Bounds.of(rows.sparkSession).broadcast_bytes // SCREEN_WORD_BYTES)
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 18), n_words)
+    bits = bit_of(hashed).bitwiseOR(bit_of(F.shiftright(hashed, 6))).bitwiseOR(bit_of(F.shiftright(hashed, 12)))
+    words = wanted.groupBy(word.alias("screen_word")).agg(F.bit_or(bits).alias("screen_bits"))
+    passes = (word == F.col("screen_word")) & (F.col("screen_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 class Lookup:
     """A stored or cached table that is usually small, such as positions per partition, for joining to large ones.
 
@@ -60,6 +79,10 @@ class Lookup:
             return rows.join(large(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how)
 
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """An inner join for a table that matches few of ``rows``: however large it is, the others are not shuffled."""
+        return self.join(rows if self.is_small else screen(rows, self.table, self.keys))
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Compute ``lookup`` once, and join it to ``rows`` as a :class:`Lookup`."""

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logmirror.session import shared_folder
 
@@ -33,6 +33,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, for readers that do not know the cluster's default one."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -48,6 +53,11 @@ class Folder:
         matches = self._files.globStatus((self / pattern)._hadoop_path)
         return sorted(status.getPath().toString() for status in matches or [])
 
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as a new table in this folder, and read it. Unlike a checkpoint, it can be read by column."""
+        rows.write.parquet((self / name).path)
+        return self.spark.read.schema(rows.schema).parquet((self / name).path)
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to ``target``, which must not exist yet."""
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
@@ -76,3 +86,15 @@ class Folder:
 def run_folder(spark: SparkSession, work_dir: str | None = None) -> Folder:
     """Where a job keeps its checkpoint and outputs: ``work_dir``, or else a new folder in the shared one."""
     return Folder(spark, work_dir or f"{shared_folder(spark)}/logmirror-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder in the shared one for the tables that only a block needs. It is deleted when the block ends."""
+    folder = run_folder(spark)
+    folder.create()
+    folder._made_here = True
+    try:
+        yield folder
+    finally:
+        folder.discard()
