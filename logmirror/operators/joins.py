@@ -1,5 +1,6 @@
 """Joins that broadcast only what has been measured, and that spread a hot key when they shuffle."""
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -70,6 +71,12 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = measured_bytes(table) <= Bounds.of(table.sparkSession).broadcast_bytes
 
+    def renamed(self, **names: str) -> "Lookup":
+        """The same lookup, not measured again, with some columns under new names."""
+        other = copy.copy(self)
+        other.table, other.keys = self.table.withColumnsRenamed(names), [names.get(key, key) for key in self.keys]
+        return other
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined with the table: inner, left, left_semi or left_anti."""
         if self.is_small:
