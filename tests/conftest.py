@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -60,14 +61,25 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "work"))
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
+@pytest.fixture(scope="session")
+def smallest_sample():
+    return sample_tables("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -95,13 +107,14 @@ def job_runs(request):
         cases = (test.callspec.params for test in request.session.items if "result" in test.fixturenames)
         for job, dataset in dict.fromkeys((case["job"], case["dataset"]) for case in cases):
             session = request.getfixturevalue("as_if_large" if dataset == "awkward" else "spark")
-            runs[job, dataset] = pool.submit(run, job, session, request.getfixturevalue(dataset))
+            with suppress(pytest.skip.Exception):
+                runs[job, dataset] = pool.submit(run, job, session, request.getfixturevalue(dataset))
         yield runs
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(job_runs, job, dataset):
+def result(job_runs, job, dataset, data_dir):
     """What ``job`` returned for ``dataset``, as an Arrow table."""
     return job_runs[job, dataset].result()
 
