@@ -6,14 +6,18 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.llm.corpus import read_corpus
+from logmirror.llm.corpus import read_corpus, utf8
+from logmirror.llm.embedding_dedup import group_similar_vectors
 from logmirror.llm.exact_dedup import ExactDeduplicator
+from logmirror.llm.jaccard_join import group_similar_documents
 from logmirror.llm.license_scan import scan_licenses
+from logmirror.llm.line_dedup import remove_repeated_lines
 from logmirror.llm.mixing import plan_mix
 from logmirror.llm.pretokens import tokenizer_file
 from logmirror.llm.quality import fit_quality_model, score_quality
 from logmirror.llm.quota_flow import Source
 from logmirror.llm.sequence_packing import pack_documents
+from logmirror.llm.substring_dedup import remove_repeated_substrings
 from logmirror.llm.token_counts import count_tokens
 from logmirror.sinks.folders import run_folder
 
@@ -85,3 +89,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         own_source["target"].alias("target"),
         (F.col("size") * F.col("copies")).alias("taken"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the lines that nearly repeat an earlier one, and give each document's remaining text."""
+    shortened = remove_repeated_lines(read_corpus(spark, data_dir))
+    return shortened.select("doc_id", "text", F.size("removed_lines").alias("n_removed"), "removed_lines")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated strings of 200 bytes, and report what each document loses and the digest of what is left."""
+    shortened = remove_repeated_substrings(read_corpus(spark, data_dir))
+    n_bytes = F.octet_length(utf8("text")).cast("bigint")
+    return shortened.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is 0.98 or more, and give the recall that was measured."""
+    found = group_similar_vectors(read_corpus(spark, data_dir, "embeddings"))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return group_similar_documents(read_corpus(spark, data_dir))
