@@ -55,14 +55,16 @@ class NeighbourGraph:
         coding = partial(tree_codes, trees=trees, seed=self.descent.seed)
         coded = nodes.mapInArrow(coding, f"{nodes.schema.toDDL()}, tree bigint, code bigint")
         placed = coded.select(F.concat_ws(" ", "tree", "space").alias("cell"), "code", "key", "vector")
-        self._absorb(placed.repartitionByRange("cell", "code", "key").sortWithinPartitions("cell", "code", "key"))
+        order = ["cell", "code", "key"]
+        self._absorb(placed.repartitionByRange(*order).sortWithinPartitions(*order), self.descent.block)
 
     def descend(self) -> None:
         """Compare neighbours of neighbours until a round adds hardly any link."""
+        largest_neighbourhood = 1 + self.descent.capacities[-1] + self.descent.neighbours
         n_links = self.lists.where(self._is_link).count()
         while True:
             members = self._vectors.join(self._neighbourhoods()).drop("weight")
-            self._absorb(members.repartition("cell").sortWithinPartitions("cell", "key"))
+            self._absorb(members.repartition("cell").sortWithinPartitions("cell", "key"), largest_neighbourhood)
             n_before, n_links = n_links, self.lists.where(self._is_link).count()
             if n_links <= n_before * (1 + self.descent.min_gain):
                 return
@@ -81,10 +83,10 @@ class NeighbourGraph:
         members = F.explode(F.array_append("others", F.col("cell"))).alias("key")
         return around.where(F.col("round") == self._round).select("cell", members)
 
-    def _absorb(self, cells: DataFrame) -> None:
+    def _absorb(self, cells: DataFrame, block: int) -> None:
         """Compare the vectors within each of the sorted ``cells``, and merge what is found into the lists."""
         self._round += 1
-        proposed = cells.mapInArrow(partial(propose_neighbours, descent=self.descent), PROPOSALS)
+        proposed = cells.mapInArrow(partial(propose_neighbours, block=block, descent=self.descent), PROPOSALS)
         pairs = proposed.groupBy("key", "other", F.col("cosine").isNull().alias("is_bridge"))
         found = materialize(pairs.agg(F.max("cosine").alias("cosine")))
         self._bridges = self._bridges.union(found.where("is_bridge").select("key", "other"))

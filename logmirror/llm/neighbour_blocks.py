@@ -117,7 +117,7 @@ def _proposals(keys: np.ndarray, units: np.ndarray, descent: Descent) -> Iterato
         yield keys[bridged], roots[bridged], np.full(bridged.sum(), np.nan)
 
 
-def propose_neighbours(batches: Iterable[pa.RecordBatch], descent: Descent) -> Iterator[pa.RecordBatch]:
+def propose_neighbours(batches: Iterable[pa.RecordBatch], block: int, descent: Descent) -> Iterator[pa.RecordBatch]:
     """Each vector's nearest others within its blocks, as ``key``, ``other`` and ``cosine``.
 
     Rows with a null cosine are bridges. They join the vectors that a block's links connect, so that no connection is
@@ -129,7 +129,7 @@ def propose_neighbours(batches: Iterable[pa.RecordBatch], descent: Descent) -> I
         columns = (pa.array(np.concatenate(parts), from_pandas=True) for parts in zip(*held))
         return pa.record_batch(list(columns), names=["key", "other", "cosine"])
 
-    for keys, units in _blocks(batches, descent.block):
+    for keys, units in _blocks(batches, block):
         held += _proposals(keys, units, descent)
         n_held += len(keys)
         if n_held > 8192:
