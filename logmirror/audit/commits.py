@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.clock import millis_between
-from logmirror.operators.joins import join_lookup, large
+from logmirror.operators.joins import join_lookup, salted_join
 from logmirror.operators.records import first_arrivals, row_sizes
 from logmirror.operators.scans import fold_below, slice_evenly, with_previous
 from logmirror.schemas import GROUP_PARTITION, PARTITION, RECORD
@@ -24,8 +24,7 @@ def find_early_commits(commits: DataFrame, deliveries: DataFrame) -> DataFrame:
     bounds = made.withColumnRenamed("next_offset", "src_offset")
     written = fold_below(arrivals, bounds, GROUP_PARTITION, written_at=F.max)
     return (
-        large(made)
-        .join(written.withColumnRenamed("src_offset", "next_offset"), ["next_offset", *GROUP_PARTITION])
+        salted_join(made, written.withColumnRenamed("src_offset", "next_offset"), ["next_offset", *GROUP_PARTITION])
         .where(F.col("written_at") > F.col("committed_at"))
         .select(*made.columns, "written_at", millis_between("committed_at", "written_at").alias("early_ms"))
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.bitmaps import bit_of, count_offsets
 from logmirror.functions.codecs import byte_length, fingerprint, violates_format
-from logmirror.functions.compression import gunzip_bytes
-from logmirror.operators.joins import Lookup, join_lookup, large
+from logmirror.functions.compression import gunzip_digest
+from logmirror.operators.joins import Lookup, join_lookup, large, salted_join
 from logmirror.operators.records import offset_words
 from logmirror.schemas import GROUP_RECORD, OFFSET_FIRST, PARTITION, RECORD
 from logmirror.session import materialize
@@ -20,42 +20,39 @@ TYPED_FORMATS = ("string", "long")
 def _received(deliveries: DataFrame, gzip_hubs: tuple[str, ...]) -> DataFrame:
     """Length and fingerprint of each delivery's content. Only compressed bodies are handed to Python."""
     zipped = F.col("hub_name").isin(list(gzip_hubs))
-    unpacked = deliveries.where(zipped).withColumn("content", gunzip_bytes("body"))
-    return unpacked.union(deliveries.where(~zipped).withColumn("content", F.col("body"))).select(
-        "delivery_id",
-        *GROUP_RECORD,
-        F.isnotnull("body").alias("has_body"),
-        byte_length("content").alias("actual_bytes"),
-        fingerprint("content").alias("actual"),
+    facts = ["delivery_id", *GROUP_RECORD, F.isnotnull("body").alias("has_body")]
+    plain = deliveries.where(~zipped).select(
+        *facts, byte_length("body").alias("actual_bytes"), fingerprint("body").alias("actual")
     )
+    unpacked = deliveries.where(zipped).withColumn("content", gunzip_digest("body"))
+    return plain.union(unpacked.select(*facts, "content.nbytes", "content.sha256"))
 
 
 def compare_payloads(deliveries: DataFrame, log: DataFrame, gzip_hubs: tuple[str, ...] = GZIP_HUBS) -> DataFrame:
     """The deliveries whose content differs from their record's value, and how.
 
     SHA-256 fingerprints are joined in place of the payloads. Only a content that is too short needs its value again,
-    to tell a cut from a change; that is a second pass over the log, which keeps just those records. The log's
-    side has one row per record, so adaptive execution can split a record with very many deliveries among tasks.
+    to tell a cut from a change; that is a second pass over the log, which keeps just those records.
     """
     values = log.select(
         *RECORD, byte_length("record_value").alias("expected_bytes"), fingerprint("record_value").alias("expected")
     )
     intact = F.when(F.col("has_body"), F.col("actual") == F.col("expected")).otherwise(F.isnull("expected"))
-    compared = _received(deliveries, gzip_hubs).join(large(values.distinct()), OFFSET_FIRST)
+    compared = salted_join(_received(deliveries, gzip_hubs), values.distinct(), OFFSET_FIRST)
     wrong = materialize(compared.where(~intact.eqNullSafe(True)).drop("expected"))
 
     content = [*RECORD, "actual_bytes", "actual"]
     short = wrong.where(F.col("actual_bytes") < F.col("expected_bytes")).select(content).distinct()
     same_start = fingerprint(F.substring("record_value", 1, F.col("actual_bytes").cast("int"))) == F.col("actual")
-    originals = join_lookup(log.select(*RECORD, "record_value"), short.select(RECORD).distinct(), RECORD, "left_semi")
-    cut = short.join(large(originals.distinct()), OFFSET_FIRST).where(same_start)
+    originals = Lookup(materialize(short.select(RECORD).distinct()), RECORD).pick(log.select(*RECORD, "record_value"))
+    cut = short.join(large(originals.dropDuplicates(OFFSET_FIRST)), OFFSET_FIRST).where(same_start)
     problem = (
         F.when(~F.col("has_body"), "null_body")
         .when(F.isnull("actual"), "unreadable")
         .when(F.col("is_cut"), "truncated")
         .otherwise("different")
     )
-    return wrong.join(cut.select(*content, F.lit(True).alias("is_cut")).distinct(), content, "left").select(
+    return join_lookup(wrong, cut.select(*content, F.lit(True).alias("is_cut")), content, "left").select(
         "delivery_id", *GROUP_RECORD, problem.alias("problem"), "expected_bytes", "actual_bytes"
     )
 

@@ -1,39 +1,63 @@
-"""Per-event gzip. Spark has no built-in for it, so bodies cross to Python in Arrow batches."""
+"""Per-event gzip. Spark has no built-in for it, so bodies cross to Python in Arrow batches.
 
-import gzip
+A body can unpack to a thousand times its size, so bodies are inflated a chunk at a time and never a batch at once.
+"""
+
+import hashlib
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructType
 
 GZIP_LEVEL = 6
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
+CHUNK_BYTES = 4 << 20
+DIGEST = StructType().add("nbytes", LongType()).add("md5", StringType()).add("sha256", BinaryType())
+CHUNK = StructType().add("number", IntegerType()).add("bytes", BinaryType()).add("of", DIGEST)
 
 
 def _deflate(body: bytes | None) -> bytes | None:
     return None if body is None else zlib.compress(body, GZIP_LEVEL, GZIP_WINDOW)
 
 
-def _inflate(body: bytes | None) -> bytes | None:
-    if not body:
-        return None
-    try:
+def _chunks(body: bytes) -> Iterator[bytes]:
+    """The content of all members of a gzip file, in one or more chunks. Damage raises ``zlib.error``."""
+    chunk = b""
+    while True:
         member = zlib.decompressobj(GZIP_WINDOW)
-        content = member.decompress(body)
-        if member.unused_data:
-            return gzip.decompress(body)
-        return content if member.eof else None
-    except (zlib.error, OSError, EOFError):
+        while not member.eof:
+            if len(chunk) == CHUNK_BYTES:
+                yield chunk
+                chunk = b""
+            more = member.decompress(body, CHUNK_BYTES - len(chunk))
+            if not (more or member.eof):
+                raise zlib.error("the body is cut short")
+            chunk, body = chunk + more, member.unconsumed_tail
+        if not (body := member.unused_data.lstrip(b"\0")):
+            yield chunk
+            return
+
+
+def _digest(body: bytes | None) -> tuple[int, str, bytes] | None:
+    nbytes, md5, sha256 = 0, hashlib.md5(), hashlib.sha256()
+    try:
+        for chunk in _chunks(body or b""):
+            nbytes += len(chunk)
+            md5.update(chunk)
+            sha256.update(chunk)
+    except zlib.error:
         return None
+    return nbytes, md5.hexdigest(), sha256.digest()
 
 
-def _each(convert: Callable[[bytes | None], bytes | None], bodies: pa.Array) -> pa.Array:
-    return pa.array([convert(body) for body in bodies.to_numpy(zero_copy_only=False)], pa.binary())
+def _each(convert: Callable[[bytes | None], object], bodies: pa.Array, kind: pa.DataType = pa.binary()) -> pa.Array:
+    return pa.array([convert(body) for body in bodies.to_numpy(zero_copy_only=False)], kind)
 
 
 @F.arrow_udf(BinaryType())
@@ -48,17 +72,45 @@ def gzip_length(bodies: pa.Array) -> pa.Array:
     return pc.binary_length(_each(_deflate, bodies)).cast(pa.int64())
 
 
-@F.arrow_udf(BinaryType())
-def gunzip_bytes(bodies: pa.Array) -> pa.Array:
-    """Each body decompressed once; null if it is not complete gzip with the right checksum and length."""
-    return _each(_inflate, bodies)
+@F.arrow_udf(DIGEST)
+def gunzip_digest(bodies: pa.Array) -> pa.Array:
+    """The length and hashes of each body's content; null unless it is whole gzip with a right checksum and length."""
+    return _each(_digest, bodies, to_arrow_type(DIGEST))
+
+
+def gunzip_rows(rows: DataFrame) -> DataFrame:
+    """The rows whose ``body`` is sound gzip, once for each ``chunk`` of its content, which replaces the body.
+
+    A chunk has its ``number`` from 0, up to 4 MiB of ``bytes``, and the digest ``of`` the whole content.
+    """
+
+    def inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def filled(batch: pa.RecordBatch, held: list[tuple]) -> pa.RecordBatch:
+            places, chunks = zip(*held)
+            return batch.drop_columns("body").take(list(places)).append_column("chunk", pa.array(chunks, chunk_type))
+
+        chunk_type = to_arrow_type(CHUNK)
+        for batch in batches:
+            held, n_held = [], 0
+            for place, body in enumerate(batch["body"].to_numpy(zero_copy_only=False)):
+                for number, chunk in enumerate(_chunks(body) if (digest := _digest(body)) else ()):
+                    held.append((place, (number, chunk, digest)))
+                    n_held += len(chunk)
+                    if n_held >= CHUNK_BYTES:
+                        yield filled(batch, held)
+                        held, n_held = [], 0
+            if held:
+                yield filled(batch, held)
+
+    return rows.mapInArrow(inflate, rows.drop("body").schema.add("chunk", CHUNK))
 
 
 @F.arrow_udf(StructType().add("body", BinaryType()).add("content", BinaryType()))
 def gzip_round_trip(bodies: pa.Array) -> pa.Array:
     """Each compressed ``body`` with the ``content`` that it unpacks to. As two calls, Spark would compress twice."""
     compressed = _each(_deflate, bodies)
-    return pa.StructArray.from_arrays([compressed, _each(_inflate, compressed)], ["body", "content"])
+    contents = _each(lambda body: body and zlib.decompress(body, GZIP_WINDOW), compressed)
+    return pa.StructArray.from_arrays([compressed, contents], ["body", "content"])
 
 
 def starts_as_gzip(body: Column | str) -> Column:

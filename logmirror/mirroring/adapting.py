@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.functions.compression import gunzip_bytes
+from logmirror.functions.compression import gunzip_digest
 from logmirror.operators.adapters import Adapter, Record, RecordAdapter, json_envelope, verbatim, with_headers
 from logmirror.operators.events import EventRules, to_events
 from logmirror.operators.records import spread, with_values
@@ -31,7 +31,7 @@ def properties_after_compression(log: DataFrame) -> DataFrame:
     records = with_values(log).where(F.size("headers") > 0)
     events = to_events(spread(records), EventRules(with_headers, compression="gzip"))
     received = events.select(
-        *RECORD, F.map_entries("properties").alias("entries"), F.md5(gunzip_bytes("body")).alias("plain_md5")
+        *RECORD, F.map_entries("properties").alias("entries"), gunzip_digest("body")["md5"].alias("plain_md5")
     )
     # With a plain inline, Spark would build every map a second time just to filter out the empty ones.
     entries = F.inline_outer("entries").alias("property_name", "property_value")

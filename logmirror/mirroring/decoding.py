@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from logmirror.functions.codecs import big_endian_long, is_utf8, utf8_text
 from logmirror.functions.strict_json import decode_json
 from logmirror.operators.events import decode
+from logmirror.operators.joins import Lookup
 from logmirror.operators.records import spread, subscribe, subscribe_to_table
 from logmirror.schemas import RECORD, RECORD_FIELDS
 from logmirror.session import cached
@@ -22,13 +23,10 @@ def _distinct_contents(log: DataFrame) -> DataFrame:
     return log.select(*RECORD, "record_key", "record_value").distinct()
 
 
-def _declared_as(log: DataFrame, formats: DataFrame, value_format: str) -> DataFrame:
-    return subscribe_to_table(log, formats.where(F.col("value_format") == value_format))
-
-
 def text_records(log: DataFrame, formats: DataFrame) -> DataFrame:
     """The records of text topics as UTF-8, with U+FFFD for ill-formed bytes and flags that tell of them."""
-    decoded = decode(_distinct_contents(_declared_as(log, formats, "string")), utf8_text, utf8_text)
+    records = subscribe_to_table(log, formats.where(F.col("value_format") == "string"))
+    decoded = decode(_distinct_contents(records), utf8_text, utf8_text)
     return decoded.select(
         *RECORD,
         F.col("key").alias("key_text"),
@@ -40,10 +38,15 @@ def text_records(log: DataFrame, formats: DataFrame) -> DataFrame:
 
 
 def long_records(log: DataFrame, formats: DataFrame) -> DataFrame:
-    """The records of topics of 64-bit integers as numbers; ``problem`` names a side that is not eight bytes."""
-    decoded = decode(_declared_as(log, formats, "long"), big_endian_long, big_endian_long)
-    named = decoded.withColumnsRenamed({"key": "key_long", "value": "value_long", "reason": "problem"})
-    return named.select(*RECORD, "key_long", "value_long", "problem").distinct()
+    """The records of topics with a side declared as 64-bit integers, each such side as a number or flagged as bad."""
+    declared = {side: F.col(f"{side}_format").eqNullSafe("long") for side in ("key", "value")}
+    formats = formats.where(declared["key"] | declared["value"]).select("topic", "key_format", "value_format")
+    numbers, flags = [], []
+    for side, is_long in declared.items():
+        data = F.when(is_long, F.col(f"record_{side}"))
+        numbers.append(big_endian_long(data).alias(f"{side}_long"))
+        flags.append((data.isNotNull() & (F.octet_length(data) != 8)).alias(f"bad_{side}"))
+    return Lookup(formats, ["topic"]).join(subscribe_to_table(log, formats)).select(*RECORD, *numbers, *flags).distinct()
 
 
 def store_json_records(log: DataFrame, expected: StructType, folder: Folder) -> DataFrame:
@@ -80,7 +83,8 @@ def decode_string(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topics that are declared as 64-bit integers.
 
-    Each record gives its key and value as numbers. ``problem`` is the reason for which a typed mirror would reject it.
+    Each record gives the sides that are so declared as numbers. ``bad_key`` and ``bad_value`` flag each of them that is
+    present but not eight bytes, for which a typed mirror would reject the record.
     """
     return long_records(*read_tables(spark, data_dir, "log_records", "topic_formats"))
 

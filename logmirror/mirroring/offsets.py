@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.clock import period_start
-from logmirror.operators.joins import join_lookup
+from logmirror.operators.joins import join_lookup, salted_join
 from logmirror.operators.positions import is_unread, latest_commits
-from logmirror.operators.records import covered_ranges, row_sizes
-from logmirror.operators.scans import running, slice_by_value, through
+from logmirror.operators.records import covered_ranges, first_arrivals, row_sizes
+from logmirror.operators.scans import fold_below, running, slice_by_value, through
 from logmirror.schemas import BATCH_MS, GROUP_PARTITION, GROUP_RECORD, PARTITION
+from logmirror.session import materialize
 from logmirror.sources.tables import read_table, read_tables
 
 
@@ -24,15 +25,30 @@ def unread_records(log: DataFrame, positions: DataFrame) -> DataFrame:
     return placed.where(is_unread()).select(*GROUP_RECORD, "arrived_at", "nbytes").distinct()
 
 
+def resume_points(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each group's ``next_offset`` in every partition of the topics that it has committed to; null without one."""
+    positions = materialize(latest_commits(commits))
+    subscribed = log.select(PARTITION).distinct().join(positions.select("group_id", "topic").distinct(), "topic")
+    return subscribed.join(positions, GROUP_PARTITION, "left")
+
+
 def positions_after_batches(deliveries: DataFrame) -> DataFrame:
-    """The position that each group has earned in each partition once a batch is written. It never falls."""
+    """The position that each group has earned in each partition once a batch is written. It never falls.
+
+    ``written_at`` is when the batch had reached the hub, and so had every offset below the position that ever did.
+    """
     batches = deliveries.groupBy(*GROUP_PARTITION, "batch_id").agg(
-        (F.max("src_offset") + 1).alias("reached"), F.max("enqueued_at").alias("written_at")
+        (F.max("src_offset") + 1).alias("reached"), F.max("enqueued_at").alias("batch_end")
     )
-    scanned = running(
-        slice_by_value(batches, "batch_id"), GROUP_PARTITION, ["batch_id"], next_offset=through(F.max, "reached")
+    sliced = slice_by_value(batches, "batch_id")
+    earned = materialize(running(sliced, GROUP_PARTITION, ["batch_id"], src_offset=through(F.max, "reached")))
+    covered = fold_below(first_arrivals(deliveries), earned, GROUP_PARTITION, enqueued_at=F.max)
+    return salted_join(earned, covered, GROUP_RECORD).select(
+        *GROUP_PARTITION,
+        "batch_id",
+        F.col("src_offset").alias("next_offset"),
+        F.greatest("batch_end", "enqueued_at").alias("written_at"),
     )
-    return scanned.select(*GROUP_PARTITION, "batch_id", "next_offset", "written_at")
 
 
 def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +61,19 @@ def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_from_committed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records that each group would read if it resumed now. A deleted position means all of them.
+    """List the records that each group would read if it resumed now. Without a position, that is all of them.
 
     There is a row for each group and record at or above the group's latest commit, with its arrival time and size.
+    A group reads every partition of the topics that it has committed to.
     """
     log, commits = read_tables(spark, data_dir, "log_records", "offset_commits")
-    return unread_records(log, latest_commits(commits))
+    return unread_records(log, resume_points(log, commits))
 
 
 def committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each written batch allows its group to commit, and from when.
 
     There is a row for each group, partition and batch among the deliveries. A commit of ``next_offset`` is safe from
-    ``written_at`` on, when the batch's last event reached the hub.
+    ``written_at`` on, when the batch and every delivered offset below it had reached the hub.
     """
     return positions_after_batches(read_table(spark, data_dir, "hub_deliveries"))

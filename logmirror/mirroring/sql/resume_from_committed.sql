@@ -10,5 +10,7 @@ positions AS (
         PARTITION BY group_id, topic, src_partition ORDER BY committed_at DESC, commit_id DESC) = 1
 )
 SELECT group_id, topic, src_partition, src_offset, arrived_at, nbytes
-FROM positions JOIN records USING (topic, src_partition)
+FROM (SELECT DISTINCT group_id, topic FROM offset_commits)
+JOIN records USING (topic)
+LEFT JOIN positions USING (group_id, topic, src_partition)
 WHERE next_offset IS NULL OR src_offset >= next_offset

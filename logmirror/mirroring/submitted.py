@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.codecs import byte_length
-from logmirror.functions.compression import gunzip_bytes
+from logmirror.functions.compression import gunzip_digest
 from logmirror.plans.submissions import Submission, job_name, review_submissions
 from logmirror.schemas import RECORD
 from logmirror.session import side_by_side
@@ -36,7 +36,7 @@ def _handled_events(spark: SparkSession, mirrors: list[Mirror]) -> DataFrame:
     zipped = F.col("job_name").isin([mirror.plan.name for mirror in mirrors if mirror.plan.rules.compression])
     sent = read_folders(spark, HUB_SCHEMA, sorted(hubs))
     plain = sent.where(~zipped).select("job_name", *RECORD, "nbytes")
-    unpacked = sent.where(zipped).select("job_name", *RECORD, byte_length(gunzip_bytes("body")))
+    unpacked = sent.where(zipped).select("job_name", *RECORD, gunzip_digest("body")["nbytes"])
     set_aside = read_folders(spark, QUARANTINE_SCHEMA, quarantines)
     return (
         plain.union(unpacked)

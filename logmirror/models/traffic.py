@@ -27,6 +27,7 @@ SMOOTHING = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
 
 ALARM_SCORE = 4.0
 SILENCE_SCORE = 3.0
+SILENT_SHARE = 0.1
 MAD_TO_SIGMA = 1.4826
 # The least spreads that are believed: that of the root of a Poisson count, and of sizes that vary by a tenth.
 POISSON_SPREAD = 0.5
@@ -122,8 +123,8 @@ def score_hours(log: DataFrame, alarm_score: float = ALARM_SCORE, max_bytes: int
 
     Usual volume is the median of the same and the two adjacent hours of the day; usual size is the topic's median
     hourly geometric mean. Scores are departures in robust standard deviations, so that the anomalies themselves do
-    not widen the limits. A topic's usual bursts do widen them. A silence is an empty hour that should clearly have
-    had traffic.
+    not widen the limits. A topic's usual bursts do widen them. A silence is an hour with at most a tenth of its
+    usual volume, where that is clearly too little.
     """
     hours = materialize(hourly_traffic(log, max_bytes))
     first_hours = hours.groupBy("topic").agg(F.min("hour").alias("first_hour"))
@@ -147,6 +148,7 @@ def score_hours(log: DataFrame, alarm_score: float = ALARM_SCORE, max_bytes: int
     volume_spread = spread(volume_change, POISSON_SPREAD * F.sqrt(usual_burst))
     # The mean size of an hour with few values is uncertain in itself.
     size_spread = F.sqrt(spread(size_change, LEAST_SIZE_SPREAD) ** 2 + F.try_divide(pooled_variance, "n_values"))
+    nearly_empty = F.col("n_records") <= SILENT_SHARE * F.col("usual_records")
     return (
         grid.select("*", _hour_of_day(F.col("hour")))
         .join(usual_volume, ["topic", "hour_of_day"])
@@ -165,7 +167,7 @@ def score_hours(log: DataFrame, alarm_score: float = ALARM_SCORE, max_bytes: int
             F.expm1("usual_size").alias("usual_bytes"),
             "size_score",
             (F.col("volume_score") > alarm_score).alias("surge"),
-            ((F.col("n_records") == 0) & (F.col("volume_score") < -SILENCE_SCORE)).alias("silence"),
+            (nearly_empty & (F.col("volume_score") < -SILENCE_SCORE)).alias("silence"),
             (F.abs("size_score") > alarm_score).alias("size_shift"),
         )
     )

@@ -68,12 +68,14 @@ def measure_overlap(attempts: DataFrame) -> DataFrame:
     )
 
 
-def find_overruns(attempts: DataFrame, jobs: DataFrame) -> DataFrame:
+def find_overruns(attempts: DataFrame, jobs: DataFrame, settings: DataFrame) -> DataFrame:
     """The micro-batches whose sends took longer than the group's batch duration, and so held up the next batch.
 
     A batch commits only when its slowest partition is done, so the one that finished last is named. Of several jobs
-    with one group id, the shortest duration counts.
+    with one group id, the shortest duration counts. A job without a group id takes that of its settings.
     """
+    named_groups = settings.where(F.col("setting") == "group.id")
+    jobs = jobs.join(named_groups, "settings_name", "left").withColumn("group_id", F.nvl("group_id", "setting_value"))
     intervals = jobs.groupBy("group_id").agg(F.min(duration_millis("batch_duration")).alias("interval_ms"))
     ended_at = plus_millis("started_at", F.greatest("duration_ms", F.lit(0))).alias("ended_at")
     batches = attempts.groupBy("batch_id", "group_id").agg(
@@ -118,4 +120,4 @@ def batch_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     ``elapsed_ms`` runs from a batch's first attempt to the end of its last, which was for ``last_topic`` and
     ``last_partition``. A high ``max_attempt_no`` points to retries and not to volume.
     """
-    return find_overruns(*read_tables(spark, data_dir, "send_attempts", "mirror_jobs"))
+    return find_overruns(*read_tables(spark, data_dir, "send_attempts", "mirror_jobs", "consumer_settings"))

@@ -1,7 +1,8 @@
 -- The micro-batches whose sends took longer than the group's batch duration.
 WITH durations AS (
-    SELECT group_id, regexp_extract(batch_duration, '^([0-9]+) *(ms|s|min|h)$', ['amount', 'unit']) AS part
-    FROM mirror_jobs
+    SELECT coalesce(group_id, setting_value) AS group_id,
+           regexp_extract(batch_duration, '^([0-9]+) *(ms|s|min|h)$', ['amount', 'unit']) AS part
+    FROM mirror_jobs LEFT JOIN (SELECT * FROM consumer_settings WHERE setting = 'group.id') USING (settings_name)
     WHERE regexp_full_match(batch_duration, '0*[1-9][0-9]* *(ms|s|min|h)')
 ),
 intervals AS (

@@ -44,11 +44,11 @@ def large(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """All ``rows`` whose keys are in ``wanted``, and few others, found without a shuffle of ``rows``.
 
     The keys are hashed into a Bloom filter, a table of 64-bit words that fits the broadcast bound however many keys
-    there are. They must have the same types on both sides.
+    there are. They must have the same types on both sides. As a 'left_anti' join, it gives all the other rows.
     """
     n_words = max(FEWEST_SCREEN_WORDS, Bounds.of(rows.sparkSession).broadcast_bytes // SCREEN_WORD_BYTES)
     hashed = F.xxhash64(*keys)
@@ -56,7 +56,7 @@ def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     bits = bit_of(hashed).bitwiseOR(bit_of(F.shiftright(hashed, 6))).bitwiseOR(bit_of(F.shiftright(hashed, 12)))
     words = wanted.groupBy(word.alias("screen_word")).agg(F.bit_or(bits).alias("screen_bits"))
     passes = (word == F.col("screen_word")) & (F.col("screen_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 class Lookup:
@@ -106,7 +106,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     keys = list(keys)
     task_rows = Bounds.of(rows.sparkSession).task_rows
     sizes = materialize(rows.groupBy(keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > task_rows))
-    share = max(task_rows, sizes.agg(total("n_rows")).first()[0] // MAX_SALTED_KEYS)
+    n_hot_rows = sizes.agg(total("n_rows")).first()[0]
+    if not n_hot_rows:
+        return rows.join(large(lookup), keys, how)
+    share = max(task_rows, n_hot_rows // MAX_SALTED_KEYS)
     hot_keys = sizes.where(F.col("n_rows") > share).select(*keys, ceil_div(F.col("n_rows"), share).alias("salts"))
     hot, salts = F.broadcast(hot_keys), F.coalesce("salts", F.lit(1))
     light_columns = [

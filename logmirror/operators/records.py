@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmirror.functions.bitmaps import bit_of, count_offsets, holds, word_of
+from logmirror.functions.bitmaps import bit_of, count_offsets, holds, offsets_in, word_of
 from logmirror.functions.codecs import byte_length
-from logmirror.operators.joins import Lookup, join_lookup
+from logmirror.operators.joins import Lookup, screen
 from logmirror.schemas import GROUP_RECORD, PACKET_LIMIT, PARTITION, RECORD
-from logmirror.session import Bounds
+from logmirror.session import Bounds, materialize
 
 
 def subscribe(log: DataFrame, topics: Sequence[str] | None) -> DataFrame:
@@ -52,7 +52,7 @@ def first_arrivals(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy(GROUP_RECORD).agg(F.min("enqueued_at").alias("enqueued_at"))
 
 
-def spread(rows: DataFrame, keys: Sequence[str] = RECORD) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[Column | str] = RECORD) -> DataFrame:
     """Share costly per-row work among all cores when a scan has too few splits. Large inputs are left alone.
 
     Apply it before any shuffle: counting the splits of a shuffled table would run the shuffle.
@@ -68,8 +68,15 @@ def offset_words(rows: DataFrame, keys: Sequence[str], *aggregates: Column, name
 
 
 def rows_in_words(rows: DataFrame, words: DataFrame, keys: Sequence[str] = PARTITION) -> DataFrame:
-    """The rows whose offset is in the ``bits`` of ``words``, with the other columns of that word added."""
-    matched = join_lookup(rows.withColumn("word", word_of("src_offset")), words, [*keys, "word"])
+    """The rows whose offset is in the ``bits`` of ``words``, with the other columns of that word added.
+
+    If the words are too many to broadcast, the rows are screened first, so that hardly any others are shuffled.
+    """
+    lookup = Lookup(materialize(words), [*keys, "word"])
+    if not lookup.is_small:
+        offsets = F.explode(offsets_in(F.col("bits"), F.col("word"))).alias("src_offset")
+        rows = screen(rows, lookup.table.select(*keys, offsets), [*keys, "src_offset"])
+    matched = lookup.join(rows.withColumn("word", word_of("src_offset")))
     return matched.where(holds(F.col("bits"), F.col("src_offset"))).drop("bits")
 
 

@@ -17,8 +17,6 @@ OFFERED_ADAPTERS = {"default": verbatim, "tagged": tagged}
 # A stored log is copied verbatim and from its beginning, so there these settings keep their defaults.
 FIXED_SETTINGS = ("key.deserializer", "value.deserializer", "auto.offset.reset")
 
-MAX_CONFIG_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Submission:
@@ -30,13 +28,6 @@ class Submission:
     refusal: str | None = None
 
 
-def _config_rows(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_CONFIG_ROWS + 1)
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"one application cannot take more than {MAX_CONFIG_ROWS} rows of job configuration")
-    return rows
-
-
 def job_name(job_id: int) -> str:
     """What keeps a submitted job apart from all others, even from one with the same group id."""
     return f"job-{job_id}"
@@ -47,9 +38,9 @@ def review_submissions(
 ) -> list[Submission]:
     """Overlay and check every job's settings, but for those that are ``fixed``. Nothing of the log is read."""
     maps = defaultdict(dict)
-    for row in _config_rows(settings):
+    for row in settings.toLocalIterator():
         maps[row.settings_name][row.setting] = None if row.setting in fixed else row.setting_value
-    return [_review(row, dict(maps)) for row in _config_rows(jobs)]
+    return [_review(row, dict(maps)) for row in jobs.toLocalIterator()]
 
 
 def _review(row: Row, maps: dict[str, dict]) -> Submission:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.audit.completeness import committed_but_undelivered
-from logmirror.functions.codecs import byte_length
-from logmirror.functions.compression import gunzip_bytes
+from logmirror.functions.compression import gunzip_digest
 from logmirror.operators.events import EventRules
 from logmirror.operators.joins import join_lookup
 from logmirror.operators.outcomes import outcomes, tally
@@ -46,11 +45,11 @@ def oversize_redrive(spark: SparkSession, data_dir: str, work_dir: str | None =
     hub, quarantine = TableHub(folder / "hubs", "hub-gzip"), AppendTable(folder / "too-big", QUARANTINE_SCHEMA)
     oversize = read_table(spark, data_dir, "log_records").where(F.octet_length("record_value") > PACKET_LIMIT)
     redrive_compressed(oversize, hub, quarantine)
-    unpacked = outcomes(hub.read(), quarantine.read()).withColumn("plain", gunzip_bytes("body"))
+    unpacked = outcomes(hub.read(), quarantine.read()).withColumn("plain", gunzip_digest("body"))
     return unpacked.select(
         *RECORD,
-        byte_length("plain").alias("plain_bytes"),
-        F.md5("plain").alias("plain_md5"),
+        F.col("plain.nbytes").alias("plain_bytes"),
+        F.col("plain.md5").alias("plain_md5"),
         F.col("nbytes").alias("gzip_bytes"),
         F.isnull("reason").alias("resent"),
     )

@@ -1,12 +1,13 @@
 """Consumers of a hub: the two things that a mirror leaves to them are decompressing and dropping duplicates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.functions.codecs import byte_length
-from logmirror.functions.compression import gunzip_bytes, starts_as_gzip
+from logmirror.functions.compression import gunzip_digest, gunzip_rows, starts_as_gzip
 from logmirror.schemas import GROUP_RECORD, PARTITION_FIELDS, TABLES
-from logmirror.session import cached
+from logmirror.session import side_by_side
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import AppendTable
 from logmirror.sources.replay import stream_in_batches
@@ -16,29 +17,32 @@ from logmirror.streaming.seen import SeenOffsets
 
 
 class GzipConsumer(StreamJob):
-    """Decompresses each event of a hub into ``events``. Unreadable ones go to ``quarantine`` as they came."""
+    """Decompresses each event of a hub into ``events``. Unreadable ones go to ``quarantine`` as they came.
+
+    A content of more than 4 MiB takes several rows, numbered by ``chunk_no``, so that no size can stop the job.
+    """
 
     def __init__(self, folder: Folder, hub_name: str):
         super().__init__(folder)
         self.hub_name = hub_name
         schema = f"{TABLES['hub_deliveries']}, status string"
-        self.events = AppendTable(folder / "events", schema)
+        self.events = AppendTable(folder / "events", f"{schema}, chunk_no int, plain_bytes bigint, plain_md5 string")
         self.quarantine = AppendTable(folder / "quarantine", schema)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        status = (
+        return stream.where(F.col("hub_name") == self.hub_name)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        fields = {"body": "bytes", "chunk_no": "number", "plain_bytes": "of.nbytes", "plain_md5": "of.md5"}
+        readable = gunzip_rows(batch).withColumns({name: F.col(f"chunk.{field}") for name, field in fields.items()})
+        fault = (
             F.when(F.isnull("body") | (F.octet_length("body") == 0), "no_body")
             .when(~starts_as_gzip("body"), "not_gzip")
-            .when(F.isnull("content"), "corrupt")
-            .otherwise("ok")
+            .otherwise("corrupt")
         )
-        unpacked = stream.where(F.col("hub_name") == self.hub_name).withColumn("content", gunzip_bytes("body"))
-        return unpacked.withColumns({"status": status, "body": F.coalesce("content", "body")}).drop("content")
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.events.write(batch.where(F.col("status") == "ok"), once_for=self.label(batch_id))
-            self.quarantine.write(batch.where(F.col("status") != "ok"), once_for=self.label(batch_id))
+        unreadable = batch.where(F.isnull(gunzip_digest("body"))).withColumn("status", fault)
+        writes = ((self.events, readable.withColumn("status", F.lit("ok"))), (self.quarantine, unreadable))
+        side_by_side(batch.sparkSession, [partial(table.write, rows, self.label(batch_id)) for table, rows in writes])
 
 
 class ExactlyOnceFeed(StreamJob):
@@ -67,15 +71,10 @@ def consume_gzip_hub(
     """
     consumer = GzipConsumer(run_folder(spark, work_dir), hub_name)
     consumer.drain(stream_table(spark, data_dir, "hub_deliveries"))
-    plain = F.when(F.col("status") == "ok", F.col("body"))
-    consumed = consumer.events.read().union(consumer.quarantine.read())
-    return consumed.select(
-        "delivery_id",
-        "status",
-        byte_length(plain).alias("plain_bytes"),
-        F.md5(plain).alias("plain_md5"),
-        F.col("properties")["key"].alias("key_property"),
-    )
+    events = consumer.events.read().where(F.col("chunk_no") == 0)
+    consumed = events.unionByName(consumer.quarantine.read(), allowMissingColumns=True)
+    key_property = F.col("properties")["key"].alias("key_property")
+    return consumed.select("delivery_id", "status", "plain_bytes", "plain_md5", key_property)
 
 
 def stream_dedupe_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

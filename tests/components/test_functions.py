@@ -2,6 +2,7 @@
 
 import base64
 import gzip
+import hashlib
 import itertools
 import random
 
@@ -84,14 +85,27 @@ def test_gzipped_bodies_are_standard_gzip_and_unpack_again(spark):
     packed = evaluate(spark, compression.gzip_bytes, bodies)
     assert list(map(gzip.decompress, packed)) == bodies
     assert evaluate(spark, compression.gzip_length, [*bodies, None]) == [*map(len, packed), None]
-    assert evaluate(spark, compression.gunzip_bytes, [*packed, 2 * packed[1]]) == [*bodies, b"aa"]
+    assert evaluate(spark, compression.gunzip_digest, [*packed, 2 * packed[1]]) == [
+        {"nbytes": len(body), "md5": hashlib.md5(body).hexdigest(), "sha256": hashlib.sha256(body).digest()}
+        for body in [*bodies, b"aa"]
+    ]
+
+
+def test_contents_of_any_size_come_in_bounded_chunks(spark):
+    sizes = [0, compression.CHUNK_BYTES, 2 * compression.CHUNK_BYTES + 1]
+    contents = [(bytes(range(251)) * (size // 251 + 1))[:size] for size in sizes]
+    rows = spark.createDataFrame([*enumerate(map(gzip.compress, contents)), (3, b"plain")], "id int, body binary")
+    chunks = compression.gunzip_rows(rows.coalesce(1)).select("id", "chunk.bytes").collect()
+    assert [b"".join(chunk for owner, chunk in chunks if owner == number) for number in range(3)] == contents
+    assert {owner for owner, _ in chunks} == {0, 1, 2}
+    assert max(len(chunk) for _, chunk in chunks) == compression.CHUNK_BYTES
 
 
 def test_damaged_gzip_unpacks_to_null(spark):
     whole = gzip.compress(b"some content")
     wrong_checksum, wrong_length = whole[:-8] + bytes(4) + whole[-4:], whole[:-4] + bytes(4)
     damaged = [None, b"plain", wrong_checksum, wrong_length, whole + b"x", *(whole[:cut] for cut in range(len(whole)))]
-    assert set(evaluate(spark, compression.gunzip_bytes, damaged)) == {None}
+    assert set(evaluate(spark, compression.gunzip_digest, damaged)) == {None}
 
 
 def test_json_decodes_into_nested_types_without_coercion(spark):
@@ -116,3 +130,10 @@ def test_json_decodes_into_nested_types_without_coercion(spark):
     values += [sound + tail for tail in tails]
     decoded = evaluate(spark, lambda data: decode_json(data, expected), values)
     assert decoded == 2 * [{"on": True, "at": {"x": 1.0, "tags": ["a"]}}] + (len(values) - 2) * [None]
+
+
+def test_json_may_have_a_field_of_any_name(spark):
+    values = [b'{"n":1,"__seal__":"x"}', b'{"n":2,"__seal__":{"a":[]}}']
+    assert evaluate(spark, lambda data: decode_json(data, StructType().add("n", "long")), values) == [{"n": 1}, {"n": 2}]
+    named = StructType().add("__seal__", "string")
+    assert evaluate(spark, lambda data: decode_json(data, named), values) == [{"__seal__": "x"}, None]

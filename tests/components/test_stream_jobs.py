@@ -154,7 +154,8 @@ def test_the_gzip_consumer_keeps_properties_and_quarantines_original_bytes(folde
     stream = stream_of(folder, "hub_deliveries", [*events, record(1, body=body, hub_name="other")])
 
     def view(job):
-        return job.events.read().union(job.quarantine.read()).selectExpr("status", "body", "properties.a")
+        both = job.events.read().unionByName(job.quarantine.read(), allowMissingColumns=True)
+        return both.selectExpr("status", "body", "properties.a")
 
     assert states(lambda: GzipConsumer(folder, "hub"), stream, 1, view) == [
         [("corrupt", body[:-1], "1"), ("ok", b"content", "1")]

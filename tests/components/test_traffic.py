@@ -56,6 +56,11 @@ def test_just_the_planted_surge_silence_and_size_shift_are_flagged(spark):
     assert flagged == {("surge", at(hours=27)), ("silence", at(hours=60)), ("size_shift", at(hours=110))}
 
 
+def test_an_hour_that_is_nearly_empty_is_a_silence(spark):
+    hours = rows_of(score_hours(frame(spark, "log_records", week(volumes={60: 1}))))
+    assert [row["hour_start"] for row in hours if row["silence"]] == [at(hours=60)]
+
+
 def test_the_forecast_follows_the_daily_rhythm_and_knows_nothing_of_its_day(spark):
     past = [row for row in week() if row["arrived_at"] < at(days=6)]
     flood = [record(10**6 + number, arrived_at=at(days=6, hours=3)) for number in range(500)]
