@@ -5,7 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from logmirror.errors import JobRefused, UndeliverableRecord
-from logmirror.mirroring.runs import mirror_stored_log
+from logmirror.mirroring.runs import follow_stored_log, mirror_stored_log
 from logmirror.operators.adapters import ColumnAdapter, Record
 from logmirror.operators.events import SET_ASIDE, Policy
 from logmirror.plans.jobs import ALL_TOPICS, MirrorJob, plan_job
@@ -25,6 +25,7 @@ __all__ = [
     "Record",
     "UndeliverableRecord",
     "build_session",
+    "follow_stored_log",
     "mirror_stored_log",
     "plan_job",
     "start_live_mirror",

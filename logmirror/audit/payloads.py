@@ -1,6 +1,6 @@
 """Whether the bytes are right: in the hub against the log, and in the log against its declared formats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmirror.functions.bitmaps import bit_of, count_offsets
@@ -17,10 +17,10 @@ SIDES = ("key", "value")
 TYPED_FORMATS = ("string", "long")
 
 
-def _received(deliveries: DataFrame, gzip_hubs: tuple[str, ...]) -> DataFrame:
-    """Length and fingerprint of each delivery's content. Only compressed bodies are handed to Python."""
+def received_contents(deliveries: DataFrame, gzip_hubs: tuple[str, ...], *columns: Column | str) -> DataFrame:
+    """Length and fingerprint of each delivery's content, with ``columns``. Only compressed bodies go to Python."""
     zipped = F.col("hub_name").isin(list(gzip_hubs))
-    facts = ["delivery_id", *GROUP_RECORD, F.isnotnull("body").alias("has_body")]
+    facts = ["delivery_id", *GROUP_RECORD, F.isnotnull("body").alias("has_body"), *columns]
     plain = deliveries.where(~zipped).select(
         *facts, byte_length("body").alias("actual_bytes"), fingerprint("body").alias("actual")
     )
@@ -38,7 +38,7 @@ def compare_payloads(deliveries: DataFrame, log: DataFrame, gzip_hubs: tuple[str
         *RECORD, byte_length("record_value").alias("expected_bytes"), fingerprint("record_value").alias("expected")
     )
     intact = F.when(F.col("has_body"), F.col("actual") == F.col("expected")).otherwise(F.isnull("expected"))
-    compared = salted_join(_received(deliveries, gzip_hubs), values.distinct(), OFFSET_FIRST)
+    compared = salted_join(received_contents(deliveries, gzip_hubs), values.distinct(), OFFSET_FIRST)
     wrong = materialize(compared.where(~intact.eqNullSafe(True)).drop("expected"))
 
     content = [*RECORD, "actual_bytes", "actual"]

@@ -15,9 +15,10 @@ from logmirror.operators.events import ACTIONS, Policy
 from logmirror.plans.jobs import MirrorJob, plan_job
 from logmirror.session import build_session
 from logmirror.sinks.folders import run_folder
-from logmirror.sources.tables import read_tables, stream_table
+from logmirror.sources.tables import read_tables
 from logmirror.streaming.live import mirror_live_endpoints, start_live_mirror
 from logmirror.streaming.mirror import Mirror
+from logmirror.streaming.stored_log import StoredLogReader
 
 EXIT_HALTED = 1
 EXIT_REFUSED = 2
@@ -52,8 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     mirror = commands.add_parser("mirror", help="mirror topics into one hub", argument_default=argparse.SUPPRESS)
     _add_job_arguments(mirror)
     mirror.add_argument("--data-dir", help="drain the stored log in this folder, in place of reading live brokers")
+    mirror.add_argument("--follow", action="store_true", help="keep reading a stored log as it grows, until stopped")
     mirror.add_argument("--work-dir", help=WORK_DIR_HELP)
-    mirror.set_defaults(command=_mirror, data_dir=None, work_dir=None)
+    mirror.set_defaults(command=_mirror, data_dir=None, follow=False, work_dir=None)
 
     submitted = commands.add_parser("submitted", help="run all sound jobs of mirror_jobs between their live endpoints")
     submitted.add_argument("--data-dir", required=True, help=DATA_DIR_HELP)
@@ -91,6 +93,8 @@ def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
     add("--max-batch-records", type=int, help="the most records that one micro-batch takes from live brokers")
     add("--max-task-records", type=int, help="the most records that one task takes from live brokers")
     add("--starting-offsets", help='where a new live mirror begins, as JSON: {"topic": {"partition": offset}}')
+    add("--drop-repeats", action="store_true", help="send a record once even if a batch holds it several times")
+    add("--kept-commits", type=int, help="discard this run's older commits beyond this number (default: keep all)")
     for reason in fields(Policy):
         flag = "--on-" + reason.name.replace("_", "-")
         add(flag, dest=reason.name, choices=ACTIONS, help=f"what to do with such a record (default {reason.default})")
@@ -124,7 +128,11 @@ def _mirror(options: argparse.Namespace) -> None:
     else:
         hub = plan.remote_hub(from_brokers=False) if job.hub_conn else None
         mirror = Mirror(plan, run_folder(spark, options.work_dir), hub)
-        mirror.drain(stream_table(spark, options.data_dir, "log_records"))
+        reader = StoredLogReader([mirror], mirror.folder, options.data_dir)
+        if options.follow:
+            reader.wait_for(reader.follow())
+        else:
+            reader.catch_up()
     print(f"batches committed in {mirror.folder.path}: {mirror.commits.n_writes()}")
 
 

@@ -18,6 +18,7 @@ GZIP_LEVEL = 6
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 CHUNK_BYTES = 4 << 20
+WHOLE = 2**31 - 1
 DIGEST = StructType().add("nbytes", LongType()).add("md5", StringType()).add("sha256", BinaryType())
 CHUNK = StructType().add("number", IntegerType()).add("bytes", BinaryType()).add("of", DIGEST)
 
@@ -26,16 +27,16 @@ def _deflate(body: bytes | None) -> bytes | None:
     return None if body is None else zlib.compress(body, GZIP_LEVEL, GZIP_WINDOW)
 
 
-def _chunks(body: bytes) -> Iterator[bytes]:
+def _chunks(body: bytes, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
     """The content of all members of a gzip file, in one or more chunks. Damage raises ``zlib.error``."""
     chunk = b""
     while True:
         member = zlib.decompressobj(GZIP_WINDOW)
         while not member.eof:
-            if len(chunk) == CHUNK_BYTES:
+            if len(chunk) == chunk_bytes:
                 yield chunk
                 chunk = b""
-            more = member.decompress(body, CHUNK_BYTES - len(chunk))
+            more = member.decompress(body, chunk_bytes - len(chunk))
             if not (more or member.eof):
                 raise zlib.error("the body is cut short")
             chunk, body = chunk + more, member.unconsumed_tail
@@ -78,10 +79,10 @@ def gunzip_digest(bodies: pa.Array) -> pa.Array:
     return _each(_digest, bodies, to_arrow_type(DIGEST))
 
 
-def gunzip_rows(rows: DataFrame) -> DataFrame:
+def gunzip_rows(rows: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The rows whose ``body`` is sound gzip, once for each ``chunk`` of its content, which replaces the body.
 
-    A chunk has its ``number`` from 0, up to 4 MiB of ``bytes``, and the digest ``of`` the whole content.
+    A chunk has its ``number`` from 0, up to ``chunk_bytes`` of ``bytes``, and the digest ``of`` the whole content.
     """
 
     def inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +94,7 @@ def gunzip_rows(rows: DataFrame) -> DataFrame:
         for batch in batches:
             held, n_held = [], 0
             for place, body in enumerate(batch["body"].to_numpy(zero_copy_only=False)):
-                for number, chunk in enumerate(_chunks(body) if (digest := _digest(body)) else ()):
+                for number, chunk in enumerate(_chunks(body, chunk_bytes) if (digest := _digest(body)) else ()):
                     held.append((place, (number, chunk, digest)))
                     n_held += len(chunk)
                     if n_held >= CHUNK_BYTES:

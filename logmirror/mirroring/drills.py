@@ -1,14 +1,16 @@
 """Failure drills: what a mirror's guarantees amount to on a given log when a batch does not finish."""
 
 from contextlib import suppress
+from dataclasses import replace
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmirror.audit.mirrors import audit_mirror
 from logmirror.errors import UndeliverableRecord
-from logmirror.functions.clock import DAY_MS, period_index
-from logmirror.operators.backlog import split_backlog
+from logmirror.operators.backlog import split_at_instants, split_backlog
 from logmirror.operators.events import SET_ASIDE
 from logmirror.operators.joins import large
 from logmirror.operators.outcomes import TALLIES, tally
@@ -18,11 +20,12 @@ from logmirror.plans.submissions import Submission, review_submissions
 from logmirror.schemas import OFFSET_FIRST, PARTITION, PARTITION_FIELDS, RECORD
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import no_rows
-from logmirror.sources.replay import Replay, stream_in_batches
+from logmirror.sources.replay import Replay, by_day, by_offsets, by_rows
 from logmirror.sources.tables import read_table, read_tables
 from logmirror.streaming.mirror import Mirror
-from logmirror.streaming.runner import DRILL_BATCHES, stop_and_restart
+from logmirror.streaming.runner import DRILL_BATCHES, PlannedStop, stop_and_restart, stop_in
 
+AUDITED_CUTS = (datetime(2025, 3, 5, tzinfo=UTC), datetime(2025, 3, 8, tzinfo=UTC))
 LOSS_SCHEMA = (
     f"job_id bigint, {PARTITION_FIELDS}, n_records bigint, n_delivered bigint, n_set_aside bigint, "
     "n_lost bigint, next_offset bigint"
@@ -36,14 +39,37 @@ def mirror_restart(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """
     folder = run_folder(spark, work_dir)
     mirror = Mirror(plan_job(MirrorJob(ALL_TOPICS, "hub-main", "mirror-restart", policy=SET_ASIDE)), folder)
-    stop_and_restart(mirror.drain, stream_in_batches(spark, data_dir, "log_records", DRILL_BATCHES, folder / "source"))
+    log = read_table(spark, data_dir, "log_records")
+    stop_and_restart(mirror, Replay(log, by_rows(DRILL_BATCHES), folder / "source"))
 
     sent = mirror.hub.read().select(*RECORD, F.md5("body").alias("md5")).groupBy(OFFSET_FIRST)
     received = sent.agg(F.min("md5").alias("body_md5"), F.count("*").alias("deliveries"))
-    offered = read_table(spark, data_dir, "log_records").groupBy(OFFSET_FIRST).agg(F.count("*").alias("source_rows"))
+    offered = log.groupBy(OFFSET_FIRST).agg(F.count("*").alias("source_rows"))
     return received.join(large(offered), OFFSET_FIRST).select(*RECORD, "body_md5", "source_rows", "deliveries")
 
 
+def mirror_self_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stop a mirror before its second commit and restart it, and audit its own tables at both points.
+
+    There is a row for each ``phase``, 'stopped' or 'finished', and partition. The interrupted batch shows as repeated
+    in the end, and nothing is ever lost, committed early or overtaken.
+    """
+    folder, log = run_folder(spark, work_dir), read_table(spark, data_dir, "log_records")
+    job = MirrorJob(ALL_TOPICS, "hub-main", "mirror-audited", policy=SET_ASIDE, drop_repeats=True)
+    mirror = Mirror(plan_job(job), folder)
+    batches = Replay(log, by_offsets(split_at_instants, AUDITED_CUTS), folder / "source")
+
+    def audit(phase: str) -> DataFrame:
+        tables = mirror.hub.read(), mirror.quarantine.read(), mirror.commits.read()
+        return audit_mirror(log, *tables).select(F.lit(phase).alias("phase"), "*")
+
+    with suppress(PlannedStop):
+        mirror.play(batches, stop_in(batches.numbers.index(1) if 1 in batches.numbers else -1), last_number=1)
+    stopped = audit("stopped")
+    mirror.play(batches)
+    return stopped.union(audit("finished"))
+
+
 def mirror_oversize_halt(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Mirror the log day by day under the default policy, and report where an oversize event brings it to a halt.
 
@@ -51,8 +77,8 @@ def mirror_oversize_halt(spark: SparkSession, data_dir: str, work_dir: str | Non
     """
     folder = run_folder(spark, work_dir)
     log = read_table(spark, data_dir, "log_records")
-    mirror = Mirror(plan_job(MirrorJob(ALL_TOPICS, "hub-main", "mirror-strict")), folder)
-    days = Replay(log.withColumn("batch_no", period_index("arrived_at", DAY_MS)), folder / "source")
+    mirror = Mirror(plan_job(MirrorJob(ALL_TOPICS, "hub-main", "mirror-strict", drop_repeats=True)), folder)
+    days = Replay(log, by_day(), folder / "source")
     failed_day = days.numbers[mirror.commits.n_writes()] if _halts(mirror, days) else None
 
     committed = mirror.commits.read().groupBy(PARTITION).agg(F.sum("n_records").alias("n_committed"))
@@ -95,8 +121,9 @@ def mirror_forced_auto_commit(spark: SparkSession, data_dir: str, work_dir: str
 
 def _crash_after_commit(job: Submission, log: DataFrame, folder: Folder) -> DataFrame:
     records = subscribe(log, job.plan.job.topics)
-    mirror = Mirror(job.plan, folder)
-    stop_and_restart(mirror.play, Replay(split_backlog(records, DRILL_BATCHES), folder / f"backlog-{job.job_id}"))
+    mirror = Mirror(replace(job.plan, job=replace(job.plan.job, drop_repeats=True)), folder)
+    thirds = by_offsets(split_backlog, DRILL_BATCHES)
+    stop_and_restart(mirror, Replay(records, thirds, folder / f"backlog-{job.job_id}"))
 
     sent = mirror.hub.read().where(F.col("job_name") == job.plan.name)
     return (

@@ -1,6 +1,4 @@
-"""Running all submitted jobs over a stored log, side by side."""
-
-from functools import partial
+"""Running all submitted jobs over a stored log, which is read once for all of them."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +8,12 @@ from logmirror.functions.codecs import byte_length
 from logmirror.functions.compression import gunzip_digest
 from logmirror.plans.submissions import Submission, job_name, review_submissions
 from logmirror.schemas import RECORD
-from logmirror.session import side_by_side
 from logmirror.sinks.folders import run_folder
 from logmirror.sinks.hubs import HUB_SCHEMA, QUARANTINE_SCHEMA
 from logmirror.sinks.tables import read_folders
-from logmirror.sources.tables import read_tables, stream_table
+from logmirror.sources.tables import read_tables
 from logmirror.streaming.mirror import Mirror
+from logmirror.streaming.stored_log import StoredLogReader
 
 
 def _verdicts(submissions: list[Submission]) -> pa.Table:
@@ -55,8 +53,9 @@ def mirror_configured_jobs(spark: SparkSession, data_dir: str, work_dir: str | N
     apart even if they share a group id.
     """
     submissions = review_submissions(*read_tables(spark, data_dir, "mirror_jobs", "consumer_settings"))
-    folder, stream = run_folder(spark, work_dir), stream_table(spark, data_dir, "log_records")
+    folder = run_folder(spark, work_dir)
     mirrors = [Mirror(job.plan, folder) for job in submissions if job.plan]
-    side_by_side(spark, [partial(mirror.drain, stream) for mirror in mirrors])
+    if mirrors:
+        StoredLogReader(mirrors, folder / "reader", data_dir).catch_up()
     verdicts = spark.createDataFrame(_verdicts(submissions))
     return verdicts.join(_handled_events(spark, mirrors), "job_name", "left").drop("job_name").fillna(0)

@@ -51,8 +51,8 @@ def tag_rows(records: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def in_packets(events: DataFrame, shape: BatchShape, max_bytes: int) -> Iterator[DataFrame]:
-    """Yield cached ``events`` with a ``packet_id``, counted from 0 in each group and partition."""
+def in_packets(events: DataFrame, sizes: DataFrame, shape: BatchShape, max_bytes: int) -> Iterator[DataFrame]:
+    """Yield ``events`` with a ``packet_id``, from 0 in each group and partition. It is worked out from ``sizes``."""
     if shape.most_bytes <= max_bytes:
         # In a mirror that keeps up, this is the usual case: each partition's share of the batch is one packet.
         yield events.withColumn("packet_id", F.lit(0).cast("bigint"))
@@ -64,7 +64,7 @@ def in_packets(events: DataFrame, shape: BatchShape, max_bytes: int) -> Iterator
         cell["lane"] = F.shiftright(ROW_TAG, LANE_SHIFT)
     events, keys = events.withColumns(cell), [*cell, *GROUP_PARTITION]
     short_groups = shape.most_events <= bounds.task_rows
-    spans = packet_spans(events, GROUP_PARTITION, [max_bytes], ORDER, short_groups, within=list(cell))
+    spans = packet_spans(sizes.withColumns(cell), GROUP_PARTITION, [max_bytes], ORDER, short_groups, within=list(cell))
     spans = spans.select(*keys, "packet_id", "first", "last")
 
     # There are never more spans than events, so those of a small batch need no measuring.

@@ -27,7 +27,11 @@ def codec_named(compression: str | None) -> str | None:
 
 @dataclass(frozen=True)
 class EventRules:
-    """How events are made. ``overhead`` is the protocol framing that counts towards each event's size."""
+    """How events are made.
+
+    ``overhead`` is the protocol framing that counts towards each event's size. Given a ``property_overhead``, each
+    property counts too, with its name, its value and that much framing.
+    """
 
     adapter: Adapter = verbatim
     compression: str | None = None
@@ -35,6 +39,7 @@ class EventRules:
     value_decoder: Decoder | None = None
     max_bytes: int = PACKET_LIMIT
     overhead: int = 0
+    property_overhead: int | None = None
 
     @property
     def uses_python(self) -> bool:
@@ -89,5 +94,9 @@ def to_events(records: DataFrame, rules: EventRules = EventRules()) -> DataFrame
     decoded = decode(records, rules.key_decoder, rules.value_decoder)
     events = compress(adapt(decoded, rules.adapter), rules.compression)
     nbytes = byte_length("body") + rules.overhead
+    if rules.property_overhead is not None:
+        texts = F.concat_ws("", F.map_keys("properties"), F.map_values("properties"))
+        n_properties = F.zeroifnull(F.array_size(F.map_keys("properties")))
+        nbytes += F.octet_length(texts) + n_properties * rules.property_overhead
     unfit = F.when(F.col("body").isNull(), "null_value").when(nbytes > rules.max_bytes, "oversize")
     return events.withColumns({"nbytes": nbytes, "reason": F.coalesce("reason", unfit)})

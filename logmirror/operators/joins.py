@@ -90,6 +90,13 @@ class Lookup:
         """An inner join for a table that matches few of ``rows``: however large it is, the others are not shuffled."""
         return self.join(rows if self.is_small else screen(rows, self.table, self.keys))
 
+    def omit(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that :meth:`pick` leaves. Beyond the broadcast bound they are read twice, and few are shuffled."""
+        if self.is_small:
+            return self.join(rows, "left_anti")
+        doubtful = self.join(screen(rows, self.table, self.keys), "left_anti")
+        return doubtful.unionByName(screen(rows, self.table, self.keys, "left_anti"))
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Compute ``lookup`` once, and join it to ``rows`` as a :class:`Lookup`."""

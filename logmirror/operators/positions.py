@@ -49,6 +49,17 @@ def log_end(marks: DataFrame, at: datetime | None = None) -> DataFrame:
     return known.groupBy(PARTITION).agg(F.max_by("end_offset", "polled_at").alias("next_offset"))
 
 
+def end_positions(log: DataFrame) -> DataFrame:
+    """The position just past each partition's highest stored offset."""
+    return log.groupBy(PARTITION).agg((F.max("src_offset") + 1).alias("next_offset"))
+
+
+def offset_at(instant: datetime) -> Column:
+    """Aggregate over a partition: its lowest offset that arrived at or after ``instant``, or else its end."""
+    since = F.when(F.col("arrived_at") >= F.lit(instant), F.col("src_offset"))
+    return F.coalesce(F.min(since), F.max("src_offset") + 1)
+
+
 def is_unread() -> Column:
     """Whether ``src_offset`` is at or above the position ``next_offset``, or there is no position."""
     return F.coalesce(F.col("src_offset") >= F.col("next_offset"), F.lit(True))

@@ -12,7 +12,7 @@ from logmirror.schemas import PARTITION, PARTITION_FIELDS
 from logmirror.sinks.delivery import Sender
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.hubs import QUARANTINE_SCHEMA, TableHub
-from logmirror.sinks.tables import AppendTable, Versions
+from logmirror.sinks.tables import AppendTable
 from logmirror.sources.tables import read_table
 
 DEFAULT_START = datetime(2025, 3, 4, tzinfo=UTC)
@@ -47,17 +47,16 @@ def backfill(
 ) -> BackfillOutput:
     """Send each record between two instants once.
 
-    The output appears as a whole, as the newest version in ``folder``, which supersedes those of earlier runs.
+    The output appears as a whole, as the folder ``backfill`` inside ``folder``, in place of an earlier run's.
     """
-    runs = Versions(folder)
-    with runs.drafted() as draft:
+    with (folder / "backfill").replaced() as draft:
         output = BackfillOutput(draft)
         output.ranges.write(offsets_between(log, start, end))
         ranged = Lookup(output.ranges.read(), PARTITION).join(log)
         inside = F.col("src_offset").between(F.col("from_offset"), F.col("until_offset") - 1)
         sender = Sender(output.hub, output.quarantine, "backfill", rules=rules)
         sender.send_records(ranged.where(inside).select(log.columns))
-    return BackfillOutput(runs.latest())
+    return BackfillOutput(folder / "backfill")
 
 
 def mirror_backfill(

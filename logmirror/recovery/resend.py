@@ -10,6 +10,7 @@ from logmirror.operators.joins import join_lookup
 from logmirror.operators.outcomes import outcomes, tally
 from logmirror.operators.records import with_values
 from logmirror.schemas import GROUP_PARTITION, GROUP_RECORD, PACKET_LIMIT, RECORD
+from logmirror.session import materialize
 from logmirror.sinks.delivery import Sender
 from logmirror.sinks.folders import run_folder
 from logmirror.sinks.hubs import QUARANTINE_SCHEMA, TableHub
@@ -23,7 +24,7 @@ def redrive_compressed(
     """Gzip the ``records`` that are in neither output yet. Those that then fit go to ``hub``, the others stay aside."""
     pending = join_lookup(records, outcomes(hub.read(), quarantine.read()).select(RECORD), RECORD, "left_anti")
     rules = EventRules(compression="gzip", max_bytes=max_bytes)
-    Sender(hub, quarantine, "redrive", rules=rules).send_records(pending, batch_id=hub.table.n_writes())
+    Sender(hub, quarantine, "redrive", rules=rules).send_records(materialize(pending), batch_id=hub.table.n_writes())
 
 
 def resend_missing(
@@ -32,7 +33,7 @@ def resend_missing(
     """Send to ``hub``, once per group, each value that the group committed but never delivered."""
     settled = deliveries.select(GROUP_RECORD).union(outcomes(hub.read(), quarantine.read()).select(GROUP_RECORD))
     missing = with_values(committed_but_undelivered(log, settled, commits))
-    Sender(hub, quarantine, "repair").send_records(missing, batch_id=hub.table.n_writes())
+    Sender(hub, quarantine, "repair").send_records(materialize(missing), batch_id=hub.table.n_writes())
 
 
 def oversize_redrive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,10 @@ PACKET_LIMIT = 262_144
 BATCH_MS = 5_000
 """The usual time between a mirror's micro-batches."""
 
+STATE_BLOCK_MS = 6 * 60 * 60 * 1_000
+STATE_BLOCK_SHIFT = 24
+"""The state of a stream is partitioned into blocks of six hours, or of ``2 ** 24`` offsets of one partition."""
+
 PARTITION = ["topic", "src_partition"]
 RECORD = [*PARTITION, "src_offset"]
 GROUP_PARTITION = ["group_id", *PARTITION]

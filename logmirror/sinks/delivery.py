@@ -4,8 +4,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logmirror.errors import UndeliverableRecord
@@ -13,19 +14,39 @@ from logmirror.functions.aggregates import total
 from logmirror.functions.bitmaps import count_offsets
 from logmirror.operators.batch_packing import ROW_TAG, BatchShape, in_packets
 from logmirror.operators.events import SET_ASIDE, EventRules, Policy, to_events
+from logmirror.operators.joins import screen
 from logmirror.operators.records import offset_words
-from logmirror.schemas import GROUP_PARTITION, PARTITION_FIELDS, RECORD
-from logmirror.session import cached, side_by_side
+from logmirror.schemas import GROUP_PARTITION, GROUP_RECORD, OFFSET_FIRST, PARTITION_FIELDS, RECORD
+from logmirror.session import cached, materialize, side_by_side
+from logmirror.sinks.folders import Folder, scratch_folder
 from logmirror.sinks.hubs import Hub
 from logmirror.sinks.tables import AppendTable
 
 SOURCE_COLUMNS = ("record_key", "record_value", "headers", "created_at", "arrived_at")
 LEDGER_FIELDS = (
-    f"group_id string, {PARTITION_FIELDS}, from_offset bigint, next_offset bigint, n_records bigint, n_events bigint, "
-    "n_bytes bigint, n_set_aside bigint, n_fatal bigint, densest_rows bigint"
+    f"group_id string, {PARTITION_FIELDS}, from_offset bigint, until_offset bigint, n_records bigint, "
+    "n_events bigint, n_bytes bigint, n_set_aside bigint"
 )
 
 
+class Outgoing(NamedTuple):
+    """The events of one batch: the ``sizes`` and reasons of all, which are cheap to read, and those to be written."""
+
+    sizes: DataFrame
+    sendable: DataFrame
+    set_aside: DataFrame
+
+
+class Ledger(NamedTuple):
+    """A batch's stored ``rows``, one per group and partition, and their totals."""
+
+    rows: DataFrame
+    n_rows: int
+    n_fatal: int
+    n_set_aside: int
+    shape: BatchShape
+
+
 @dataclass(frozen=True)
 class Sender:
     """Makes events of a job's records and sends them, a batch at a time, stamped with its name and group id."""
@@ -39,14 +60,34 @@ class Sender:
 
     def send_records(self, records: DataFrame, batch_id: int = 0) -> None:
         """Send a table of log rows as one batch, outside any stream. A record with copies goes once."""
-        with self.outgoing(records.distinct(), batch_id) as events:
-            self.deliver(events, self.ledger(events))
+        with scratch_folder(records.sparkSession) as scratch:
+            events = self.outgoing_once(records, batch_id)
+            self.deliver(events, self.ledger(events, scratch))
 
     @contextmanager
-    def outgoing(self, records: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Yield the events of one batch, cached, so that the source is read and adapted once.
+    def outgoing(self, records: DataFrame, batch_id: int) -> Iterator[Outgoing]:
+        """Yield an event for each row of a micro-batch from ``tag_rows``. They are cached, and so adapted once."""
+        with cached(self._events(records, batch_id)) as events:
+            yield Outgoing(events, events.where(F.isnull("reason")), events.where(self.policy.says("quarantine")))
+
+    def outgoing_once(self, records: DataFrame, batch_id: int) -> Outgoing:
+        """An event for each distinct record of a batch of any size. No payload is cached, so each write reads anew.
+
+        A narrow pass finds the sizes and the few records that have copies. Only those are shuffled to be merged.
+        """
+        events, keys = self._events(records, batch_id), [*OFFSET_FIRST, "group_id"]
+        sizes = materialize(events.groupBy(*GROUP_RECORD, ROW_TAG, "nbytes", "reason").count())
+        repeated = sizes.where(F.col("count") > 1)
+        single, doubtful = (
+            self._events(screen(records, repeated, RECORD, how), batch_id).where(F.isnull("reason"))
+            for how in ("left_anti", "left_semi")
+        )
+        set_aside = events.where(self.policy.says("quarantine")).dropDuplicates(keys)
+        return Outgoing(sizes, single.union(doubtful.dropDuplicates(keys)), set_aside)
+
+    def _events(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """The events of ``records``, whose ``group_id`` column, if they have one, overrides the sender's.
 
-        ``records`` must be distinct or come from ``tag_rows``. A ``group_id`` column of theirs overrides the sender's.
         Only an event that cannot be sent keeps its ``source`` record, and then its body only if that is not the value.
         """
         unsent = F.isnotnull("reason")
@@ -60,10 +101,10 @@ class Sender:
             "batch_id": F.lit(batch_id).cast("bigint"),
             ROW_TAG: F.lit(0).cast("bigint"),
         }
-        with cached(to_events(records, self.rules).withColumns(payloads).drop(*SOURCE_COLUMNS)) as events:
-            yield events.withColumns({name: value for name, value in constants.items() if name not in records.columns})
+        events = to_events(records, self.rules).withColumns(payloads).drop(*SOURCE_COLUMNS)
+        return events.withColumns({name: value for name, value in constants.items() if name not in records.columns})
 
-    def ledger(self, events: DataFrame) -> DataFrame:
+    def ledger(self, events: Outgoing, scratch: Folder) -> Ledger:
         """Per group and partition of a batch: the offsets that it covers, and what will become of its events.
 
         ``n_events`` and ``n_bytes`` are what is to be sent. ``densest_rows`` is the most rows within 64 offsets.
@@ -76,47 +117,48 @@ class Sender:
             "n_fatal": F.count_if(self.policy.says("fail")),
         }
         words = offset_words(
-            events,
+            events.sizes,
             GROUP_PARTITION,
             F.min("src_offset").alias("lowest"),
             F.max("src_offset").alias("highest"),
             F.count("*").alias("n_rows"),
             *(count.alias(name) for name, count in counts.items()),
         )
-        return words.groupBy(GROUP_PARTITION).agg(
+        rows = words.groupBy(GROUP_PARTITION).agg(
             F.min("lowest").alias("from_offset"),
-            (F.max("highest") + 1).alias("next_offset"),
+            (F.max("highest") + 1).alias("until_offset"),
             count_offsets("bits").alias("n_records"),
             *(F.sum(name).alias(name) for name in counts),
             F.max("n_rows").alias("densest_rows"),
         )
-
-    def deliver(self, events: DataFrame, ledger: DataFrame) -> None:
-        """Send :meth:`outgoing` events, given their ledger. If the policy fails any of them, nothing is sent."""
-        n_fatal, n_set_aside, shape = _sum_up(ledger)
-        if n_fatal:
-            fatal = events.where(self.policy.says("fail")).select("reason", *RECORD, "nbytes")
+        name_bytes = F.octet_length(F.concat("group_id", "topic"))
+        figures = [
+            F.count("*"),
+            *map(F.sum, ("n_fatal", "n_set_aside", "n_events")),
+            *map(F.max, ("n_events", "n_bytes", "densest_rows", name_bytes)),
+        ]
+        totals = Observation()
+        named = (figure.alias(f"figure_{number}") for number, figure in enumerate(figures))
+        stored = scratch.store("ledger", rows.observe(totals, *named))
+        n_rows, n_fatal, n_set_aside, *shape = (figure or 0 for _, figure in sorted(totals.get.items()))
+        return Ledger(stored, n_rows, n_fatal, n_set_aside, BatchShape(*shape))
+
+    def deliver(self, events: Outgoing, ledger: Ledger) -> None:
+        """Send the events of a batch, given their ledger. If the policy fails any of them, nothing is sent."""
+        if ledger.n_fatal:
+            fatal = events.sizes.where(self.policy.says("fail")).select("reason", *RECORD, "nbytes")
             raise UndeliverableRecord(*fatal.orderBy(RECORD).first())
         writes = []
-        if shape.n_events:
-            writes.append(partial(self._send, events.where(F.isnull("reason")).drop("reason", "source"), shape))
-        if n_set_aside:
-            set_aside = events.where(self.policy.says("quarantine")).select("*", "source.*")
-            writes.append(partial(self.quarantine.write, set_aside))
-        side_by_side(events.sparkSession, writes)
-
-    def _send(self, events: DataFrame, shape: BatchShape) -> None:
+        if ledger.shape.n_events:
+            writes.append(partial(self._send, events, ledger.shape))
+        if ledger.n_set_aside:
+            writes.append(partial(self.quarantine.write, events.set_aside.select("*", "source.*")))
+        side_by_side(ledger.rows.sparkSession, writes)
+
+    def _send(self, events: Outgoing, shape: BatchShape) -> None:
+        sendable = events.sendable.drop("reason", "source")
         if self.hub.takes_packets:
-            with in_packets(events, shape, self.rules.max_bytes) as packed:
-                self.hub.send(packed)
+            with in_packets(sendable, events.sizes.where(F.isnull("reason")), shape, self.rules.max_bytes) as packed:
+                self.hub.send(packed, shape)
         else:
-            self.hub.send(events)
-
-
-def _sum_up(ledger: DataFrame) -> tuple[int, int, BatchShape]:
-    """A batch's fatal events, its events to set aside, and the shape of the rest."""
-    sums = (F.sum(name) for name in ("n_fatal", "n_set_aside", "n_events"))
-    name_bytes = F.octet_length(F.concat("group_id", "topic"))
-    peaks = (F.max(value) for value in ("n_events", "n_bytes", "densest_rows", name_bytes))
-    n_fatal, n_set_aside, *shape = (value or 0 for value in ledger.agg(*sums, *peaks).first())
-    return n_fatal, n_set_aside, BatchShape(*shape)
+            self.hub.send(sendable, shape)

@@ -4,13 +4,15 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from logmirror.session import shared_folder
 
 LONGEST_SEGMENT = 200
+CLAIM_ATTEMPTS = 1_000
 
 
 def path_segment(name: str) -> str:
@@ -53,6 +55,21 @@ class Folder:
         matches = self._files.globStatus((self / pattern)._hadoop_path)
         return sorted(status.getPath().toString() for status in matches or [])
 
+    def write_text(self, text: str) -> None:
+        """Make this path a new, small file."""
+        stream = self._files.create(self._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._hadoop_path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new table in this folder, and read it. Unlike a checkpoint, it can be read by column."""
         rows.write.parquet((self / name).path)
@@ -66,7 +83,7 @@ class Folder:
     @contextmanager
     def drafted(self) -> Iterator["Folder"]:
         """Yield a hidden sibling to fill. It becomes this folder if the block succeeds and this one is still absent."""
-        draft = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        draft = self._hidden_sibling("draft")
         draft._made_here = True
         try:
             yield draft
@@ -76,6 +93,27 @@ class Folder:
         finally:
             draft.discard()
 
+    @contextmanager
+    def replaced(self) -> Iterator["Folder"]:
+        """Like :meth:`drafted`, but an existing folder gives way. It is hidden from readers, and not deleted."""
+        with self.drafted() as draft:
+            yield draft
+            if self.exists():
+                self.move_to(self._hidden_sibling("superseded"))
+
+    @contextmanager
+    def scratch(self) -> Iterator["Folder"]:
+        """Yield a new folder inside this one, which is deleted when the block ends."""
+        folder = self / f"scratch-{uuid.uuid4().hex}"
+        folder._made_here = True
+        try:
+            yield folder
+        finally:
+            folder.discard()
+
+    def _hidden_sibling(self, kind: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rpartition('/')[0]}/_{kind}-{uuid.uuid4().hex}")
+
     def discard(self) -> None:
         """Delete the folder if this very object made it. Any other folder is left as it is."""
         if self._made_here:
@@ -88,13 +126,21 @@ def run_folder(spark: SparkSession, work_dir: str | None = None) -> Folder:
     return Folder(spark, work_dir or f"{shared_folder(spark)}/logmirror-{uuid.uuid4().hex}")
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[Folder]:
     """A new folder in the shared one for the tables that only a block needs. It is deleted when the block ends."""
-    folder = run_folder(spark)
-    folder.create()
-    folder._made_here = True
-    try:
-        yield folder
-    finally:
-        folder.discard()
+    return Folder(spark, shared_folder(spark)).scratch()
+
+
+def claim_ids(counter: Folder, n_ids: int) -> int:
+    """The first of ``n_ids`` consecutive ids that no other caller gets, in this run or any other.
+
+    The next free id is the name of a folder, so of two callers only one can rename it. The other tries again.
+    """
+    for attempts_left in reversed(range(CLAIM_ATTEMPTS)):
+        with suppress(*(OSError, Py4JJavaError, IndexError) if attempts_left else ()):
+            if not counter.exists():
+                with Folder(counter.spark, counter.path).drafted() as draft:
+                    (draft / "next-0").create()
+            first = int(counter.glob("next-*")[-1].rpartition("-")[2])
+            (counter / f"next-{first}").move_to(counter / f"next-{first + max(1, n_ids)}")
+            return first

@@ -4,22 +4,23 @@ No hub is given a partition key. It places events as it likes, so a source key's
 """
 
 import re
+from dataclasses import replace
+from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmirror.errors import JobRefused
-from logmirror.schemas import EVENT_FIELDS, HEADERS_TYPE, PACKET_LIMIT, PARTITION, RECORD_FIELDS
-from logmirror.sinks.folders import Folder, path_segment
+from logmirror.operators.batch_packing import BatchShape
+from logmirror.operators.events import EventRules
+from logmirror.schemas import EVENT_FIELDS, GROUP_PARTITION, HEADERS_TYPE, PACKET_LIMIT, PARTITION, RECORD_FIELDS, TABLES
+from logmirror.sinks.folders import Folder, claim_ids, path_segment
 from logmirror.sinks.retry import RetryPolicy
 from logmirror.sinks.tables import AppendTable
 
 SENDER_FIELDS = "job_name string, group_id string, batch_id bigint"
-HUB_SCHEMA = (
-    f"hub_name string, {SENDER_FIELDS}, {RECORD_FIELDS}, packet_id bigint, enqueued_at timestamp, "
-    f"nbytes bigint, {EVENT_FIELDS}"
-)
+HUB_SCHEMA = f"{TABLES['hub_deliveries']}, job_name string, packet_id bigint, nbytes bigint"
 QUARANTINE_SCHEMA = (
     f"{SENDER_FIELDS}, {RECORD_FIELDS}, reason string, record_key binary, record_value binary, "
     f"headers {HEADERS_TYPE}, created_at timestamp, arrived_at timestamp, nbytes bigint, {EVENT_FIELDS}"
@@ -33,6 +34,14 @@ LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 REQUEST_TIMEOUT_MS = 60_000
 
+# The most framing that a Kafka producer allows for a record alone in its batch, and for each of its headers.
+RECORD_FRAMING = 96
+HEADER_FRAMING = 10
+
+# A row of a write is numbered by its place in its task, the low 33 bits of Spark's increasing id, and by its task.
+ROWS_PER_TASK = 1 << 33
+TASKS_PER_WRITE = 1 << 21
+
 
 class Hub(Protocol):
     """Takes a batch of events and returns once all of them are accepted."""
@@ -40,7 +49,7 @@ class Hub(Protocol):
     takes_packets: bool
     """Whether events must come with a ``packet_id``."""
 
-    def send(self, events: DataFrame) -> None: ...
+    def send(self, events: DataFrame, shape: BatchShape) -> None: ...
 
 
 def hub_address(connection: Column | str, hub_name: Column | str) -> Column:
@@ -49,7 +58,10 @@ def hub_address(connection: Column | str, hub_name: Column | str) -> Column:
 
 
 class TableHub:
-    """A hub kept as an append-only table below ``hubs``. As with any hub, what was sent stays sent."""
+    """A hub kept as an append-only table below ``hubs``. As with any hub, what was sent stays sent.
+
+    The table has all columns of ``hub_deliveries``, so every audit can read it. It is a single hub partition.
+    """
 
     takes_packets = True
 
@@ -57,11 +69,20 @@ class TableHub:
         self.name = name
         self.retry = retry
         self.table = AppendTable(hubs / f"name-{path_segment(name)}", HUB_SCHEMA, folder_per)
+        self._ids = hubs / "_delivery-ids"
 
-    def send(self, events: DataFrame) -> None:
+    def send(self, events: DataFrame, shape: BatchShape) -> None:
         ordered = events.sortWithinPartitions(*PARTITION, "group_id", "src_offset", "packet_id")
-        accepted = ordered.withColumns({"hub_name": F.lit(self.name), "enqueued_at": F.current_timestamp()})
-        self.retry.run(self.table.write, accepted)
+        first_id = claim_ids(self._ids, shape.n_events * TASKS_PER_WRITE)
+        number = F.monotonically_increasing_id() % ROWS_PER_TASK * TASKS_PER_WRITE + F.spark_partition_id()
+        stamps = {
+            "delivery_id": number + first_id,
+            "send_id": F.xxhash64(F.lit(first_id), *GROUP_PARTITION, "packet_id"),
+            "hub_name": F.lit(self.name),
+            "hub_partition": F.lit(0),
+            "enqueued_at": F.lit(datetime.now(UTC)),
+        }
+        self.retry.run(self.table.write, ordered.withColumns(stamps))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -96,7 +117,12 @@ class EndpointHub:
             "kafka.delivery.timeout.ms": str(patience_ms),
         }
 
-    def send(self, events: DataFrame) -> None:
+    @staticmethod
+    def sizing(rules: EventRules) -> EventRules:
+        """``rules`` that size an event as the producer does, so that it is never handed one that it would refuse."""
+        return replace(rules, overhead=max(rules.overhead, RECORD_FRAMING), property_overhead=HEADER_FRAMING)
+
+    def send(self, events: DataFrame, shape: BatchShape) -> None:
         headers = F.transform(
             F.map_entries("properties"),
             lambda entry: F.struct(entry["key"].alias("key"), entry["value"].cast("binary").alias("value")),

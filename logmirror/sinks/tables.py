@@ -9,7 +9,7 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,15 +71,6 @@ class AppendTable:
                 self._save(rows, draft)
             self._expire_before(part)
 
-    @contextmanager
-    def staged(self, rows: DataFrame, once_for: str | None = None) -> Iterator[DataFrame]:
-        """Write ``rows`` out of sight and yield them as stored. They join the table only if the block succeeds."""
-        part = self._part(once_for)
-        with part.drafted() as draft:
-            self._save(rows, draft / "rows")
-            yield self._read(draft / "rows")
-        self._expire_before(part)
-
     def read(self, written_for: str | None = None) -> DataFrame:
         """All rows, or those of the write with the label ``written_for``."""
         return self._read(self.folder if written_for is None else self._part(written_for))
@@ -178,10 +169,10 @@ class UpsertTable:
     def exists(self) -> bool:
         return self.versions.latest() is not None
 
-    def read(self, keep: Transform = lambda rows: rows) -> DataFrame:
-        """The current rows. ``keep`` may select some keys, which spares merging the others."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         layers = self._layers()
-        rows = keep(read_folders(self.versions.folder.spark, self.schema, layers))
+        rows = read_folders(self.versions.folder.spark, self.schema, layers)
         return self.merge(rows).select(self.schema.names) if len(layers) > 1 else rows
 
     def upsert(self, changes: DataFrame, once_for: str | None = None) -> None:
@@ -210,7 +201,36 @@ class UpsertTable:
         return paths[max((at for at, path in enumerate(paths) if path.endswith("/base")), default=0) :]
 
 
+class BlockTable:
+    """A stream's memory: plain Parquet, partitioned by an integer ``block``, such as a stretch of time or of offsets.
+
+    A batch lists and reads only the blocks that it touches, however long the history. Appends are not atomic and may
+    be repeated after a crash, so the rows must be facts that can be stated twice.
+    """
+
+    def __init__(self, folder: Folder, schema: str, block: Column):
+        self.folder = folder
+        self.schema = StructType.fromDDL(schema)
+        self._block = block
+
+    def append(self, rows: DataFrame, whole_blocks: bool = False) -> None:
+        """Add ``rows`` from the tasks that hold them or, for ``whole_blocks`` of a bounded size, in one file each."""
+        placed = rows.select(*self.schema.names, self._block.alias("block"))
+        if whole_blocks:
+            placed = placed.repartition(self.folder.spark.sparkContext.defaultParallelism, "block")
+        writer_of(placed).mode("append").partitionBy("block").parquet(self.folder.path)
+
+    def read(self) -> DataFrame:
+        return read_folders(self.folder.spark, self.schema, [self.folder.path] if self.folder.exists() else [])
+
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the blocks into which any of ``rows`` would fall."""
+        blocks = rows.select(self._block).distinct().collect() if self.folder.exists() else []
+        folders = (self.folder / f"block={block}" for (block,) in blocks)
+        return read_folders(self.folder.spark, self.schema, [folder.path for folder in folders if folder.exists()])
+
+
 def unless_withdrawn(rows: DataFrame) -> DataFrame:
-    """A ``merge`` for tables that are sets: a row stands until the same row is given with ``withdrawn`` true."""
+    """The facts of a :class:`BlockTable` that stand. One that was stated with ``withdrawn`` true is gone for good."""
     facts = [name for name in rows.columns if name != "withdrawn"]
     return rows.groupBy(facts).agg(F.bool_or("withdrawn").alias("withdrawn")).where(~F.col("withdrawn"))

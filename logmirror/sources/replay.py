@@ -1,59 +1,115 @@
-"""Streaming a stored table in chosen batches. A file stream cuts only between files, so those are laid out first."""
+"""Streaming a stored table in chosen batches, without a copy of its rows.
 
-from pyspark.sql import DataFrame, SparkSession
+A file stream cuts only between files. So what is streamed is a small table of bounds, and each batch reads its own
+stretches of the table's files in place.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logmirror.functions.clock import DAY_MS, ceil_div, floor_div, period_index
+from logmirror.operators.joins import Lookup, join_lookup
+from logmirror.schemas import PARTITION
 from logmirror.sinks.folders import Folder
-from logmirror.sinks.tables import writer_of
-from logmirror.sources.tables import read_table, stream_table
+from logmirror.sinks.tables import Transform, Versions, read_folders
+from logmirror.sources.tables import batch_bytes
 
 
-def _part_size(n_items: int, n_parts: int) -> int:
-    """The most even part size that still cuts ``n_items`` into ``n_parts`` or more, given enough items."""
-    return max(1, min(-(-n_items // n_parts), (n_items - 1) // max(1, n_parts - 1)))
+class Cut(NamedTuple):
+    """How rows fall into batches.
 
+    ``assign`` adds an integer ``batch_no``, which must not fall as ``position`` rises within a file and ``keys``. Beside
+    the table's columns, it may use ``file``, ``file_bytes``, ``file_time`` and ``row_no``.
+    """
 
-def stream_in_batches(spark: SparkSession, data_dir: str, name: str, n_batches: int, scratch: Folder) -> DataFrame:
-    """A table as a stream of at least ``n_batches`` non-empty batches, if it has that many rows.
+    assign: Transform
+    position: str
+    keys: Sequence[str] = ()
 
-    A table of enough files is read in place. Otherwise it is first copied, in smaller files, to ``scratch``. Later
-    calls keep to that copy, since a checkpoint may refer to its files.
-    """
-    table, copy = read_table(spark, data_dir, name), scratch / f"{name}.parquet"
-    n_rows, n_files = table.agg(F.count("*"), F.count_distinct("_metadata.file_path")).first()
-    if n_files < min(n_batches, n_rows) and not copy.exists():
-        with copy.drafted() as draft:
-            writer_of(table).option("maxRecordsPerFile", _part_size(n_rows, n_batches)).parquet(draft.path)
-    if copy.exists():
-        data_dir = scratch.path
-        n_files = read_table(spark, data_dir, name).select("_metadata.file_path").distinct().count()
-    return stream_table(spark, data_dir, name, files_per_batch=_part_size(n_files, n_batches))
+
+def by_day() -> Cut:
+    """A batch for each UTC day of arrival, numbered from the epoch."""
+    return Cut(lambda log: log.withColumn("batch_no", period_index("arrived_at", DAY_MS)), "arrived_at")
+
+
+def by_offsets(split: Callable[..., DataFrame], *arguments) -> Cut:
+    """Batches that each take a range of offsets from every partition, as ``split(log, *arguments)`` numbers them."""
+    return Cut(lambda log: split(log, *arguments), "src_offset", PARTITION)
+
+
+def by_rows(n_batches: int) -> Cut:
+    """Equal shares of the rows, oldest file first: ``n_batches``, or more if the cluster could not hold those."""
+    return Cut(partial(_equal_row_counts, n_batches=n_batches), "row_no")
+
+
+def _equal_row_counts(rows: DataFrame, n_batches: int) -> DataFrame:
+    every_file = Window.partitionBy(F.lit(0))
+    n_needed = ceil_div(F.sum("file_bytes").over(every_file), batch_bytes(rows.sparkSession))
+    files = rows.groupBy("file", "file_bytes", "file_time").count()
+    files = files.select(
+        "file",
+        (F.sum("count").over(every_file.orderBy("file_time", "file")) - F.col("count")).alias("rows_before"),
+        F.sum("count").over(every_file).alias("n_rows"),
+        F.greatest(F.least(n_needed, F.count("*").over(every_file)), F.lit(n_batches)).alias("n_batches"),
+    )
+    batch_no = floor_div((F.col("rows_before") + F.col("row_no")) * F.col("n_batches"), F.col("n_rows"))
+    return join_lookup(rows, files, ["file"]).withColumn("batch_no", batch_no)
 
 
 class Replay:
-    """Feeds ``rows`` to a stream in exact batches: one per value of their integer column ``batch_no``, lowest first.
+    """Feeds a Parquet ``table`` to a stream in exact batches: one per ``batch_no`` of ``cut``, lowest first.
 
-    The rows are laid out in a folder per batch, and each folder is shown to the stream only once the batch before it
-    is written. A new replay on the same ``folder`` takes up where the last one ended.
+    The bounds lie in a folder per batch, which is shown to the stream only once the batch before it is written. A new
+    replay on the same ``folder`` takes up where the last one ended, and cuts any new files into further batches.
 
     Attributes:
+        stream: the bounds, a batch at a time. :meth:`rows` turns them into rows of the table.
         numbers: the ``batch_no`` of each batch, by batch id.
     """
 
-    def __init__(self, rows: DataFrame, folder: Folder):
-        self._waiting, self._released = folder / "waiting", folder / "released"
-        if not folder.exists():
-            with folder.drafted() as draft:
-                writer_of(rows).partitionBy("batch_no").parquet((draft / "waiting").path)
-                (draft / "released").create()
-        self.numbers = sorted(int(path.rpartition("=")[2]) for path in folder.glob("*/batch_no=*"))
-        self.release_after(-1)
-        reader = folder.spark.readStream.schema(rows.drop("batch_no").schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(self._released.path)
-
-    def release_after(self, batch_id: int) -> None:
-        """Show the stream the batch that follows ``batch_id``, if there is one and it is still waiting."""
-        for number in self.numbers[batch_id + 1 : batch_id + 2]:
-            files = self._waiting / f"batch_no={number}"
-            if files.exists():
-                files.move_to(self._released / files.name)
+    def __init__(self, table: DataFrame, cut: Cut, folder: Folder):
+        self._columns, self._cut, self._written = table.columns, cut, folder / "written"
+        facts = {"file": "file_path", "file_bytes": "file_size", "file_time": "file_modification_time"}
+        self._located = table.withColumns(
+            {name: F.col(f"_metadata.{fact}") for name, fact in (facts | {"row_no": "row_index"}).items()}
+        )
+        limits = (F.col(cut.position).alias(name) for name in ("low", "high"))
+        schema = self._located.select("file", *cut.keys, *limits).schema
+
+        known = read_folders(folder.spark, schema, folder.glob("version-*"))
+        with Versions(folder).drafted() as draft:
+            batches = cut.assign(self._located.where(~self._in_files_of(known))).groupBy("batch_no", "file", *cut.keys)
+            bounds = batches.agg(F.min(cut.position).alias("low"), F.max(cut.position).alias("high"))
+            bounds.write.partitionBy("batch_no").parquet((draft / "waiting").path)
+            (draft / "released").create()
+
+        paths = (path.rsplit("/", 2) for path in folder.glob("version-*/*/batch_no=*"))
+        self._batches = sorted((version, int(name.partition("=")[2])) for version, _, name in paths)
+        self.numbers = [number for _, number in self._batches]
+        reader = folder.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        self.stream = reader.parquet(f"{folder.path}/version-*/released")
+
+    def rows(self, bounds: DataFrame) -> DataFrame:
+        """The table's rows within one batch of :attr:`stream`. Only the files that hold any are opened."""
+        bounded = Lookup(bounds, ["file", *self._cut.keys]).join(self._located.where(self._in_files_of(bounds)))
+        return bounded.where(F.col(self._cut.position).between(F.col("low"), F.col("high"))).select(self._columns)
+
+    def mark_written(self, batch_id: int) -> None:
+        (self._written / str(batch_id)).create()
+
+    def release_next(self, last_number: float) -> None:
+        """Show the stream the first batch that is not written yet, unless its number is beyond ``last_number``."""
+        batch_id = len(self._written.glob("*"))
+        for version, number in self._batches[batch_id : batch_id + 1]:
+            plan, name = Folder(self._written.spark, version), f"batch_no={number}"
+            if number <= last_number and (plan / "waiting" / name).exists():
+                (plan / "waiting" / name).move_to(plan / "released" / name)
+
+    @staticmethod
+    def _in_files_of(bounds: DataFrame) -> Column:
+        """A filter that Spark applies to its own list of the table's files, which is at least as long as this one."""
+        return F.col("file").isin([row.file for row in bounds.select("file").distinct().collect()])

@@ -1,4 +1,4 @@
-"""The input tables, each ``NAME.parquet`` (a file or a folder of files) in one data folder."""
+"""The input tables, each ``NAME.parquet`` (a file, or a folder with files at any depth) in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from logmirror.session import Bounds
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).option("recursiveFileLookup", True).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -16,14 +16,20 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, oldest first. By default a batch is as large as the cluster can hold."""
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of a stored table the cluster can hold at once."""
+    return Bounds.of(spark).batch_bytes_per_core * spark.sparkContext.defaultParallelism
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, n_copies: int = 1
+) -> DataFrame:
+    """A table as a stream of its files, oldest first. By default the cluster can just hold ``n_copies`` of a batch."""
     # By default Spark passes over a new file whose date is a week older than the others', as a restored one can be.
-    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(TABLES[name]).options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        cores = spark.sparkContext.defaultParallelism
-        reader.option("maxBytesPerTrigger", Bounds.of(spark).batch_bytes_per_core * cores)
+        reader.option("maxBytesPerTrigger", max(1, batch_bytes(spark) // n_copies))
     # A file stream takes a single file only through a glob, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -10,8 +10,8 @@ from logmirror.schemas import GROUP_RECORD, PARTITION_FIELDS, TABLES
 from logmirror.session import side_by_side
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import AppendTable
-from logmirror.sources.replay import stream_in_batches
-from logmirror.sources.tables import stream_table
+from logmirror.sources.replay import Replay, by_rows
+from logmirror.sources.tables import read_table, stream_table
 from logmirror.streaming.runner import DRILL_BATCHES, StreamJob, stop_and_restart
 from logmirror.streaming.seen import SeenOffsets
 
@@ -84,6 +84,6 @@ def stream_dedupe_deliveries(spark: SparkSession, data_dir: str, work_dir: str |
     ``delivery_id`` names the delivery that was chosen.
     """
     job = ExactlyOnceFeed(run_folder(spark, work_dir))
-    stream = stream_in_batches(spark, data_dir, "hub_deliveries", DRILL_BATCHES, job.folder / "source")
-    stop_and_restart(job.drain, stream)
+    deliveries = read_table(spark, data_dir, "hub_deliveries")
+    stop_and_restart(job, Replay(deliveries, by_rows(DRILL_BATCHES), job.folder / "source"))
     return job.feed.read().select(*GROUP_RECORD, "delivery_id", F.md5("body").alias("body_md5"))

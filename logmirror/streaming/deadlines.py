@@ -6,14 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.functions.clock import MINUTE_MS, period_index, plus_millis
+from logmirror.functions.clock import MINUTE_MS, floor_div, period_index, plus_millis
 from logmirror.functions.codecs import byte_length
 from logmirror.operators.joins import large
 from logmirror.operators.records import subscribe, with_values
-from logmirror.schemas import OFFSET_FIRST, RECORD, RECORD_FIELDS
+from logmirror.schemas import OFFSET_FIRST, RECORD, RECORD_FIELDS, STATE_BLOCK_MS
 from logmirror.session import cached
 from logmirror.sinks.folders import Folder, run_folder
-from logmirror.sinks.tables import AppendTable, UpsertTable, unless_withdrawn
+from logmirror.sinks.tables import BlockTable, unless_withdrawn
 from logmirror.sources.tables import stream_table
 from logmirror.streaming.runner import StreamJob
 
@@ -33,46 +33,43 @@ class DeadlineWatch(StreamJob):
     A watermarked join would drop late rows and raise false alerts. Here either side may come first, at any distance:
     a record is listed until a timely delivery turns up, and delivery times are kept for records that come later.
     Time is cut into periods as long as the allowance. A record's window covers the end of one period and the start
-    of the next, so only its first and last delivery in each matter, and a batch reads only the periods it touches.
+    of the next, so only its first and last delivery in each matter, and a batch reads only the blocks it touches.
     """
 
-    def __init__(self, folder: Folder, allowance_ms: int = MINUTE_MS):
+    def __init__(self, folder: Folder, allowance_ms: int = MINUTE_MS, block_ms: int = STATE_BLOCK_MS):
         super().__init__(folder)
         self.allowance_ms = allowance_ms
         place = f"{RECORD_FIELDS}, period bigint"
-        self.delivered = AppendTable(folder / "delivered", f"{place}, first_at timestamp, last_at timestamp")
+        block = floor_div(F.col("period") * allowance_ms, block_ms)
+        self.delivered = BlockTable(folder / "delivered", f"{place}, first_at timestamp, last_at timestamp", block)
         alert = f"{place}, arrived_at timestamp, deadline timestamp, nbytes bigint, withdrawn boolean"
-        self.table = UpsertTable(folder / "alerts", alert, unless_withdrawn)
+        self.table = BlockTable(folder / "alerts", alert, block)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("period", period_index(F.coalesce("arrived_at", "enqueued_at"), self.allowance_ms))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            earliest, latest = batch.agg(F.min("period"), F.max("period")).first()
-            if earliest is None:
-                return
-            nearby = F.col("period").between(earliest - 1, latest + 1)
-            self.delivered.write(
+            nearby = batch.select(F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period"))
+            new_deliveries = (
                 batch.where(F.isnotnull("enqueued_at"))
                 .groupBy(*RECORD, "period")
-                .agg(F.min("enqueued_at").alias("first_at"), F.max("enqueued_at").alias("last_at")),
-                once_for=self.label(batch_id),
+                .agg(F.min("enqueued_at").alias("first_at"), F.max("enqueued_at").alias("last_at"))
             )
-            new_deliveries = self.delivered.read(self.label(batch_id))
+            self.delivered.append(new_deliveries)
             new_records = (
                 batch.where(F.isnotnull("arrived_at"))
                 .drop("enqueued_at")
                 .dropDuplicates(OFFSET_FIRST)
                 .withColumns({"deadline": plus_millis("arrived_at", self.allowance_ms), "withdrawn": F.lit(False)})
             )
-            raised = _match_timely(new_records, self.delivered.read().where(nearby), "left_anti")
-            cleared = _match_timely(self.table.read().where(nearby), new_deliveries, "left_semi")
-            self.table.upsert(raised.unionByName(cleared.withColumn("withdrawn", F.lit(True))))
+            raised = _match_timely(new_records, self.delivered.touched_by(nearby), "left_anti")
+            cleared = _match_timely(unless_withdrawn(self.table.touched_by(nearby)), new_deliveries, "left_semi")
+            self.table.append(raised.unionByName(cleared.withColumn("withdrawn", F.lit(True))))
 
     def alerts(self, now: datetime | None = None) -> DataFrame:
         """The records without a timely delivery. On a live stream, give ``now`` to leave out those not yet due."""
-        listed = self.table.read().select(*RECORD, "arrived_at", "deadline", "nbytes")
+        listed = unless_withdrawn(self.table.read()).select(*RECORD, "arrived_at", "deadline", "nbytes")
         return listed if now is None else listed.where(F.col("deadline") < F.lit(now))
 
 

@@ -1,23 +1,24 @@
 """Holes in each partition's offsets, as a warning of lost or compacted source data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmirror.functions.bitmaps import offsets_in, without
-from logmirror.operators.joins import Lookup, join_lookup
+from logmirror.operators.joins import Lookup
 from logmirror.operators.records import offset_words
 from logmirror.operators.scans import before, running, slice_by_value
-from logmirror.schemas import PARTITION, PARTITION_FIELDS, RECORD
+from logmirror.schemas import PARTITION, PARTITION_FIELDS, RECORD, STATE_BLOCK_SHIFT
 from logmirror.session import materialize
 from logmirror.sinks.folders import Folder, run_folder
-from logmirror.sinks.tables import UpsertTable, unless_withdrawn
+from logmirror.sinks.tables import BlockTable, unless_withdrawn
 from logmirror.sources.tables import stream_table
 from logmirror.streaming.runner import StreamJob
 
-# The ends of the two open stretches of unseen offsets: below a partition's lowest, and above its highest.
+# The ends of the two open stretches of unseen offsets: below a section's lowest, and above its highest.
 BOTTOM = -(2**63) + 1
 TOP = 2**63 - 1
-GAP = [*PARTITION, "gap_from", "gap_until", "resumed_at"]
+SECTION = [*PARTITION, "section"]
+GAP = [*SECTION, "gap_from", "gap_until", "resumed_at"]
 
 
 def offset_runs(records: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def offset_runs(records: DataFrame) -> DataFrame:
     firsts = offsets_in(without(bits, F.shiftleft(bits, 1)), word)
     lasts = offsets_in(without(bits, F.shiftrightunsigned(bits, 1)), word)
     runs = F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last")
-    return offset_words(records, PARTITION).select(*PARTITION, runs)
+    return offset_words(records, SECTION).select(*SECTION, runs)
 
 
 def fill_gaps(gaps: DataFrame, runs: DataFrame) -> DataFrame:
@@ -36,17 +37,17 @@ def fill_gaps(gaps: DataFrame, runs: DataFrame) -> DataFrame:
     before it end, and how far the gaps opened so far reach.
     """
     below, above = F.col("gap_from") - 1, F.col("gap_until")
-    lower_neighbours = gaps.select(*PARTITION, below.alias("first"), below.alias("last"), above.alias("opens_until"))
-    upper_neighbours = gaps.select(*PARTITION, above.alias("first"), above.alias("last"), "resumed_at")
+    lower_neighbours = gaps.select(*SECTION, below.alias("first"), below.alias("last"), above.alias("opens_until"))
+    upper_neighbours = gaps.select(*SECTION, above.alias("first"), above.alias("last"), "resumed_at")
     stretches = (
         runs.unionByName(lower_neighbours, allowMissingColumns=True)
         .unionByName(upper_neighbours, allowMissingColumns=True)
-        .groupBy(*PARTITION, "first")
+        .groupBy(*SECTION, "first")
         .agg(*(F.max(name).alias(name) for name in ("last", "opens_until", "resumed_at")))
     )
     scans = {"previous": before(F.max, "last"), "reach": before(F.max, "opens_until")}
     return (
-        running(slice_by_value(stretches, "first"), PARTITION, ["first"], **scans)
+        running(slice_by_value(stretches, "first"), SECTION, ["first"], **scans)
         .withColumns({"gap_from": F.col("previous") + 1, "gap_until": F.col("first")})
         .where((F.col("gap_from") < F.col("gap_until")) & (F.col("gap_until") <= F.col("reach")))
         .select(GAP)
@@ -56,46 +57,51 @@ def fill_gaps(gaps: DataFrame, runs: DataFrame) -> DataFrame:
 def with_resumed_at(gaps: DataFrame, records: DataFrame) -> DataFrame:
     """Give the materialized ``gaps`` that lack a ``resumed_at`` the arrival time of the record at which they end."""
     undated = F.isnull("resumed_at") & (F.col("gap_until") < TOP)
-    ends = Lookup(gaps.where(undated).drop("resumed_at"), [*PARTITION, "gap_until"])
+    ends = Lookup(gaps.where(undated).drop("resumed_at"), [*SECTION, "gap_until"])
     dated = ends.join(records.withColumnsRenamed({"src_offset": "gap_until", "arrived_at": "resumed_at"}))
     return gaps.where(~undated).union(dated.select(GAP).distinct())
 
 
 class GapWatch(StreamJob):
-    """Keeps a table of the offsets not seen so far. A batch replaces only the gaps that it changes."""
+    """Keeps a table of the offsets not seen so far. A batch replaces only the gaps that it changes.
+
+    Each partition is cut into sections of offsets, which are tracked apart, so a batch reads only those that it has
+    records in. The gaps between sections follow from their open ends.
+    """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        schema = f"{PARTITION_FIELDS}, gap_from bigint, gap_until bigint, resumed_at timestamp, withdrawn boolean"
-        self.table = UpsertTable(folder / "gaps", schema, unless_withdrawn)
+        gap = "section bigint, gap_from bigint, gap_until bigint, resumed_at timestamp"
+        self.table = BlockTable(folder / "gaps", f"{PARTITION_FIELDS}, {gap}, withdrawn boolean", F.xxhash64(*SECTION))
 
     def select(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*RECORD, "arrived_at")
+        return stream.select(*RECORD, "arrived_at", F.shiftright("src_offset", STATE_BLOCK_SHIFT).alias("section"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         runs = materialize(offset_runs(batch))
-        old = materialize(self._within_reach(runs))
+        old = materialize(self._gaps_around(runs))
         new = with_resumed_at(materialize(fill_gaps(old, runs)), batch)
         votes = new.withColumn("vote", F.lit(1)).union(old.withColumn("vote", F.lit(-1)))
         changed = votes.groupBy(GAP).agg(F.sum("vote").alias("vote")).where(F.col("vote") != 0)
-        self.table.upsert(changed.withColumn("withdrawn", F.col("vote") < 0))
-
-    def _within_reach(self, runs: DataFrame) -> DataFrame:
-        """The stored gaps that overlap the span of ``runs``. A partition seen for the first time is one whole gap."""
-        spans = runs.groupBy(PARTITION).agg(F.min("first").alias("lowest"), F.max("last").alias("highest"))
-        whole = spans.select(*PARTITION, F.lit(BOTTOM), F.lit(TOP), F.lit(None).cast("timestamp")).toDF(*GAP)
-        if not self.table.exists():
-            return whole
-        overlaps = (F.col("gap_from") <= F.col("highest")) & (F.col("gap_until") > F.col("lowest"))
-        stored = self.table.read(lambda gaps: join_lookup(gaps, spans, PARTITION).where(overlaps).select(gaps.columns))
-        unseen = whole.join(self.table.read().where(F.col("gap_until") == TOP), PARTITION, "left_anti")
-        return stored.select(GAP).union(unseen)
+        # A section's changes go into one file, so that a crash cannot withdraw a gap without adding what is left of it.
+        self.table.append(changed.withColumn("withdrawn", F.col("vote") < 0), whole_blocks=True)
+
+    def _gaps_around(self, runs: DataFrame) -> DataFrame:
+        """The stored gaps of the sections of ``runs``. A section seen for the first time is one whole gap."""
+        stored = unless_withdrawn(self.table.touched_by(runs))
+        gaps = runs.select(SECTION).distinct().join(stored, SECTION, "left")
+        open_ends = {"gap_from": F.nvl("gap_from", F.lit(BOTTOM)), "gap_until": F.nvl("gap_until", F.lit(TOP))}
+        return gaps.withColumns(open_ends).select(GAP)
 
     def gaps(self) -> DataFrame:
         """The holes between seen offsets; ``resumed_at`` is when the record after the hole arrived."""
-        inner = self.table.read().where((F.col("gap_from") > BOTTOM) & (F.col("gap_until") < TOP))
+        stored, is_open = unless_withdrawn(self.table.read()), (F.col("gap_from") == BOTTOM) | (F.col("gap_until") == TOP)
+        # Among the open ends in order, a section's lower one follows the upper one of the section before.
+        after_last_section = F.lag("gap_from").over(Window.partitionBy(PARTITION).orderBy("section", "gap_from"))
+        between = stored.where(is_open).withColumn("gap_from", after_last_section)
+        holes = stored.where(~is_open).union(between.where(F.col("gap_until").between(F.col("gap_from") + 1, TOP - 1)))
         n_offsets = (F.col("gap_until") - F.col("gap_from")).alias("n_offsets")
-        return inner.select(*PARTITION, "gap_from", "gap_until", n_offsets, "resumed_at")
+        return holes.select(*PARTITION, "gap_from", "gap_until", n_offsets, "resumed_at")
 
 
 def stream_offset_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """What all streaming jobs share: a folder with a checkpoint, a step per micro-batch, and the ways to run them."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import TypeVar
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from logmirror.sinks.folders import Folder
 from logmirror.sources.replay import Replay
 
 BatchHook = Callable[[int], None]
-Source = TypeVar("Source", DataFrame, Replay)
 
 DRILL_BATCHES = 3
 """The fewest batches that give a planned stop a committed batch before it and an unread one after it."""
@@ -56,7 +56,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame) -> StreamingQuery:
         """Run in the background, a batch every ``interval_ms``, until stopped."""
-        return self._start(stream, processingTime=f"{self.interval_ms} milliseconds")
+        step = partial(self.run_batch, midway=carry_on)
+        return self._start(self.select(stream), step, processingTime=f"{self.interval_ms} milliseconds")
 
     def wait_for(self, query: StreamingQuery) -> None:
         """Block until a query of this job ends."""
@@ -65,28 +66,32 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame, midway: BatchHook = carry_on) -> None:
         """Read all that is available now, from wherever the checkpoint stands, and return."""
-        self.wait_for(self._start(stream, midway, availableNow=True))
+        self.wait_for(self._start(self.select(stream), partial(self.run_batch, midway=midway), availableNow=True))
 
-    def play(self, replay: Replay, midway: BatchHook = carry_on) -> None:
-        """Read the batches of ``replay`` one by one, from wherever the checkpoint stands, and return."""
-        query = self._start(replay.stream, midway, replay.release_after, processingTime="0 seconds")
+    def play(self, replay: Replay, midway: BatchHook = carry_on, last_number: float = math.inf) -> None:
+        """Read the batches of ``replay`` one by one, from wherever the checkpoint stands up to ``last_number``."""
+
+        def step(bounds: DataFrame, batch_id: int) -> None:
+            self.run_batch(self.select(replay.rows(bounds)), batch_id, midway)
+            replay.mark_written(batch_id)
+            replay.release_next(last_number)
+
+        replay.release_next(last_number)
+        query = self._start(replay.stream, step, processingTime="0 seconds")
         with self._watching(query):
             query.processAllAvailable()
 
-    def _start(
-        self, stream: DataFrame, midway: BatchHook = carry_on, afterwards: BatchHook = carry_on, **trigger
-    ) -> StreamingQuery:
-        def step(batch: DataFrame, batch_id: int) -> None:
+    def _start(self, stream: DataFrame, step: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
+        def watched_step(batch: DataFrame, batch_id: int) -> None:
             try:
-                self.run_batch(batch, batch_id, midway)
-                afterwards(batch_id)
+                step(batch, batch_id)
             except Exception as error:
                 self._failure = error
                 raise
 
         self._failure = None
-        writer = self.select(stream).writeStream.option("checkpointLocation", self.checkpoint.path)
-        return writer.outputMode(self.output_mode).trigger(**trigger).foreachBatch(step).start()
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint.path)
+        return writer.outputMode(self.output_mode).trigger(**trigger).foreachBatch(watched_step).start()
 
     @contextmanager
     def _watching(self, query: StreamingQuery) -> Iterator[None]:
@@ -114,9 +119,9 @@ def stop_in(chosen_batch: int) -> BatchHook:
     return stop
 
 
-def stop_and_restart(run: Callable[[Source, BatchHook], None], source: Source) -> None:
-    """Call a job's ``drain`` or ``play``, stop it midway through its second batch, and restart it to finish."""
+def stop_and_restart(job: StreamJob, replay: Replay) -> None:
+    """Play a job, stop it midway through its second batch, and restart it to finish."""
     try:
-        run(source, stop_in(1))
+        job.play(replay, stop_in(1))
     except PlannedStop:
-        run(source, carry_on)
+        job.play(replay)

@@ -1,30 +1,33 @@
 """Telling a stream's new records from those of earlier batches, however long ago these came."""
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logmirror.functions.bitmaps import holds, word_of
-from logmirror.operators.joins import Lookup
+from logmirror.functions.bitmaps import WORD_SHIFT, holds, word_of
+from logmirror.operators.joins import join_lookup
 from logmirror.operators.records import offset_words
-from logmirror.session import cached
+from logmirror.schemas import STATE_BLOCK_SHIFT
+from logmirror.session import materialize
 from logmirror.sinks.folders import Folder
-from logmirror.sinks.tables import UpsertTable
+from logmirror.sinks.tables import BlockTable
 
 
 class SeenOffsets:
     """The offsets that a job has handled in each group of ``key_fields``, as a table with one bit per offset.
 
     A streaming ``dropDuplicates`` without a watermark would keep a state row for every record for ever, and would send
-    all copies of a record to one task. Here 64 records share a row, and copies are merged before any shuffle.
+    all copies of a record to one task. Here 64 records share a row, and copies are merged before any shuffle. A batch
+    reads only the blocks of offsets that it touches.
     """
 
     def __init__(self, folder: Folder, key_fields: str):
         self.keys = StructType.fromDDL(key_fields).names
-        self.table = UpsertTable(folder, f"{key_fields}, word bigint, bits bigint", self._merge)
+        block = F.xxhash64(*self.keys, F.shiftright("word", STATE_BLOCK_SHIFT - WORD_SHIFT))
+        self.table = BlockTable(folder, f"{key_fields}, word bigint, bits bigint", block)
 
     @contextmanager
     def admit(self, batch: DataFrame) -> Iterator[DataFrame]:
@@ -33,17 +36,9 @@ class SeenOffsets:
         After a crash the block may be given the same records again, so it must write once per batch.
         """
         cell = [*self.keys, "word"]
-        with ExitStack() as caches:
-            rows = caches.enter_context(cached(batch))
-            words = offset_words(rows, self.keys)
-            if self.table.exists():
-                words = caches.enter_context(cached(words))
-                touched = self.table.read(lambda stored: Lookup(words.select(cell), cell).join(stored, "left_semi"))
-                known = Lookup(caches.enter_context(cached(touched)), cell)
-                marked = known.join(rows.withColumn("word", word_of("src_offset")), "left")
-                rows = marked.where(~holds(F.col("bits"), F.col("src_offset"))).select(batch.columns)
-            yield rows.dropDuplicates(["src_offset", *self.keys])
-            self.table.upsert(words)
-
-    def _merge(self, words: DataFrame) -> DataFrame:
-        return words.groupBy(*self.keys, "word").agg(F.bit_or("bits").alias("bits"))
+        words = materialize(offset_words(batch, self.keys))
+        known = self.table.touched_by(words).groupBy(cell).agg(F.bit_or("bits").alias("bits"))
+        marked = join_lookup(batch.withColumn("word", word_of("src_offset")), known, cell, "left")
+        new = marked.where(~holds(F.col("bits"), F.col("src_offset"))).select(batch.columns)
+        yield new.dropDuplicates(["src_offset", *self.keys])
+        self.table.append(words, whole_blocks=True)

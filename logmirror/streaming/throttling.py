@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logmirror.functions.clock import MINUTE_MS, period_index, plus_millis
-from logmirror.operators.joins import join_lookup
+from logmirror.functions.clock import MINUTE_MS, floor_div, period_index, plus_millis
+from logmirror.operators.joins import Lookup, join_lookup
+from logmirror.schemas import STATE_BLOCK_MS
+from logmirror.session import materialize
 from logmirror.sinks.folders import Folder, run_folder
-from logmirror.sinks.tables import AppendTable, SnapshotTable
+from logmirror.sinks.tables import BlockTable, SnapshotTable
 from logmirror.sources.tables import stream_table
 from logmirror.streaming.runner import StreamJob
 
@@ -23,13 +25,14 @@ class ThrottleWatch(StreamJob):
 
     Time is cut into periods as long as the pause. The attempts of one period always share an episode, so episodes are
     found among periods (288 a day per group) and not among attempts. A late attempt may join two episodes, so a batch
-    reworks those from its earliest period on; the earlier ones stand.
+    reworks those that border on its periods, and reads only their blocks of attempts; all others stand.
     """
 
-    def __init__(self, folder: Folder, pause_ms: int = PAUSE_MS):
+    def __init__(self, folder: Folder, pause_ms: int = PAUSE_MS, block_ms: int = STATE_BLOCK_MS):
         super().__init__(folder)
         self.pause_ms = pause_ms
-        self.throttled = AppendTable(folder / "throttled", ATTEMPT_SCHEMA)
+        block = floor_div(F.col("period") * pause_ms, block_ms)
+        self.throttled = BlockTable(folder / "throttled", ATTEMPT_SCHEMA, block)
         self.episodes = SnapshotTable(folder / "episodes", EPISODE_SCHEMA)
 
     def select(self, stream: DataFrame) -> DataFrame:
@@ -37,16 +40,16 @@ class ThrottleWatch(StreamJob):
         return busy.withColumn("period", period_index("started_at", self.pause_ms)).select(self.throttled.schema.names)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.throttled.write(batch, once_for=self.label(batch_id))
-        earliest = self.throttled.read(self.label(batch_id)).agg(F.min("period")).first()[0]
-        if earliest is None:
-            return
+        keys = ["group_id", "period"]
+        self.throttled.append(batch)
+        new_periods = materialize(batch.select(keys).distinct())
+        first, last = (period_index(name, self.pause_ms) for name in ("first_at", "last_at"))
         stored = self.episodes.read()
-        affected = period_index("last_at", self.pause_ms) >= earliest - 1
-        first_period = F.least(F.min(period_index("first_at", self.pause_ms)), F.lit(earliest))
-        since = stored.where(affected).agg(first_period).first()[0]
-        reworked = self._episodes_of(self.throttled.read().where(F.col("period") >= since))
-        self.episodes.write(stored.where(~affected).unionByName(reworked.where(affected)))
+        bordering = stored.join(new_periods, "group_id").where(F.col("period").between(first - 1, last + 1))
+        affected = materialize(bordering.select("group_id", "first_at", "last_at").distinct())
+        periods = new_periods.union(affected.select("group_id", F.explode(F.sequence(first, last))))
+        reworked = self._episodes_of(Lookup(periods, keys).join(self.throttled.touched_by(periods), "left_semi"))
+        self.episodes.write(stored.join(affected, ["group_id", "first_at"], "left_anti").unionByName(reworked))
 
     def _episodes_of(self, attempts: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("group_id").orderBy("period")

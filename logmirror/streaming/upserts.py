@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.functions.clock import HOUR_MS, period_index
+from logmirror.functions.clock import period_index
 from logmirror.functions.codecs import byte_length, lower_hex
 from logmirror.operators.joins import large
 from logmirror.operators.positions import latest_commits
 from logmirror.operators.records import subscribe_to_table, with_values
-from logmirror.schemas import OFFSET_FIRST, PARTITION, POSITION_FIELDS, RECORD, RECORD_FIELDS
-from logmirror.session import cached
+from logmirror.schemas import OFFSET_FIRST, PARTITION, POSITION_FIELDS, RECORD, RECORD_FIELDS, STATE_BLOCK_MS
 from logmirror.sinks.folders import Folder, run_folder
-from logmirror.sinks.tables import AppendTable, UpsertTable
-from logmirror.sources.replay import stream_in_batches
+from logmirror.sinks.tables import BlockTable, UpsertTable
+from logmirror.sources.replay import Replay, by_rows
 from logmirror.sources.tables import read_table, stream_table
 from logmirror.streaming.runner import DRILL_BATCHES, StreamJob, stop_and_restart
 
@@ -20,22 +19,20 @@ from logmirror.streaming.runner import DRILL_BATCHES, StreamJob, stop_and_restar
 class RecordTable(StreamJob):
     """Keeps each record's value in ``table`` exactly once, by inserting only those that it does not hold yet.
 
-    Copies of a record share their arrival time, so a batch is compared only with the stored hours that it spans.
+    Copies of a record share their arrival time, so a batch is compared only with the blocks of time that it touches.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, block_ms: int = STATE_BLOCK_MS):
         super().__init__(folder)
-        self.table = AppendTable(folder / "records", f"{RECORD_FIELDS}, arrived_at timestamp, hour bigint, body binary")
+        schema = f"{RECORD_FIELDS}, arrived_at timestamp, body binary"
+        self.table = BlockTable(folder / "records", schema, period_index("arrived_at", block_ms))
 
     def select(self, stream: DataFrame) -> DataFrame:
-        hour = period_index("arrived_at", HOUR_MS).alias("hour")
-        return with_values(stream).select(*RECORD, "arrived_at", hour, F.col("record_value").alias("body"))
+        return with_values(stream).select(*RECORD, "arrived_at", F.col("record_value").alias("body"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            earliest, latest = batch.agg(F.min("hour"), F.max("hour")).first()
-            stored = self.table.read().where(F.col("hour").between(earliest, latest)).select(RECORD)
-            self.table.write(batch.dropDuplicates(OFFSET_FIRST).join(large(stored), OFFSET_FIRST, "left_anti"))
+        stored = self.table.touched_by(batch).select(RECORD)
+        self.table.append(batch.dropDuplicates(OFFSET_FIRST).join(large(stored), OFFSET_FIRST, "left_anti"))
 
 
 def newest_per_key(records: DataFrame) -> DataFrame:
@@ -85,7 +82,8 @@ def mirror_idempotent_table(spark: SparkSession, data_dir: str, work_dir: str |
     at any size.
     """
     job = RecordTable(run_folder(spark, work_dir))
-    stop_and_restart(job.drain, stream_in_batches(spark, data_dir, "log_records", DRILL_BATCHES, job.folder / "source"))
+    log = read_table(spark, data_dir, "log_records")
+    stop_and_restart(job, Replay(log, by_rows(DRILL_BATCHES), job.folder / "source"))
     stored = job.table.read()
     return stored.select(*RECORD, "arrived_at", byte_length("body").alias("nbytes"), F.md5("body").alias("body_md5"))
 

@@ -91,6 +91,21 @@ def test_a_client_gets_each_partitions_packets_in_order_despite_throttling(folde
         assert packets == [[f"{topic}/0/0", f"{topic}/0/1"], [f"{topic}/0/2"], [f"{topic}/0/4"]]
 
 
+def test_a_partition_of_very_many_packets_reaches_the_client_in_order(folder, tmp_path):
+    class AppendingClient:
+        def __init__(self):
+            self.file = (tmp_path / "received").open("a", buffering=1)
+
+        def send(self, packet):
+            self.file.writelines(f"{event.properties['origin']}\n" for event in packet)
+
+        def close(self):
+            self.file.close()
+
+    send(folder, ClientHub(AppendingClient), [record(offset, bytes(10)) for offset in range(13_000)])
+    assert (tmp_path / "received").read_text().split() == [f"t/0/{offset}" for offset in range(13_000)]
+
+
 def test_rows_from_brokers_are_packed_by_the_task_that_read_them(spark, folder, tmp_path):
     class RecordingClient:
         def __init__(self, address):
@@ -108,7 +123,7 @@ def test_rows_from_brokers_are_packed_by_the_task_that_read_them(spark, folder,
     assert not hub.takes_packets
     sender = Sender(hub, AppendTable(folder, QUARANTINE_SCHEMA), "job", rules=plan.rules)
     with sender.outgoing(frame(spark, "log_records", records).coalesce(1), batch_id=0) as events:
-        sender.deliver(events, sender.ledger(events))
+        sender.deliver(events, sender.ledger(events, folder / "scratch"))
     assert json.loads((tmp_path / "here;EntityPath=hub").read_text()) == 66 * [[3, 3, 3]] + [[3, 3], [1]]
 
 

@@ -7,11 +7,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
-from logmirror import cli
+from logmirror import SET_ASIDE, cli
+from logmirror.schemas import PACKET_LIMIT
 from logmirror.sinks.hubs import EndpointHub
 from logmirror.sources import brokers
 from logmirror.streaming.live import mirror_live_endpoints
-from tests.support import frame, session_with, tuples_of, write_tables
+from tests.components.test_mirror import Site
+from tests.support import frame, record, session_with, tuples_of, write_tables
 
 MESSAGE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int, "
@@ -102,7 +104,7 @@ def test_sound_jobs_mirror_from_their_brokers_to_their_hub_and_resume_after_a_st
 
 
 def test_the_application_ends_with_the_error_of_a_failed_mirror(connected, tmp_path, monkeypatch):
-    def refuse(hub, events):
+    def refuse(hub, events, shape):
         raise PermissionError("the hub refuses this sender")
 
     monkeypatch.setattr(EndpointHub, "send", refuse)
@@ -110,3 +112,14 @@ def test_the_application_ends_with_the_error_of_a_failed_mirror(connected, tmp_p
     data_dir = write_tables(tmp_path, mirror_jobs=[JOB | {"job_id": 1}], consumer_settings=SECURE)
     with pytest.raises(PermissionError):
         cli.main(["submitted", "--data-dir", data_dir, "--work-dir", str(tmp_path / "work")])
+
+
+def test_an_event_that_the_producer_would_refuse_is_set_aside_first(spark, tmp_path, monkeypatch):
+    offered = []
+    monkeypatch.setattr(EndpointHub, "send", lambda hub, events, shape: offered.extend(tuples_of(events.select("src_offset"))))
+    spare_bytes_and_keys = [(0, b"k"), (200, 300 * b"k"), (200, b"k")]
+    records = [record(n, bytes(PACKET_LIMIT - spare), record_key=key) for n, (spare, key) in enumerate(spare_bytes_and_keys)]
+    site = Site(spark, tmp_path, adapter="tagged", policy=SET_ASIDE, max_bytes=PACKET_LIMIT).add(records)
+    site.run(hub=EndpointHub(JOB["hub_conn"], "hub"))
+    assert offered == [(2,)]
+    assert sorted(tuples_of(site.mirror().quarantine.read().select("src_offset", "reason"))) == [(0, "oversize"), (1, "oversize")]

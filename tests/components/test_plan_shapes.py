@@ -6,7 +6,10 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from logmirror.audit.completeness import committed_but_undelivered
 from logmirror.catalog import table_jobs
+from logmirror.sinks.delivery import Sender
+from logmirror.sources.tables import read_table, read_tables
 
 JOBS = table_jobs()
 
@@ -60,3 +63,33 @@ def test_payloads_are_reduced_before_any_shuffle(either_scale, sample, name):
 def test_subscriptions_reach_the_scan(spark, sample, name):
     scans = "".join(named("Scan parquet", JOBS[name](spark, sample)))
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(topic", scans)
+
+
+def shuffles_only_screened_payloads(result):
+    """Whether payloads are shuffled, and a Bloom filter lies between each scan of them and its shuffle."""
+
+    def walk(node, is_exposed, found):
+        text = node.simpleString(100)
+        if node.nodeName() == "Exchange" and re.search(r"\b(record_value|body)#", node.output().toString()):
+            is_exposed = True
+        elif node.nodeName().startswith("BroadcastHashJoin") and "screen_word" in text and "LeftSemi" in text:
+            found.append(True)
+            return
+        elif node.nodeName().startswith("Scan") and is_exposed and "record_value" in node.output().toString():
+            found.append(False)
+        for place in range(node.children().size()):
+            walk(node.children().apply(place), is_exposed, found)
+
+    walk(result._jdf.queryExecution().executedPlan().initialPlan(), False, screened := [])
+    return screened and all(screened)
+
+
+def test_a_large_lookup_shuffles_only_the_payloads_that_pass_a_screen(as_if_large, sample):
+    tables = read_tables(as_if_large, sample, "log_records", "hub_deliveries", "offset_commits")
+    assert shuffles_only_screened_payloads(committed_but_undelivered(*tables))
+    assert not shuffles_only_screened_payloads(tables[0].repartition("topic"))
+
+
+def test_a_batch_of_distinct_records_is_neither_cached_nor_shuffled_whole(spark, sample):
+    sendable = Sender(None, None, "job").outgoing_once(read_table(spark, sample, "log_records"), 0).sendable
+    assert shuffles_only_screened_payloads(sendable) and not named("InMemory", sendable)

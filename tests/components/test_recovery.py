@@ -1,5 +1,6 @@
 """What recovery jobs leave behind, and what a second run does."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from logmirror.plans.jobs import MirrorJob
 from logmirror.recovery.backfill import backfill
 from logmirror.recovery.positions import RECOVERED_SCHEMA, recover_positions
 from logmirror.recovery.resend import oversize_redrive, repair_missing_deliveries
+from logmirror.recovery.restore import restore_log
 from logmirror.schemas import PACKET_LIMIT
 from logmirror.sinks.hubs import TableHub
 from logmirror.sinks.tables import SnapshotTable
@@ -27,6 +29,22 @@ def test_a_backfill_writes_a_folder_per_topic_and_a_rerun_replaces_it(spark, fol
     assert offsets(first.hub.read()) == [1, 1, 2, 2, 3, 3]
     assert {path.name for path in Path(folder.path).rglob("by_*")} == {"by_topic=t", "by_topic=T"}
     assert offsets(backfill(log, at(20), at(30), folder).hub.read()) == [4, 4, 5, 5]
+    everything = spark.read.schema("src_offset bigint").option("recursiveFileLookup", True).parquet(folder.path)
+    assert offsets(everything.dropna()) == [4, 4, 5, 5]
+
+
+def test_a_restored_log_can_be_mirrored_and_the_losing_copies_are_kept(spark, folder, tmp_path):
+    # The bodies "bad" and "not gzip" are damaged on purpose.
+    copies = [(0, "hub", b"bad"), (0, "hub", b"good"), (0, "hub-gzip", gzip.compress(b"good")), (1, "hub-gzip", b"not gzip")]
+    deliveries = [
+        record(offset, hub_name=hub, body=body, delivery_id=number, enqueued_at=at(number))
+        for number, (offset, hub, body) in enumerate(copies)
+    ]
+    restore_log(frame(spark, "hub_deliveries", deliveries), folder)
+    mirror = mirror_stored_log(spark, folder.path, MirrorJob(["t"], "hub", "g"), str(tmp_path / "again"))
+    assert tuples_of(mirror.hub.read().select("src_offset", "body")) == {(0, b"good"): 1}
+    quarantine = spark.read.parquet(f"{folder.path}/quarantine.parquet")
+    assert sorted(tuples_of(quarantine.select("body"))) == [(b"bad",), (b"not gzip",)]
 
 
 def test_a_second_redrive_sends_nothing(spark, folder, tmp_path):

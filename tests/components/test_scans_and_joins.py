@@ -56,3 +56,9 @@ def test_a_lookup_beyond_the_bound_is_not_broadcast_and_spreads_its_hot_key(spar
     loads = Lookup(table, ["key"]).join(rows.coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(load["count"] for load in loads) == 6_000
     assert max(load["count"] for load in loads) < 2_000
+
+
+def test_picked_and_omitted_rows_make_up_the_table(either_scale):
+    rows, lookup = either_scale.range(50_000), Lookup(either_scale.range(0, 60_000, 3), ["id"])
+    assert sorted(row.id for row in lookup.pick(rows).collect()) == list(range(0, 50_000, 3))
+    assert sorted(row.id for row in lookup.omit(rows).collect()) == [n for n in range(50_000) if n % 3]

@@ -1,14 +1,17 @@
 """Watchers and consumers under late rows, repeated rows, and a crash in every batch."""
 
 import gzip
+import hashlib
 import threading
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
+from logmirror.schemas import STATE_BLOCK_SHIFT
 from logmirror.sources.tables import stream_table
-from logmirror.streaming.consumers import ExactlyOnceFeed, GzipConsumer
+from logmirror.streaming.consumers import ExactlyOnceFeed, GzipConsumer, consume_gzip_hub
 from logmirror.streaming.deadlines import DeadlineWatch, sightings
 from logmirror.streaming.gaps import GapWatch
 from logmirror.streaming.ingress import IngressWatch
@@ -73,6 +76,45 @@ def test_later_rows_split_and_close_gaps(folder):
     assert found == [[(11, 15)], [(8, 10), (11, 12), (13, 15)], [(8, 10), (13, 15), (16, 17)]]
 
 
+def test_gaps_are_found_across_sections_and_none_at_a_seamless_border(folder):
+    border = 1 << STATE_BLOCK_SHIFT
+    stream = stream_of(folder, "log_records", map(record, [border - 1, 5 * border]), map(record, [border, 3 * border]))
+    GapWatch(folder).drain(stream)
+    found = sorted(tuples_of(GapWatch(folder).gaps().select("gap_from", "gap_until")))
+    assert found == [(border + 1, 3 * border), (3 * border + 1, 5 * border)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "table"),
+    [
+        (RecordTable, "log_records"),
+        (HourlyThroughput, "log_records"),
+        (GapWatch, "log_records"),
+        (DeadlineWatch, "log_records"),
+        (ExactlyOnceFeed, "hub_deliveries"),
+        (ThrottleWatch, "send_attempts"),
+    ],
+)
+def test_a_batch_with_a_late_row_opens_no_state_between_its_ends(folder, kind, table):
+    def run(*days):
+        attempt = {"group_id": "g", "attempt_no": 0, "n_bytes": 1, "outcome": "busy"}
+        times = [dict.fromkeys(["arrived_at", "started_at"], at(days=day, hours=1)) for day in days]
+        rows = [record(day << STATE_BLOCK_SHIFT, send_id=day, **attempt, **own) for day, own in zip(days, times)]
+        stream = stream_of(folder, table, rows)
+        if kind is DeadlineWatch:
+            stream = sightings(stream, stream_of(folder, "hub_deliveries", []), "g", ["t"])
+        kind(folder).drain(stream)
+        return set(Path(folder.path).glob("*/block=*/*.parquet"))
+
+    oldest = run(0)
+    between = run(1, 2, 3, 4) - oldest
+    assert len(between) >= 4
+    # These files are destroyed on purpose, so that reading any of them fails the batch.
+    for file in between:
+        file.write_bytes(b"unreadable")
+    run(5, 0)
+
+
 def test_a_late_attempt_joins_two_episodes(folder):
     def busy(minute):
         attempt = {"group_id": "g", "send_id": 1, "attempt_no": minute, "n_bytes": 1, "outcome": "busy"}
@@ -161,3 +203,11 @@ def test_the_gzip_consumer_keeps_properties_and_quarantines_original_bytes(folde
         [("corrupt", body[:-1], "1"), ("ok", b"content", "1")]
     ]
     assert GzipConsumer(folder, "hub").quarantine.read().count() == 1
+
+
+def test_bodies_that_unpack_to_gigabytes_do_not_stop_the_consumer(spark, tmp_path):
+    content = bytes(250_000_000)
+    body = gzip.compress(content)
+    add_file(tmp_path, "hub_deliveries", [record(n, delivery_id=n, hub_name="hub-gzip", body=body) for n in range(9)])
+    consumed = consume_gzip_hub(spark, str(tmp_path)).select("status", "plain_bytes", "plain_md5")
+    assert tuples_of(consumed) == {("ok", len(content), hashlib.md5(content).hexdigest()): 9}

@@ -5,10 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from logmirror.session import materialize, shared_folder
-from logmirror.sinks.folders import Folder, path_segment, run_folder
+from logmirror.session import materialize, shared_folder, side_by_side
+from logmirror.sinks.folders import Folder, claim_ids, path_segment, run_folder
 from logmirror.sinks.tables import KEPT_VERSIONS, AppendTable, SnapshotTable, UpsertTable, Versions
-from logmirror.sources.replay import stream_in_batches
+from logmirror.sources.replay import Replay, by_rows
+from logmirror.sources.tables import read_table
 from logmirror.streaming.runner import StreamJob
 from tests.support import add_file, record, tuples_of
 
@@ -33,14 +34,17 @@ def test_a_table_with_a_retention_discards_only_its_own_writes(spark, folder):
     assert ids(this_run.read()) == [0, 2]
 
 
-def test_staged_rows_stay_out_of_sight_and_vanish_if_the_block_fails(spark, folder):
-    table = AppendTable(folder, "id bigint")
-    with pytest.raises(KeyError), table.staged(spark.range(2)) as staged:
-        assert (ids(staged), ids(table.read())) == ([0, 1], [])
+def test_a_scratch_folder_vanishes_even_if_its_block_fails(spark, folder):
+    with pytest.raises(KeyError), folder.scratch() as scratch:
+        assert ids(scratch.store("rows", spark.range(2))) == [0, 1]
         raise KeyError
     assert os.listdir(folder.path) == []
 
 
+def test_callers_at_the_same_time_get_ids_of_their_own(spark, folder):
+    assert sorted(side_by_side(spark, 12 * [lambda: claim_ids(folder, 5)])) == list(range(0, 60, 5))
+
+
 def test_a_failed_write_leaves_the_earlier_snapshot(spark, folder):
     table = SnapshotTable(folder, "id bigint")
     table.write(spark.range(1))
@@ -79,18 +83,19 @@ def test_upserts_add_up_once_whether_they_are_merged_at_once_or_later(either_sca
     assert tuples_of(table.read().select("n")) == {(1,): 4_999, (n_batches + 1,): 1}
 
 
-def test_one_file_streams_in_several_batches_and_a_rerun_reads_no_row_again(spark, folder, tmp_path):
+def test_one_file_streams_in_several_batches_and_a_rerun_reads_just_the_new_rows(spark, folder, tmp_path):
     sizes = []
 
     class Counting(StreamJob):
         def write(self, batch, batch_id):
             sizes.append(batch.count())
 
-    for files in ([range(7)], [[7], [8]]):
+    for files, expected in [([range(7)], [3, 2, 2]), ([], []), ([[7], [8, 9, 10]], [2, 1, 1])]:
         for offsets in files:
             add_file(tmp_path, "log_records", map(record, offsets))
-        Counting(folder).drain(stream_in_batches(spark, str(tmp_path), "log_records", 3, folder / "source"))
-        assert sorted(sizes) == [1, 3, 3]
+        sizes.clear()
+        Counting(folder).play(Replay(read_table(spark, str(tmp_path), "log_records"), by_rows(3), folder / "source"))
+        assert sizes == expected
 
 
 def test_any_name_makes_one_distinct_path_segment():

@@ -3,6 +3,7 @@
 import gzip
 import json
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -138,3 +139,18 @@ def test_mismatches_are_those_of_a_byte_for_byte_comparison(result, data_dir):
 )
 def test_awkward_tables_reach_every_verdict(result, column, kinds):
     assert set(result[column].to_pylist()) == kinds
+
+
+@checks("restore_log_from_hubs")
+def test_each_record_is_restored_from_the_content_with_most_copies(result, data_dir):
+    expected = []
+    deliveries = sorted(stored_rows(data_dir, "hub_deliveries"), key=lambda row: (row["enqueued_at"], row["delivery_id"]))
+    for source, copies in grouped(deliveries, "topic", "src_partition", "src_offset").items():
+        contents = (gunzipped(row["body"]) if row["hub_name"] == "hub-gzip" else row["body"] for row in copies)
+        votes = Counter(content for content in contents if content is not None)
+        value = max(votes, key=votes.get, default=None)
+        keys = (dict(row["properties"] or ()).get("key") for row in copies)
+        status = ("unrecoverable", "restored", "disputed")[min(2, len(votes))]
+        key, nbytes = next((key for key in keys if key is not None), None), None if value is None else len(value)
+        expected.append((*source, status, votes.total(), len(votes), key, nbytes, md5(value)))
+    assert_same_rows(result, expected)
