@@ -6,7 +6,7 @@ Each stage takes the documents that the one before it kept, and all but the last
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmirror.llm.corpus import WORD, read_corpus
+from logmirror.llm.corpus import WORD, read_corpus, unpacked
 from logmirror.llm.jaccard_join import drop_similar_documents
 from logmirror.llm.jobs import MIX_SCALE, PACKING_TOKENIZER, rotating_weights, training_labels
 from logmirror.llm.line_dedup import remove_repeated_lines
@@ -32,7 +32,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     updated = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         updated = updated.withField("n_chars", F.when(untouched, F.col("original.n_chars")).otherwise(F.length("text")))
-    return shortened.select(F.inline(F.when(untouched | F.col("text").rlike(WORD), F.array(updated))))
+    return unpacked(shortened.where(untouched | F.col("text").rlike(WORD)).select(updated.alias("row")))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
