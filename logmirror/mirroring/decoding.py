@@ -46,7 +46,8 @@ def long_records(log: DataFrame, formats: DataFrame) -> DataFrame:
         data = F.when(is_long, F.col(f"record_{side}"))
         numbers.append(big_endian_long(data).alias(f"{side}_long"))
         flags.append((data.isNotNull() & (F.octet_length(data) != 8)).alias(f"bad_{side}"))
-    return Lookup(formats, ["topic"]).join(subscribe_to_table(log, formats)).select(*RECORD, *numbers, *flags).distinct()
+    records = Lookup(formats, ["topic"]).join(subscribe_to_table(log, formats))
+    return records.select(*RECORD, *numbers, *flags).distinct()
 
 
 def store_json_records(log: DataFrame, expected: StructType, folder: Folder) -> DataFrame:

@@ -91,7 +91,7 @@ class Lookup:
         return self.join(rows if self.is_small else screen(rows, self.table, self.keys))
 
     def omit(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` that :meth:`pick` leaves. Beyond the broadcast bound they are read twice, and few are shuffled."""
+        """The ``rows`` that :meth:`pick` leaves. For a large table they are read twice, and few are shuffled."""
         if self.is_small:
             return self.join(rows, "left_anti")
         doubtful = self.join(screen(rows, self.table, self.keys), "left_anti")

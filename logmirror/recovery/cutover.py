@@ -26,11 +26,14 @@ def hub_starts(deliveries: DataFrame, positions: DataFrame) -> DataFrame:
 
     It needs each hub's first delivery of every record that it has not read, so it begins at the earliest of those.
     """
-    placed = join_lookup(deliveries.select(*HUB_PARTITION, *RECORD, "enqueued_at", "delivery_id"), positions, PARTITION, "left")
-    needed = placed.where(is_unread()).groupBy(*RECORD, "hub_name").agg(earliest_delivery("hub_partition").alias("first"))
+    narrow = deliveries.select(*HUB_PARTITION, *RECORD, "enqueued_at", "delivery_id")
+    placed = join_lookup(narrow, positions, PARTITION, "left")
+    first = earliest_delivery("hub_partition").alias("first")
+    needed = placed.where(is_unread()).groupBy(*RECORD, "hub_name").agg(first)
     starts = needed.select("hub_name", "first.*").groupBy(HUB_PARTITION)
     starts = starts.agg(earliest_delivery().alias("start"), F.count("*").alias("n_needed"))
-    met, n_needed = (F.struct("enqueued_at", "delivery_id") >= F.col("start")).eqNullSafe(True), F.zeroifnull("n_needed")
+    met = (F.struct("enqueued_at", "delivery_id") >= F.col("start")).eqNullSafe(True)
+    n_needed = F.zeroifnull("n_needed")
     return (
         join_lookup(placed, starts, HUB_PARTITION, "left")
         .groupBy(*HUB_PARTITION, "start", "n_needed")

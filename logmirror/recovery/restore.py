@@ -18,7 +18,7 @@ from logmirror.sources.tables import read_table
 
 
 def elect_values(contents: DataFrame) -> DataFrame:
-    """For each record, its ``winner``: the earliest delivery of the content with most copies, or else of the earliest."""
+    """Each record's ``winner``: the first delivery of the content with most copies. Ties go to the earliest."""
     keyed_delivery = F.when(F.isnotnull("key_text"), F.struct("enqueued_at", "delivery_id", "key_text"))
     versions = contents.groupBy(*OFFSET_FIRST, "actual").agg(
         F.count("*").alias("n_copies"), earliest_delivery().alias("first"), F.min(keyed_delivery).alias("keyed")

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from logmirror.errors import JobRefused
 from logmirror.operators.batch_packing import BatchShape
 from logmirror.operators.events import EventRules
-from logmirror.schemas import EVENT_FIELDS, GROUP_PARTITION, HEADERS_TYPE, PACKET_LIMIT, PARTITION, RECORD_FIELDS, TABLES
+from logmirror.schemas import (
+    EVENT_FIELDS,
+    GROUP_PARTITION,
+    HEADERS_TYPE,
+    PACKET_LIMIT,
+    PARTITION,
+    RECORD_FIELDS,
+    TABLES,
+)
 from logmirror.sinks.folders import Folder, claim_ids, path_segment
 from logmirror.sinks.retry import RetryPolicy
 from logmirror.sinks.tables import AppendTable

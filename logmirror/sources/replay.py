@@ -22,8 +22,8 @@ from logmirror.sources.tables import batch_bytes
 class Cut(NamedTuple):
     """How rows fall into batches.
 
-    ``assign`` adds an integer ``batch_no``, which must not fall as ``position`` rises within a file and ``keys``. Beside
-    the table's columns, it may use ``file``, ``file_bytes``, ``file_time`` and ``row_no``.
+    ``assign`` adds an integer ``batch_no``, which must not fall as ``position`` rises within a file and ``keys``.
+    Beside the table's columns, it may use ``file``, ``file_bytes``, ``file_time`` and ``row_no``.
     """
 
     assign: Transform

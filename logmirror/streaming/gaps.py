@@ -95,7 +95,8 @@ class GapWatch(StreamJob):
 
     def gaps(self) -> DataFrame:
         """The holes between seen offsets; ``resumed_at`` is when the record after the hole arrived."""
-        stored, is_open = unless_withdrawn(self.table.read()), (F.col("gap_from") == BOTTOM) | (F.col("gap_until") == TOP)
+        stored = unless_withdrawn(self.table.read())
+        is_open = (F.col("gap_from") == BOTTOM) | (F.col("gap_until") == TOP)
         # Among the open ends in order, a section's lower one follows the upper one of the section before.
         after_last_section = F.lag("gap_from").over(Window.partitionBy(PARTITION).orderBy("section", "gap_from"))
         between = stored.where(is_open).withColumn("gap_from", after_last_section)

@@ -134,6 +134,7 @@ def test_json_decodes_into_nested_types_without_coercion(spark):
 
 def test_json_may_have_a_field_of_any_name(spark):
     values = [b'{"n":1,"__seal__":"x"}', b'{"n":2,"__seal__":{"a":[]}}']
-    assert evaluate(spark, lambda data: decode_json(data, StructType().add("n", "long")), values) == [{"n": 1}, {"n": 2}]
+    numbered = StructType().add("n", "long")
+    assert evaluate(spark, lambda data: decode_json(data, numbered), values) == [{"n": 1}, {"n": 2}]
     named = StructType().add("__seal__", "string")
     assert evaluate(spark, lambda data: decode_json(data, named), values) == [{"__seal__": "x"}, None]

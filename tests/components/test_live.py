@@ -115,11 +115,13 @@ def test_the_application_ends_with_the_error_of_a_failed_mirror(connected, tmp_p
 
 
 def test_an_event_that_the_producer_would_refuse_is_set_aside_first(spark, tmp_path, monkeypatch):
-    offered = []
-    monkeypatch.setattr(EndpointHub, "send", lambda hub, events, shape: offered.extend(tuples_of(events.select("src_offset"))))
-    spare_bytes_and_keys = [(0, b"k"), (200, 300 * b"k"), (200, b"k")]
-    records = [record(n, bytes(PACKET_LIMIT - spare), record_key=key) for n, (spare, key) in enumerate(spare_bytes_and_keys)]
+    def accept(hub, events, shape):
+        offered.extend(tuples_of(events.select("src_offset")))
+
+    offered, shapes = [], [(PACKET_LIMIT, 1), (PACKET_LIMIT - 200, 300), (PACKET_LIMIT - 200, 1)]
+    monkeypatch.setattr(EndpointHub, "send", accept)
+    records = [record(n, bytes(size), record_key=key_size * b"k") for n, (size, key_size) in enumerate(shapes)]
     site = Site(spark, tmp_path, adapter="tagged", policy=SET_ASIDE, max_bytes=PACKET_LIMIT).add(records)
     site.run(hub=EndpointHub(JOB["hub_conn"], "hub"))
-    assert offered == [(2,)]
-    assert sorted(tuples_of(site.mirror().quarantine.read().select("src_offset", "reason"))) == [(0, "oversize"), (1, "oversize")]
+    set_aside = site.mirror().quarantine.read().select("src_offset", "reason")
+    assert (offered, sorted(tuples_of(set_aside))) == ([(2,)], [(0, "oversize"), (1, "oversize")])

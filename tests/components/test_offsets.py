@@ -1,7 +1,5 @@
 """Positions, commits and decoding on rows whose results are worked out by hand."""
 
-from pyspark.sql import functions as F
-
 from logmirror.audit.commits import find_early_commits
 from logmirror.mirroring.decoding import decode_long
 from logmirror.mirroring.offsets import committed_offsets, resume_from_committed
@@ -12,14 +10,14 @@ from tests.support import at, record, tuples_of, write_tables
 
 def test_a_position_is_safe_only_once_a_straggler_below_it_has_arrived(spark, tmp_path):
     sent = [(0, 0, 1), (1, 0, 50), (2, 1, 10), (3, 2, 60), (0, 3, 70)]
-    deliveries = [record(offset, group_id="g", batch_id=batch, enqueued_at=at(second)) for offset, batch, second in sent]
+    deliveries = [record(offset, group_id="g", batch_id=batch, enqueued_at=at(time)) for offset, batch, time in sent]
     positions = committed_offsets(spark, write_tables(tmp_path, hub_deliveries=deliveries))
     expected = [(0, 2, at(50)), (1, 3, at(50)), (2, 4, at(60)), (3, 4, at(70))]
     assert sorted(tuples_of(positions.select("batch_id", "next_offset", "written_at"))) == expected
 
 
 def test_commits_made_as_allowed_are_never_early(spark, sample):
-    made = committed_offsets(spark, sample).withColumns({"commit_id": F.col("batch_id"), "committed_at": F.col("written_at")})
+    made = committed_offsets(spark, sample).withColumnsRenamed({"batch_id": "commit_id", "written_at": "committed_at"})
     assert find_early_commits(made, read_table(spark, sample, "hub_deliveries")).isEmpty()
 
 
@@ -64,4 +62,5 @@ def test_a_group_that_is_named_by_its_settings_can_overrun(spark, tmp_path):
         mirror_jobs=[{"job_id": 1, "batch_duration": "5s", "settings_name": "own"}],
         consumer_settings=[{"settings_name": "own", "setting": "group.id", "setting_value": "g"}],
     )
-    assert tuples_of(batch_overruns(spark, data_dir).select("group_id", "batch_id", "elapsed_ms")) == {("g", 3, 6_000): 1}
+    overruns = batch_overruns(spark, data_dir).select("group_id", "batch_id", "elapsed_ms")
+    assert tuples_of(overruns) == {("g", 3, 6_000): 1}

@@ -34,8 +34,8 @@ def test_a_backfill_writes_a_folder_per_topic_and_a_rerun_replaces_it(spark, fol
 
 
 def test_a_restored_log_can_be_mirrored_and_the_losing_copies_are_kept(spark, folder, tmp_path):
-    # The bodies "bad" and "not gzip" are damaged on purpose.
-    copies = [(0, "hub", b"bad"), (0, "hub", b"good"), (0, "hub-gzip", gzip.compress(b"good")), (1, "hub-gzip", b"not gzip")]
+    # The bodies "bad" and "raw" are damaged on purpose.
+    copies = [(0, "hub", b"bad"), (0, "hub", b"good"), (0, "hub-gzip", gzip.compress(b"good")), (1, "hub-gzip", b"raw")]
     deliveries = [
         record(offset, hub_name=hub, body=body, delivery_id=number, enqueued_at=at(number))
         for number, (offset, hub, body) in enumerate(copies)
@@ -44,7 +44,7 @@ def test_a_restored_log_can_be_mirrored_and_the_losing_copies_are_kept(spark, fo
     mirror = mirror_stored_log(spark, folder.path, MirrorJob(["t"], "hub", "g"), str(tmp_path / "again"))
     assert tuples_of(mirror.hub.read().select("src_offset", "body")) == {(0, b"good"): 1}
     quarantine = spark.read.parquet(f"{folder.path}/quarantine.parquet")
-    assert sorted(tuples_of(quarantine.select("body"))) == [(b"bad",), (b"not gzip",)]
+    assert sorted(tuples_of(quarantine.select("body"))) == [(b"bad",), (b"raw",)]
 
 
 def test_a_second_redrive_sends_nothing(spark, folder, tmp_path):

@@ -4,6 +4,7 @@ import gzip
 import json
 import zlib
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -144,7 +145,7 @@ def test_awkward_tables_reach_every_verdict(result, column, kinds):
 @checks("restore_log_from_hubs")
 def test_each_record_is_restored_from_the_content_with_most_copies(result, data_dir):
     expected = []
-    deliveries = sorted(stored_rows(data_dir, "hub_deliveries"), key=lambda row: (row["enqueued_at"], row["delivery_id"]))
+    deliveries = sorted(stored_rows(data_dir, "hub_deliveries"), key=itemgetter("enqueued_at", "delivery_id"))
     for source, copies in grouped(deliveries, "topic", "src_partition", "src_offset").items():
         contents = (gunzipped(row["body"]) if row["hub_name"] == "hub-gzip" else row["body"] for row in copies)
         votes = Counter(content for content in contents if content is not None)
