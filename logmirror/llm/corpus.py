@@ -9,6 +9,7 @@ from logmirror.session import materialize
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+DOCUMENTS_PER_SUMMARY = 100_000
 SERIAL_BITS = 33
 """The low bits of Spark's increasing ids, which count the rows of one partition."""
 
@@ -33,6 +34,11 @@ def count_words(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("bigint")
 
 
+def n_summary_tasks(spark: SparkSession, n_documents: int) -> int:
+    """How many tasks should each sum their documents up in a table of fixed size: few, yet each cheap to run again."""
+    return max(spark.sparkContext.defaultParallelism, n_documents // DOCUMENTS_PER_SUMMARY)
+
+
 def keyed(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Each input row as the struct ``row``, beside a ``key``: a bigint that is unique and ordered like the ids.
 

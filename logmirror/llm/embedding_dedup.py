@@ -76,7 +76,8 @@ class NeighbourGraph:
         """
         slot = F.pmod(F.xxhash64("key", F.lit(self._round)), self.descent.neighbours)
         sampled = self.lists.groupBy("other", slot).agg(F.max(F.struct("cosine", "key", "round")).alias("nearest"))
-        entries = self.lists.select("key", "other", "round").union(sampled.select("other", "nearest.key", "nearest.round"))
+        reverse = sampled.select("other", "nearest.key", "nearest.round")
+        entries = self.lists.select("key", "other", "round").union(reverse)
         around = entries.groupBy(F.col("key").alias("cell")).agg(
             F.collect_set("other").alias("others"), F.max("round").alias("round")
         )
@@ -140,7 +141,8 @@ def _count_within_components(nodes: DataFrame, threshold: float) -> DataFrame:
         ceil_div(F.count_if(~in_core), TILE_NODES).alias("n_rim_tiles"),
     )
     nodes, n_rim_tiles = join_lookup(nodes, shapes, ["component"]), F.col("n_rim_tiles")
-    core_tile, rim_tile = n_rim_tiles + F.pmod(F.xxhash64("key"), "n_core_tiles"), F.pmod(F.xxhash64("key"), n_rim_tiles)
+    rim_tile = F.pmod(F.xxhash64("key"), n_rim_tiles)
+    core_tile = n_rim_tiles + F.pmod(F.xxhash64("key"), "n_core_tiles")
     n_met = n_rim_tiles + F.when(in_core, 0).otherwise(F.col("n_core_tiles"))
     tiled = nodes.where(n_rim_tiles > 0).select(
         "component",

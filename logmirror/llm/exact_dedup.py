@@ -8,7 +8,7 @@ with the holder, and the two are compared byte for byte, so no result rests on t
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,8 +83,9 @@ class ExactDeduplicator(StreamJob):
     def _fingerprint(self, **trigger) -> StreamingQuery:
         """Stream the documents into a narrow table, which the stateful stream can read twice at little cost."""
         parent, _, name = self.path.rpartition("/")
+        reader = self.spark.readStream.schema(self._schema).option("maxFileAge", "36500d")
         # A file stream takes a single file only through a glob, hence the braces.
-        files = self.spark.readStream.schema(self._schema).option("maxFileAge", "36500d").parquet(f"{parent}/{{{name}}}")
+        files = reader.parquet(f"{parent}/{{{name}}}")
         fingerprints = _located(files).select(
             F.col("row.doc_id").cast("bigint").alias("doc_id"),
             *LOCATOR,

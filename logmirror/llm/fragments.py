@@ -58,7 +58,8 @@ def _blocks(texts: Texts, window: int, gram: int, most_windows: int) -> Iterator
         n_parts = np.where(in_one_text, -(-n_windows // most_windows), 0)
         run, skipped = owners(n_parts), ranges(0, n_parts) * most_windows
         lengths = np.minimum(n_windows[run] - skipped, most_windows) + window - 1
-        yield Fragments(low + firsts[run] + skipped, lengths, scramble(least[firsts[run]]).view(np.int64), periodic[run])
+        anchors = scramble(least[firsts[run]]).view(np.int64)
+        yield Fragments(low + firsts[run] + skipped, lengths, anchors, periodic[run])
 
 
 def cut_fragments(texts: Texts, window: int, gram: int, most_windows: int) -> Fragments:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from logmirror.llm.arrays import Texts, list_array, offsets_of, slices
 from logmirror.llm.components import connected_components, with_component, with_component_id, with_first_copy
-from logmirror.llm.corpus import keyed, unpacked, utf8
+from logmirror.llm.corpus import keyed, n_summary_tasks, unpacked, utf8
 from logmirror.llm.pairs import with_both_texts
 from logmirror.llm.shingles import Similarity
-from logmirror.operators.joins import Lookup, join_lookup, large, salted_join, screen
+from logmirror.operators.joins import Lookup, large, salted_join, screen
 from logmirror.session import materialize
 from logmirror.sinks.folders import Folder, scratch_folder
 
@@ -36,7 +36,7 @@ SIGNED = (
 )
 
 
-def _count_shingles(texts: DataFrame, similarity: Similarity, bits: int) -> np.ndarray:
+def _count_shingles(texts: DataFrame, similarity: Similarity, bits: int, n_tasks: int) -> np.ndarray:
     """How many documents hold each shingle, over the whole corpus, in ``2 ** bits`` counters that shingles share."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,15 +56,16 @@ def _count_shingles(texts: DataFrame, similarity: Similarity, bits: int) -> np.n
             yield pa.record_batch({"slab": list(sums), "counters": [each.tobytes() for each in sums.values()]})
 
     schema = "slab bigint, counters binary"
-    partial = texts.select("text").coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(count, schema)
+    partial = texts.select("text").coalesce(n_tasks).mapInArrow(count, schema)
     slabs = partial.repartition("slab").mapInArrow(add_up, schema).toArrow().sort_by("slab")
     return np.resize(Texts.of(slabs["counters"].combine_chunks()).data.view(np.uint32), 1 << bits)
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A row of ``SIGNED`` for each document. Shared counters blur the order, which costs time but never a link."""
-    bits = min(MAX_COUNTER_BITS, (N_SLABS + texts.count() * COUNTERS_PER_DOCUMENT).bit_length())
-    counts = _count_shingles(texts, similarity, bits)
+    n_documents = texts.count()
+    bits = min(MAX_COUNTER_BITS, (N_SLABS + n_documents * COUNTERS_PER_DOCUMENT).bit_length())
+    counts = _count_shingles(texts, similarity, bits, n_summary_tasks(texts.sparkSession, n_documents))
     usual, least = float(np.median(counts)), int(counts.min())
     frequent_from = usual - least + 6 * usual**0.5 + 8
     shared = texts.sparkSession.sparkContext.broadcast(np.minimum(counts - least, 0xFFFF).astype(np.uint16))
@@ -181,4 +182,5 @@ def group_similar_documents(documents: DataFrame, similarity: Similarity = Simil
 def drop_similar_documents(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`group_similar_documents` keeps, with all their columns."""
     rows = keyed(documents)
-    return unpacked(join_lookup(rows, _groups(rows, similarity).where("NOT kept").select("key"), ["key"], "left_anti"))
+    dropped = materialize(_groups(rows, similarity).where("NOT kept").select("key"))
+    return unpacked(Lookup(dropped, ["key"]).omit(rows))

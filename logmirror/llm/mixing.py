@@ -131,9 +131,9 @@ def plan_mix(documents: DataFrame, weights: Weights, **options) -> DataFrame:
             - ``size``: a function from the row to its size; by default its words. Null counts as 0.
 
     Returns every input row with ``size``, ``copies`` and ``draws``, which replace columns so named. ``draws`` has the
-    ``source``, ``source_size``, ``target`` and ``copies`` for each of the document's sources. Documents are taken whole.
-    Repeated rows and rows without an id are drawn separately. The driver holds, and broadcasts, a few numbers for each
-    membership pattern, so sources should be datasets or domains rather than something as fine as a page.
+    ``source``, ``source_size``, ``target`` and ``copies`` for each of the document's sources. Documents are taken
+    whole. Repeated rows and rows without an id are drawn separately. A few numbers for each membership pattern are
+    collected and broadcast, so sources should be datasets or domains rather than something as fine as a page.
     """
     return unpacked(_with_draws(documents, weights, **options), size="size", copies="copies", draws="draws")
 

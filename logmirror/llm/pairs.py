@@ -18,5 +18,5 @@ def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     requests = pairs.select("other", F.pmod(F.xxhash64("key"), n_parts).alias("part"), F.inline(F.array(*ends)))
     fetched = Lookup(materialize(requests.distinct()), ["key"]).pick(texts.select("key", "text"))
     other_first = Window.partitionBy("other", "part").orderBy(F.desc("is_other"))
-    loaded = fetched.withColumn("other_text", F.first("text").over(other_first.rowsBetween(Window.unboundedPreceding, 0)))
-    return loaded.where("NOT is_other").select("key", "other", "text", "other_text")
+    other_text = F.first("text").over(other_first.rowsBetween(Window.unboundedPreceding, 0))
+    return fetched.withColumn("other_text", other_text).where("NOT is_other").select("key", "other", "text", "other_text")

@@ -48,8 +48,9 @@ def fit_quality_model(
     """
     draw = [F.xxhash64("doc_id"), "doc_id"]
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    chosen = known.join(documents.select("doc_id").distinct().hint("merge"), "doc_id")
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen.sort(*draw).limit(max_training_rows)), "doc_id")
+    present = known.join(documents.select("doc_id").distinct().hint("merge"), "doc_id")
+    chosen = present.sort(*draw).limit(max_training_rows)
+    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = examples.select("doc_id", "label", statistics_of("text").alias("statistics"))
     # The bound is applied again because an id may stand on several documents.
     sample = measured.sort(*draw, "statistics").limit(max_training_rows).toArrow()

@@ -145,7 +145,8 @@ def build_suffix_index(texts: Texts, longest: int, spill_uri: str, chunk_rows: i
             with ExitStack() as stack:
                 sources = [stack.enter_context(store.open_input_stream(path)) for path in old_paths]
                 targets = [stack.enter_context(store.open_output_stream(path)) for path in paths]
-                _insert((sources or [pa.BufferReader(b"")] * 2) + targets, n_rows, suffixes, symbols, stepper, chunk_rows)
+                files = (sources or [pa.BufferReader(b"")] * 2) + targets
+                _insert(files, n_rows, suffixes, symbols, stepper, chunk_rows)
             for path in old_paths:
                 store.delete_file(path)
             suffixes = stepper.next_suffixes(symbols)

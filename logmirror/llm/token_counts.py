@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmirror.llm.arrays import Texts, list_array, slices, span_sums
-from logmirror.llm.corpus import utf8
+from logmirror.llm.corpus import n_summary_tasks, utf8
 from logmirror.llm.pretokens import CACHE_BYTES, ID_BYTES, PRETOKEN_SLICE_BYTES, Encoder, SharedEncoder
 
 LONGEST_LISTED = 32
@@ -94,7 +94,7 @@ def frequent_pretokens(texts: DataFrame, encoder: SharedEncoder, size: int) -> p
             counted = encoder.in_worker().cut(some_texts)[0].value_counts()
             yield counted.filter(pc.less_equal(pc.binary_length(counted.field("values")), LONGEST_LISTED)).flatten()
 
-    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_summary_tasks(texts.sparkSession, texts.count())
     summaries = texts.coalesce(n_tasks).mapInArrow(lambda batches: [_summarize(tally(batches), size)], SUMMARY)
     while n_tasks > MERGED_AT_ONCE:
         n_tasks = -(-n_tasks // MERGED_AT_ONCE)

@@ -10,7 +10,8 @@ from logmirror.llm.embedding_dedup import NeighbourGraph, group_similar_vectors
 from logmirror.llm.neighbour_blocks import Descent
 from tests.llm.support import collected, in_id_order, smallest_reachable
 
-EMBEDDING = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32(), "key": pa.string()})
+VECTOR = pa.list_(pa.float32())
+EMBEDDING = pa.schema({"vec_id": pa.int64(), "embedding": VECTOR, "label": pa.int32(), "key": pa.string()})
 
 
 def embeddings(spark, rows):

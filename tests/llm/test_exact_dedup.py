@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from logmirror.llm import jobs
 from logmirror.llm.exact_dedup import ExactDeduplicator
-from logmirror.sinks.folders import Folder
 from tests.llm.support import collected, documents_table, numbered, odd_rows, tuples
 
 
@@ -33,14 +32,14 @@ def test_odd_and_empty_tables(as_if_large, tmp_path, rows):
     assert Counter(collected(jobs.exact_duplicates(as_if_large, str(tmp_path)))) == by_definition(tmp_path)
 
 
-def test_state_outlives_a_crash_and_colliding_digests_are_told_apart(spark, tmp_path):
+def test_state_outlives_a_crash_and_colliding_digests_are_told_apart(folder, tmp_path):
     class Crashing(ExactDeduplicator):
         def write(self, batch, batch_id):
             super().write(batch, batch_id)
             raise ConnectionError("lost before the commit")
 
     def start(kind=ExactDeduplicator):
-        job = kind(Folder(spark, str(tmp_path / "work")), str(tmp_path / "docs"), digest=lambda text: F.left(text, F.lit(1)))
+        job = kind(folder, str(tmp_path / "docs"), digest=lambda text: F.left(text, F.lit(1)))
         job.catch_up()
         return job
 

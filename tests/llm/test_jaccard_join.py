@@ -39,12 +39,13 @@ def groups_by_all_pairs(rows):
     return Counter((rows[node][0], len(sets[node]), rows[root][0], node == root) for node, root in enumerate(roots))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(percent=35, combination_size=3), Similarity(percent=100)])
-def test_linked_sets_share_a_signature_that_reaches_their_overlap(similarity):
-    rng, percent = np.random.default_rng(0), similarity.percent
+@pytest.mark.parametrize(("percent", "combination_size"), [(80, 2), (35, 3), (100, 2)])
+def test_linked_sets_share_a_signature_that_reaches_their_overlap(percent, combination_size):
+    rng, similarity = np.random.default_rng(0), Similarity(5, percent, combination_size)
     for _ in range(600):
         n_tokens = int(2 ** rng.uniform(0, 9))
-        tokens, n_rare = rng.integers(0, 2**63, n_tokens, np.uint64), rng.integers(0, 1 + n_tokens // rng.integers(1, 9))
+        tokens = rng.integers(0, 2**63, n_tokens, np.uint64)
+        n_rare = rng.integers(0, 1 + n_tokens // rng.integers(1, 9))
         # The tokens that only one set has mostly come first in the order, where they do the most harm.
         n_unshared = n_tokens * (100 - percent) // 100
         unshared = rng.choice(min(n_tokens, int(n_unshared * rng.uniform(1, 2))), n_unshared, replace=False)
@@ -65,7 +66,8 @@ def test_groups_are_those_of_comparing_all_pairs(either_scale):
     for n_words in (30, 70, 260):
         base = prose(rng, n_words)
         texts += [edited(rng, base, rng.randint(1, 1 + n_words // 35)) for _ in range(40)]
-    texts += ["a b", "A\tB", "b a", "É", "é", "a b c d e f g h", "a b c d e f g h i", "q r s t u v w", "q r s t u v w x"]
+    texts += ["a b", "A\tB", "b a", "É", "é"]
+    texts += ["a b c d e f g h", "a b c d e f g h i", "q r s t u v w", "q r s t u v w x"]
     rng.shuffle(texts)
     rows = numbered(texts)
     assert Counter(collected(group_similar_documents(documents(either_scale, rows)))) == groups_by_all_pairs(rows)
@@ -73,7 +75,8 @@ def test_groups_are_those_of_comparing_all_pairs(either_scale):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, rows):
-    assert Counter(collected(group_similar_documents(documents(spark, rows, clashing=True)))) == groups_by_all_pairs(rows)
+    groups = group_similar_documents(documents(spark, rows, clashing=True))
+    assert Counter(collected(groups)) == groups_by_all_pairs(rows)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -92,4 +95,5 @@ def test_components_of_a_shuffled_path_a_star_and_a_loop(spark):
     nodes = random.Random(2).sample(range(100), 100)
     links = [*zip(nodes[:59], nodes[1:60]), *((nodes[60], leaf) for leaf in nodes[61:90]), (nodes[95], nodes[95])]
     found = connected_components(spark.createDataFrame(links, "key bigint, other bigint")).table
-    assert dict(collected(found)) == {node: root for node, root in enumerate(smallest_reachable(100, links)) if node != root}
+    roots = smallest_reachable(100, links)
+    assert dict(collected(found)) == {node: root for node, root in enumerate(roots) if node != root}

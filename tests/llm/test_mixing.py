@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from logmirror.llm import jobs
 from logmirror.llm.mixing import mix_sources, plan_mix
@@ -63,7 +64,8 @@ def test_the_flow_is_the_largest_and_then_the_cheapest_of_all_routings():
 def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     memberships = 100 * [["web"]] + 100 * [["web", "code", "web"]] + [[], None]
     table = spark.createDataFrame(list(enumerate(memberships)), "doc_id bigint, tags array<string>")
-    planned = plan_mix(table, {"web": 1, "code": 1}, scale=160 / 202, sources=lambda row: row["tags"], size=lambda row: row["doc_id"] * 0 + 1)
+    options = {"scale": 160 / 202, "sources": lambda row: row["tags"], "size": lambda row: F.lit(1)}
+    planned = plan_mix(table, {"web": 1, "code": 1}, **options)
     drawn = Counter()
     for doc_id, copies, draws in collected(planned, "doc_id", "copies", "draws"):
         assert copies == sum(draw["copies"] for draw in draws) <= 1
@@ -87,7 +89,8 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark):
 @pytest.mark.parametrize("rows", [odd_rows() + 99 * [(9, "one row many times", "t")], []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, rows):
     planned = plan_mix(documents(spark, rows, clashing=True), jobs.rotating_weights, scale=1.5)
-    found = collected(planned.selectExpr("source", "text", "size", "draws[0].source_size", "draws[0].target", "size * copies"))
+    columns = ["source", "text", "size", "draws[0].source_size", "draws[0].target", "size * copies"]
+    found = collected(planned.selectExpr(columns))
     assert len(found) == len(rows)
     assert_near_targets(found)
 

@@ -17,7 +17,8 @@ def assert_each_stage_does_its_job(tables):
     assert all(table.dtypes == tables[0].dtypes for table in tables[1:-1])
     raw, good, shortened, distinct, mixed = (collected(table, *COLUMNS) for table in tables[:-1])
     assert Counter(good) <= Counter(raw)
-    lines_left = [(doc_id, text) for doc_id, text, removed in without_repeated_lines(good) if words_of(text) or not removed]
+    outcomes = without_repeated_lines(good)
+    lines_left = [(doc_id, text) for doc_id, text, removed in outcomes if words_of(text) or not removed]
     assert Counter(row[:2] for row in shortened) == Counter(lines_left)
     staying = [doc_id for doc_id, _, _, kept in groups_by_all_pairs(shortened).elements() if kept]
     assert Counter(row[0] for row in distinct) == Counter(staying)
@@ -32,7 +33,8 @@ def test_a_run_keeps_good_documents_and_packs_their_mix(spark, smallest_sample,
     assert_each_stage_does_its_job([read_corpus(spark, smallest_sample), *written, packed])
 
     good, shortened, distinct, mixed = written
-    labels, kept = collected(read_corpus(spark, smallest_sample, "labels"), "doc_id", "quality"), collected(good, "doc_id")
+    labels = collected(read_corpus(spark, smallest_sample, "labels"), "doc_id", "quality")
+    kept = collected(good, "doc_id")
     assert sum(((doc_id,) in kept) == quality for doc_id, quality in labels) > 0.9 * len(labels)
     assert shortened.where("n_chars != length(text)").isEmpty()
     n_words = [sum(len(words_of(text)) for (text,) in collected(table, "text")) for table in (distinct, mixed)]

@@ -34,11 +34,10 @@ def without_repeats(texts, length):
 
 def assert_removes_like_brute_force(spark, rows, length, **options):
     result = remove_repeated_substrings(documents(spark, rows, clashing=True), length, **options)
-    actual = collected(result, "doc_id", "kept", "removed")
+    found = collected(result, "doc_id", "kept", "removed.start", "removed.end")
+    actual = Counter((doc_id, kept, tuple(zip(starts, ends))) for doc_id, kept, starts, ends in found)
     expected = without_repeats([text for _, text, _ in rows], length)
-    assert Counter((doc_id, kept, tuple(tuple(run.values()) for run in runs)) for doc_id, kept, runs in actual) == Counter(
-        (row[0], *outcome) for row, outcome in zip(rows, expected)
-    )
+    assert actual == Counter((row[0], *outcome) for row, outcome in zip(rows, expected))
 
 
 def assert_indexes_like_sorting(texts, longest, folder, chunk_rows):
