@@ -1,5 +1,6 @@
 """What all corpus operators share: how texts are read, and how a row keeps its identity through a job."""
 
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,11 @@ def count_words(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("bigint")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for a use that loops over an array. Spark might otherwise compute ``value`` for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def n_summary_tasks(spark: SparkSession, n_documents: int) -> int:
     """How many tasks should each sum their documents up in a table of fixed size: few, yet each cheap to run again."""
     return max(spark.sparkContext.defaultParallelism, n_documents // DOCUMENTS_PER_SUMMARY)

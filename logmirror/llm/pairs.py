@@ -19,4 +19,5 @@ def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     fetched = Lookup(materialize(requests.distinct()), ["key"]).pick(texts.select("key", "text"))
     other_first = Window.partitionBy("other", "part").orderBy(F.desc("is_other"))
     other_text = F.first("text").over(other_first.rowsBetween(Window.unboundedPreceding, 0))
-    return fetched.withColumn("other_text", other_text).where("NOT is_other").select("key", "other", "text", "other_text")
+    loaded = fetched.withColumn("other_text", other_text)
+    return loaded.where("NOT is_other").select("key", "other", "text", "other_text")
