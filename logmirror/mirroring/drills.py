@@ -18,6 +18,7 @@ from logmirror.operators.records import covered_ranges, subscribe
 from logmirror.plans.jobs import ALL_TOPICS, MirrorJob, plan_job
 from logmirror.plans.submissions import Submission, review_submissions
 from logmirror.schemas import OFFSET_FIRST, PARTITION, PARTITION_FIELDS, RECORD
+from logmirror.session import materialize
 from logmirror.sinks.folders import Folder, run_folder
 from logmirror.sinks.tables import no_rows
 from logmirror.sources.replay import Replay, by_day, by_offsets, by_rows
@@ -65,7 +66,7 @@ def mirror_self_audit(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     with suppress(PlannedStop):
         mirror.play(batches, stop_in(batches.numbers.index(1) if 1 in batches.numbers else -1), last_number=1)
-    stopped = audit("stopped")
+    stopped = materialize(audit("stopped"))
     mirror.play(batches)
     return stopped.union(audit("finished"))
 
