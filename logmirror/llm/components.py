@@ -1,5 +1,7 @@
 """Groups of rows: exact copies, and the connected components of a graph of links."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,13 @@ from logmirror.operators.joins import Lookup, join_lookup
 from logmirror.session import materialize
 
 
-def with_first_copy(rows: DataFrame, place: Column) -> DataFrame:
+def with_first_copy(rows: DataFrame, place: Column, fingerprint: Sequence[str] = ("fingerprint",)) -> DataFrame:
     """Add ``first``, the smallest ``place`` among the rows with the same ``fingerprint``, and their ``n_copies``.
 
     A row with a null fingerprint is a copy of nothing. Groups are summed up before the shuffle, whatever their size.
     """
-    groups = rows.groupBy("fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("n_copies"))
-    joined = join_lookup(rows, groups.where(F.col("n_copies") > 1), ["fingerprint"], "left")
+    groups = rows.groupBy(*fingerprint).agg(F.min(place).alias("first"), F.count("*").alias("n_copies"))
+    joined = join_lookup(rows, groups.where(F.col("n_copies") > 1), fingerprint, "left")
     return joined.withColumns({"first": F.coalesce("first", place), "n_copies": F.coalesce("n_copies", F.lit(1))})
 
 

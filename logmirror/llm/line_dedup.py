@@ -4,28 +4,31 @@ A line's tokens are its distinct words, ordered from rare to frequent over the w
 token of their prefixes. Pairs that do are put through the length and positional filters of PPJoin (Xiao et al., 2008)
 and a bitmap filter (Sandes et al., 2020), and the rest are verified on their words.
 
-One earlier match settles a line. So exact copies are folded first, and each line is then tried against the first line
-that looks like it. Two settled lines never meet in the join, which keeps it linear in a group of near copies.
+One earlier match settles a line. So exact copies are folded first, and each line of a crowd of lookalikes is tried
+against the crowd's leaders. Two settled lines never meet in the join, which keeps it linear in a group of near copies.
 """
 
 import math
 from collections.abc import Callable
 from functools import reduce
+from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmirror.llm.components import with_first_copy
-from logmirror.llm.corpus import WHITESPACE, keyed, unpacked
+from logmirror.llm.corpus import WHITESPACE, computed_once, keyed, unpacked
 from logmirror.llm.pairs import with_both_texts
-from logmirror.operators.joins import Lookup, join_lookup, salted_join
+from logmirror.operators.joins import Lookup, join_lookup, salted_join, screen
 from logmirror.session import Bounds, materialize
 from logmirror.sinks.folders import Folder, scratch_folder
 
-MAX_COUNTER_BITS = 20
-COUNTERS_PER_DOCUMENT = 16
-LEVELS_PER_DOUBLING = 3
-HASH_BITS = 40
+MAX_SLOT_BITS = 22
+SLOTS_PER_DOCUMENT = 4
+LEVELS_PER_DOUBLING = 4
+CROWD = 8
+FINGERPRINT = ["line_hash", "other_line_hash"]
 PLACE = ["key", "line_no"]
 PARTNER_PLACE = ["partner_key", "partner_line_no"]
 SUMMARY = [*PLACE, "size", "parity", "odd_parity"]
@@ -39,60 +42,64 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
     return texts.select("key", F.posexplode(_lines("text")).alias("line_no", "line"))
 
 
-def _words(text: Column | str) -> Column:
-    """The runs of characters other than ASCII whitespace. Splitting at one character is far cheaper than matching."""
-    spaced = reduce(lambda rest, blank: F.replace(rest, F.lit(blank), F.lit(" ")), WHITESPACE.strip(" "), text)
-    return F.array_remove(F.split(spaced, " "), "")
+def _word_set(line: Column | str) -> Column:
+    """A line's distinct words. Splitting at spaces alone, where there is no other whitespace, is far faster."""
+    has_other_blanks = reduce(or_, (F.contains(line, F.lit(blank)) for blank in WHITESPACE if blank not in " \n"))
+    words = F.when(has_other_blanks, F.split(line, f"[{WHITESPACE}]")).otherwise(F.split(line, " "))
+    return F.array_remove(F.array_distinct(words), "")
 
 
-def _rarity_levels(texts: DataFrame, n_counters: int) -> Column:
-    """An array of the logarithms of all words' counts, by hash. Shared counters blur the order but lose no match."""
-    words = texts.select(F.explode(_words("text")).alias("word"))
-    slots = words.select(F.xxhash64("word").bitwiseAND(n_counters - 1)).union(texts.sparkSession.range(n_counters))
-    counts = slots.toDF("slot").groupBy("slot").count()
-    level = F.least(F.floor(F.log2("count") * LEVELS_PER_DOUBLING), F.lit(127))
-    by_slot = F.sort_array(F.collect_list(F.col("slot") * 128 + level))
-    return counts.agg(F.transform(by_slot, lambda entry: (entry % 128).cast("tinyint"))).scalar()
+def _hash_lines(texts: DataFrame, n_slots: int) -> DataFrame:
+    """Each line's place, a 128-bit fingerprint, and the ``slots`` that its distinct words hash to.
+
+    Words that share a slot count as frequent as all of them together, and meet in the join. That costs time, but loses
+    no match, since each word keeps its own entry.
+    """
+    return _numbered_lines(texts).select(
+        *PLACE,
+        *(F.xxhash64(F.lit(name), "line").alias(name) for name in FINGERPRINT),
+        F.transform(_word_set("line"), lambda word: F.hash(word).bitwiseAND(n_slots - 1)).alias("slots"),
+    )
+
+
+def _token_table(lines: DataFrame, n_slots: int) -> Column:
+    """An array of each slot's token: the slot, behind the logarithm of its count, so that tokens sort by rarity."""
+    uses = lines.select(F.explode_outer("slots").alias("slot")).union(lines.sparkSession.range(n_slots))
+    counts = uses.groupBy("slot").count().dropna()
+    level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
+    by_slot = F.sort_array(F.collect_list(F.shiftleft("slot", 32) + F.shiftleft(level, MAX_SLOT_BITS) + F.col("slot")))
+    return counts.agg(F.transform(by_slot, lambda entry: entry.bitwiseAND((1 << 31) - 1).cast("int"))).scalar()
 
 
 def _parity(flips: Callable[[Column], Column]) -> Column:
-    """A 64-bit word in which each of a line's ``hashes`` for which ``flips`` gives 1 has flipped one bit."""
-    return F.aggregate(
-        "hashes",
-        F.lit(0).cast("bigint"),
-        lambda bits, hashed: bits.bitwiseXOR(F.call_function("shiftleft", flips(hashed), hashed.bitwiseAND(63))),
-    )
+    """A 64-bit word in which each of a line's ``slots`` for which ``flips`` gives 1 has flipped the bit it ends in."""
 
+    def flipped(bits: Column, slot: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", flips(slot), slot))
 
-def _summarize(texts: DataFrame, percent: int) -> DataFrame:
-    """For each line: its place, ``fingerprint``, ``size``, ``prefix``, two parity bitmaps and ``look``.
+    return F.aggregate("slots", F.lit(0).cast("bigint"), flipped)
 
-    The look comes from the two lowest hashes in the prefix, which near copies mostly share.
-    """
-    n_counters = 1 << min(MAX_COUNTER_BITS, (texts.count() * COUNTERS_PER_DOCUMENT).bit_length())
-    hashed = _numbered_lines(texts).select(
-        *PLACE,
-        F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("fingerprint"),
-        F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word))).alias("hashes"),
-    )
 
-    def token(word_hash: Column) -> Column:
-        level = F.get("levels", word_hash.bitwiseAND(n_counters - 1).cast("int")).cast("bigint")
-        return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS))
+def _extension(size: Column, percent: int) -> Column:
+    """The tokens that a long line, whose bitmaps say little, adds to its prefix. As many more must then be shared."""
+    return F.shiftright(size.cast("bigint") * percent, 13)
 
-    measured = hashed.select(
-        "*",
-        F.size("hashes").alias("size"),
-        _parity(lambda word_hash: F.lit(1).cast("bigint")).alias("parity"),
-        _parity(lambda word_hash: F.shiftrightunsigned(word_hash, 63)).alias("odd_parity"),
-        _rarity_levels(texts, n_counters).alias("levels"),
+
+def _summarize(lines: DataFrame, n_slots: int, percent: int) -> DataFrame:
+    """Each line's place, ``size``, two parity bitmaps, ``prefix``, and the three ``lowest`` slots in that."""
+    size, one = F.size("slots"), F.lit(1).cast("bigint")
+    prefix_size = F.floor(size.cast("bigint") * (100 - percent) / 100) + 1 + _extension(size, percent)
+    # The tokens are never null. Saying so lets Spark sort them as plain integers.
+    tokens = F.transform("slots", lambda slot: F.coalesce(F.get("token_table", slot), F.lit(0)))
+    summaries = lines.withColumn("token_table", _token_table(lines, n_slots)).select(
+        *PLACE,
+        size.alias("size"),
+        _parity(lambda slot: one).alias("parity"),
+        _parity(lambda slot: F.shiftright(slot, 6).bitwiseAND(1).cast("bigint")).alias("odd_parity"),
+        F.slice(F.sort_array(tokens), 1, prefix_size.cast("int")).alias("prefix"),
     )
-    # Each of those columns is used once below, so Spark merges the two steps and never copies the levels into a row.
-    prefix_size = (F.floor(F.size("hashes").cast("bigint") * (100 - percent) / 100) + 1).cast("int")
-    prefix = F.slice(F.sort_array(F.transform("hashes", token)), 1, prefix_size)
-    summaries = measured.select(*SUMMARY, "fingerprint", prefix.alias("prefix"))
-    lowest = F.slice(F.sort_array(F.transform("prefix", lambda each: each.bitwiseAND((1 << HASH_BITS) - 1))), 1, 2)
-    return summaries.withColumn("look", F.xxhash64(lowest))
+    prefix_slots = F.transform("prefix", lambda token: token.bitwiseAND(n_slots - 1))
+    return summaries.withColumn("lowest", F.slice(F.sort_array(prefix_slots), 1, 3))
 
 
 def _as_partner(entries: DataFrame) -> DataFrame:
@@ -113,9 +120,18 @@ def _bitmaps_agree(percent: int) -> Column:
 
 
 def _lookalike_pairs(lines: DataFrame, percent: int) -> DataFrame:
-    """Each line with the first that has the same look, if their bitmaps agree."""
-    led = with_first_copy(lines.select(*SUMMARY, F.col("look").alias("fingerprint")), F.struct(*SUMMARY))
-    paired = led.select(*SUMMARY, *(F.col("first")[name].alias(f"partner_{name}") for name in SUMMARY))
+    """Each line of a crowd with its first and its smallest line, if that is earlier and the bitmaps agree.
+
+    A crowd's lines share two of the three lowest slots of their prefixes, as near copies mostly do.
+    """
+    looks = (F.xxhash64(*(F.get("lowest", index) for index in chosen)) for chosen in combinations(range(3), 2))
+    entries = lines.select(*SUMMARY, F.explode(F.array(*looks)).alias("look"))
+    crowds = entries.groupBy("look").count().where(F.col("count") >= CROWD)
+    members = materialize(screen(entries, crowds, ["look"]))
+    first, smallest = F.min(F.struct(*SUMMARY)), F.min_by(F.struct(*SUMMARY), F.struct("size", *PLACE))
+    leaders = members.groupBy("look").agg(F.explode(F.array_distinct(F.array(first, smallest))).alias("leader"))
+    partner = (F.col("leader")[name].alias(f"partner_{name}") for name in SUMMARY)
+    paired = join_lookup(members, leaders, ["look"]).select(*SUMMARY, *partner)
     return paired.where(_partner_is_earlier() & _bitmaps_agree(percent)).select(*PLACE, *PARTNER_PLACE)
 
 
@@ -125,12 +141,13 @@ def _prefix_pairs(lines: DataFrame, percent: int) -> DataFrame:
     size, partner_size = F.col("size").cast("bigint"), F.col("partner_size").cast("bigint")
     rest, partner_rest = size - F.col("position"), partner_size - F.col("partner_position")
     # Of two unsettled lines the larger probes, so the smaller is indexed under a shorter prefix.
-    probes, indexed = ~F.col("settled"), F.col("settled") | (rest * (100 + percent) >= size * 2 * percent)
+    in_index_prefix = (rest + _extension(size, percent)) * (100 + percent) >= size * 2 * percent
+    probes, indexed = ~F.col("settled"), F.col("settled") | in_index_prefix
 
     # A token too rare to overfill a task needs no salt, and then both sides can read one shuffle. A condition that
     # names the partition, and is always false, keeps their filters from being pushed below it.
     hot_level = math.floor(math.log2(Bounds.of(lines.sparkSession).task_rows) * LEVELS_PER_DOUBLING)
-    is_hot, pinned = F.col("token") >= hot_level << HASH_BITS, F.spark_partition_id() < 0
+    is_hot, pinned = F.col("token") >= hot_level << MAX_SLOT_BITS, F.spark_partition_id() < 0
     rare, hot = entries.where(~is_hot).repartition("token"), entries.where(is_hot)
     met = rare.where(probes | pinned).join(_as_partner(rare.where(indexed | pinned)).hint("merge"), "token")
     if not hot.isEmpty():
@@ -140,35 +157,41 @@ def _prefix_pairs(lines: DataFrame, percent: int) -> DataFrame:
     earlier = _partner_is_earlier()
     once = F.when(F.col("partner_settled") | (partner_size == size), earlier).otherwise(partner_size < size)
     lengths_agree = F.least(size, partner_size) * 100 >= F.greatest(size, partner_size) * percent
-    enough_is_left = F.least(rest, partner_rest) * (100 + percent) >= (size + partner_size) * percent
-    passed = met.where(lengths_agree & enough_is_left & _bitmaps_agree(percent) & once)
+    extension = _extension(F.least(size, partner_size), percent)
+    enough_is_left = (F.least(rest, partner_rest) + extension) * (100 + percent) >= (size + partner_size) * percent
+    passed = met.where(_bitmaps_agree(percent) & lengths_agree & enough_is_left & once)
     later_first = (
         F.when(earlier, F.col(name)).otherwise(F.col(opposite)).alias(name)
         for name, opposite in zip(PLACE + PARTNER_PLACE, PARTNER_PLACE + PLACE)
     )
-    return passed.select(*later_first)
+    return passed.groupBy(*later_first).agg((F.count("*") > F.max(extension)).alias("enough")).where("enough")
 
 
 def _matched(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The places of the lines that are indeed similar to one of their partners."""
     place, partner = F.struct(*PLACE), F.struct(*(F.col(f"partner_{name}").alias(name) for name in PLACE))
-    lines = _numbered_lines(texts).select(place.alias("key"), F.col("line").alias("text"))
+    pairs = materialize(pairs)
+    named = screen(texts, pairs.select(F.explode(F.array("key", "partner_key")).alias("key")), ["key"])
+    lines = _numbered_lines(named).select(place.alias("key"), F.col("line").alias("text"))
     loaded = with_both_texts(pairs.select(place.alias("key"), partner.alias("other")), lines)
-    sets = loaded.select("key.*", *(F.array_distinct(_words(name)).alias(name) for name in ("text", "other_text")))
+    sets = loaded.select("key.*", *(_word_set(name).alias(name) for name in ("text", "other_text")))
     overlap = F.size(F.array_intersect("text", "other_text")).cast("bigint")
     similar = overlap * (100 + percent) >= (F.size("text").cast("bigint") + F.size("other_text")) * percent
     return materialize(sets.groupBy(PLACE).agg(F.max(similar).alias("similar")).where("similar").select(PLACE))
 
 
 def _repeated_lines(texts: DataFrame, percent: int, scratch: Folder) -> DataFrame:
-    lines = scratch.store("lines", _summarize(texts, percent)).where(F.col("size") > 0)
-    lines = with_first_copy(lines, F.struct(*PLACE))
-    is_first = F.col("first") == F.struct(*PLACE)
-    distinct = lines.where(is_first)
+    n_slots = 1 << min(MAX_SLOT_BITS, max(1 << 14, texts.count() * SLOTS_PER_DOCUMENT).bit_length())
+    with scratch.scratch() as short_lived:
+        lines = short_lived.store("hashed", _hash_lines(texts, n_slots).withColumn("size", F.size("slots")))
+        lines = with_first_copy(lines.where(F.col("size") > 0), F.struct(*PLACE), FINGERPRINT)
+        is_first = F.col("first") == F.struct(*PLACE)
+        copies = scratch.store("copies", lines.where(~is_first).select(PLACE))
+        distinct = scratch.store("distinct", _summarize(lines.where(is_first), n_slots, percent))
     settled = _matched(_lookalike_pairs(distinct, percent), texts, percent)
     marked = Lookup(settled.withColumn("settled", F.lit(True)), PLACE).join(distinct, "left").fillna({"settled": False})
     matched = _matched(_prefix_pairs(marked, percent), texts, percent)
-    return lines.where(~is_first).select(PLACE).union(settled).union(matched)
+    return copies.union(settled).union(matched)
 
 
 def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -188,7 +211,10 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         repeated = _repeated_lines(rows.select("key", "row.text"), percent, scratch)
         removals = repeated.groupBy("key").agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
         rows = join_lookup(rows, removals, ["key"], "left")
-    rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), _lines("row.text")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
+
+    def rejoin(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(staying, lambda line_no: F.get(lines, line_no)), "\n")
+
+    shortened = F.when(F.isnotnull("removed"), computed_once(_lines("row.text"), rejoin))
     return unpacked(rows, text=F.coalesce(shortened, "row.text"), removed_lines=F.coalesce("removed", F.array()))

@@ -5,7 +5,17 @@ import pytest
 
 from logmirror.llm import jobs, line_dedup
 from logmirror.llm.line_dedup import remove_repeated_lines
-from tests.llm.support import collected, documents, edited, in_id_order, numbered, odd_rows, prose, stored_documents, words_of
+from tests.llm.support import (
+    collected,
+    documents,
+    edited,
+    in_id_order,
+    numbered,
+    odd_rows,
+    prose,
+    stored_documents,
+    words_of,
+)
 
 
 def without_repeated_lines(rows, percent=80):
@@ -26,7 +36,8 @@ def without_repeated_lines(rows, percent=80):
 
 
 def outcomes(result):
-    return Counter((doc_id, text, tuple(lines)) for doc_id, text, lines in collected(result, "doc_id", "text", "removed_lines"))
+    rows = collected(result, "doc_id", "text", "removed_lines")
+    return Counter((doc_id, text, tuple(lines)) for doc_id, text, lines in rows)
 
 
 def lines_around_the_threshold(rng):
@@ -60,5 +71,6 @@ def test_the_job_matches_comparing_all_lines(spark, smallest_sample):
 
 
 def test_the_rarity_table_is_never_a_column_of_the_lines(spark, capsys):
-    line_dedup._summarize(documents(spark, numbered(["a b"])).withColumnRenamed("doc_id", "key"), 80).explain()
-    assert "AS levels" not in capsys.readouterr().out
+    lines = spark.createDataFrame([(0, 0, [1, 2])], "key bigint, line_no int, slots array<int>")
+    line_dedup._summarize(lines, 16, 80).explain()
+    assert "AS token_table" not in capsys.readouterr().out
