@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmirror.functions.clock import DAY_MS, ceil_div, floor_div, period_index
@@ -16,7 +16,7 @@ from logmirror.operators.joins import Lookup, join_lookup
 from logmirror.schemas import PARTITION
 from logmirror.sinks.folders import Folder
 from logmirror.sinks.tables import Transform, Versions, read_folders
-from logmirror.sources.tables import batch_bytes
+from logmirror.sources.tables import batch_bytes, in_files_of
 
 
 class Cut(NamedTuple):
@@ -82,7 +82,7 @@ class Replay:
 
         known = read_folders(folder.spark, schema, folder.glob("version-*"))
         with Versions(folder).drafted() as draft:
-            batches = cut.assign(self._located.where(~self._in_files_of(known))).groupBy("batch_no", "file", *cut.keys)
+            batches = cut.assign(self._located.where(~in_files_of(known))).groupBy("batch_no", "file", *cut.keys)
             bounds = batches.agg(F.min(cut.position).alias("low"), F.max(cut.position).alias("high"))
             bounds.write.partitionBy("batch_no").parquet((draft / "waiting").path)
             (draft / "released").create()
@@ -95,7 +95,7 @@ class Replay:
 
     def rows(self, bounds: DataFrame) -> DataFrame:
         """The table's rows within one batch of :attr:`stream`. Only the files that hold any are opened."""
-        bounded = Lookup(bounds, ["file", *self._cut.keys]).join(self._located.where(self._in_files_of(bounds)))
+        bounded = Lookup(bounds, ["file", *self._cut.keys]).join(self._located.where(in_files_of(bounds)))
         return bounded.where(F.col(self._cut.position).between(F.col("low"), F.col("high"))).select(self._columns)
 
     def mark_written(self, batch_id: int) -> None:
@@ -108,8 +108,3 @@ class Replay:
             plan, name = Folder(self._written.spark, version), f"batch_no={number}"
             if number <= last_number and (plan / "waiting" / name).exists():
                 (plan / "waiting" / name).move_to(plan / "released" / name)
-
-    @staticmethod
-    def _in_files_of(bounds: DataFrame) -> Column:
-        """A filter that Spark applies to its own list of the table's files, which is at least as long as this one."""
-        return F.col("file").isin([row.file for row in bounds.select("file").distinct().collect()])

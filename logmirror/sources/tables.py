@@ -1,6 +1,7 @@
-"""The input tables, each ``NAME.parquet`` (a file, or a folder with files at any depth) in one data folder."""
+"""The input tables, each ``NAME.parquet`` (a file or a folder of files) in one data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logmirror.schemas import TABLES
 from logmirror.session import Bounds
@@ -8,7 +9,7 @@ from logmirror.session import Bounds
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(TABLES[name]).option("recursiveFileLookup", True).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -16,6 +17,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def in_files_of(wanted: DataFrame) -> Column:
+    """Whether a row's ``file``, its ``_metadata.file_path``, is one that ``wanted`` names.
+
+    Spark applies this to its own list of the table's files, which is at least as long, and opens no others.
+    """
+    return F.col("file").isin([row.file for row in wanted.select("file").distinct().collect()])
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """How many bytes of a stored table the cluster can hold at once."""
     return Bounds.of(spark).batch_bytes_per_core * spark.sparkContext.defaultParallelism
@@ -26,7 +35,7 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream of its files, oldest first. By default the cluster can just hold ``n_copies`` of a batch."""
     # By default Spark passes over a new file whose date is a week older than the others', as a restored one can be.
-    reader = spark.readStream.schema(TABLES[name]).options(maxFileAge="36500d", recursiveFileLookup=True)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     else:
