@@ -18,12 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmirror.functions.bitmaps import bit_of
 from logmirror.llm.arrays import Texts, offsets_of, slices
-from logmirror.llm.corpus import keyed, unpacked, utf8
+from logmirror.llm.corpus import computed_once, keyed, unpacked, utf8
 from logmirror.llm.fragments import Fragments, cut_fragments
 from logmirror.llm.suffix_index import build_suffix_index
 from logmirror.operators.joins import join_lookup
@@ -154,6 +154,16 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     )
 
 
+def _between_runs(data: Column) -> Column:
+    """The bytes outside all runs. They are joined as strings, which Spark does without decoding them."""
+    parts = F.zip_with(
+        F.array_prepend("ends", 0),
+        F.array_append("starts", F.octet_length(data).cast("bigint")),
+        lambda begin, end: F.substring(data, (begin + 1).cast("int"), (end - begin).cast("int")).cast("string"),
+    )
+    return F.array_join(parts, "").cast("binary")
+
+
 def remove_repeated_substrings(
     documents: DataFrame, min_length: int = 200, collection_size: int = 2048, spill_uri: str | None = None
 ) -> DataFrame:
@@ -162,7 +172,7 @@ def remove_repeated_substrings(
     Texts are UTF-8 bytes, and null is empty. A match may overlap itself but never crosses documents, and all its
     occurrences go, so a repeated row of that length loses everything. Ids are not interpreted, and may be null.
 
-    ``collection_size`` is the number of fragments that are indexed together, and the most that one anchor may have.
+    ``collection_size`` is the number of fragments that are indexed together. One anchor may have a quarter of them.
     The construction's files go below ``spill_uri``, by default into the shared folder, which PyArrow must be able to
     open on the executors.
 
@@ -171,26 +181,21 @@ def remove_repeated_substrings(
     """
     rows = keyed(documents)
     strings = rows.select("key", F.lit(0).cast("bigint").alias("start"), utf8("row.text").alias("text"))
-    grams = [max(1, min_length * percent // 100) for percent in (32, 88, 100)]
-    levels = [*((gram, collection_size) for gram in grams), (min_length, float("inf"))]
+    grams = [max(1, min_length * percent // 100) for percent in (56, 88, 100)]
+    levels = [*((gram, collection_size // 4 + 1) for gram in grams), (min_length, float("inf"))]
     with scratch_folder(documents.sparkSession) as scratch:
         spans = []
         for level, (gram, crowd) in enumerate(levels):
             cut = partial(cut_fragments, window=min_length, gram=gram, most_windows=min_length - grams[0] + 1)
             shared = _shared_fragments(strings, cut, crowd)
-            found = scratch.store(f"level-{level}", _compare(shared, min_length, collection_size, spill_uri or scratch.uri))
+            compared = _compare(shared, min_length, collection_size, spill_uri or scratch.uri)
+            found = scratch.store(f"level-{level}", compared)
             spans.append(found.where(F.col("end").isNotNull()).drop("text"))
             strings = found.where(F.col("end").isNull()).drop("end")
             if strings.isEmpty():
                 break
         rows = join_lookup(rows, _maximal_runs(reduce(DataFrame.union, spans)), ["key"], "left")
 
-    runs = {name: F.coalesce(name, F.array()) for name in ("starts", "ends")}
-    rows = rows.withColumns(runs | {"bytes": utf8("row.text")})
-    between_runs = F.zip_with(
-        F.array_prepend("ends", 0),
-        F.array_append("starts", F.octet_length("bytes").cast("bigint")),
-        lambda begin, end: F.substring("bytes", (begin + 1).cast("int"), (end - begin).cast("int")).cast("string"),
-    )
+    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("starts", "ends")})
     removed = F.zip_with("starts", "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-    return unpacked(rows, kept=F.array_join(between_runs, "").cast("binary"), removed=removed)
+    return unpacked(rows, kept=computed_once(utf8("row.text"), _between_runs), removed=removed)
