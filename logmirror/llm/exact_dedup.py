@@ -17,6 +17,7 @@ from logmirror.llm.corpus import WHITESPACE, or_empty
 from logmirror.operators.joins import Lookup, join_lookup
 from logmirror.session import materialize
 from logmirror.sinks.folders import Folder, scratch_folder
+from logmirror.sources.tables import in_files_of
 from logmirror.streaming.runner import StreamJob
 
 STATE_SETTINGS = {
@@ -129,7 +130,8 @@ class ExactDeduplicator(StreamJob):
         hits = hits.select("digest", part.alias("part"), "holder", *LOCATOR)
         holders = hits.select("digest", "part", "holder.*").distinct().withColumn("is_holder", F.lit(True))
         wanted = materialize(hits.drop("holder").withColumn("is_holder", F.lit(False)).unionByName(holders))
-        fetched = Lookup(wanted, LOCATOR).pick(self._documents()).withColumn("text", self._normalized).drop("row")
+        picked = Lookup(wanted, LOCATOR).pick(self._documents().where(in_files_of(wanted)))
+        fetched = picked.withColumn("text", self._normalized).drop("row")
         holder_first = Window.partitionBy("digest", "part").orderBy(F.desc("is_holder"))
         compared = fetched.withColumn("differs", F.col("text") != F.first("text").over(holder_first))
         return compared.where("differs").select(*LOCATOR, F.col("text").alias("differing_text"))

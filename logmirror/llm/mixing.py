@@ -9,18 +9,21 @@ decides for itself how often it is taken, and no source is ever sorted.
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmirror.functions.aggregates import total
 from logmirror.llm.corpus import count_words, keyed, unpacked
 from logmirror.llm.quota_flow import Pattern, Source, route, share_budget, source_order
-from logmirror.session import materialize
+from logmirror.operators.joins import salted_join
+from logmirror.session import Bounds, materialize
 
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+Join = Callable[..., DataFrame]
 
 TICKET_BUCKET_SHIFT = 50
 STEPS_PER_EPOCH = 8
+STRETCH_BYTES = 200
 STRETCHES = (
     "pattern array<string>, source string, source_size bigint, target double, "
     "begin struct<epochs: bigint, rest: bigint>, end struct<epochs: bigint, rest: bigint>"
@@ -49,7 +52,14 @@ def _plan_stretches(sizes: dict[Pattern, int], weights: Weights, scale: float, m
     return stretches
 
 
-def _last_tickets(sized: DataFrame, rests: DataFrame) -> DataFrame:
+def _join_for(spark: SparkSession, stretches: list[tuple]) -> Join:
+    """How to join a table of at most one row per stretch: by broadcast if they are few enough, and else salted."""
+    if sum(STRETCH_BYTES + len(ascii(stretch[:2])) for stretch in stretches) > Bounds.of(spark).broadcast_bytes:
+        return salted_join
+    return lambda rows, table, keys, how="inner": rows.join(F.broadcast(table), keys, how)
+
+
+def _last_tickets(sized: DataFrame, rests: DataFrame, join: Join) -> DataFrame:
     """For each ``pattern`` and ``rest``, the ``last_ticket`` up to which the pattern's sizes come nearest that rest.
 
     Sums over 16,384 ranges of tickets locate it, and only the documents of that one range are put in order.
@@ -61,8 +71,8 @@ def _last_tickets(sized: DataFrame, rests: DataFrame) -> DataFrame:
         return placed.where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("size")))
 
     sized = sized.withColumn("bucket", F.shiftright("ticket", TICKET_BUCKET_SHIFT))
-    buckets = sized.groupBy("pattern", "bucket").agg(F.sum("size").alias("size")).join(F.broadcast(rests), "pattern")
-    inside = sized.join(F.broadcast(reaching(buckets, "bucket", F.lit(0)).drop("size")), ["pattern", "bucket"])
+    buckets = join(sized.groupBy("pattern", "bucket").agg(F.sum("size").alias("size")), rests, ["pattern"])
+    inside = join(sized, reaching(buckets, "bucket", F.lit(0)).drop("size"), ["pattern", "bucket"])
     crossing = reaching(inside, "ticket", F.col("before"))
     overshoots = 2 * (F.col("rest") - F.col("before")) < F.col("size")
     return crossing.groupBy("pattern", "rest").agg(F.min(F.col("ticket") - overshoots.cast("int")).alias("last_ticket"))
@@ -94,12 +104,11 @@ def _with_draws(
     sums = ((tuple(pattern), amount) for pattern, amount in sized.groupBy("pattern").agg(total("size")).collect())
     sizes = dict(sorted(sums, key=lambda item: list(map(source_order, item[0]))))
 
-    stretches = spark.createDataFrame(_plan_stretches(sizes, weights, scale, max_epochs), STRETCHES)
-    tickets = materialize(_last_tickets(sized, stretches.select("pattern", "end.rest").distinct()))
+    planned = _plan_stretches(sizes, weights, scale, max_epochs)
+    stretches, join = spark.createDataFrame(planned, STRETCHES), _join_for(spark, planned)
+    tickets = materialize(_last_tickets(sized, stretches.select("pattern", "end.rest").distinct(), join))
     for bound in ("begin", "end"):
-        stretches = stretches.withColumn("rest", F.col(bound)["rest"]).join(
-            F.broadcast(tickets), ["pattern", "rest"], "left"
-        )
+        stretches = join(stretches.withColumn("rest", F.col(bound)["rest"]), tickets, ["pattern", "rest"], "left")
         stretches = stretches.withColumn(bound, F.struct(f"{bound}.epochs", "last_ticket")).drop("last_ticket")
     stretch = F.struct("source", "source_size", "target", "begin", "end")
     plans = stretches.groupBy("pattern").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
@@ -109,7 +118,7 @@ def _with_draws(
         return stretch.withField("copies", copies).dropFields("begin", "end")
 
     draws = F.transform(F.coalesce("stretches", F.array()), draw)
-    drawn = rows.join(F.broadcast(plans), "pattern", "left").withColumn("draws", draws)
+    drawn = join(rows, plans, ["pattern"], "left").withColumn("draws", draws)
     return drawn.withColumn("copies", F.aggregate("draws.copies", F.lit(0).cast("bigint"), lambda a, b: a + b))
 
 

@@ -87,8 +87,8 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark):
 
 
 @pytest.mark.parametrize("rows", [odd_rows() + 99 * [(9, "one row many times", "t")], []], ids=["odd", "empty"])
-def test_odd_and_empty_tables(spark, rows):
-    planned = plan_mix(documents(spark, rows, clashing=True), jobs.rotating_weights, scale=1.5)
+def test_odd_and_empty_tables(as_if_large, rows):
+    planned = plan_mix(documents(as_if_large, rows, clashing=True), jobs.rotating_weights, scale=1.5)
     columns = ["source", "text", "size", "draws[0].source_size", "draws[0].target", "size * copies"]
     found = collected(planned.selectExpr(columns))
     assert len(found) == len(rows)
