@@ -9,11 +9,11 @@ against the crowd's leaders. Two settled lines never meet in the join, which kee
 """
 
 import math
-from collections.abc import Callable
 from functools import reduce
 from itertools import combinations
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +21,14 @@ from logmirror.llm.components import with_first_copy
 from logmirror.llm.corpus import WHITESPACE, computed_once, keyed, unpacked
 from logmirror.llm.pairs import with_both_texts
 from logmirror.operators.joins import Lookup, join_lookup, salted_join, screen
-from logmirror.session import Bounds, materialize
+from logmirror.session import Bounds, cached, materialize
 from logmirror.sinks.folders import Folder, scratch_folder
 
 MAX_SLOT_BITS = 22
 SLOTS_PER_DOCUMENT = 4
 LEVELS_PER_DOUBLING = 4
 CROWD = 8
-FINGERPRINT = ["line_hash", "other_line_hash"]
+TWO_BITMAPS_FROM = 48
 PLACE = ["key", "line_no"]
 PARTNER_PLACE = ["partner_key", "partner_line_no"]
 SUMMARY = [*PLACE, "size", "parity", "odd_parity"]
@@ -50,16 +50,17 @@ def _word_set(line: Column | str) -> Column:
 
 
 def _hash_lines(texts: DataFrame, n_slots: int) -> DataFrame:
-    """Each line's place, a 128-bit fingerprint, and the ``slots`` that its distinct words hash to.
+    """Each line's place, two 64-bit hashes, and the ``slots`` that its distinct words hash to.
 
     Words that share a slot count as frequent as all of them together, and meet in the join. That costs time, but loses
     no match, since each word keeps its own entry.
     """
-    return _numbered_lines(texts).select(
+    hashed = _numbered_lines(texts).select(
         *PLACE,
-        *(F.xxhash64(F.lit(name), "line").alias(name) for name in FINGERPRINT),
+        *(F.xxhash64(F.lit(name), "line").alias(name) for name in ("fingerprint", "checksum")),
         F.transform(_word_set("line"), lambda word: F.hash(word).bitwiseAND(n_slots - 1)).alias("slots"),
     )
+    return hashed.withColumn("has_words", F.size("slots") > 0)
 
 
 def _token_table(lines: DataFrame, n_slots: int) -> Column:
@@ -71,13 +72,21 @@ def _token_table(lines: DataFrame, n_slots: int) -> Column:
     return counts.agg(F.transform(by_slot, lambda entry: entry.bitwiseAND((1 << 31) - 1).cast("int"))).scalar()
 
 
-def _parity(flips: Callable[[Column], Column]) -> Column:
-    """A 64-bit word in which each of a line's ``slots`` for which ``flips`` gives 1 has flipped the bit it ends in."""
+def _parities() -> list[Column]:
+    """Two 64-bit words in which a line's ``slots`` have each flipped the bit they end in: all, and an odd half.
 
-    def flipped(bits: Column, slot: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", flips(slot), slot))
+    The second is null for a short line, which leaves the first sparse enough.
+    """
+
+    def flip(bits: Column, slot: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot))
+
+    def flip_odd(bits: Column, slot: Column) -> Column:
+        return F.call_function("if", slot.bitwiseAND(64) > 0, flip(bits, slot), bits)
 
-    return F.aggregate("slots", F.lit(0).cast("bigint"), flipped)
+    blank = F.lit(0).cast("bigint")
+    odd = F.when(F.size("slots") >= TWO_BITMAPS_FROM, F.aggregate("slots", blank, flip_odd))
+    return [F.aggregate("slots", blank, flip).alias("parity"), odd.alias("odd_parity")]
 
 
 def _extension(size: Column, percent: int) -> Column:
@@ -86,20 +95,20 @@ def _extension(size: Column, percent: int) -> Column:
 
 
 def _summarize(lines: DataFrame, n_slots: int, percent: int) -> DataFrame:
-    """Each line's place, ``size``, two parity bitmaps, ``prefix``, and the three ``lowest`` slots in that."""
-    size, one = F.size("slots"), F.lit(1).cast("bigint")
+    """Each line's place, ``size``, bitmaps and ``prefix``, with its ``last_token`` and three ``lowest`` slots."""
+    size = F.size("slots")
     prefix_size = F.floor(size.cast("bigint") * (100 - percent) / 100) + 1 + _extension(size, percent)
     # The tokens are never null. Saying so lets Spark sort them as plain integers.
     tokens = F.transform("slots", lambda slot: F.coalesce(F.get("token_table", slot), F.lit(0)))
     summaries = lines.withColumn("token_table", _token_table(lines, n_slots)).select(
         *PLACE,
         size.alias("size"),
-        _parity(lambda slot: one).alias("parity"),
-        _parity(lambda slot: F.shiftright(slot, 6).bitwiseAND(1).cast("bigint")).alias("odd_parity"),
+        *_parities(),
         F.slice(F.sort_array(tokens), 1, prefix_size.cast("int")).alias("prefix"),
     )
     prefix_slots = F.transform("prefix", lambda token: token.bitwiseAND(n_slots - 1))
-    return summaries.withColumn("lowest", F.slice(F.sort_array(prefix_slots), 1, 3))
+    lowest = F.slice(F.sort_array(prefix_slots), 1, 3)
+    return summaries.withColumns({"last_token": F.try_element_at("prefix", F.lit(-1)), "lowest": lowest})
 
 
 def _as_partner(entries: DataFrame) -> DataFrame:
@@ -113,7 +122,7 @@ def _partner_is_earlier() -> Column:
 
 def _bitmaps_agree(percent: int) -> Column:
     """Whether a line and its partner can be similar, given that each bit that differs takes a word that differs."""
-    odd = F.col("odd_parity").bitwiseXOR(F.col("partner_odd_parity"))
+    odd = F.zeroifnull(F.col("odd_parity").bitwiseXOR(F.col("partner_odd_parity")))
     even = F.col("parity").bitwiseXOR(F.col("partner_parity")).bitwiseXOR(odd)
     sizes = F.col("size").cast("bigint") + F.col("partner_size")
     return (F.bit_count(odd) + F.bit_count(even)) * (100 + percent) <= sizes * (100 - percent)
@@ -150,7 +159,7 @@ def _prefix_pairs(lines: DataFrame, percent: int) -> DataFrame:
     is_hot, pinned = F.col("token") >= hot_level << MAX_SLOT_BITS, F.spark_partition_id() < 0
     rare, hot = entries.where(~is_hot).repartition("token"), entries.where(is_hot)
     met = rare.where(probes | pinned).join(_as_partner(rare.where(indexed | pinned)).hint("merge"), "token")
-    if not hot.isEmpty():
+    if not lines.where(F.col("last_token") >= hot_level << MAX_SLOT_BITS).isEmpty():
         hot = materialize(hot)
         met = met.unionByName(salted_join(hot.where(probes), _as_partner(hot.where(indexed)), ["token"]))
 
@@ -182,12 +191,11 @@ def _matched(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def _repeated_lines(texts: DataFrame, percent: int, scratch: Folder) -> DataFrame:
     n_slots = 1 << min(MAX_SLOT_BITS, max(1 << 14, texts.count() * SLOTS_PER_DOCUMENT).bit_length())
-    with scratch.scratch() as short_lived:
-        lines = short_lived.store("hashed", _hash_lines(texts, n_slots).withColumn("size", F.size("slots")))
-        lines = with_first_copy(lines.where(F.col("size") > 0), F.struct(*PLACE), FINGERPRINT)
-        is_first = F.col("first") == F.struct(*PLACE)
-        copies = scratch.store("copies", lines.where(~is_first).select(PLACE))
-        distinct = scratch.store("distinct", _summarize(lines.where(is_first), n_slots, percent))
+    with cached(_hash_lines(texts, n_slots), StorageLevel.DISK_ONLY) as hashed:
+        lines = with_first_copy(hashed.where("has_words"), F.struct(*PLACE, "checksum"))
+        is_copy = (F.col("first") != F.struct(*PLACE, "checksum")) & (F.col("first.checksum") == F.col("checksum"))
+        copies = scratch.store("copies", lines.where(is_copy).select(PLACE))
+        distinct = scratch.store("distinct", _summarize(lines.where(~is_copy), n_slots, percent))
     settled = _matched(_lookalike_pairs(distinct, percent), texts, percent)
     marked = Lookup(settled.withColumn("settled", F.lit(True)), PLACE).join(distinct, "left").fillna({"settled": False})
     matched = _matched(_prefix_pairs(marked, percent), texts, percent)
