@@ -15,6 +15,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from logmirror.llm.arrays import Texts
+from logmirror.llm.byte_ranks import ByteRanks
 
 ID_BYTES = 4
 CACHE_BYTES = 160 << 20
@@ -41,7 +42,7 @@ class Encoder:
     """
 
     def __init__(self, suffix: str, content: bytes, cache_bytes: int = CACHE_BYTES):
-        self._pieces = self._tokenizer = None
+        self._pieces = self._tokenizer = self._ranks = None
         if suffix == ".model":
             self._pieces = sentencepiece.SentencePieceProcessor(model_proto=content)
         else:
@@ -49,6 +50,7 @@ class Encoder:
             self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
+            self._ranks = ByteRanks.of(content)
         self._ends_blank = np.zeros((256, 256), bool)
         for blank in map(str.encode, BLANKS):
             self._ends_blank[blank[-2] if len(blank) > 1 else slice(None), blank[-1]] = True
@@ -70,8 +72,30 @@ class Encoder:
         bounds = np.flatnonzero(is_bound)
         return Texts(data, bounds).to_arrow(), np.searchsorted(bounds, offsets)
 
-    def encode(self, pretokens: list[bytes]) -> list[bytes]:
-        """The ids of each pre-token. Those not in the cache go to the library; a full cache sheds its newer half."""
+    def encode(self, pretokens: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each pre-token: in bulk where the tokenizer allows it, and otherwise through the cache."""
+        if self._ranks is None:
+            return self._through_cache(pretokens.to_pylist())
+        data, offsets = laid_out = Texts.of(pretokens)
+        joinable = (data[offsets[:-1]] == 0x20) & ~self._ends_blank[data[offsets[1:] - 2], data[offsets[1:] - 1]]
+        in_bulk = joinable & self._ranks.can_encode(laid_out)
+        try:
+            bulk = self._ranks.encode(Texts.of(pretokens.filter(in_bulk)))
+        except UnicodeDecodeError:
+            return self._through_cache(pretokens.to_pylist())
+        encoded = pa.concat_arrays([bulk, self._through_cache(pretokens.filter(~in_bulk).to_pylist())])
+        return encoded.take(np.where(in_bulk, np.cumsum(in_bulk), len(bulk) + np.cumsum(~in_bulk)) - 1)
+
+    def check_cuts(self) -> None:
+        """Refuse a tokenizer whose tokens can cross the cuts."""
+        pieces = [] if self._pieces is None else self._pieces.id_to_piece(list(range(self._pieces.vocab_size())))
+        pretokens, _ = self.cut(Texts.of(pa.array([PROBE])))
+        same_ids = b"".join(self._encode_anew(pretokens.to_pylist())) == self._library_ids([PROBE])[0]
+        if not same_ids or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
+            raise ValueError("this tokenizer does not encode a text word by word")
+
+    def _through_cache(self, pretokens: list[bytes]) -> pa.BinaryArray:
+        """What is not in the cache goes to the library. A full cache sheds its newer half."""
         encoded = list(map(self._cache.get, pretokens))
         missed = [place for place, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(missed), ENCODED_AT_ONCE):
@@ -83,15 +107,7 @@ class Encoder:
             # Frequent pre-tokens are met early, so the oldest entries are the ones worth keeping.
             while self._cache and self._room < self._cache_bytes // 2:
                 self._room += sum(map(len, self._cache.popitem())) + CACHE_ENTRY_OVERHEAD
-        return encoded
-
-    def check_cuts(self) -> None:
-        """Refuse a tokenizer whose tokens can cross the cuts."""
-        pieces = [] if self._pieces is None else self._pieces.id_to_piece(list(range(self._pieces.vocab_size())))
-        pretokens, _ = self.cut(Texts.of(pa.array([PROBE])))
-        same_ids = b"".join(self._encode_anew(pretokens.to_pylist())) == self._library_ids([PROBE])[0]
-        if not same_ids or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
-            raise ValueError("this tokenizer does not encode a text word by word")
+        return pa.array(encoded, pa.binary())
 
     def _encode_anew(self, pretokens: list[bytes]) -> list[bytes]:
         texts = [pretoken.decode(errors="replace") for pretoken in pretokens]

@@ -28,7 +28,7 @@ def _token_ids(encoder: Encoder, texts: Texts, end_id: int) -> tuple[np.ndarray,
     """The ids of all ``texts`` in a row, each text's closed by ``end_id``, and how many each text has."""
     pretokens, offsets = encoder.cut(texts)
     coded = pretokens.dictionary_encode()
-    encoded = Texts.of(pa.array(encoder.encode(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices))
+    encoded = Texts.of(encoder.encode(coded.dictionary).take(coded.indices))
     bounds = encoded.offsets[offsets] // ID_BYTES
     return np.insert(encoded.data.view("<u4"), bounds[1:], end_id), np.diff(bounds) + 1
 

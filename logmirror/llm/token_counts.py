@@ -60,7 +60,7 @@ def _home(pretokens: pa.BinaryArray, n_slots: int) -> np.ndarray:
 
 
 def _encoded_lengths(encoder: Encoder, pretokens: pa.BinaryArray) -> np.ndarray:
-    return np.fromiter(map(len, encoder.encode(pretokens.to_pylist())), np.int64) // ID_BYTES
+    return Texts.of(encoder.encode(pretokens)).lengths // ID_BYTES
 
 
 def _summarize(tallies: Iterable[tuple[pa.Array, pa.Array]], size: int) -> pa.RecordBatch:

@@ -42,7 +42,7 @@ def test_pretokens_encode_to_the_ids_of_the_whole_text(name):
     @given(st.lists(TEXTS, min_size=1, max_size=4))
     def check(texts):
         pretokens, offsets = encoder.cut(Texts.of(pa.array(texts)))
-        encoded = encoder.encode(pretokens.to_pylist())
+        encoded = encoder.encode(pretokens).to_pylist()
         for text, first, end in zip(texts, offsets, offsets[1:]):
             assert np.frombuffer(b"".join(encoded[first:end]), "<u4").tolist() == library(name)(text)
 
