@@ -23,8 +23,21 @@ AS_IF_LARGE = {
     "spark.logmirror.listed_topics": "1",
 }
 CONCURRENT_JOBS = 3
-# Test data is too small to repay the optimizing compiler, and Hadoop starts a process for every local file it writes.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+
+# On tiny tables, time goes to compiling code and to the process that Hadoop starts for each local file that it writes.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
@@ -35,8 +48,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            **LOW_OVERHEAD,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
