@@ -24,8 +24,9 @@ from logmirror.operators.joins import Lookup, join_lookup, salted_join, screen
 from logmirror.session import Bounds, cached, materialize
 from logmirror.sinks.folders import Folder, scratch_folder
 
-MAX_SLOT_BITS = 22
-SLOTS_PER_DOCUMENT = 4
+HASH_BITS = 32
+MIN_COUNTER_BITS = 16
+MAX_COUNTER_BITS = 22
 LEVELS_PER_DOUBLING = 4
 CROWD = 8
 TWO_BITMAPS_FROM = 48
@@ -46,47 +47,56 @@ def _word_set(line: Column | str) -> Column:
     """A line's distinct words. Splitting at spaces alone, where there is no other whitespace, is far faster."""
     has_other_blanks = reduce(or_, (F.contains(line, F.lit(blank)) for blank in WHITESPACE if blank not in " \n"))
     words = F.when(has_other_blanks, F.split(line, f"[{WHITESPACE}]")).otherwise(F.split(line, " "))
-    return F.array_remove(F.array_distinct(words), "")
+    return F.array_except(words, F.array(F.lit("")))
 
 
-def _hash_lines(texts: DataFrame, n_slots: int) -> DataFrame:
-    """Each line's place, two 64-bit hashes, and the ``slots`` that its distinct words hash to.
+def _word_hash(word: Column) -> Column:
+    return F.hash(word)
 
-    Words that share a slot count as frequent as all of them together, and meet in the join. That costs time, but loses
-    no match, since each word keeps its own entry.
+
+def _hash_lines(texts: DataFrame) -> DataFrame:
+    """Each line's place, two 64-bit hashes of it, and the 32-bit ``hashes`` of its distinct words.
+
+    Words that share a hash meet in the join. That costs time, but loses no match, since each word keeps its own entry.
     """
     hashed = _numbered_lines(texts).select(
         *PLACE,
         *(F.xxhash64(F.lit(name), "line").alias(name) for name in ("fingerprint", "checksum")),
-        F.transform(_word_set("line"), lambda word: F.hash(word).bitwiseAND(n_slots - 1)).alias("slots"),
+        F.transform(_word_set("line"), _word_hash).alias("hashes"),
     )
-    return hashed.withColumn("has_words", F.size("slots") > 0)
+    return hashed.withColumn("has_words", F.size("hashes") > 0)
+
 
+def _rarity_table(lines: DataFrame, n_counters: int) -> Column:
+    """An array of what to add to a word's hash to get its token, by the counter that the hash ends in.
 
-def _token_table(lines: DataFrame, n_slots: int) -> Column:
-    """An array of each slot's token: the slot, behind the logarithm of its count, so that tokens sort by rarity."""
-    uses = lines.select(F.explode_outer("slots").alias("slot")).union(lines.sparkSession.range(n_slots))
-    counts = uses.groupBy("slot").count().dropna()
+    A token is the hash behind the logarithm of its count, so tokens sort by rarity. Words that share a counter seem
+    as frequent as all of them together, but keep tokens of their own: the table's bounded size only blurs the order.
+    """
+    uses = lines.select(F.explode_outer("hashes").alias("hash"))
+    uses = uses.select(F.col("hash").bitwiseAND(n_counters - 1).alias("counter"))
+    counts = uses.union(lines.sparkSession.range(n_counters)).groupBy("counter").count().dropna()
     level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
-    by_slot = F.sort_array(F.collect_list(F.shiftleft("slot", 32) + F.shiftleft(level, MAX_SLOT_BITS) + F.col("slot")))
-    return counts.agg(F.transform(by_slot, lambda entry: entry.bitwiseAND((1 << 31) - 1).cast("int"))).scalar()
+    in_order = F.sort_array(F.collect_list(F.shiftleft("counter", HASH_BITS) + level))
+    lowest_hash = -(1 << HASH_BITS - 1)
+    return counts.agg(F.transform(in_order, lambda entry: F.shiftleft(entry, HASH_BITS) - lowest_hash)).scalar()
 
 
 def _parities() -> list[Column]:
-    """Two 64-bit words in which a line's ``slots`` have each flipped the bit they end in: all, and an odd half.
+    """Two 64-bit words in which a line's ``hashes`` have each flipped the bit they end in: all, and an odd half.
 
     The second is null for a short line, which leaves the first sparse enough.
     """
 
-    def flip(bits: Column, slot: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot))
+    def flip(bits: Column, hashed: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed))
 
-    def flip_odd(bits: Column, slot: Column) -> Column:
-        return F.call_function("if", slot.bitwiseAND(64) > 0, flip(bits, slot), bits)
+    def flip_odd(bits: Column, hashed: Column) -> Column:
+        return F.call_function("if", hashed.bitwiseAND(64) > 0, flip(bits, hashed), bits)
 
     blank = F.lit(0).cast("bigint")
-    odd = F.when(F.size("slots") >= TWO_BITMAPS_FROM, F.aggregate("slots", blank, flip_odd))
-    return [F.aggregate("slots", blank, flip).alias("parity"), odd.alias("odd_parity")]
+    odd = F.when(F.size("hashes") >= TWO_BITMAPS_FROM, F.aggregate("hashes", blank, flip_odd))
+    return [F.aggregate("hashes", blank, flip).alias("parity"), odd.alias("odd_parity")]
 
 
 def _extension(size: Column, percent: int) -> Column:
@@ -94,20 +104,23 @@ def _extension(size: Column, percent: int) -> Column:
     return F.shiftright(size.cast("bigint") * percent, 13)
 
 
-def _summarize(lines: DataFrame, n_slots: int, percent: int) -> DataFrame:
-    """Each line's place, ``size``, bitmaps and ``prefix``, with its ``last_token`` and three ``lowest`` slots."""
-    size = F.size("slots")
+def _summarize(lines: DataFrame, n_counters: int, percent: int) -> DataFrame:
+    """Each line's place, ``size``, bitmaps and ``prefix``, with its ``last_token`` and three ``lowest`` hashes."""
+
+    def token(hashed: Column) -> Column:
+        # A token is never null. Saying so lets Spark sort tokens as plain integers.
+        return F.coalesce(F.get("rarity_table", hashed.bitwiseAND(n_counters - 1)), F.lit(0)) + hashed
+
+    size = F.size("hashes")
     prefix_size = F.floor(size.cast("bigint") * (100 - percent) / 100) + 1 + _extension(size, percent)
-    # The tokens are never null. Saying so lets Spark sort them as plain integers.
-    tokens = F.transform("slots", lambda slot: F.coalesce(F.get("token_table", slot), F.lit(0)))
-    summaries = lines.withColumn("token_table", _token_table(lines, n_slots)).select(
+    summaries = lines.withColumn("rarity_table", _rarity_table(lines, n_counters)).select(
         *PLACE,
         size.alias("size"),
         *_parities(),
-        F.slice(F.sort_array(tokens), 1, prefix_size.cast("int")).alias("prefix"),
+        F.slice(F.sort_array(F.transform("hashes", token)), 1, prefix_size.cast("int")).alias("prefix"),
     )
-    prefix_slots = F.transform("prefix", lambda token: token.bitwiseAND(n_slots - 1))
-    lowest = F.slice(F.sort_array(prefix_slots), 1, 3)
+    prefix_hashes = F.transform("prefix", lambda each: each.bitwiseAND((1 << HASH_BITS) - 1))
+    lowest = F.slice(F.sort_array(prefix_hashes), 1, 3)
     return summaries.withColumns({"last_token": F.try_element_at("prefix", F.lit(-1)), "lowest": lowest})
 
 
@@ -131,7 +144,7 @@ def _bitmaps_agree(percent: int) -> Column:
 def _lookalike_pairs(lines: DataFrame, percent: int) -> DataFrame:
     """Each line of a crowd with its first and its smallest line, if that is earlier and the bitmaps agree.
 
-    A crowd's lines share two of the three lowest slots of their prefixes, as near copies mostly do.
+    A crowd's lines share two of the three lowest hashes of their prefixes, as near copies mostly do.
     """
     looks = (F.xxhash64(*(F.get("lowest", index) for index in chosen)) for chosen in combinations(range(3), 2))
     entries = lines.select(*SUMMARY, F.explode(F.array(*looks)).alias("look"))
@@ -156,10 +169,10 @@ def _prefix_pairs(lines: DataFrame, percent: int) -> DataFrame:
     # A token too rare to overfill a task needs no salt, and then both sides can read one shuffle. A condition that
     # names the partition, and is always false, keeps their filters from being pushed below it.
     hot_level = math.floor(math.log2(Bounds.of(lines.sparkSession).task_rows) * LEVELS_PER_DOUBLING)
-    is_hot, pinned = F.col("token") >= hot_level << MAX_SLOT_BITS, F.spark_partition_id() < 0
+    is_hot, pinned = F.col("token") >= hot_level << HASH_BITS, F.spark_partition_id() < 0
     rare, hot = entries.where(~is_hot).repartition("token"), entries.where(is_hot)
     met = rare.where(probes | pinned).join(_as_partner(rare.where(indexed | pinned)).hint("merge"), "token")
-    if not lines.where(F.col("last_token") >= hot_level << MAX_SLOT_BITS).isEmpty():
+    if not lines.where(F.col("last_token") >= hot_level << HASH_BITS).isEmpty():
         hot = materialize(hot)
         met = met.unionByName(salted_join(hot.where(probes), _as_partner(hot.where(indexed)), ["token"]))
 
@@ -190,12 +203,12 @@ def _matched(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _repeated_lines(texts: DataFrame, percent: int, scratch: Folder) -> DataFrame:
-    n_slots = 1 << min(MAX_SLOT_BITS, max(1 << 14, texts.count() * SLOTS_PER_DOCUMENT).bit_length())
-    with cached(_hash_lines(texts, n_slots), StorageLevel.DISK_ONLY) as hashed:
+    n_counters = 1 << min(MAX_COUNTER_BITS, max(MIN_COUNTER_BITS, texts.count().bit_length()))
+    with cached(_hash_lines(texts), StorageLevel.DISK_ONLY) as hashed:
         lines = with_first_copy(hashed.where("has_words"), F.struct(*PLACE, "checksum"))
         is_copy = (F.col("first") != F.struct(*PLACE, "checksum")) & (F.col("first.checksum") == F.col("checksum"))
         copies = scratch.store("copies", lines.where(is_copy).select(PLACE))
-        distinct = scratch.store("distinct", _summarize(lines.where(~is_copy), n_slots, percent))
+        distinct = scratch.store("distinct", _summarize(lines.where(~is_copy), n_counters, percent))
     settled = _matched(_lookalike_pairs(distinct, percent), texts, percent)
     marked = Lookup(settled.withColumn("settled", F.lit(True)), PLACE).join(distinct, "left").fillna({"settled": False})
     matched = _matched(_prefix_pairs(marked, percent), texts, percent)

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from logmirror.llm import jobs, line_dedup
 from logmirror.llm.line_dedup import remove_repeated_lines
@@ -71,6 +72,21 @@ def test_the_job_matches_comparing_all_lines(spark, smallest_sample):
 
 
 def test_the_rarity_table_is_never_a_column_of_the_lines(spark, capsys):
-    lines = spark.createDataFrame([(0, 0, [1, 2])], "key bigint, line_no int, slots array<int>")
+    lines = spark.createDataFrame([(0, 0, [1, 2])], "key bigint, line_no int, hashes array<int>")
     line_dedup._summarize(lines, 16, 80).explain()
-    assert "AS token_table" not in capsys.readouterr().out
+    assert "AS rarity_table" not in capsys.readouterr().out
+
+
+def test_words_that_share_a_counter_keep_tokens_of_their_own(spark):
+    hashes = [[-(2**31)], [16], [32], [2**31 - 16], [16, 2**31 - 1]]
+    rows = [(key, 0, each) for key, each in enumerate(hashes)]
+    lines = spark.createDataFrame(rows, "key bigint, line_no int, hashes array<int>")
+    *crowded, rare = (row.prefix[0] for row in line_dedup._summarize(lines, 16, 80).orderBy("key").collect())
+    assert len(set(crowded)) == 4
+    assert rare < min(crowded)
+
+
+def test_colliding_word_hashes_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_word_hash", lambda word: F.hash(word) % 37)
+    rows = lines_around_the_threshold(random.Random(1))
+    assert outcomes(remove_repeated_lines(documents(spark, rows))) == Counter(without_repeated_lines(rows))
