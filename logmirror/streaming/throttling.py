@@ -45,7 +45,8 @@ class ThrottleWatch(StreamJob):
         new_periods = materialize(batch.select(keys).distinct())
         first, last = (period_index(name, self.pause_ms) for name in ("first_at", "last_at"))
         stored = self.episodes.read()
-        bordering = stored.join(new_periods, "group_id").where(F.col("period").between(first - 1, last + 1))
+        within_reach = stored.withColumn("period", F.explode(F.sequence(first - 1, last + 1)))
+        bordering = Lookup(new_periods, keys).join(within_reach, "left_semi")
         affected = materialize(bordering.select("group_id", "first_at", "last_at").distinct())
         periods = new_periods.union(affected.select("group_id", F.explode(F.sequence(first, last))))
         reworked = self._episodes_of(Lookup(periods, keys).join(self.throttled.touched_by(periods), "left_semi"))
