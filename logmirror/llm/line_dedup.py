@@ -25,7 +25,6 @@ from logmirror.session import Bounds, cached, materialize
 from logmirror.sinks.folders import Folder, scratch_folder
 
 HASH_BITS = 32
-MIN_COUNTER_BITS = 16
 MAX_COUNTER_BITS = 22
 LEVELS_PER_DOUBLING = 4
 CROWD = 8
@@ -202,8 +201,7 @@ def _matched(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return materialize(sets.groupBy(PLACE).agg(F.max(similar).alias("similar")).where("similar").select(PLACE))
 
 
-def _repeated_lines(texts: DataFrame, percent: int, scratch: Folder) -> DataFrame:
-    n_counters = 1 << min(MAX_COUNTER_BITS, max(MIN_COUNTER_BITS, texts.count().bit_length()))
+def _repeated_lines(texts: DataFrame, percent: int, n_counters: int, scratch: Folder) -> DataFrame:
     with cached(_hash_lines(texts), StorageLevel.DISK_ONLY) as hashed:
         lines = with_first_copy(hashed.where("has_words"), F.struct(*PLACE, "checksum"))
         is_copy = (F.col("first") != F.struct(*PLACE, "checksum")) & (F.col("first.checksum") == F.col("checksum"))
@@ -215,7 +213,7 @@ def _repeated_lines(texts: DataFrame, percent: int, scratch: Folder) -> DataFram
     return copies.union(settled).union(matched)
 
 
-def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, percent: int = 80, counter_bits: int = 18) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of ``percent`` or more with any earlier line's.
 
     Lines end at line feeds, and are ordered by ``doc_id``, null last, and then by their place in the text. The earlier
@@ -224,12 +222,17 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     Returns every input row, with the remaining lines as its ``text`` (null stays null) and the numbers, from 0, of its
     ``removed_lines``. That column replaces one so named.
+
+    Every task counts words in ``2 ** counter_bits`` counters, whose sums are broadcast at eight bytes each. More
+    counters order a large vocabulary better, and so spare the join work. They never change the result.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie from 1 to 100")
+    if not 0 <= counter_bits <= MAX_COUNTER_BITS:
+        raise ValueError(f"counter_bits must lie from 0 to {MAX_COUNTER_BITS}")
     rows = keyed(documents)
     with scratch_folder(documents.sparkSession) as scratch:
-        repeated = _repeated_lines(rows.select("key", "row.text"), percent, scratch)
+        repeated = _repeated_lines(rows.select("key", "row.text"), percent, 1 << counter_bits, scratch)
         removals = repeated.groupBy("key").agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
         rows = join_lookup(rows, removals, ["key"], "left")
 

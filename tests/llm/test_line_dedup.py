@@ -86,7 +86,13 @@ def test_words_that_share_a_counter_keep_tokens_of_their_own(spark):
     assert rare < min(crowded)
 
 
-def test_colliding_word_hashes_change_no_result(spark, monkeypatch):
+def test_colliding_hashes_and_counters_change_no_result(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_word_hash", lambda word: F.hash(word) % 37)
     rows = lines_around_the_threshold(random.Random(1))
-    assert outcomes(remove_repeated_lines(documents(spark, rows))) == Counter(without_repeated_lines(rows))
+    result = remove_repeated_lines(documents(spark, rows), counter_bits=2)
+    assert outcomes(result) == Counter(without_repeated_lines(rows))
+
+
+def test_a_rarity_table_too_large_to_broadcast_is_refused(spark):
+    with pytest.raises(ValueError, match="counter_bits"):
+        remove_repeated_lines(documents(spark, []), counter_bits=line_dedup.MAX_COUNTER_BITS + 1)
