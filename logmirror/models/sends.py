@@ -4,7 +4,7 @@ import math
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logmirror.functions.clock import DAY_MS, MINUTE_MS, period_index
 from logmirror.session import materialize
+from logmirror.sinks.folders import scratch_folder
 from logmirror.sources.tables import read_table
 
 TRAIN_UNTIL = datetime(2025, 3, 8, tzinfo=UTC)
@@ -74,6 +75,17 @@ def first_attempts(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _without_summary(spark: SparkSession, regression: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The same model without its training summary, which saving leaves out and ``copy`` would keep.
+
+    The summary holds the session and would go along to every task that scores. A session that has ever used an
+    ``Observation``, as a backfill does, cannot be serialized.
+    """
+    with scratch_folder(spark) as scratch:
+        regression.write().session(spark).save(scratch.path)
+        return LogisticRegressionModel.read().session(spark).load(scratch.path)
+
+
 def fit_throttling(sends: DataFrame) -> PipelineModel | None:
     """A logistic regression on size, time of day, group and worker; None without examples.
 
@@ -88,7 +100,8 @@ def fit_throttling(sends: DataFrame) -> PipelineModel | None:
         VectorAssembler(inputCols=[*NUMBERS, "categories"], outputCol="features"),
         LogisticRegression(family="binomial", weightCol="weight", regParam=RIDGE, tol=1e-4, probabilityCol="chances"),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    *encoders, regression = Pipeline(stages=stages).fit(cells).stages
+    return PipelineModel([*encoders, _without_summary(sends.sparkSession, regression)])
 
 
 def predict_throttling(model: PipelineModel | None, sends: DataFrame) -> DataFrame:
